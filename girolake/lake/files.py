@@ -14,6 +14,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The full path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)

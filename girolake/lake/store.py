@@ -13,7 +13,7 @@ Nothing is overwritten or removed. A store has one writing job at a time.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -41,16 +41,17 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables: dict[str, Table] = {}
+        self.drafts: dict[str, Table] = {}
         self.notes: dict[str, Any] = {}
-        self._release = 0
-        self._publishing = Lock()
+        self._releasing = Lock()
 
         names = Location(spark, f"{self.root}/_releases").children()
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._number = max(numbers, default=0)
         if numbers:
-            self._release = max(numbers)
-            release = json.loads(self._release_file(self._release).read_text())
+            release = json.loads(self._release_file(self._number).read_text())
             self.tables = {table["name"]: Table(**table) for table in release["tables"]}
+            self.drafts = {table["name"]: Table(**table) for table in release["drafts"]}
             self.notes = release["notes"]
 
     def __contains__(self, name: str) -> bool:
@@ -92,20 +93,23 @@ class TableStore:
         earlier = self.tables[table.name].folders if table.name in self else []
         return replace(table, folders=[*earlier, *table.folders])
 
+    def keep_draft(self, table: Table) -> None:
+        """Remember a written table for a job that may have to resume, without showing it yet."""
+        with self._releasing:
+            self._release(self.tables, self.drafts | {table.name: table}, self.notes)
+
     def publish(self, *tables: Table, **notes: Any) -> None:
         """Make ``tables`` and ``notes`` current in one step; all others stay as they are."""
-        with self._publishing:
-            current = self.tables | {table.name: table for table in tables}
-            release = {"tables": list(map(asdict, current.values())), "notes": self.notes | notes}
-            self._release_file(self._release + 1).create_text(json.dumps(release))
-            self._release += 1
-            self.tables, self.notes = current, release["notes"]
+        new = {table.name: table for table in tables}
+        with self._releasing:
+            drafts = {name: draft for name, draft in self.drafts.items() if name not in new}
+            self._release(self.tables | new, drafts, self.notes | notes)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned output, for a retention job to remove while no job writes."""
         used = {
             "/".join(folder.split("/")[:2])
-            for table in self.tables.values()
+            for table in (*self.tables.values(), *self.drafts.values())
             for folder in table.folders
         }
         return [
@@ -115,5 +119,11 @@ class TableStore:
             if f"{group}/{folder}" not in used
         ]
 
+    def _release(self, tables: dict[str, Table], drafts: dict[str, Table], notes: dict) -> None:
+        release = {"tables": list(tables.values()), "drafts": list(drafts.values()), "notes": notes}
+        self._release_file(self._number + 1).create_text(json.dumps(release, default=vars))
+        self._number += 1
+        self.tables, self.drafts, self.notes = tables, drafts, notes
+
     def _release_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_releases/{number:08d}.json")

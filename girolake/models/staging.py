@@ -11,6 +11,21 @@ from girolake.models.attributes import payout_status_group
 from girolake.operators.versions import latest
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS, RECEIPTS, Source
 
+PAYMENT_COLUMNS = {
+    "payment_id": "id",
+    "user_id": "user_id",
+    "amount_usd": "amount",
+    "currency": "upper(currency)",
+    "status": "upper(status)",
+    "status_detail": "upper(detailed_status)",
+    "payment_method": "upper(type)",
+    "total_intents": "total_intents",
+    "request_state_code": "upper(location_of_request_state_code)",
+    "has_dispute_chargeback": "has_dispute_chargeback",
+    "created_at": "created_at",
+    "updated_at": "updated_at",
+}
+
 
 def current_versions(versions: DataFrame, source: Source) -> DataFrame:
     """The latest raw row of each id."""
@@ -36,20 +51,7 @@ def current_disbursements(disbursements: DataFrame) -> DataFrame:
 
 def stg_payments(current_payments: DataFrame) -> DataFrame:
     """One row per charge. Codes are not trimmed, so that the data tests report padded ones."""
-    return current_payments.select(
-        *columns(
-            payment_id="id",
-            user_id="user_id",
-            amount_usd="amount",
-            currency="upper(currency)",
-            status="upper(status)",
-            status_detail="upper(detailed_status)",
-            payment_method="upper(type)",
-            total_intents="total_intents",
-            request_state_code="upper(location_of_request_state_code)",
-        ),
-        *columns("has_dispute_chargeback", "created_at", "updated_at"),
-    )
+    return current_payments.select(*columns(**PAYMENT_COLUMNS))
 
 
 def stg_receipts(current_receipts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning columns into rows, stacking tables and filling gaps in daily series."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -9,26 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 from girolake.functions import columns, literal
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of tables that have the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
+def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the tables. With ``fill_missing``, a column is null where a table lacks it."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), tables)
 
 
-def fan_out(
-    rows: DataFrame, label: str, value: str, choices: Mapping[str, str], keep: Sequence[str] = ("*",)
-) -> DataFrame:
+def fan_out(rows: DataFrame, label: str, value: str, choices: Mapping[str, str]) -> DataFrame:
     """Repeat each row once per choice, with its name in ``label`` and its result in ``value``.
 
     Grouping by the two afterwards answers several groupings in one pass over the input.
     """
     pairs = ", ".join(f"{literal(name)}, {choice}" for name, choice in choices.items())
-    return rows.selectExpr(*keep, f"stack({len(choices)}, {pairs}) AS (`{label}`, `{value}`)")
+    return rows.selectExpr("*", f"stack({len(choices)}, {pairs}) AS (`{label}`, `{value}`)")
+
 
+def fill_days(
+    daily: DataFrame,
+    series: Sequence[str] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Give each series a row for every ``date_day``; the added rows have null values.
 
-def every_day(daily: DataFrame, day: str) -> DataFrame:
-    """Each calendar day from the first to the last ``day`` of a table; none if it is empty."""
-    span = daily.agg(*columns(days=f"sequence(min({day}), max({day}))"))
-    return span.selectExpr(f"explode(days) AS {day}")
+    A series runs from its own first to its own last day unless wider bounds are given. ``daily``
+    has one row per series and day, so the window holds no more rows than the calendar.
+    """
+    partition = f"PARTITION BY {', '.join(series)}" if series else ""
+    window = f"OVER ({partition} ORDER BY date_day)"
+    spans = daily.select(
+        *columns(
+            "*",
+            _from=f"if(row_number() {window} = 1, least({literal(first_day)}, date_day), date_day)",
+            _to=f"coalesce(lead(date_day) {window} - 1, greatest({literal(last_day)}, date_day))",
+        )
+    )
+    values = [name for name in daily.columns if name not in (*series, "date_day")]
+    return spans.selectExpr("*", "explode(sequence(_from, _to)) AS _day").select(
+        *columns(*series, **{name: f"if(_day = date_day, {name}, NULL)" for name in values}),
+        *columns(date_day="_day"),
+    )
 
 
 def constant_table(spark: SparkSession, schema: pa.Schema, rows: Iterable[Sequence]) -> DataFrame:

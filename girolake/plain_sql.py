@@ -2,27 +2,55 @@
 
 Each package keeps one statement per result in its ``sql`` folder. They favour the obvious form
 over the scalable one, read the raw tables and one another by name, and assume a UTC session.
+
+A prefix runs a statement on other input: ``scan_fct_transfers`` is ``fct_transfers`` over the
+lines of the CSV exports, and ``delivered_fct_transfers`` over the full and the later extracts.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+from girolake.sources.catalog import SOURCES
+
+_TABLE_READ = re.compile(r"\b(FROM|JOIN)\s+(\w+)")
+_OTHER_INPUTS = ("scan", "delivered")
+
+
+def has_statement(name: str) -> bool:
+    """Whether the result ``name`` is stated in SQL. Estimates and fitted models are not."""
+    return name in _files()
+
 
 def statement(name: str) -> str:
     """A self-contained statement for the result ``name``, over the raw tables only."""
-    steps = (f"{step} AS (\n{_texts()[step]})" for step in _with_inputs(name))
-    return "WITH RECURSIVE\n" + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    steps = (f"{step} AS (\n{_text(step)})" for step in _with_inputs(name))
+    return "WITH\n" + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
 @cache
-def _texts() -> dict[str, str]:
-    files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _with_inputs(name: str) -> list[str]:
+@cache
+def _text(name: str) -> str | None:
+    """The statement of a result; None for any other name."""
+    if name in _files():
+        return _files()[name].read_text(encoding="utf-8")
+    prefix, _, result = name.partition("_")
+    if prefix not in _OTHER_INPUTS or result not in _files():
+        return None
+
+    def redirect(read: re.Match) -> str:
+        keyword, table = read.groups()
+        return f"{keyword} {prefix}_{table}" if table in SOURCES or table in _files() else read[0]
+
+    return _TABLE_READ.sub(redirect, _text(result))
+
+
+@cache
+def _with_inputs(name: str) -> tuple[str, ...]:
     """``name``, after all the statements that it reads."""
-    tables = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])
-    inputs = (step for table in tables if table in _texts() for step in _with_inputs(table))
-    return list(dict.fromkeys([*inputs, name]))
+    tables = (table for _, table in _TABLE_READ.findall(_text(name)) if _text(table))
+    return tuple(dict.fromkeys([*(step for table in tables for step in _with_inputs(table)), name]))

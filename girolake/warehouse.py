@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from girolake.lake.scratch import cut_lineage
-from girolake.lake.store import TableStore
+from girolake.lake.store import Table, TableStore
 from girolake.models.calendar import DEFAULT_CALENDAR, Calendar
 from girolake.models.lineage import MODELS, in_waves
 from girolake.session import run_together
@@ -36,11 +36,13 @@ class Warehouse:
     def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
         """Open a folder of Parquet extracts, of landed raw tables, or a built warehouse."""
         store = TableStore(spark, folder)
-        if build := store.notes.get("build"):
-            raw = cls.open(spark, build["input"]) if build["input"] != store.root else None
-            return (raw or cls(spark, {})).with_tables(store, Calendar.parse(build["calendar"]))
-        extracts = {name: partial(read_full, spark, folder, SOURCES[name]) for name in SOURCES}
-        return cls(spark, extracts).with_tables(store, DEFAULT_CALENDAR)
+        build = store.notes.get("build")
+        if build and build["input"] != store.root:
+            raw = cls.open(spark, build["input"])
+        else:
+            raw = cls(spark, {s.name: partial(read_full, spark, folder, s) for s in SOURCES.values()})
+        calendar = Calendar.parse(build["calendar"]) if build else DEFAULT_CALENDAR
+        return raw.with_tables(store, store.tables.values(), calendar)
 
     @classmethod
     def of(cls, calendar: Calendar = DEFAULT_CALENDAR, **tables: DataFrame) -> "Warehouse":
@@ -48,9 +50,11 @@ class Warehouse:
         spark = next(iter(tables.values())).sparkSession
         return cls(spark, {name: partial(tables.get, name) for name in tables}, calendar)
 
-    def with_tables(self, store: TableStore, calendar: Calendar) -> "Warehouse":
-        """A warehouse that prefers the tables that ``store`` has published so far."""
-        stored = {name: partial(store.read, table) for name, table in store.tables.items()}
+    def with_tables(
+        self, store: TableStore, tables: Iterable[Table], calendar: Calendar
+    ) -> "Warehouse":
+        """A warehouse like this one, to which some tables of ``store`` are given as well."""
+        stored = {table.name: partial(store.read, table) for table in tables}
         return Warehouse(self.spark, self._given | stored, calendar)
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from girolake.models import queries
 from girolake.models.calendar import Calendar
 from girolake.operators.windows import CROWDED_ROWS_SETTING
+from girolake.session import settings
 from girolake.warehouse import Warehouse
 from tests.made_up import at, disbursement, payment, receipt
-from tests.support import assert_matches_sql, frame, keyed, plan_of, queries_of, records, settings
+from tests.support import assert_matches_sql, frame, keyed, plan_of, queries_of, records
 
 
 def warehouse_of(spark, payments=(), receipts=(), disbursements=(), **options) -> Warehouse:
