@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from girolake.functions import columns, literal, utc_day
 from girolake.incremental.job import IncrementalJob
@@ -14,7 +13,6 @@ from girolake.models.attributes import CORRIDOR_CODES
 from girolake.models.calendar import DEFAULT_CALENDAR, Calendar
 from girolake.models.marts import counts_as_revenue, mart_finance_daily
 from girolake.models.transformations import reconciled_payments
-from girolake.session import run_together
 from girolake.sources.catalog import PAYMENTS, RECEIPTS
 from girolake.sources.extracts import Extract
 
@@ -46,7 +44,7 @@ class FinanceMart(IncrementalJob):
         return self._mart.current()
 
     def restatements(self) -> DataFrame:
-        """Which days each later extract restated, and how many payments changed on them."""
+        """Which days each later extract restated, with the ledger entries withdrawn and entered."""
         return self.store.read(RESTATEMENTS)
 
     def _start(self, extract: Extract) -> Sequence[Table]:
@@ -60,20 +58,18 @@ class FinanceMart(IncrementalJob):
         touched = self._history.touched_payments(extract.tables)
         ledger = self._ledger.merge(self._entries(touched), self._ledger.current(among=touched))
 
-        restated = (
+        changed_days = (
             self._ledger.changes(ledger)
             .groupBy(*columns(extract_date=literal(extract.day)), "date_day")
-            .agg(*columns(changed_payments="count(DISTINCT payment_id)"))
+            .agg(*columns(withdrawn="count_if(NOT is_new)", entered="count_if(is_new)"))
         )
-        # The ledger has only days of the calendar, which bounds this list.
-        days = F.broadcast(restated.select("date_day"))
+        restatement = self.store.write(RESTATEMENTS, changed_days)
+        days = self.store.read(restatement).select("date_day")
         entries = self._ledger.current(state=ledger).join(days, "date_day", "left_semi")
-        outdated = self._mart.current(among=days)
-        writes = (
-            lambda: self._mart.merge(mart_finance_daily(entries, self._calendar), outdated),
-            lambda: self.store.appended(self.store.write(RESTATEMENTS, restated)),
+        mart = self._mart.merge(
+            mart_finance_daily(entries, self._calendar), replacing=self._mart.current(among=days)
         )
-        return [ledger, *run_together(self.spark, writes)]
+        return [ledger, mart, self.store.appended(restatement)]
 
     def _entries(self, scope: DataFrame | None) -> DataFrame:
         history = self._history

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from girolake.kpis import conversion, network, payouts, reliability, revenue, risk, senders
 from girolake.models import status_history
-from girolake.sources.catalog import DISBURSEMENTS, SOURCES
-from girolake.sources.extracts import read_all_versions
+from girolake.sources.catalog import SOURCES
 from girolake.warehouse import Warehouse
 
 
@@ -98,8 +97,10 @@ def kpi_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_time_in_status(spark: SparkSession, folder: str) -> DataFrame:
-    """How long payouts stay in progress or on hold. Needs the extracts, for their versions."""
-    versions = status_history.dated_versions(read_all_versions(spark, folder, DISBURSEMENTS))
+    """How long payouts stay in progress or on hold, going by all delivered versions."""
+    warehouse = Warehouse.open(spark, folder)
+    changes = warehouse["disbursement_changes"].drop("extract_date")
+    versions = status_history.dated_versions(warehouse["disbursements"].union(changes))
     return payouts.time_in_status(status_history.states(versions), sized_by=versions)
 
 

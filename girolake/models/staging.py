@@ -46,7 +46,9 @@ def current_receipts(receipts: DataFrame) -> DataFrame:
 
 def current_disbursements(disbursements: DataFrame) -> DataFrame:
     """The latest raw row of each payout attempt."""
-    return current_versions(disbursements, DISBURSEMENTS)
+    # No duplicates are left to drop, but this tells Spark so. It can then leave out the join to
+    # disbursements, and not read them at all, in reports that use none of their columns.
+    return current_versions(disbursements, DISBURSEMENTS).dropDuplicates(["id"])
 
 
 def stg_payments(current_payments: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,13 @@ from girolake.functions import columns, literal
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the tables. With ``fill_missing``, a column is null where a table lacks it."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), tables)
+    tables = list(tables)
+    if len(tables) <= 1:
+        return tables[0]
+    # Spark analyses the plan after every union, so halving beats adding one table at a time.
+    middle = len(tables) // 2
+    upper, lower = (union_all(half, fill_missing) for half in (tables[:middle], tables[middle:]))
+    return upper.unionByName(lower, fill_missing)
 
 
 def fan_out(rows: DataFrame, label: str, value: str, choices: Mapping[str, str]) -> DataFrame:

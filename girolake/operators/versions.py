@@ -1,8 +1,8 @@
 """Choosing between the versions of a record.
 
-Versions are compared as structs: field by field, null lowest, text by code point. Taking the
-maximum is an ordinary aggregate, so every task reduces its own rows before the shuffle and a
-record with a billion copies costs no more than any other.
+Versions are compared column by column, null lowest and text by code point. Every task reduces its
+own rows to one per key before the shuffle, so a record with a billion copies costs no more than
+any other.
 """
 
 from collections.abc import Sequence
@@ -12,22 +12,34 @@ from pyspark.sql import DataFrame
 from girolake.functions import columns
 
 
-def version_of(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> str:
-    """The non-key columns as one comparable value.
+def version_order(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> list[str]:
+    """The non-key columns in the order in which they decide between two versions.
 
-    ``recency`` decides first. The other columns, in table order, break ties, which makes the
-    winner independent of the order in which rows arrive.
+    ``recency`` comes first. The other columns, in table order, break ties, which makes the winner
+    independent of the order in which rows arrive.
     """
     others = [name for name in rows.columns if name not in (*key, *recency)]
-    return f"struct({', '.join(f'`{name}`' for name in (*recency, *others))})"
+    return [f"`{name}`" for name in (*recency, *others)]
+
+
+def version_of(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> str:
+    """A version as one struct, so that ``max`` finds the latest where a window will not do."""
+    return f"struct({', '.join(version_order(rows, key, recency))})"
 
 
 def latest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """One row per ``key``: its most recent version, whole."""
-    winners = rows.groupBy(*key).agg(*columns(version=f"max({version_of(rows, key, recency)})"))
-    return winners.selectExpr(
-        *(f"`{name}`" if name in key else f"version.`{name}`" for name in rows.columns)
-    )
+    return greatest(rows, key, version_order(rows, key, recency))
+
+
+def greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each ``key`` in ``order``.
+
+    Spark plans a filter on the first row number as a limit per group on both sides of the shuffle.
+    """
+    descending = ", ".join(f"{column} DESC" for column in order)
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {descending})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def revisions(

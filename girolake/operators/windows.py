@@ -89,7 +89,7 @@ def running_by_key(
     sizes = rows if sized_by is None else sized_by
     crowded = _crowded_groups(sizes, [key])
     if not crowded:
-        return _windowed(rows, [key], order, aggregates)
+        return _in_slices(rows, [key], [], order, aggregates)
 
     is_crowded = "true"
     if len(crowded) <= _MAX_LISTED_GROUPS:
@@ -100,11 +100,7 @@ def running_by_key(
 
     cuts = {f"_slice{n}": f"if({is_crowded}, {cut}, NULL)" for n, cut in enumerate(slices[:depth])}
     sliced = rows.select(*columns("*", **cuts))
-    path = [key, *cuts]
-    result = _windowed(sliced, path, order, aggregates)
-    for end in range(len(path), 1, -1):
-        result = _carry_over(result, sliced.where(is_crowded), path[:end], aggregates)
-    return result.drop(*cuts)
+    return _in_slices(sliced, [key], list(cuts), order, aggregates, is_crowded).drop(*cuts)
 
 
 def running_overall(
@@ -116,9 +112,7 @@ def running_overall(
     checkpointed: a task that is run again must find the same rows in the same slice.
     """
     ranged = rows.repartitionByRange(*columns(*order)).withColumn("_slice", F.spark_partition_id())
-    sliced = cut_lineage(ranged)
-    result = _windowed(sliced, ["_slice"], order, aggregates)
-    return _carry_over(result, sliced, ["_slice"], aggregates).drop("_slice")
+    return _in_slices(cut_lineage(ranged), [], ["_slice"], order, aggregates).drop("_slice")
 
 
 def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -131,32 +125,35 @@ def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return sorted(group.hash for group in largest.collect())
 
 
-def _windowed(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
+def _in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slices: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, Running],
+    is_sliced: str = "true",
 ) -> DataFrame:
-    windows = {name: running.over(keys, order) for name, running in aggregates.items()}
-    return rows.select(*columns("*", **windows))
-
+    """Aggregate within the finest slices, then add what the other slices of the group contribute.
 
-def _carry_over(
-    result: DataFrame, sliced: DataFrame, path: Sequence[str], aggregates: Mapping[str, Running]
-) -> DataFrame:
-    """Widen aggregates taken within the slices ``path`` to their parent groups ``path[:-1]``."""
-    summaries = sliced.groupBy(*path).agg(
-        *columns(**{name: f"{agg.function}({agg.value})" for name, agg in aggregates.items()})
-    )
-    carried = summaries.select(
-        *columns(
-            **{f"_of_{name}": name for name in path},
-            **{
-                f"_carried_{name}": running.across_slices(name).over(path[:-1], path[-1:])
-                for name, running in aggregates.items()
-            },
-        )
+    That contribution is the same problem one level up, on one summary row per slice. No window
+    or join ever brings together more than the direct members of one slice.
+    """
+    path = [*keys, *slices]
+    windows = {name: running.over(path, order) for name, running in aggregates.items()}
+    result = rows.select(*columns("*", **windows))
+    if not slices:
+        return result
+
+    parts = {f"{name}_part": f"{agg.function}({agg.value})" for name, agg in aggregates.items()}
+    rests = {f"{name}_rest": agg.across_slices(f"{name}_part") for name, agg in aggregates.items()}
+    summaries = rows.where(is_sliced).groupBy(*path).agg(*columns(**parts))
+    carried = _in_slices(summaries, keys, slices[:-1], slices[-1:], rests).select(
+        *columns(*rests, **{f"_of_{name}": name for name in path})
     )
+
     same_slice = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in path))
-    widened = {
-        name: F.expr(running.combine(name, f"_carried_{name}")).cast(result.schema[name].dataType)
+    combined = {
+        name: F.expr(running.combine(name, f"{name}_rest")).cast(result.schema[name].dataType)
         for name, running in aggregates.items()
     }
-    return result.join(carried, same_slice, "left").withColumns(widened).drop(*carried.columns)
+    return result.join(carried, same_slice, "left").withColumns(combined).drop(*carried.columns)

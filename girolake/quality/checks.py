@@ -154,18 +154,19 @@ def _describe(check: Check) -> tuple:
 
 def _failures(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """The position of each failing test in ``checks``, with how many values and rows fail it."""
-    emitted: dict[str | Comparison, list[str]] = defaultdict(list)
+    emitted: dict[str | Comparison, list[tuple[int, str, bool]]] = defaultdict(list)
     for number, check in enumerate(checks):
-        examined = check.comparison or check.model
-        emitted[examined].append(f"{number}, string({check.suspect}), false")
+        emitted[check.comparison or check.model].append((number, f"string({check.suspect})", False))
         if check.parent:
             parent, parent_column = check.parent
-            emitted[parent].append(f"{number}, string({parent_column}), true")
+            emitted[parent].append((number, f"string({parent_column})", True))
 
-    def values_of(table: str | Comparison, entries: list[str]) -> DataFrame:
+    def values_of(table: str | Comparison, entries: list[tuple[int, str, bool]]) -> DataFrame:
         rows = table.rows(warehouse) if isinstance(table, Comparison) else warehouse[table]
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (number, value, is_parent)"
-        return rows.selectExpr(stacked).where("value IS NOT NULL")
+        emits_any = f"coalesce({', '.join(value for _, value, _ in entries)}) IS NOT NULL"
+        cells = ", ".join(str(cell) for entry in entries for cell in entry)
+        stacked = f"stack({len(entries)}, {cells}) AS (number, value, is_parent)"
+        return rows.where(emits_any).selectExpr(stacked).where("value IS NOT NULL")
 
     tolerated = f"array({', '.join(str(check.tolerated) for check in checks)})[number]"
     return (

@@ -4,8 +4,7 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +14,9 @@ from girolake.lake.scratch import cut_lineage
 from girolake.operators.reshape import constant_table
 from girolake.scoring.tasks import Task
 
-_WEIGHTS = 2**14
+_WEIGHTS = 2**13
 _CELLS_PER_TASK = 200_000
 
-# One penalty applies to all weights. Stretching the numbers lets theirs move more freely.
-_NUMBER_STRETCH = 4
-
 # Keeps a probability from rounding to exactly 0 or 1.
 _MAX_LOG_ODDS = 20
 
@@ -40,7 +36,7 @@ class RiskModel:
     """A fitted model for a task."""
 
     task: Task
-    pipeline: PipelineModel
+    regression: LogisticRegressionModel
 
     @classmethod
     def fit(cls, task: Task, cells: DataFrame) -> "RiskModel":
@@ -57,28 +53,27 @@ class RiskModel:
             math.ceil(size / _CELLS_PER_TASK), *cells.columns
         ).sortWithinPartitions(*cells.columns)
 
-        inputs = [*task.categories, *(f"_{name}" for name in task.numbers)]
-        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_WEIGHTS)
         regression = LogisticRegression(
             weightCol="examples",
-            regParam=1 / (examples * task.category_spread**2),
+            regParam=1 / (examples * task.weight_spread**2),
             standardization=False,
+            tol=1e-4,
         )
-        training = _stretched(task, ordered).selectExpr("*", f"double({task.label}) AS label")
-        return cls(task, Pipeline(stages=[hasher, regression]).fit(training))
+        training = _with_features(task, ordered).selectExpr("*", f"double({task.label}) AS label")
+        return cls(task, regression.fit(training))
 
     @classmethod
     def load(cls, task: Task, folder: str) -> "RiskModel":
         """The model that was saved in ``folder``."""
-        return cls(task, PipelineModel.load(folder))
+        return cls(task, LogisticRegressionModel.load(folder))
 
     def save(self, folder: str) -> None:
         """Store the model in a new folder, in Spark ML's format."""
-        self.pipeline.save(folder)
+        self.regression.save(folder)
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``log_odds``, and a ``probability`` that lies strictly between 0 and 1."""
-        margins = self.pipeline.transform(_stretched(self.task, examples)).select(
+        margins = self.regression.transform(_with_features(self.task, examples)).select(
             *columns(*examples.columns), vector_to_array("rawPrediction")[1].alias("log_odds")
         )
         bounded = f"least(greatest(log_odds, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})"
@@ -100,6 +95,8 @@ class RiskModel:
         return {name: math.exp(log_odds[name] - log_odds[""]) for name in self.task.numbers}
 
 
-def _stretched(task: Task, rows: DataFrame) -> DataFrame:
-    numbers = {f"_{name}": f"double({name}) * {_NUMBER_STRETCH}" for name in task.numbers}
-    return rows.select(*columns("*", **numbers))
+def _with_features(task: Task, rows: DataFrame) -> DataFrame:
+    """Hashing needs no vocabulary, so null and unseen values take no special care."""
+    inputs = [*task.categories, *task.numbers]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_WEIGHTS)
+    return hasher.transform(rows)

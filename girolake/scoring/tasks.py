@@ -18,11 +18,11 @@ class Task:
     Attributes:
         examples: The records, each with ``created_at``, ``amount_usd``, label and features.
         identity: The columns that say which record a score belongs to.
-        label: The boolean column with the answer.
+        label: The boolean column with the answer; null while there is none.
         categories: The text features. Each value gets a weight; unseen values get none.
         numbers: The numeric features.
-        category_spread: How far the log-odds of categories are expected to differ. Rare ones are
-            drawn toward the average accordingly.
+        weight_spread: How large weights are expected to be, in log-odds. The less data there is
+            on a feature, the more its weight is drawn toward 0.
         baseline_by: The simple rule to beat is the training rate within these columns.
     """
 
@@ -31,7 +31,7 @@ class Task:
     label: str
     categories: tuple[str, ...]
     numbers: tuple[str, ...]
-    category_spread: float
+    weight_spread: float
     baseline_by: tuple[str, ...] = ()
 
 
@@ -41,13 +41,13 @@ def _doublings(amount: str) -> str:
 
 
 def _payout_examples(warehouse: Warehouse) -> DataFrame:
-    decided = warehouse["payouts"].where("disbursement_status_group IN ('COMPLETED', 'FAILED')")
-    return decided.select(
+    outcome = "CASE disbursement_status_group WHEN 'FAILED' THEN true WHEN 'COMPLETED' THEN false END"
+    return warehouse["payouts"].select(
         *columns(
             "receipt_id",
             created_at="disbursement_created_at",
             amount_usd="amount_charged_usd",
-            is_failed="disbursement_status_group = 'FAILED'",
+            is_failed=outcome,
             provider=attributes.PROVIDER,
             payer=attributes.PAYER_NAME,
             method=attributes.PAYOUT_METHOD,
@@ -82,7 +82,7 @@ PAYOUT_FAILURE = Task(
     label="is_failed",
     categories=("provider", "payer", "method", "corridor"),
     numbers=("earlier_attempts", "amount_doublings"),
-    category_spread=0.35,
+    weight_spread=0.4,
     baseline_by=("provider",),
 )
 
@@ -92,5 +92,5 @@ DISPUTE = Task(
     label="is_disputed",
     categories=("method",),
     numbers=("has_promotion", "is_first_payment_day", "amount_doublings"),
-    category_spread=0.5,
+    weight_spread=0.6,
 )

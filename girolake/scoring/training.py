@@ -30,7 +30,7 @@ def train(
     under the ROC curve next to those of simple rules, and the effect of each numeric feature.
     """
     spark = warehouse.spark
-    examples = cut_lineage(task.examples(warehouse))
+    examples = cut_lineage(task.examples(warehouse).where(f"{task.label} IS NOT NULL"))
     is_past = f"{utc_day('created_at')} < {literal(cutoff)}"
     cells = tally(task, examples.where(is_past))
     model = RiskModel.fit(task, cells)

@@ -9,13 +9,11 @@ from girolake.sources.catalog import SOURCES, TEXT, schema_of
 
 _SCHEMA = schema_of(file_name=TEXT, line_no=LongType(), source_table=TEXT, line_text=TEXT)
 
-# A folder name that is readable, valid on any file system, and unique.
-_EXPORT = (
-    "concat(right(regexp_replace(file_name, '[^A-Za-z0-9.]+', '_'), 90), '-',"
-    " md5(concat(md5(source_table), file_name)))"
-)
+# An export's folder is named by the end of its name, for people, and by a hash, for uniqueness.
+_EXPORT_ID = "md5(concat(length(source_table), ':', source_table, file_name))"
+_EXPORT_FOLDER = f"concat(replace(right(url_encode(file_name), 70), '%', '_'), '-', {_EXPORT_ID})"
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 50_000
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,10 +41,11 @@ def restore(
         *columns(
             "line_no",
             source=f"if({one_of('source_table', SOURCES)}, source_table, 'unknown')",
-            export=_EXPORT,
+            export=_EXPORT_FOLDER,
             part=f"ceil(line_no / {lines_per_part:d})",
-            # A line end within a line would turn it into two.
-            line=r"regexp_replace(coalesce(line_text, ''), r'\n|\r\z', ' ')",
+            # A line feed would split the line, and landing drops one final carriage return.
+            text=r"replace(coalesce(line_text, ''), '\n', ' ')",
+            line=r"if(endswith(line_text, '\r'), concat(text, '\r'), text)",
         )
     )
     folders = ("source", "export", "part", "header")
@@ -65,7 +64,7 @@ def counts_by_export(archive: DataFrame, line_counts: DataFrame) -> DataFrame:
     """Add up the line counts of restored files under the names that their exports had."""
     counts = [name for name in line_counts.columns if name not in ("file", "source")]
     restored = line_counts.groupBy(
-        *columns(export="regexp_extract(file, '.*/export=([^/]+)/', 1)")
+        *columns(export="regexp_extract(file, '.*-([0-9a-f]{32})/part=', 1)")
     ).agg(*columns(**{name: f"sum({name})" for name in counts}))
     names = archive.select("file_name", "source_table").distinct()
-    return names.select(*columns("*", export=_EXPORT)).join(restored, "export").drop("export")
+    return names.select(*columns("*", export=_EXPORT_ID)).join(restored, "export").drop("export")

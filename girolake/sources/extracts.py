@@ -1,15 +1,16 @@
 """Reading a folder of Parquet extracts, where each table is a file or folder ``<name>.parquet``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from girolake.functions import literal
 from girolake.operators.reshape import union_all
-from girolake.sources.catalog import Source
+from girolake.sources.catalog import SOURCES, Source
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,13 @@ def read_changes(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{source.changes}.parquet")
 
 
-def read_all_versions(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """Every row that a source has delivered, in whichever extract."""
-    changes = read_changes(spark, folder, source).drop("extract_date")
-    return read_full(spark, folder, source).union(changes)
+def extract_readers(spark: SparkSession, folder: str) -> dict[str, Callable[[], DataFrame]]:
+    """For each table of the folder, a function that opens it."""
+    readers = {}
+    for source in SOURCES.values():
+        readers[source.name] = partial(read_full, spark, folder, source)
+        readers[source.changes] = partial(read_changes, spark, folder, source)
+    return readers
 
 
 def list_extracts(spark: SparkSession, folder: str, sources: Sequence[Source]) -> list[Extract]:

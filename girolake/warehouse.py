@@ -5,13 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import Table, TableStore
 from girolake.models.calendar import DEFAULT_CALENDAR, Calendar
-from girolake.models.lineage import MODELS, in_waves
-from girolake.session import run_together
-from girolake.sources.catalog import SOURCES
-from girolake.sources.extracts import read_full
+from girolake.models.lineage import MODELS
+from girolake.sources.extracts import extract_readers
 
 
 class Warehouse:
@@ -40,7 +37,7 @@ class Warehouse:
         if build and build["input"] != store.root:
             raw = cls.open(spark, build["input"])
         else:
-            raw = cls(spark, {s.name: partial(read_full, spark, folder, s) for s in SOURCES.values()})
+            raw = cls(spark, extract_readers(spark, folder))
         calendar = Calendar.parse(build["calendar"]) if build else DEFAULT_CALENDAR
         return raw.with_tables(store, store.tables.values(), calendar)
 
@@ -70,13 +67,6 @@ class Warehouse:
         context = {"spark": self.spark, "calendar": self.calendar}
         return model.define(*(context.get(need) or self[need] for need in model.parameters))
 
-    def precompute(self, names: Iterable[str]) -> "Warehouse":
-        """Compute the named models now, once, ahead of work that reads them many times."""
-        for wave in in_waves(name for name in names if name not in self._given):
-            copies = run_together(self.spark, [partial(cut_lineage, self[name]) for name in wave])
-            self._opened.update(zip(wave, copies, strict=True))
-        return self
-
     def expose(self, names: Iterable[str]) -> None:
         """Make the named tables available to ``spark.sql`` as temporary views."""
         for name in names:

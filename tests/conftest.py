@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from girolake.plans.build import build
 from girolake.session import create_session
 from tests import made_up
 
@@ -53,6 +54,14 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_extracts(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def built(spark: SparkSession, regular: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A warehouse that was built from the regular extracts."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    build(spark, regular, folder)
+    return folder
+
+
 @pytest.fixture(params=["regular", "hostile", "empty"])
 def extracts(request: pytest.FixtureRequest) -> str:
     """Each of the data sets in turn."""

@@ -111,6 +111,15 @@ def csv_line(source_name: str, row: dict, quoting: int = csv.QUOTE_MINIMAL) -> s
     return text.getvalue().removesuffix("\r\n")
 
 
+def write_export(
+    landing: Path, source_name: str, file_name: str, lines: list[str], line_end: str = "\n"
+) -> None:
+    """Put a CSV export, with its header, into a landing folder."""
+    file = landing / SOURCES[source_name].folder / file_name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(line_end.join([csv_header(source_name), *lines, ""]).encode())
+
+
 def hostile_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Rows drawn from small pools of awkward values, with one hot key in every id column."""
     chance = random.Random(seed)
@@ -150,6 +159,7 @@ def _hostile_pools(chance: random.Random) -> dict[str, dict[str, list]]:
 
     days = [at("2025-11-20") + timedelta(days=chance.randrange(260)) for _ in range(30)]
     days += [at("2026-01-01"), at("2027-01-01"), at("2026-04-04"), at("2026-03-05")]
+    days += [at("2026-07-01"), at("2026-07-04")]
     offsets = (-1, 0, 0, 59_999_999, 60_000_001, 1_800_000_000, 3_600_000_000, 3_600_000_001)
     instants = [day + timedelta(microseconds=offset) for day in days for offset in offsets]
     users = ids("u", 90)

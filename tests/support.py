@@ -1,8 +1,8 @@
 """Comparing results, and looking at plans."""
 
 import math
-from collections.abc import Callable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from inspect import getmembers, isfunction
 from io import StringIO
 from pathlib import Path
@@ -10,9 +10,11 @@ from types import ModuleType
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from girolake import plain_sql
+from girolake.lake.store import TableStore
 from tests.made_up import as_table
 
 
@@ -81,6 +83,23 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stop_at_publish(is_moment: Callable[[dict], bool], afterwards: bool = False) -> Iterator[None]:
+    """Expect the job in the block to be killed just before, or after, it publishes some notes."""
+    publish = TableStore.publish
+
+    def publish_or_stop(store: TableStore, *tables, **notes) -> None:
+        if afterwards or not is_moment(notes):
+            publish(store, *tables, **notes)
+        if is_moment(notes):
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableStore, "publish", publish_or_stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = {

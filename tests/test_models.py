@@ -115,10 +115,10 @@ def test_calendar_cannot_run_backwards():
         Calendar.parse("2026-02-01/2026-01-01")
 
 
-def test_finance_mart_reads_no_disbursements_and_needs_no_window(spark, regular):
+def test_finance_mart_reads_no_disbursements_and_numbers_no_attempts(spark, regular):
     plan = plan_of(queries.mart_finance_daily(spark, regular))
     assert plan.count("FileScan") == 2
-    assert "Window" not in plan
+    assert "windowspecdefinition(payment_id" not in plan
 
 
 def test_models_that_use_payments_twice_deduplicate_them_once(spark, regular):
