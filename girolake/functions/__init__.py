@@ -14,7 +14,7 @@ from girolake.functions.dates import (
 )
 from girolake.functions.expressions import classify, columns, literal, one_of, translate
 from girolake.functions.money import ratio, total, total_or_zero, total_where
-from girolake.functions.text import or_unknown, strip, surrogate_key
+from girolake.functions.text import natural_key, or_unknown, strip, surrogate_key
 
 __all__ = [
     "classify",
@@ -23,6 +23,7 @@ __all__ = [
     "literal",
     "minutes_between",
     "month_before",
+    "natural_key",
     "one_of",
     "or_unknown",
     "period_start",

@@ -13,7 +13,12 @@ def strip(text: str) -> str:
     return rf"regexp_replace({text}, r'(?U)\A\s+|\s+\z', '')"
 
 
+def natural_key(*codes: str) -> str:
+    """Several codes as one text that is never null."""
+    parts = ", ".join(f"coalesce({code}, '_null_')" for code in codes)
+    return f"concat_ws('|', {parts})"
+
+
 def surrogate_key(*codes: str) -> str:
     """A key that depends only on its codes, so that facts get it without a dimension lookup."""
-    parts = ", ".join(f"coalesce({code}, '_null_')" for code in codes)
-    return f"md5(concat_ws('|', {parts}))"
+    return f"md5({natural_key(*codes)})"

@@ -44,5 +44,6 @@ class TransferFact(IncrementalJob):
                 history.stg_payments(scope),
                 history.stg_receipts(scope),
                 history.stg_disbursements(scope),
+                rough_receipts=history.logs["receipts"].versions(),
             )
         )

@@ -8,7 +8,7 @@ from girolake.operators.components import connected_components
 from girolake.operators.joins import lookup
 
 
-def sender_clusters(stg_receipts: DataFrame) -> DataFrame:
+def sender_clusters(stg_receipts: DataFrame, rough_receipts: DataFrame | None = None) -> DataFrame:
     """Each sender with the cluster of all senders to whom shared beneficiaries link them.
 
     The senders of a shared beneficiary are each tied to the first of them, its anchor. That
@@ -21,7 +21,7 @@ def sender_clusters(stg_receipts: DataFrame) -> DataFrame:
         .where("anchor IS NOT NULL")
     )
     ties = cut_lineage(
-        lookup(paid, anchors, key="beneficiary_id", row_id="user_id")
+        lookup(paid, anchors, key="beneficiary_id", row_id="user_id", sized_by=rough_receipts)
         .groupBy("user_id", "anchor")
         .agg(*columns(beneficiaries="count(*)"))
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from girolake.functions import columns, minutes_between, one_of, ratio, utc_month
 from girolake.models import attributes, codes
-from girolake.operators.windows import Frame, Running, running_by_key, time_slices
+from girolake.models.status_history import looking_ahead
+from girolake.operators.windows import Running
 
 
 def provider_ranking(mart_payout_performance: DataFrame) -> DataFrame:
@@ -136,24 +137,21 @@ def time_in_status(states: DataFrame, sized_by: DataFrame | None = None) -> Data
     """How long attempts stay in progress or on hold, by the provider at the start of the spell.
 
     ``states`` has a row per ``disbursement_id`` and ``valid_from``, like the status history. A
-    spell starts where the status group changes and ends where the next one starts.
+    spell ends with the next state of another group, so its states are those with the same end.
     """
-    earlier = Running("max", "struct(valid_from, status_group)", Frame.BEFORE)
-    forward, backward = "unix_micros(valid_from)", "-unix_micros(valid_from)"
-    starts = running_by_key(
-        states, "disbursement_id", [forward], {"earlier": earlier}, time_slices(forward), sized_by
-    ).where("NOT earlier.status_group <=> status_group")
-    spells = running_by_key(
-        starts,
-        "disbursement_id",
-        [backward],
-        {"ended_at": Running("min", "valid_from", Frame.BEFORE)},
-        time_slices(backward),
-        sized_by=states if sized_by is None else sized_by,
-    )
-    minutes = minutes_between("valid_from", "ended_at")
+    leaves = {
+        f"leaves_{group}": Running("min", f"if(status_group = '{group}', NULL, valid_from)")
+        for group in codes.OPEN_PAYOUT_GROUPS
+    }
+    own_end = " ".join(f"WHEN '{group}' THEN leaves_{group}" for group in codes.OPEN_PAYOUT_GROUPS)
+    minutes = minutes_between("started_at", "ended_at")
     return (
-        spells.where(one_of("status_group", codes.OPEN_PAYOUT_GROUPS))
+        looking_ahead(states, leaves, sized_by)
+        .where(one_of("status_group", codes.OPEN_PAYOUT_GROUPS))
+        .groupBy(
+            *columns("disbursement_id", "status_group", ended_at=f"CASE status_group {own_end} END")
+        )
+        .agg(*columns(started_at="min(valid_from)", provider="min_by(provider, valid_from)"))
         .groupBy(*columns(provider=attributes.PROVIDER), "status_group")
         .agg(
             *columns(

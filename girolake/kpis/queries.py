@@ -12,7 +12,7 @@ from girolake.warehouse import Warehouse
 
 def kpi_tpv_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Growth of volume and transfers by week, month and year."""
-    return revenue.volume_growth(Warehouse.open(spark, folder)["fct_transfers"])
+    return revenue.volume_growth(Warehouse.open(spark, folder)["reconciled_payments"])
 
 
 def kpi_cumulative_tpv(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def kpi_growth_effects(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_segment_profitability(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and disputes by cohort, payment method and corridor."""
     warehouse = Warehouse.open(spark, folder)
-    return revenue.segment_profitability(warehouse["trf_transfers"], warehouse["dim_user"])
+    return revenue.segment_profitability(warehouse["reconciled_payments"], warehouse["dim_user"])
 
 
 def kpi_failure_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,14 +113,14 @@ def kpi_fraud_by_corridor(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud failures by corridor, with the sender's latest one for payments that have none."""
     warehouse = Warehouse.open(spark, folder)
     return risk.fraud_by_corridor(
-        warehouse["stg_payments"], warehouse["trf_transfers"], warehouse["payments"]
+        warehouse["stg_payments"], warehouse["reconciled_payments"], warehouse["rough_payments"]
     )
 
 
 def kpi_revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The money in failed payments, disputes and amount mismatches."""
     warehouse = Warehouse.open(spark, folder)
-    return risk.revenue_at_risk(warehouse["stg_payments"], warehouse["trf_transfers"])
+    return risk.revenue_at_risk(warehouse["stg_payments"], warehouse["reconciled_payments"])
 
 
 def kpi_active_senders_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +157,7 @@ def kpi_clv(spark: SparkSession, folder: str) -> DataFrame:
     """The lifetime value of each cohort, month by month."""
     warehouse = Warehouse.open(spark, folder)
     return senders.lifetime_value(
-        warehouse["mart_user_cohorts"], warehouse["fct_transfers"], warehouse["dim_user"]
+        warehouse["mart_user_cohorts"], warehouse["reconciled_payments"], warehouse["dim_user"]
     )
 
 
@@ -173,7 +173,8 @@ def kpi_corridor_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def beneficiary_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of senders who are linked by the beneficiaries they pay."""
-    return network.sender_clusters(Warehouse.open(spark, folder)["stg_receipts"])
+    warehouse = Warehouse.open(spark, folder)
+    return network.sender_clusters(warehouse["stg_receipts"], warehouse["rough_receipts"])
 
 
 def kpi_unreconciled_trend(spark: SparkSession, folder: str) -> DataFrame:

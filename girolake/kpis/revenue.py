@@ -22,10 +22,10 @@ def net_revenue(fees: str, promotions: str) -> str:
     return f"{total_or_zero(fees)} - {total_or_zero(promotions)}"
 
 
-def volume_growth(fct_transfers: DataFrame) -> DataFrame:
+def volume_growth(transfers: DataFrame) -> DataFrame:
     """Transfers and volume per week, month and year against the calendar period just before."""
     daily = (
-        fct_transfers.where("is_successful_payment AND payment_created_at IS NOT NULL")
+        transfers.where("payment_status = 'SUCCESSFUL' AND payment_created_at IS NOT NULL")
         .groupBy(*columns(day=utc_day("payment_created_at")))
         .agg(*columns(transfers="count(*)", volume="sum(payment_amount_usd)"))
     )
@@ -156,10 +156,10 @@ def growth_effects(mart_user_daily: DataFrame) -> DataFrame:
     )
 
 
-def segment_profitability(trf_transfers: DataFrame, dim_user: DataFrame) -> DataFrame:
+def segment_profitability(transfers: DataFrame, dim_user: DataFrame) -> DataFrame:
     """Net revenue and disputes of each cohort, payment method and corridor, ranked by revenue."""
     per_sender = (
-        trf_transfers.where("payment_status = 'SUCCESSFUL'")
+        transfers.where("payment_status = 'SUCCESSFUL'")
         .groupBy(
             *columns(
                 "user_id",

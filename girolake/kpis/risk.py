@@ -40,16 +40,15 @@ def disputes_per_sender(mart_user_daily: DataFrame) -> DataFrame:
 
 
 def fraud_by_corridor(
-    stg_payments: DataFrame, trf_transfers: DataFrame, payments: DataFrame | None = None
+    stg_payments: DataFrame, transfers: DataFrame, rough_payments: DataFrame | None = None
 ) -> DataFrame:
     """Fraud failures per corridor.
 
     Blocked payments rarely get a receipt and so have no corridor of their own. They take that of
     their sender's latest transfer up to the same moment. This as-of join is a running maximum
-    along each sender's payments, which forms no pairs. The raw ``payments`` are optional and only
-    serve to find the largest senders cheaply.
+    along each sender's payments, which forms no pairs.
     """
-    corridors = trf_transfers.select(
+    corridors = transfers.select(
         *columns("payment_id", own=f"named_struct('name', {attributes.CORRIDOR_NAME})")
     )
     can_pass_on = "own IS NOT NULL AND user_id IS NOT NULL AND created_at IS NOT NULL"
@@ -62,7 +61,7 @@ def fraud_by_corridor(
         order=["created_at", within_instant],
         aggregates={"latest": Running("max", transfer)},
         slices=[*time_slices("unix_micros(created_at)"), within_instant],
-        sized_by=stg_payments if payments is None else payments,
+        sized_by=stg_payments if rough_payments is None else rough_payments,
     )
     is_fraud = attributes.failed_for("FRAUD_RISK")
     return placed.groupBy(
@@ -78,9 +77,9 @@ def fraud_by_corridor(
     )
 
 
-def revenue_at_risk(stg_payments: DataFrame, trf_transfers: DataFrame) -> DataFrame:
+def revenue_at_risk(stg_payments: DataFrame, transfers: DataFrame) -> DataFrame:
     """Money in unsuccessful payments, disputes with their promotions, and amount mismatches."""
-    receipts = trf_transfers.select("payment_id", "promotion_amount_usd", "amount_diff_usd")
+    receipts = transfers.select("payment_id", "promotion_amount_usd", "amount_diff_usd")
     return (
         stg_payments.join(receipts, "payment_id", "left")
         .groupBy(*columns(month=utc_month("created_at"), payment_method=attributes.PAYMENT_METHOD))

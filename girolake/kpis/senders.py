@@ -116,13 +116,13 @@ def varied_senders(sender_transfers: DataFrame) -> DataFrame:
         return f"bigint(dense_rank() OVER (PARTITION BY {within} ORDER BY {key}))"
 
     variety = {
-        "corridors_used": nth_distinct("corridor_key", "user_id"),
-        "payment_methods_used": nth_distinct("payment_method_key", "user_id"),
-        "max_daily_corridors": nth_distinct("corridor_key", "user_id, date_day"),
-        "max_daily_methods": nth_distinct("payment_method_key", "user_id, date_day"),
+        "corridors_used": nth_distinct("corridor", "user_id"),
+        "payment_methods_used": nth_distinct("method", "user_id"),
+        "max_daily_corridors": nth_distinct("corridor", "user_id, date_day"),
+        "max_daily_methods": nth_distinct("method", "user_id, date_day"),
     }
     return (
-        sender_transfers.select("user_id", "date_day", "corridor_key", "payment_method_key")
+        sender_transfers.select("user_id", "date_day", "corridor", "method")
         .distinct()
         .select(*columns("user_id", **variety))
         .groupBy("user_id")
@@ -160,11 +160,11 @@ def largest_senders(dim_user: DataFrame, share: Decimal = Decimal("0.5")) -> Dat
 
 
 def lifetime_value(
-    mart_user_cohorts: DataFrame, fct_transfers: DataFrame, dim_user: DataFrame
+    mart_user_cohorts: DataFrame, transfers: DataFrame, dim_user: DataFrame
 ) -> DataFrame:
     """Each cohort's cumulative net revenue per acquired sender, those who left included."""
     revenue = (
-        fct_transfers.where("is_successful_payment")
+        transfers.where("payment_status = 'SUCCESSFUL'")
         .groupBy(*columns("user_id", activity_month=utc_month("payment_created_at")))
         .agg(*columns(revenue=net_revenue("fee_usd", "promotion_amount_usd")))
         .join(dim_user, "user_id")

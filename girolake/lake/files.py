@@ -1,9 +1,12 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A path on a local disk, HDFS or an object store, with the session's credentials."""
@@ -11,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, _HADOOP_PATH)(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -49,3 +52,11 @@ class Location:
             stream.close()
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self._text}")
+
+
+def total_size(spark: SparkSession, files: Sequence[str]) -> int:
+    """The bytes in some files, given as URIs."""
+    path_of, uri_of = (getattr(spark._jvm, name) for name in (_HADOOP_PATH, "java.net.URI"))
+    configuration = spark._jsc.hadoopConfiguration()
+    paths = (path_of(uri_of(file)) for file in files)
+    return sum(path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)

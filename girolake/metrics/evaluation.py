@@ -16,7 +16,8 @@ from girolake.operators.reshape import fan_out, union_all
 from girolake.warehouse import Warehouse
 
 # Finds the dimension names in a filter while stepping over its quoted text.
-_DIMENSION_IN_FILTER = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|(\w+__\w+|metric_time)""")
+_QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_DIMENSION_IN_FILTER = re.compile(rf"{_QUOTED_TEXT}|(\w+__\w+|metric_time)")
 
 
 class MetricRequestError(ValueError):
@@ -81,7 +82,7 @@ def validate_metrics(warehouse: Warehouse) -> None:
     measures = _measures_by_subject(_with_inputs(METRICS))
     for subject in SUBJECTS:
         try:
-            rows = _with_dimensions(warehouse, subject, subject.dimensions)
+            rows = _rows(warehouse, subject, measures[subject], subject.dimensions)
             rows.agg(*columns(**measures[subject]))
         except AnalysisException as error:
             raise MetricRequestError(f"the metrics of {subject.name} do not resolve") from error
@@ -100,7 +101,7 @@ def _evaluate(
         _refuse_unreachable(subject, measures, dimensions)
 
     result, *others = (
-        prepare(_with_dimensions(warehouse, subject, dimensions))
+        prepare(_rows(warehouse, subject, measures, dimensions))
         .groupBy(*keys)
         .agg(*columns(**measures))
         for subject, measures in by_subject.items()
@@ -148,14 +149,20 @@ def _refuse_unreachable(subject: Subject, measures: Iterable[str], wanted: Itera
             )
 
 
-def _with_dimensions(warehouse: Warehouse, subject: Subject, names: Iterable[str]) -> DataFrame:
+def _rows(
+    warehouse: Warehouse, subject: Subject, measures: Iterable[str], dimensions: Iterable[str]
+) -> DataFrame:
     """The subject's rows with a column per dimension; other tables are joined only if needed."""
     by_route: dict[tuple[str, str] | None, dict[str, str]] = defaultdict(dict)
-    for name in names:
+    for name in dimensions:
         by_route[subject.dimensions[name].via][name] = subject.dimensions[name].expression
 
-    rows = warehouse[subject.table].select(*columns("*", **by_route.pop(None, {})))
-    for (table, key), expressions in by_route.items():
-        details = warehouse[table].select(*columns(key, **expressions))
-        rows = lookup(rows, details, key, subject.row_id)
+    table = next(filter(None, (METRICS[name].wider_table for name in measures)), subject.table)
+    rows = warehouse[table].select(*columns("*", **by_route.pop(None, {})))
+    for (other, key), expressions in by_route.items():
+        details = warehouse[other].select(*columns(key, **expressions))
+        if key == subject.row_id:
+            rows = rows.join(details, key, "left")
+        else:
+            rows = lookup(rows, details, key, subject.row_id, warehouse[subject.sized_by])
     return rows

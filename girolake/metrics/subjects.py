@@ -24,12 +24,13 @@ class Dimension:
 
 @dataclass(frozen=True, eq=False)
 class Subject:
-    """A table whose rows metrics aggregate."""
+    """A table whose rows metrics aggregate. ``sized_by`` is a cheaper one with the same senders."""
 
     name: str
     table: str
     row_id: str
     dimensions: Mapping[str, Dimension]
+    sized_by: str = "rough_payments"
 
 
 def _attributes(entity: str, **expressions: str) -> dict[str, Dimension]:
@@ -67,7 +68,7 @@ _SENDER = {name: replace(own, via=("dim_user", "user_id")) for name, own in _USE
 
 TRANSFERS = Subject(
     name="transfers",
-    table="trf_transfers",
+    table="reconciled_payments",
     row_id="payment_id",
     dimensions={
         **_periods("metric_time", utc_day("payment_created_at")),
@@ -110,6 +111,7 @@ PAYOUTS = Subject(
     name="payout attempts",
     table="payouts",
     row_id="receipt_id",
+    sized_by="rough_receipts",
     dimensions={
         **_periods("metric_time", utc_day("disbursement_created_at")),
         **_periods("disbursement__created_at", utc_day("disbursement_created_at")),

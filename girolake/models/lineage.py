@@ -11,11 +11,19 @@ from girolake.models import calendar, dimensions, facts, marts, staging, transfo
 
 @dataclass(frozen=True)
 class Model:
-    """A table or view of the warehouse. Steps that only serve other models have no ``layer``."""
+    """A table or view of the warehouse.
+
+    Attributes:
+        define: The function that computes it.
+        layer: None for a step that only serves other models.
+        is_view: Whether a build leaves it unwritten.
+        covered_by: A table that has all its columns, and is read in its place once it is stored.
+    """
 
     define: Callable[..., DataFrame]
     layer: str | None = None
     is_view: bool = False
+    covered_by: str | None = None
 
     @property
     def name(self) -> str:
@@ -29,7 +37,9 @@ class Model:
 
     @property
     def parents(self) -> tuple[str, ...]:
-        """The models that it reads."""
+        """The models that it reads in a build."""
+        if self.covered_by:
+            return (self.covered_by,)
         return tuple(name for name in self.parameters if name in MODELS)
 
 
@@ -39,12 +49,15 @@ MODELS = {
         Model(staging.current_payments),
         Model(staging.current_receipts),
         Model(staging.current_disbursements),
+        Model(staging.rough_payments, is_view=True, covered_by="current_payments"),
+        Model(staging.rough_receipts, is_view=True, covered_by="current_receipts"),
         Model(staging.stg_payments, "staging", is_view=True),
         Model(staging.stg_receipts, "staging", is_view=True),
         Model(staging.stg_disbursements, "staging", is_view=True),
         Model(transformations.trf_payment_receipts, "transformations"),
         Model(transformations.trf_transfers, "transformations"),
         Model(transformations.trf_user_activity, "transformations"),
+        Model(transformations.reconciled_payments, is_view=True, covered_by="trf_transfers"),
         Model(transformations.payouts, is_view=True),
         Model(calendar.dim_date, "dim"),
         Model(dimensions.dim_corridor, "dim"),
@@ -86,6 +99,6 @@ def in_waves(names: Iterable[str]) -> list[list[str]]:
     """The named models in groups, each of which reads only from the groups before it."""
     waiting, waves = set(names), []
     while waiting:
-        waves.append([name for name in MODELS if name in waiting and not ancestors([name]) & waiting])
+        waves.append([name for name in sorted(waiting) if not ancestors([name]) & waiting])
         waiting.difference_update(waves[-1])
     return waves

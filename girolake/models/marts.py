@@ -9,7 +9,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from girolake.functions import columns, one_of, ratio, total, total_where, utc_day, utc_month
+from girolake.functions import (
+    columns,
+    natural_key,
+    one_of,
+    ratio,
+    total,
+    total_where,
+    utc_day,
+    utc_month,
+)
 from girolake.models import attributes, codes
 from girolake.models.calendar import Calendar
 from girolake.operators.reshape import union_all
@@ -27,10 +36,10 @@ def counts_as_revenue(calendar: Calendar) -> str:
     return f"payment_status = 'SUCCESSFUL' AND {calendar.covers('payment_created_at')}"
 
 
-def mart_finance_daily(trf_transfers: DataFrame, calendar: Calendar) -> DataFrame:
+def mart_finance_daily(reconciled_payments: DataFrame, calendar: Calendar) -> DataFrame:
     """Volume, fees, promotions and take rate per day, corridor and payment method."""
     sums = (
-        trf_transfers.where(counts_as_revenue(calendar))
+        reconciled_payments.where(counts_as_revenue(calendar))
         .groupBy(
             *columns(
                 *attributes.CORRIDOR_CODES,
@@ -168,23 +177,30 @@ def mart_user_cohorts(stg_payments: DataFrame, dim_user: DataFrame) -> DataFrame
     )
 
 
-def sender_transfers(fct_transfers: DataFrame, calendar: Calendar) -> DataFrame:
-    """The transfers of the daily finance figures whose sender is known, each with its day."""
-    known = fct_transfers.where(f"{counts_as_revenue(calendar)} AND user_id IS NOT NULL")
-    return known.select(*columns("*", date_day=utc_day("payment_created_at")))
+def sender_transfers(reconciled_payments: DataFrame, calendar: Calendar) -> DataFrame:
+    """The transfers of the daily finance figures whose sender is known."""
+    known = reconciled_payments.where(f"{counts_as_revenue(calendar)} AND user_id IS NOT NULL")
+    return known.select(
+        *columns(
+            "*",
+            date_day=utc_day("payment_created_at"),
+            method=attributes.PAYMENT_METHOD,
+            corridor=natural_key(*attributes.CORRIDOR_CODES),
+        )
+    )
 
 
 def mart_user_daily(sender_transfers: DataFrame, dim_user: DataFrame) -> DataFrame:
     """What each sender did on each active day, and how long they had been a customer by then."""
     figures = {
         "transfers_count": "count(*)",
-        "payment_methods_used": "count(DISTINCT payment_method_key)",
-        "corridors_used": "count(DISTINCT corridor_key)",
+        "payment_methods_used": "count(DISTINCT method)",
+        "corridors_used": "count(DISTINCT corridor)",
         "tpv_usd": total("payment_amount_usd"),
         "fee_revenue_usd": total("fee_usd"),
         "promotion_cost_usd": total("promotion_amount_usd"),
         "avg_ticket_usd": ratio("tpv_usd", "transfers_count"),
-        "retried_count": "count_if(is_retried)",
+        "retried_count": "count_if(attempts_count > 1)",
         "disputed_count": "count_if(has_dispute_chargeback)",
     }
     days = sender_transfers.groupBy("user_id", "date_day").agg(*columns(**figures))

@@ -46,9 +46,17 @@ def current_receipts(receipts: DataFrame) -> DataFrame:
 
 def current_disbursements(disbursements: DataFrame) -> DataFrame:
     """The latest raw row of each payout attempt."""
-    # No duplicates are left to drop, but this tells Spark so. It can then leave out the join to
-    # disbursements, and not read them at all, in reports that use none of their columns.
-    return current_versions(disbursements, DISBURSEMENTS).dropDuplicates(["id"])
+    return current_versions(disbursements, DISBURSEMENTS)
+
+
+def rough_payments(payments: DataFrame) -> DataFrame:
+    """About one raw row per payment, for judging how keys are distributed without a shuffle."""
+    return payments
+
+
+def rough_receipts(receipts: DataFrame) -> DataFrame:
+    """About one raw row per receipt, for judging how keys are distributed without a shuffle."""
+    return receipts
 
 
 def stg_payments(current_payments: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The states that each payout attempt has been in. The source only ever shows the last one."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from girolake.functions import columns
@@ -36,12 +38,13 @@ def with_clean_status(versions: DataFrame) -> DataFrame:
 
 def with_valid_to(states: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """End each state where the attempt's next one starts; the last stays open."""
+    return looking_ahead(states, {"valid_to": Running("min", "valid_from", Frame.BEFORE)}, sized_by)
+
+
+def looking_ahead(
+    states: DataFrame, aggregates: Mapping[str, Running], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Add aggregates that run from each attempt's newest state back to its oldest."""
     newest_first = "-unix_micros(valid_from)"
-    return running_by_key(
-        states,
-        key="disbursement_id",
-        order=[newest_first],
-        aggregates={"valid_to": Running("min", "valid_from", Frame.BEFORE)},
-        slices=time_slices(newest_first),
-        sized_by=sized_by,
-    )
+    slices = time_slices(newest_first)
+    return running_by_key(states, "disbursement_id", [newest_first], aggregates, slices, sized_by)

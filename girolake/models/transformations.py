@@ -33,12 +33,11 @@ MISMATCH_TYPES = {
 
 
 def trf_payment_receipts(
-    stg_receipts: DataFrame, stg_disbursements: DataFrame, receipts: DataFrame | None = None
+    stg_receipts: DataFrame, stg_disbursements: DataFrame, rough_receipts: DataFrame | None = None
 ) -> DataFrame:
     """One row per receipt: its place among the attempts of its payment, and its disbursement.
 
-    Receipts without a payment id are numbered as one group. The raw ``receipts`` are optional:
-    they reveal oversized groups without waiting for the choice of current versions.
+    Receipts without a payment id are numbered as one group.
     """
     attempts = running_by_key(
         stg_receipts,
@@ -46,9 +45,9 @@ def trf_payment_receipts(
         order=ATTEMPT_ORDER,
         aggregates={"attempt_number": ROW_NUMBER, "attempts_count": GROUP_SIZE},
         slices=[*time_slices("unix_micros(created_at)"), "left(receipt_id, 3)"],
-        sized_by=receipts,
+        sized_by=rough_receipts,
     )
-    return _with_disbursement(attempts, stg_disbursements).select(
+    return _with_disbursement(attempts, stg_disbursements, rough_receipts).select(
         *columns("receipt_id", "payment_id", "disbursement_id", "user_id", "beneficiary_id"),
         *columns("attempt_number", "attempts_count"),
         *columns(is_last_attempt="attempt_number = attempts_count"),
@@ -100,7 +99,10 @@ def last_attempts(stg_receipts: DataFrame) -> DataFrame:
 
 
 def reconciled_payments(stg_payments: DataFrame, stg_receipts: DataFrame) -> DataFrame:
-    """Each payment that has a receipt, compared with principal plus fee of its last one."""
+    """Each payment that has a receipt, compared with principal plus fee of its last one.
+
+    These are the transfers without their payout, which is all that reports on money need.
+    """
     payments = stg_payments.select(
         *columns(
             "payment_id",
@@ -127,7 +129,10 @@ def reconciled_payments(stg_payments: DataFrame, stg_receipts: DataFrame) -> Dat
 
 
 def trf_transfers(
-    stg_payments: DataFrame, stg_receipts: DataFrame, stg_disbursements: DataFrame
+    stg_payments: DataFrame,
+    stg_receipts: DataFrame,
+    stg_disbursements: DataFrame,
+    rough_receipts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per payment with a receipt: its last attempt, reconciliation and delivery time.
 
@@ -135,7 +140,7 @@ def trf_transfers(
     """
     reconciled = reconciled_payments(stg_payments, stg_receipts)
     is_completed = "disbursement_status_group = 'COMPLETED'"
-    return _with_disbursement(reconciled, stg_disbursements).select(
+    return _with_disbursement(reconciled, stg_disbursements, rough_receipts).select(
         *columns(
             "payment_id",
             "user_id",
@@ -191,12 +196,14 @@ def trf_user_activity(stg_payments: DataFrame) -> DataFrame:
     )
 
 
-def _with_disbursement(receipts: DataFrame, stg_disbursements: DataFrame) -> DataFrame:
+def _with_disbursement(
+    receipts: DataFrame, stg_disbursements: DataFrame, sized_by: DataFrame | None
+) -> DataFrame:
     """Attach what is known about the disbursement that each receipt names."""
     prefixed = ("status", "status_group", "amount_local", "created_at", "updated_at")
     disbursements = stg_disbursements.select(
         *columns("disbursement_id", "disbursement_method", "provider", "payer_name"),
         *columns(is_known="true", **{f"disbursement_{name}": name for name in prefixed}),
     )
-    attached = lookup(receipts, disbursements, key="disbursement_id", row_id="receipt_id")
+    attached = lookup(receipts, disbursements, "disbursement_id", "receipt_id", sized_by)
     return attached.select(*columns("*", has_disbursement="is_known IS NOT NULL"))

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_IN_ONE_TAS
     labels = _union_find(edges)
     for leaders in reversed(passes):
         labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "node")
-        labels = cut_lineage(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = cut_lineage(labelled.select(*columns("node", component="nvl(component, leader)")))
     return labels
 
 
@@ -47,9 +47,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders, once each."""
-    for end in "ab":
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), key=end, row_id=end)
-    pairs = edges.select(*columns(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)"))
+    led = edges
+    for end, other in ("ab", "ba"):
+        led = lookup(led, leaders.toDF(end, f"leader_{end}"), end, row_id=other, sized_by=edges)
+    pairs = led.select(*columns(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)"))
     return pairs.where("a != b").distinct()
 
 

@@ -1,19 +1,36 @@
 """Many-to-one joins between two large tables."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girolake.functions import columns
+from girolake.operators.skew import find_crowds
+
+# Salts are hashed to tasks at random, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 16
+_MAX_SALTS = 4096
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: str, row_id: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, key: str, row_id: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Left join ``rows`` to ``details``, which has at most one row per ``key``.
 
-    Joining on a hash next to the key protects against two kinds of skew. Rows with a null key
-    match nothing, so they are spread by their ``row_id`` instead of meeting in one task. And
-    ``details`` gets a shuffle of its own instead of inheriting that of the aggregate that made
-    it unique; adaptive execution only splits a hot key in joins of that shape.
+    Rows with a null key match nothing and are spread by their ``row_id``. Those of a crowded key
+    are salted by it, and that key's details are repeated once per salt. Adaptive execution cannot
+    be relied on for this: it does not split a join whose one side comes straight from an aggregate.
+
+    Crowded keys are looked for in ``sized_by``, a cheaper table with about the same keys, or else
+    in ``rows``.
     """
-    details = details.withColumnRenamed(key, "_key").select(*columns("*", _hash="xxhash64(_key)"))
-    matches = F.expr(f"xxhash64(coalesce({key}, {row_id})) = _hash AND {key} = _key")
-    return rows.join(details, matches, "left").drop("_key", "_hash")
+    sizes = rows if sized_by is None else sized_by
+    crowds = find_crowds(sizes.where(f"{key} IS NOT NULL"), [key])
+    details = details.withColumnRenamed(key, "_key")
+    matches = f"coalesce({key}, {row_id}) = _key AND {key} IS NOT NULL"
+    if crowds:
+        salts = min(math.ceil(crowds.tasks * _SALTS_PER_TASK), _MAX_SALTS)
+        last_salt = f"if({crowds.include('_key')}, {salts - 1}, 0)"
+        details = details.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _salt")
+        matches += f" AND if({crowds.include(key)}, pmod(hash({row_id}), {salts}), 0) = _salt"
+    return rows.join(details, F.expr(matches), "left").drop("_key", "_salt")

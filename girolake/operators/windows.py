@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 
 from girolake.functions import columns
 from girolake.lake.scratch import cut_lineage
-
-CROWDED_ROWS_SETTING = "spark.girolake.crowdedGroupRows"
-CROWDED_ROWS_DEFAULT = 100_000
-
-# Group sizes are estimated from a sample in which a crowded group has this many rows or more.
-_SAMPLED_ROWS_PER_CROWD = 100
-# Beyond this many crowded groups, all groups are sliced rather than listing the crowded ones.
-_MAX_LISTED_GROUPS = 10_000
+from girolake.operators.skew import find_crowds
 
 
 class Frame(Enum):
@@ -82,20 +75,17 @@ def running_by_key(
     """Add ``aggregates`` over each ``key``'s rows in ascending ``order``; null is a key too.
 
     ``slices`` are ever finer cuts that agree with ``order``. Only as many are used as the largest
-    group needs, so without a crowded group this is one plain window. Finding that out runs a
-    small job at once. It reads ``sized_by`` if given, a table with the same groups that is
-    cheaper to compute than ``rows``. Its estimates shape the plan, never the result.
+    group needs, so without a crowded group this is one plain window. Crowded groups are
+    looked for in ``sized_by``, a cheaper table with about the same groups, or else in ``rows``.
     """
     sizes = rows if sized_by is None else sized_by
-    crowded = _crowded_groups(sizes, [key])
-    if not crowded:
+    crowds = find_crowds(sizes, [key])
+    if not crowds:
         return _in_slices(rows, [key], [], order, aggregates)
 
-    is_crowded = "true"
-    if len(crowded) <= _MAX_LISTED_GROUPS:
-        is_crowded = f"xxhash64({key}) IN ({', '.join(f'{group}L' for group in crowded)})"
+    is_crowded = crowds.include(key) if crowds.is_complete else "true"
     depth = 1
-    while depth < len(slices) and _crowded_groups(sizes, [key, *slices[:depth]]):
+    while depth < len(slices) and find_crowds(sizes, [key, *slices[:depth]]):
         depth += 1
 
     cuts = {f"_slice{n}": f"if({is_crowded}, {cut}, NULL)" for n, cut in enumerate(slices[:depth])}
@@ -115,16 +105,6 @@ def running_overall(
     return _in_slices(cut_lineage(ranged), [], ["_slice"], order, aggregates).drop("_slice")
 
 
-def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the groups that are too large for one task, or enough to show there are many."""
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS_DEFAULT)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / limit)
-    sample = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hash").sample(fraction, seed=0)
-    crowded = sample.groupBy("hash").count().where(f"count > {limit * fraction}")
-    largest = crowded.orderBy(F.expr("-count")).limit(_MAX_LISTED_GROUPS + 1)
-    return sorted(group.hash for group in largest.collect())
-
-
 def _in_slices(
     rows: DataFrame,
     keys: Sequence[str],

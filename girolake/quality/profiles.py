@@ -53,13 +53,16 @@ def surplus_rows(payments: DataFrame, receipts: DataFrame, disbursements: DataFr
 
 
 def link_audit(
-    stg_payments: DataFrame, stg_receipts: DataFrame, stg_disbursements: DataFrame
+    stg_payments: DataFrame,
+    stg_receipts: DataFrame,
+    stg_disbursements: DataFrame,
+    rough_receipts: DataFrame | None = None,
 ) -> DataFrame:
     """How many current records have broken links, conflicting senders or impossible times."""
     linked = stg_receipts
     for name, table in (("payment", stg_payments), ("disbursement", stg_disbursements)):
         details = table.selectExpr(f"{name}_id", f"struct(user_id, created_at) AS {name}")
-        linked = lookup(linked, details, key=f"{name}_id", row_id="receipt_id")
+        linked = lookup(linked, details, f"{name}_id", "receipt_id", sized_by=rough_receipts)
     receipts = _counts(
         linked,
         receipt_null_link="payment_id IS NULL OR disbursement_id IS NULL",

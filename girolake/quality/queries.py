@@ -50,7 +50,8 @@ def check_mart_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_payment_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The payments with a single receipt whose amount is not principal plus fee."""
-    return assertions.single_receipt_mismatches(Warehouse.open(spark, folder)["trf_transfers"])
+    warehouse = Warehouse.open(spark, folder)
+    return assertions.single_receipt_mismatches(warehouse["reconciled_payments"])
 
 
 def check_amounts_valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,8 @@ def profile_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicates, broken links, sender conflicts and time order across the three sources."""
     warehouse = Warehouse.open(spark, folder)
     surplus = profiles.surplus_rows(*(warehouse[name] for name in SOURCES))
-    return surplus.unionByName(profiles.link_audit(*(warehouse[f"stg_{name}"] for name in SOURCES)))
+    staged = (warehouse[f"stg_{name}"] for name in SOURCES)
+    return surplus.unionByName(profiles.link_audit(*staged, warehouse["rough_receipts"]))
 
 
 def profile_attempts(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _doublings(amount: str) -> str:
 
 
 def _payout_examples(warehouse: Warehouse) -> DataFrame:
-    outcome = "CASE disbursement_status_group WHEN 'FAILED' THEN true WHEN 'COMPLETED' THEN false END"
+    outcome = "map('FAILED', true, 'COMPLETED', false)[disbursement_status_group]"
     return warehouse["payouts"].select(
         *columns(
             "receipt_id",
@@ -59,10 +59,11 @@ def _payout_examples(warehouse: Warehouse) -> DataFrame:
 
 
 def _dispute_examples(warehouse: Warehouse) -> DataFrame:
-    transfers = warehouse["trf_transfers"].where("payment_status = 'SUCCESSFUL'")
+    transfers = warehouse["reconciled_payments"].where("payment_status = 'SUCCESSFUL'")
     first_days = warehouse["dim_user"].select("user_id", "first_successful_payment_date")
     is_first_day = f"{utc_day('payment_created_at')} = first_successful_payment_date"
-    return lookup(transfers, first_days, key="user_id", row_id="payment_id").select(
+    dated = lookup(transfers, first_days, "user_id", "payment_id", warehouse["rough_payments"])
+    return dated.select(
         *columns(
             "payment_id",
             created_at="payment_created_at",

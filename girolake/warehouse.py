@@ -64,6 +64,8 @@ class Warehouse:
         if name not in MODELS:
             raise KeyError(f"no table or model is called {name}")
         model = MODELS[name]
+        if model.covered_by in self._given:
+            return self[model.covered_by]
         context = {"spark": self.spark, "calendar": self.calendar}
         return model.define(*(context.get(need) or self[need] for need in model.parameters))
 

@@ -8,7 +8,7 @@ import pytest
 
 from girolake.models import queries
 from girolake.models.calendar import Calendar
-from girolake.operators.windows import CROWDED_ROWS_SETTING
+from girolake.operators.skew import CROWDED_ROWS_SETTING
 from girolake.session import settings
 from girolake.warehouse import Warehouse
 from tests.made_up import at, disbursement, payment, receipt

@@ -8,15 +8,9 @@ import pytest
 
 from girolake.operators.components import connected_components
 from girolake.operators.joins import lookup
+from girolake.operators.skew import CROWDED_ROWS_SETTING
 from girolake.operators.versions import latest
-from girolake.operators.windows import (
-    CROWDED_ROWS_SETTING,
-    ROW_NUMBER,
-    Frame,
-    Running,
-    running_by_key,
-    running_overall,
-)
+from girolake.operators.windows import ROW_NUMBER, Frame, Running, running_by_key, running_overall
 from girolake.session import settings
 from tests.support import keyed, plan_of, records
 
@@ -107,12 +101,7 @@ def test_lookup_spreads_null_and_hot_keys(spark, hot_key):
         "string(id) AS row_id", f"if(id % 2 = 0, {hot_key}, string(id)) AS key"
     )
     details = spark.range(1000).selectExpr("string(id) AS key").groupBy("key").count()
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-    }
-    with settings(spark, AS_IF_LARGE | small_partitions):
+    with settings(spark, AS_IF_LARGE | {CROWDED_ROWS_SETTING: "1000"}):
         joined = lookup(rows, details, key="key", row_id="row_id")
         assert largest_task_share(joined) < 0.2
         matched = 500 if hot_key == "NULL" else 20_500
