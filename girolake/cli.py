@@ -155,7 +155,7 @@ def _train(options: Namespace) -> None:
 def _score(options: Namespace) -> None:
     """Score all records with a stored risk model."""
     task = TASKS[options.task]
-    model = training.stored_model(task, TableStore(_spark(), options.model))
+    model = training.stored_model(TableStore(_spark(), options.model))
     scored = model.score(task.examples(Warehouse.open(_spark(), options.input)))
     _deliver(scored.select(*task.identity, "probability"), options)
 

@@ -9,6 +9,7 @@ from girolake.functions.dates import (
     minutes_between,
     month_before,
     period_start,
+    start_of,
     utc_day,
     utc_month,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "or_unknown",
     "period_start",
     "ratio",
+    "start_of",
     "strip",
     "surrogate_key",
     "total",

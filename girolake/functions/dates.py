@@ -1,5 +1,7 @@
 """Days, periods and durations in UTC, whatever the time zone of the session."""
 
+from datetime import date
+
 GRAINS = ("day", "week", "month", "quarter", "year")
 
 
@@ -8,6 +10,11 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))"
 
 
+def start_of(day: date) -> str:
+    """The instant at which a UTC day begins. Parquet scans can skip data by comparing with it."""
+    return f"TIMESTAMP '{day.isoformat()} 00:00:00Z'"
+
+
 def period_start(day: str, grain: str) -> str:
     """The first day of the period that holds ``day``. Weeks start on Monday."""
     if grain not in GRAINS:

@@ -15,6 +15,7 @@ from girolake.models import status_history
 from girolake.models.staging import stg_payments
 from girolake.models.status_history import STATE_KEY, STATE_RECENCY
 from girolake.models.transformations import trf_user_activity
+from girolake.operators.joins import for_semi_join
 from girolake.operators.versions import latest
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS
 from girolake.sources.extracts import Extract
@@ -49,7 +50,8 @@ class PayoutStatusHistory(IncrementalJob):
 
     def _update(self, extract: Extract) -> Sequence[Table]:
         arriving = status_history.dated_versions(extract.tables["disbursements"])
-        stored = cut_lineage(self._periods.current(among=arriving.select("disbursement_id")))
+        touched = for_semi_join(arriving.select("disbursement_id"))
+        stored = cut_lineage(self._periods.current(among=touched))
         versions = arriving.unionByName(stored.drop("valid_to"))
         return [self._periods.merge(_periods(versions), replacing=stored)]
 

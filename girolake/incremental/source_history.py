@@ -9,6 +9,7 @@ from girolake.lake.keyed import VersionLog
 from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import TableStore
 from girolake.models import staging
+from girolake.operators.joins import for_semi_join
 from girolake.operators.reshape import union_all
 from girolake.session import run_together
 from girolake.sources.catalog import Source
@@ -43,7 +44,7 @@ class SourceHistory:
         touched = [delivery["payments"].selectExpr("id AS payment_id")]
         for name, link in (("receipts", "id"), ("disbursements", "disbursement_id")):
             if name in self.logs:
-                delivered = delivery[name].selectExpr(f"id AS {link}")
+                delivered = for_semi_join(delivery[name].selectExpr(f"id AS {link}"))
                 touched.append(receipts.join(delivered, link, "left_semi").select("payment_id"))
         return cut_lineage(union_all(touched).dropna().distinct())
 

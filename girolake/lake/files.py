@@ -53,6 +53,10 @@ class Location:
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self._text}")
 
+    def remove(self) -> None:
+        """Remove a folder that the running job has created itself."""
+        self._system.delete(self._path, True)
+
 
 def total_size(spark: SparkSession, files: Sequence[str]) -> int:
     """The bytes in some files, given as URIs."""

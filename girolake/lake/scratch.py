@@ -1,32 +1,38 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from girolake.lake.files import Location
 from girolake.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_copies: ContextVar[list[Location]] = ContextVar("own_copies")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names.
 
     Only a session on a single machine may leave the setting out and get a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not is_local(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="girolake-"))
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="girolake-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/girolake-{purpose}-{uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -35,6 +41,24 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and Spark knows the copy's size when it decides
     whether a join may broadcast it.
     """
-    folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    rows.write.mode("errorifexists").parquet(folder)
+    _own_copies.get([]).append(Location(spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """At its end, remove the folders that :func:`cut_lineage` created within the block.
+
+    For work that writes its results elsewhere, so that a long-running job does not pile them up.
+    """
+    created: list[Location] = []
+    token = _own_copies.set(created)
+    try:
+        yield
+    finally:
+        _own_copies.reset(token)
+        for copy in created:
+            copy.remove()

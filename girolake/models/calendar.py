@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from girolake.functions import columns, date_key, literal, period_start, utc_day
+from girolake.functions import columns, date_key, literal, period_start, start_of, utc_day
 from girolake.operators.reshape import union_all
 
 
@@ -30,12 +30,9 @@ class Calendar:
         return f"{self.first_day}/{self.last_day}"
 
     def covers(self, instant: str) -> str:
-        """Whether a timestamp falls on one of the days, in a form that Parquet scans can use."""
-        start, end = self.first_day, self.last_day + timedelta(days=1)
-        return (
-            f"({instant} >= TIMESTAMP '{start} 00:00:00Z'"
-            f" AND {instant} < TIMESTAMP '{end} 00:00:00Z')"
-        )
+        """Whether a timestamp falls on one of the days."""
+        start, end = start_of(self.first_day), start_of(self.last_day + timedelta(days=1))
+        return f"({instant} >= {start} AND {instant} < {end})"
 
     @property
     def days(self) -> str:

@@ -1,10 +1,11 @@
-"""Many-to-one joins between two large tables."""
+"""Joins between two large tables."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from girolake.lake.scratch import cut_lineage
 from girolake.operators.skew import find_crowds
 
 # Salts are hashed to tasks at random, so it takes several per task to fill them evenly.
@@ -34,3 +35,12 @@ def lookup(
         details = details.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _salt")
         matches += f" AND if({crowds.include(key)}, pmod(hash({row_id}), {salts}), 0) = _salt"
     return rows.join(details, F.expr(matches), "left").drop("_key", "_salt")
+
+
+def for_semi_join(keys: DataFrame) -> DataFrame:
+    """``keys`` without crowded repeats, to select the rows of a stored table by.
+
+    If repeats have to be dropped, the result is stored. Both sides of the join are then plain
+    scans, and adaptive execution can split a key that is crowded in the table too.
+    """
+    return cut_lineage(keys.distinct()) if find_crowds(keys, keys.columns) else keys

@@ -1,25 +1,31 @@
-"""A logistic regression on counts of examples."""
+"""A logistic regression, fitted to counts of examples and kept as a table of weights."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from girolake.functions import columns
+from girolake.functions import columns, literal
 from girolake.lake.scratch import cut_lineage
-from girolake.operators.reshape import constant_table
+from girolake.operators.reshape import constant_table, fan_out
 from girolake.scoring.tasks import Task
 
-_WEIGHTS = 2**13
+INTERCEPT = "intercept"
+
+# The most frequent category values get a weight; the others are scored like unseen ones.
+_MAX_CATEGORY_WEIGHTS = 2_000
 _CELLS_PER_TASK = 200_000
 
 # Keeps a probability from rounding to exactly 0 or 1.
 _MAX_LOG_ODDS = 20
 
+_WEIGHTS_SCHEMA = pa.schema({"feature": "string", "value": "string", "weight": "double"})
+
 
 def tally(task: Task, examples: DataFrame) -> DataFrame:
     """Count the examples with equal features and label, in one pass over them.
@@ -33,70 +39,83 @@ def tally(task: Task, examples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted model for a task."""
+    """Weights in log-odds, by feature and category value; that is None for numeric features."""
 
-    task: Task
-    regression: LogisticRegressionModel
+    weights: Mapping[tuple[str, str | None], float]
 
     @classmethod
     def fit(cls, task: Task, cells: DataFrame) -> "RiskModel":
-        """Fit to a :func:`tally`. One assumed example of each outcome makes that always possible."""
+        """Fit to a :func:`tally`. Assuming one example of each outcome makes any tally enough."""
         assumed = constant_table(
             cells.sparkSession,
             pa.schema({task.label: "bool", "examples": "int64"}),
             [(False, 1), (True, 1)],
         )
-        cells = cells.unionByName(assumed, allowMissingColumns=True)
+        cells = cells.unionByName(assumed, allowMissingColumns=True).fillna(0, list(task.numbers))
         [[size, examples]] = cells.selectExpr("count(*)", "sum(examples)").collect()
         # A fixed order of summation makes the weights repeatable.
         ordered = cells.repartition(
             math.ceil(size / _CELLS_PER_TASK), *cells.columns
         ).sortWithinPartitions(*cells.columns)
 
+        values = _frequent_values(task, cells)
+        slots = [*((name, None) for name in task.numbers), *values]
+        spreads = [{**task.numbers, **task.categories}[feature] for feature, _ in slots]
+        # With each feature multiplied by its spread, one penalty is right for all weights.
+        scaled = ElementwiseProduct(scalingVec=spreads, inputCol="slots", outputCol="features")
         regression = LogisticRegression(
-            weightCol="examples",
-            regParam=1 / (examples * task.weight_spread**2),
-            standardization=False,
-            tol=1e-4,
-        )
-        training = _with_features(task, ordered).selectExpr("*", f"double({task.label}) AS label")
-        return cls(task, regression.fit(training))
+            weightCol="examples", regParam=1 / examples, standardization=False, tol=1e-4
+        ).fit(scaled.transform(_encoded(task, ordered, values)))
+
+        weights = zip(slots, (regression.coefficients.toArray() * spreads).tolist(), strict=True)
+        return cls({(INTERCEPT, None): regression.intercept, **dict(weights)})
 
     @classmethod
-    def load(cls, task: Task, folder: str) -> "RiskModel":
-        """The model that was saved in ``folder``."""
-        return cls(task, LogisticRegressionModel.load(folder))
+    def from_table(cls, weights: DataFrame) -> "RiskModel":
+        """The model that :meth:`to_table` describes."""
+        return cls({(row.feature, row.value): row.weight for row in weights.collect()})
 
-    def save(self, folder: str) -> None:
-        """Store the model in a new folder, in Spark ML's format."""
-        self.regression.save(folder)
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``feature`` and ``value``, with its ``weight``."""
+        rows = ((*slot, weight) for slot, weight in self.weights.items())
+        return constant_table(spark, _WEIGHTS_SCHEMA, rows)
 
-    def score(self, examples: DataFrame) -> DataFrame:
+    def score(self, records: DataFrame) -> DataFrame:
         """Add ``log_odds``, and a ``probability`` that lies strictly between 0 and 1."""
-        margins = self.regression.transform(_with_features(self.task, examples)).select(
-            *columns(*examples.columns), vector_to_array("rawPrediction")[1].alias("log_odds")
-        )
+        terms, entries = [], {}
+        for (feature, value), weight in self.weights.items():
+            if value is None:
+                terms.append(f"{weight}D * {1 if feature == INTERCEPT else feature}")
+            else:
+                entries.setdefault(feature, []).append(f"{literal(value)}, {weight}D")
+        terms += [f"nvl(map({', '.join(pairs)})[{name}], 0)" for name, pairs in entries.items()]
         bounded = f"least(greatest(log_odds, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})"
-        return margins.select(*columns("*", probability=f"1 / (1 + exp(-{bounded}))"))
-
-    def odds_ratios(self, spark: SparkSession) -> dict[str, float]:
-        """By which factor one unit more of each numeric feature changes the odds."""
-        raised = constant_table(
-            spark, pa.schema({"raised": "string"}), [(name,) for name in ("", *self.task.numbers)]
-        )
-        probes = raised.select(
-            *columns(
-                "raised",
-                **dict.fromkeys(self.task.categories, "string(NULL)"),
-                **{name: f"int(raised = '{name}')" for name in self.task.numbers},
-            )
-        )
-        log_odds = {row.raised: row.log_odds for row in self.score(probes).collect()}
-        return {name: math.exp(log_odds[name] - log_odds[""]) for name in self.task.numbers}
-
-
-def _with_features(task: Task, rows: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so null and unseen values take no special care."""
-    inputs = [*task.categories, *task.numbers]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_WEIGHTS)
-    return hasher.transform(rows)
+        log_odds, probability = " + ".join(sorted(terms)), f"1 / (1 + exp(-{bounded}))"
+        return records.select(*columns("*", log_odds=log_odds, probability=probability))
+
+    def odds_ratio(self, number: str) -> float:
+        """By which factor one unit more of a numeric feature changes the odds."""
+        return math.exp(self.weights[number, None])
+
+
+def _frequent_values(task: Task, cells: DataFrame) -> list[tuple[str, str]]:
+    counted = (
+        fan_out(cells, "feature", "value", {name: name for name in task.categories})
+        .where("value IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(*columns(examples="sum(examples)"))
+    )
+    frequent = counted.orderBy(F.desc("examples"), "feature", "value").limit(_MAX_CATEGORY_WEIGHTS)
+    return [(row.feature, row.value) for row in frequent.collect()]
+
+
+def _encoded(task: Task, cells: DataFrame, values: list[tuple[str, str]]) -> DataFrame:
+    """Add ``label``, and the vector ``slots``: the numbers, then an indicator per value."""
+    tokens = ", ".join(f"nvl(concat('{name}=', {name}), '')" for name in task.categories)
+    cells = cells.select(*columns("*", label=f"double({task.label})", tokens=f"array({tokens})"))
+    inputs = list(task.numbers)
+    if values:
+        vocabulary = [f"{feature}={value}" for feature, value in values]
+        cells = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "marks").transform(cells)
+        inputs.append("marks")
+    return VectorAssembler(inputCols=inputs, outputCol="slots").transform(cells)

@@ -1,6 +1,6 @@
 """What is predicted, and from what. Features use only what is known when a record is created."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,23 +15,23 @@ from girolake.warehouse import Warehouse
 class Task:
     """A yes-or-no question about records.
 
+    A feature's spread says how large its weights are expected to be, in log-odds. The smaller it
+    is, the more examples it takes to move a weight away from 0.
+
     Attributes:
         examples: The records, each with ``created_at``, ``amount_usd``, label and features.
         identity: The columns that say which record a score belongs to.
         label: The boolean column with the answer; null while there is none.
-        categories: The text features. Each value gets a weight; unseen values get none.
-        numbers: The numeric features.
-        weight_spread: How large weights are expected to be, in log-odds. The less data there is
-            on a feature, the more its weight is drawn toward 0.
+        categories: The text features, each with its spread. Every value gets a weight.
+        numbers: The numeric features, each with its spread. They are never null.
         baseline_by: The simple rule to beat is the training rate within these columns.
     """
 
     examples: Callable[[Warehouse], DataFrame]
     identity: tuple[str, ...]
     label: str
-    categories: tuple[str, ...]
-    numbers: tuple[str, ...]
-    weight_spread: float
+    categories: Mapping[str, float]
+    numbers: Mapping[str, float]
     baseline_by: tuple[str, ...] = ()
 
 
@@ -81,9 +81,8 @@ PAYOUT_FAILURE = Task(
     examples=_payout_examples,
     identity=("receipt_id", "provider"),
     label="is_failed",
-    categories=("provider", "payer", "method", "corridor"),
-    numbers=("earlier_attempts", "amount_doublings"),
-    weight_spread=0.4,
+    categories={"provider": 1.5, "payer": 0.2, "method": 0.2, "corridor": 0.2},
+    numbers={"earlier_attempts": 0.5, "amount_doublings": 0.2},
     baseline_by=("provider",),
 )
 
@@ -91,7 +90,6 @@ DISPUTE = Task(
     examples=_dispute_examples,
     identity=("payment_id",),
     label="is_disputed",
-    categories=("method",),
-    numbers=("has_promotion", "is_first_payment_day", "amount_doublings"),
-    weight_spread=0.6,
+    categories={"method": 0.5},
+    numbers={"has_promotion": 0.7, "is_first_payment_day": 0.7, "amount_doublings": 1.0},
 )

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import date
-from uuid import uuid4
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from girolake.functions import columns, literal, ratio, utc_day
-from girolake.lake.scratch import cut_lineage
+from girolake.functions import columns, ratio, start_of
+from girolake.lake.scratch import cut_lineage, temporary_copies
 from girolake.lake.store import TableStore
 from girolake.operators.reshape import constant_table, fan_out, union_all
 from girolake.scoring.model import RiskModel, tally
@@ -18,25 +18,27 @@ from girolake.warehouse import Warehouse
 
 SCORES = "scores"
 REPORT = "report"
+WEIGHTS = "weights"
 DEFAULT_CUTOFF = date(2026, 7, 1)
 
 
+@temporary_copies()
 def train(
     task: Task, warehouse: Warehouse, output_folder: str, cutoff: date = DEFAULT_CUTOFF
 ) -> TableStore:
     """Fit on the examples before the UTC day ``cutoff`` and score those from that day on.
 
-    The output has the model, the table ``scores``, and the table ``report``: log loss and area
+    The output has the model's ``weights``, the ``scores``, and a ``report``: log loss and area
     under the ROC curve next to those of simple rules, and the effect of each numeric feature.
     """
     spark = warehouse.spark
     examples = cut_lineage(task.examples(warehouse).where(f"{task.label} IS NOT NULL"))
-    is_past = f"{utc_day('created_at')} < {literal(cutoff)}"
+    is_past = f"created_at < {start_of(cutoff)}"
     cells = tally(task, examples.where(is_past))
     model = RiskModel.fit(task, cells)
 
     scored = model.score(examples.where(f"NOT {is_past}"))
-    effects = [(f"odds_ratio_{name}", value) for name, value in model.odds_ratios(spark).items()]
+    effects = [(f"odds_ratio_{name}", model.odds_ratio(name)) for name in task.numbers]
     report = union_all(
         [
             _log_losses(task, scored, cells),
@@ -50,22 +52,16 @@ def train(
     )
 
     store = TableStore(spark, output_folder)
-    model_folder = f"models/{uuid4().hex}"
-    *tables, _ = run_together(
-        spark,
-        [
-            lambda: store.write(SCORES, scored.select(*task.identity, task.label, "probability")),
-            lambda: store.write(REPORT, report),
-            lambda: model.save(f"{store.root}/{model_folder}"),
-        ],
-    )
-    store.publish(*tables, model=model_folder, cutoff=cutoff.isoformat())
+    scores = scored.select(*task.identity, task.label, "probability")
+    outputs = {WEIGHTS: model.to_table(spark), SCORES: scores, REPORT: report}
+    written = run_together(spark, [partial(store.write, *output) for output in outputs.items()])
+    store.publish(*written, cutoff=cutoff.isoformat())
     return store
 
 
-def stored_model(task: Task, store: TableStore) -> RiskModel:
+def stored_model(store: TableStore) -> RiskModel:
     """The model of the last training, to score new records with."""
-    return RiskModel.load(task, f"{store.root}/{store.notes['model']}")
+    return RiskModel.from_table(store.read(WEIGHTS))
 
 
 def _log_losses(task: Task, scored: DataFrame, cells: DataFrame) -> DataFrame:

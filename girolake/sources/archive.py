@@ -13,7 +13,7 @@ _SCHEMA = schema_of(file_name=TEXT, line_no=LongType(), source_table=TEXT, line_
 _EXPORT_ID = "md5(concat(length(source_table), ':', source_table, file_name))"
 _EXPORT_FOLDER = f"concat(replace(right(url_encode(file_name), 70), '%', '_'), '-', {_EXPORT_ID})"
 
-LINES_PER_PART = 50_000
+LINES_PER_PART = 100_000
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

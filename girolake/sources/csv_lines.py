@@ -1,11 +1,12 @@
 """Deciding for each line of a CSV export whether it loads, and with which values.
 
-Spark's typed CSV reader drops blank lines unseen and is lenient with values: it would read
-``1,000`` as a number. So lines are only split into text fields by it, and each field is then held
-against the notation of its declared type. A line loads whole or not at all.
+Spark's CSV reader cannot account for every line. It drops blank ones unseen, reads ``1,000`` as a
+number, and fails the whole job on one with thousands of commas. So lines are read as text, split
+with built-in functions, and each field is held against the notation of its declared type. A line
+loads whole or not at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -23,16 +24,16 @@ from girolake.sources.catalog import Source
 QUARANTINE = "quarantine"
 SKIPPED = "skipped"
 
+# A field and its comma: in double quotes with inner ones doubled, or else plain.
+_FIELD = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
+
 _NOTATIONS = {
     DecimalType: r"[+-]?(\d+(\.\d*)?|\.\d+)",
     LongType: r"[+-]?\d+",
     BooleanType: r"(?i:true|false)",
-    TimestampType: r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?([+-]\d\d(:?\d\d)?|Z| UTC)",
+    TimestampType: r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?([+-]\d\d(:?\d\d){0,2}|Z| UTC)",
 }
 
-# Inner quotes are doubled, so a backslash is ordinary text.
-_CSV_OPTIONS = """map('escape', '"', 'columnNameOfCorruptRecord', '_misfit')"""
-
 
 def classify_lines(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """Parse rows of ``file``, ``source``, ``line`` and ``line_no`` in one pass.
@@ -43,35 +44,21 @@ def classify_lines(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
     ``line`` and the ``reject_reason``.
     """
     types = {field.name: field.dataType for source in sources for field in source.schema}
-
-    def by_source(expressions: dict[str, object], otherwise: object = "NULL") -> str:
-        cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in expressions.items())
-        return f"CASE source {cases} ELSE {otherwise} END"
-
-    def text_of(name: str) -> str:
-        having = (s.name for s in sources if name in (*s.schema.names, "_misfit"))
-        return f"coalesce({', '.join(f'_{source}.{name}' for source in having)})"
-
-    header_lines = by_source({s.name: s.header_lines for s in sources}, Source.header_lines)
-    split = lines.select(
-        *columns(
-            "file",
-            "source",
-            "line",
-            is_skipped=f"(line_no BETWEEN 1 AND {header_lines} OR nvl(line, '') = '') IS TRUE",
-            **{f"_{source.name}": _fields(source) for source in sources},
-        )
-    )
-    typed = split.select(
-        *columns("*", **{name: _value(text_of(name), kind) for name, kind in types.items()})
+    typed = (
+        lines.select(*columns("*", fields=_fields("line")))
+        .select(*columns("*", **{f"_{name}": _field_named(name, sources) for name in types}))
+        .select(*columns("*", **{name: _value(f"_{name}", kind) for name, kind in types.items()}))
     )
 
+    header_lines = _by_source({s.name: s.header_lines for s in sources}, Source.header_lines)
+    is_skipped = f"(line_no BETWEEN 1 AND {header_lines} OR nvl(line, '') = '')"
+    field_count = _by_source({source.name: len(source.schema) for source in sources})
     defects = {
         "unknown source": f"{one_of('source', (source.name for source in sources))} IS NOT TRUE",
-        "wrong number of fields": f"{text_of('_misfit')} IS NOT NULL",
+        "wrong number of fields": f"size(fields) != {field_count}",
         "no id": "id IS NULL",
         **{
-            f"{name} is no {kind.simpleString()}": f"{name} IS NULL AND {text_of(name)} IS NOT NULL"
+            f"{name} is no {kind.simpleString()}": f"{name} IS NULL AND _{name} IS NOT NULL"
             for name, kind in types.items()
             if not isinstance(kind, StringType)
         },
@@ -82,22 +69,38 @@ def classify_lines(lines: DataFrame, sources: Sequence[Source]) -> DataFrame:
             *types,
             "file",
             "source",
-            reject_reason=f"CASE WHEN is_skipped THEN NULL {first_defect} END",
+            reject_reason=f"CASE WHEN {is_skipped} THEN NULL {first_defect} END",
             line="if(reject_reason IS NULL, NULL, line)",
-            table=f"if(is_skipped, '{SKIPPED}', if(reject_reason IS NULL, source, '{QUARANTINE}'))",
+            table=f"if({is_skipped}, '{SKIPPED}', nvl2(reject_reason, '{QUARANTINE}', source))",
         )
     )
 
 
-def _fields(source: Source) -> str:
-    """The line's fields as text if it is of this source; ``_misfit`` is set if their count is off."""
-    schema = ", ".join(f"`{name}` STRING" for name in (*source.schema.names, "_misfit"))
-    return f"from_csv(if(source = '{source.name}', line, NULL), '{schema}', {_CSV_OPTIONS})"
+def _fields(line: str) -> str:
+    """The texts of a line's fields, null where empty. Most lines have no quotes to consider."""
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    minding_quotes = (
+        f"transform(regexp_extract_all(concat({line}, ','), {_FIELD}),"
+        f""" field -> if(startswith(field, '"') AND field LIKE '_%"', {unquoted}, field))"""
+    )
+    texts = f"""if(contains({line}, '"'), {minding_quotes}, split({line}, ','))"""
+    return f"transform({texts}, text -> if(octet_length(text) = 0, NULL, text))"
+
+
+def _field_named(name: str, sources: Sequence[Source]) -> str:
+    """The one of ``fields`` that has this name in the line's source, if any."""
+    places = {s.name: s.schema.names.index(name) for s in sources if name in s.schema.names}
+    return f"get(fields, {_by_source(places)})"
 
 
 def _value(text: str, kind: DataType) -> str:
-    """The field as its declared type; null if it is empty or does not fit."""
+    """A field's text as its declared type; null if it does not fit."""
     if isinstance(kind, StringType):
         return text
     notation = literal(f"^{_NOTATIONS[type(kind)]}$")
     return f"if({text} RLIKE {notation}, try_cast({text} AS {kind.simpleString()}), NULL)"
+
+
+def _by_source(values: Mapping[str, object], otherwise: object = "NULL") -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())
+    return f"CASE source {cases} ELSE {otherwise} END"

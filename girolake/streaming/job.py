@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from girolake.lake.keyed import KeyedTable, bucket_count
+from girolake.lake.scratch import temporary_copies
 from girolake.lake.store import Table, TableStore
 from girolake.session import settings
 from girolake.sources.catalog import Source
@@ -89,13 +90,16 @@ class StreamJob(ABC):
 
     def _versions(self, folder: str, source: Source, *tables: str) -> DataFrame:
         """The files of some tables of a source, as one stream with its declared schema."""
-        return self._reader().schema(source.schema).parquet(f"{folder}/{{{','.join(tables)}}}.parquet")
+        any_of = "{" + ",".join(tables) + "}"
+        return self._reader().schema(source.schema).parquet(f"{folder}/{any_of}.parquet")
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         if number <= self.store.notes.get("batch", -1):
             # Stateful operators only save their state if their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        self.store.publish(*self._apply(batch), batch=number, **self._progress())
+        with temporary_copies():
+            changed = self._apply(batch)
+        self.store.publish(*changed, batch=number, **self._progress())
         for table in self._keyed_tables():
             table.compact()

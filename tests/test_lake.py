@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from girolake.lake.files import Location
 from girolake.lake.keyed import MergedTable, VersionLog
-from girolake.lake.scratch import shared_folder
+from girolake.lake.scratch import cut_lineage, shared_folder, temporary_copies
 from girolake.lake.store import TableStore
 from girolake.session import settings
 from tests.support import plan_of
@@ -81,6 +82,15 @@ def test_looking_up_keys_shuffles_only_the_keys(spark, tmp_path):
         assert plan_of(found).count("Exchange") == 1
 
 
+def test_only_the_copies_made_within_a_block_are_removed_after_it(spark):
+    kept = cut_lineage(pairs(spark, a=1))
+    with temporary_copies():
+        [file, *_] = cut_lineage(kept).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+    assert content(kept) == {"a": 1}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})

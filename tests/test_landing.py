@@ -1,5 +1,7 @@
 """Loading CSV exports. The damaged lines are made up for the tests."""
 
+import csv
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -47,6 +49,27 @@ def test_values_arrive_exactly_and_rejected_lines_keep_their_file_and_reason(spa
     assert store.read("receipts").isEmpty()
 
 
+def test_any_text_survives_being_exported_and_landed(spark, tmp_path):
+    chance = random.Random(11)
+    alphabet = [*'""",,\\ \t\r#a\0\ufeff\uffff\u2028', "💸"]
+
+    def text() -> str:
+        return "".join(chance.choices(alphabet, k=chance.randrange(1, 7)))
+
+    rows = [payment(text(), reason=text(), type=text(), total_intents=n) for n in range(3000)]
+    rows.append(payment("long", reason='x,"' * 400_000, total_intents=-1))
+    styles = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
+    lines = [csv_line("payments", row, chance.choice(styles)) for row in rows]
+    write_export(tmp_path / "in", "payments", "any.csv", [*lines, "," * 50_000, '"unclosed,'])
+
+    store = land(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    loaded = keyed(store.read("payments"), "total_intents")
+    lost = [row for row in rows if not row.items() <= loaded.get(row["total_intents"], {}).items()]
+    assert not lost
+    assert store.read("quarantine").count() == 2
+
+
 def test_a_file_read_in_many_blocks_loses_only_its_header_and_never_loads_twice(spark, tmp_path):
     ids = [f"p{number}" for number in range(300)]
     lines = [csv_line("payments", payment(name)) for name in ids]

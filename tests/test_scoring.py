@@ -77,7 +77,7 @@ def test_dispute_model_beats_simple_rules_and_can_be_used_again(spark, large, tm
     assert report["odds_ratio_has_promotion"] > 1.5
     assert report["odds_ratio_is_first_payment_day"] > 1.5
 
-    again = keyed(stored_model(DISPUTE, store).score(DISPUTE.examples(warehouse)), "payment_id")
+    again = keyed(stored_model(store).score(DISPUTE.examples(warehouse)), "payment_id")
     assert [again[t["payment_id"]]["probability"] for t in later] == probabilities
 
 
