@@ -1,5 +1,6 @@
 """The command line. It exits with 1 if a data test ends in an error, and 2 on a bad request."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -51,6 +52,8 @@ REPORT_PACKAGES = ("models", "metrics", "kpis", "quality")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("girolake").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
     except ValueError as refusal:
@@ -120,6 +123,11 @@ def _report(options: Namespace) -> None:
     _deliver(_reports()[options.name](_spark(), options.input), options)
 
 
+def _sql(options: Namespace) -> None:
+    """Run a Spark SQL query on the raw tables and models."""
+    _deliver(Warehouse.open(_spark(), options.input).sql(options.query), options)
+
+
 def _list_reports(_: Namespace) -> None:
     """List the reports."""
     for name, query in _reports().items():
@@ -133,7 +141,8 @@ def _freshness(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Apply outstanding extracts to a stored table."""
-    _deliver(INCREMENTAL_JOBS[options.job](_spark(), options.state).catch_up(options.input), options)
+    job = INCREMENTAL_JOBS[options.job](_spark(), options.state)
+    _deliver(job.catch_up(options.input), options)
 
 
 def _stream(options: Namespace) -> None:
@@ -146,7 +155,7 @@ def _stream(options: Namespace) -> None:
 
 
 def _train(options: Namespace) -> None:
-    """Fit a risk model and judge it on later records."""
+    """Fit a risk model and evaluate it on later records."""
     warehouse = Warehouse.open(_spark(), options.input)
     store = training.train(TASKS[options.task], warehouse, options.model, options.cutoff)
     _deliver(store.read(training.REPORT).orderBy("figure"), options)
@@ -170,11 +179,11 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="girolake", description="Remittance analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, *folders: str, rows: bool = True, **choices: dict) -> ArgumentParser:
+    def add(run: Callable, *operands: str, rows: bool = True, **choices: dict) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=getdoc(run), description=getdoc(run))
         command.set_defaults(command=run)
-        for argument in (*choices, *folders):
+        for argument in (*choices, *operands):
             command.add_argument(argument, choices=choices.get(argument))
         if rows:
             command.add_argument("--show", type=int, default=50, help="how many rows to print")
@@ -208,6 +217,7 @@ def _parser() -> ArgumentParser:
     add(_list_metrics, rows=False)
     add(_list_dimensions, rows=False).add_argument("metrics", type=names)
     add(_report, "name", "input")
+    add(_sql, "input", "query")
     add(_list_reports, rows=False)
     add(_freshness, "input").add_argument("as_of", type=date.fromisoformat)
     add(_refresh, "input", "state", job=INCREMENTAL_JOBS)

@@ -1,5 +1,6 @@
 """Column lists, literals and code lookups."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -22,7 +23,8 @@ def literal(value: str | date | None) -> str:
         return "NULL"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark would replace ${name} with a variable, even within quotes.
+    escaped = re.sub(r"[\\'{]", r"\\\g<0>", value)
     return f"'{escaped}'"
 
 

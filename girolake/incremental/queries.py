@@ -1,4 +1,4 @@
-"""The incremental jobs as queries: each starts afresh and works through all extracts of a folder."""
+"""The incremental jobs as queries: each starts afresh and applies all extracts of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

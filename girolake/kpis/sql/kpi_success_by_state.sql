@@ -1,5 +1,6 @@
-SELECT ifnull(nullif(regexp_replace(request_state_code, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'),
-                     ''), 'UNKNOWN') AS request_state,
+SELECT ifnull(nullif(
+        regexp_replace(request_state_code, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), ''
+    ), 'UNKNOWN') AS request_state,
     payment_method, count(*) AS payments_count,
     count(*) FILTER (status = 'SUCCESSFUL') AS successful_count,
     count(status) FILTER (failure_category = 'FRAUD_RISK') AS fraud_failed_count,

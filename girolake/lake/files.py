@@ -1,11 +1,11 @@
-"""Small file operations on any file system that the Spark session can reach."""
+"""Small file operations on any file system that the Spark session can reach.
 
-from collections.abc import Sequence
-from uuid import uuid4
+PySpark has no API for them, so this module, and only this one, calls into the JVM.
+"""
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
 
-_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -14,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = getattr(spark._jvm, _HADOOP_PATH)(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -58,9 +58,11 @@ class Location:
         self._system.delete(self._path, True)
 
 
-def total_size(spark: SparkSession, files: Sequence[str]) -> int:
-    """The bytes in some files, given as URIs."""
-    path_of, uri_of = (getattr(spark._jvm, name) for name in (_HADOOP_PATH, "java.net.URI"))
-    configuration = spark._jsc.hadoopConfiguration()
-    paths = (path_of(uri_of(file)) for file in files)
-    return sum(path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, without running a job: for a scan, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files a table reads. ``inputFiles`` would fetch every name, one call at a time."""
+    return len(rows._jdf.inputFiles())

@@ -18,12 +18,14 @@ class Model:
         layer: None for a step that only serves other models.
         is_view: Whether a build leaves it unwritten.
         covered_by: A table that has all its columns, and is read in its place once it is stored.
+        sorted_by: The date by which its files are ordered, so that scans of a period skip the rest.
     """
 
     define: Callable[..., DataFrame]
     layer: str | None = None
     is_view: bool = False
     covered_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def name(self) -> str:
@@ -66,15 +68,15 @@ MODELS = {
         Model(dimensions.dim_disbursement_status, "dim"),
         Model(dimensions.dim_payout_provider, "dim"),
         Model(dimensions.dim_user, "dim"),
-        Model(facts.fct_payments, "fact"),
-        Model(facts.fct_disbursements, "fact"),
-        Model(facts.fct_transfers, "fact"),
+        Model(facts.fct_payments, "fact", sorted_by="payment_created_date_key"),
+        Model(facts.fct_disbursements, "fact", sorted_by="disbursement_created_date_key"),
+        Model(facts.fct_transfers, "fact", sorted_by="payment_created_date_key"),
         Model(marts.sender_transfers, is_view=True),
         Model(marts.mart_finance_daily, "mart"),
         Model(marts.mart_payment_conversion, "mart"),
         Model(marts.mart_payout_performance, "mart"),
         Model(marts.mart_user_cohorts, "mart"),
-        Model(marts.mart_user_daily, "mart"),
+        Model(marts.mart_user_daily, "mart", sorted_by="date_day"),
         Model(marts.mart_risk, "mart"),
         Model(marts.mart_data_quality, "mart"),
         Model(calendar.time_spine, "semantic"),

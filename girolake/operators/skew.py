@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girolake.lake.files import total_size
+from girolake.lake.files import estimated_bytes
 
 CROWDED_ROWS_SETTING = "spark.girolake.crowdedGroupRows"
 CROWDED_ROWS_DEFAULT = 100_000
@@ -20,7 +20,6 @@ _SAMPLED_ROWS_PER_CROWD = 100
 
 # Ids are hashes and do not compress, so a file takes at least this many bytes per record.
 _MIN_BYTES_PER_ROW = 40
-_MAX_FILES_TO_MEASURE = 64
 
 
 @dataclass(frozen=True)
@@ -44,9 +43,12 @@ class Crowds:
 
 
 def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Crowds:
-    """Look for crowded groups now, with a scan of the key columns that shuffles only a sample."""
+    """Look for crowded groups now, with a scan of the key columns that shuffles only a sample.
+
+    A table that is too small to hold such a group is not scanned.
+    """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS_DEFAULT)))
-    if _reads_less_than(rows, limit * _MIN_BYTES_PER_ROW):
+    if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
         return Crowds()
 
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / limit)
@@ -54,10 +56,3 @@ def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Crowds:
     sizes = sample.groupBy("hash").agg(F.expr(f"count(*) / {limit * fraction}D AS tasks"))
     largest = sizes.where("tasks > 1").orderBy(F.desc("tasks")).limit(MAX_LISTED_GROUPS).collect()
     return Crowds([group.hash for group in largest], largest[0].tasks if largest else 0.0)
-
-
-def _reads_less_than(rows: DataFrame, size: int) -> bool:
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
-        return False
-    return total_size(rows.sparkSession, files) < size

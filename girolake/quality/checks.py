@@ -7,13 +7,26 @@ from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType
 
 from girolake.functions import columns, one_of
 from girolake.operators.reshape import constant_table, union_all
+from girolake.sources.catalog import TEXT, schema_of
 from girolake.warehouse import Warehouse
 
 Severity = Literal["error", "warn"]
 
+RESULT_SCHEMA = schema_of(
+    test_name=TEXT,
+    model=TEXT,
+    column_name=TEXT,
+    parent_model=TEXT,
+    severity=TEXT,
+    failures=LongType(),
+    failing_rows=LongType(),
+    status=TEXT,
+)
+
 _DECLARED = pa.schema(
     {
         "number": "int32",
@@ -123,14 +136,12 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     aggregation by test and value then decides them all, with no join between tables. It is
     combined before the shuffle, so a value that fills a third of a table stays a single row.
     """
+    if not checks:
+        return warehouse.spark.createDataFrame([], RESULT_SCHEMA)
     declared = constant_table(
         warehouse.spark, _DECLARED, [(n, *_describe(check)) for n, check in enumerate(checks)]
     )
-    if checks:
-        outcomes = declared.join(_failures(warehouse, checks), "number", "left")
-    else:
-        outcomes = declared.select(*columns("*", bad_values="0L", bad_rows="0L"))
-    return outcomes.select(
+    return declared.join(_failures(warehouse, checks), "number", "left").select(
         *columns("test_name", "model", "column_name", "parent_model", "severity"),
         *columns(
             failures="coalesce(if(counts_values, bad_values, bad_rows), 0)",

@@ -205,7 +205,9 @@ TOTALS = [
     for name, ((model, _), _) in assertions.RECONCILED_TOTALS.items()
 ]
 
-ALL_CHECKS = (*UNIQUE, *NOT_NULL, *ACCEPTED_VALUES, *RELATIONSHIPS, *AMOUNTS, *GRAINS, *RATES, *TOTALS)
+ALL_CHECKS = tuple(
+    chain(UNIQUE, NOT_NULL, ACCEPTED_VALUES, RELATIONSHIPS, AMOUNTS, GRAINS, RATES, TOTALS)
+)
 
 
 def checks_on(models: Iterable[str]) -> tuple[Check, ...]:

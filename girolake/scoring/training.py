@@ -1,4 +1,4 @@
-"""Training on the past, and scoring and judging on what came after."""
+"""Training on the past, and scoring and evaluating on what came after."""
 
 from collections.abc import Mapping
 from datetime import date

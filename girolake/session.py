@@ -15,7 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Incremental jobs and streams repeat more stages than the default of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: each batch takes effect exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -12,6 +13,8 @@ from girolake.lake.store import Table, TableStore
 from girolake.session import settings
 from girolake.sources.catalog import Source
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 10_000
 
 # State is kept for every id, which is more than fits on the heap. The session may override these.
@@ -101,5 +104,6 @@ class StreamJob(ABC):
         with temporary_copies():
             changed = self._apply(batch)
         self.store.publish(*changed, batch=number, **self._progress())
+        log.info("applied batch %d to %s", number, self.store.root)
         for table in self._keyed_tables():
             table.compact()

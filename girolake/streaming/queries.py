@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from girolake.lake.files import file_count
 from girolake.lake.scratch import new_folder
 from girolake.sources import archive
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS, Source
@@ -36,4 +37,4 @@ def stream_stuck_payouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _one_extract(spark: SparkSession, folder: str, source: Source) -> int:
     """A batch size for replays: as many files as the full extract has."""
-    return max(1, len(read_full(spark, folder, source).inputFiles()))
+    return max(1, file_count(read_full(spark, folder, source)))

@@ -1,10 +1,12 @@
 """Access to every raw table and model by name."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from girolake.lake.files import Location
 from girolake.lake.store import Table, TableStore
 from girolake.models.calendar import DEFAULT_CALENDAR, Calendar
 from girolake.models.lineage import MODELS
@@ -34,7 +36,7 @@ class Warehouse:
         """Open a folder of Parquet extracts, of landed raw tables, or a built warehouse."""
         store = TableStore(spark, folder)
         build = store.notes.get("build")
-        if build and build["input"] != store.root:
+        if build and build["input"] != Location(spark, folder).absolute:
             raw = cls.open(spark, build["input"])
         else:
             raw = cls(spark, extract_readers(spark, folder))
@@ -73,3 +75,9 @@ class Warehouse:
         """Make the named tables available to ``spark.sql`` as temporary views."""
         for name in names:
             self[name].createOrReplaceTempView(name)
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which any raw table or model can be used by its name."""
+        words = set(re.findall(r"\w+", query.lower()))
+        self.expose(words & {*MODELS, *self._given})
+        return self.spark.sql(query)

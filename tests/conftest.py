@@ -62,7 +62,7 @@ def built(spark: SparkSession, regular: str, tmp_path_factory: pytest.TempPathFa
     return folder
 
 
-@pytest.fixture(params=["regular", "hostile", "empty"])
+@pytest.fixture(scope="module", params=["regular", "hostile", "empty"])
 def extracts(request: pytest.FixtureRequest) -> str:
     """Each of the data sets in turn."""
     return request.getfixturevalue(request.param)

@@ -210,7 +210,7 @@ def _hostile_pools(chance: random.Random) -> dict[str, dict[str, list]]:
             "amount": money("1800", "1800", "1799", "-9999999999999999.99"),
             "disbursement_provider": ["RAIL 1", "RAIL 1", "Rail 1", "UNKNOWN", "A|B", "A"],
             "payer_destination_name": ["PAYER 1", "Caja Ñandú, 2", "C", "B|C"],
-            "destination_country": ["MX", "mx ", "\tGT\n", " Costa Rica ", "", " "],
+            "destination_country": ["MX", "mx\u00a0", "\tGT\n", "\u2003Costa Rica ", "", " "],
             "destination_currency": currencies,
             "created_at": instants,
             "updated_at": instants,

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from inspect import getmembers, isfunction
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 from types import ModuleType
 
 import duckdb
@@ -17,6 +19,8 @@ from girolake import plain_sql
 from girolake.lake.store import TableStore
 from tests.made_up import as_table
 
+_CAPTURING_OUTPUT = Lock()
+
 
 def queries_of(module: ModuleType, without: Sequence[str] = ()) -> list[Callable]:
     """The public functions that a module defines."""
@@ -76,9 +80,28 @@ def assert_matches_sql(spark: SparkSession, folder: str, query: Callable) -> Non
     assert_same(query(spark, folder), expected(folder, query.__name__))
 
 
+def run_all(spark: SparkSession, folder: str, queries: list[Callable]) -> dict[Callable, Future]:
+    """Run queries side by side, to save time. Each future has the rows and the plan, or raises."""
+
+    def run(query: Callable) -> tuple[pa.Table, str]:
+        result = query(spark, folder)
+        return result.toArrow(), plan_of(result)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+def assert_sound(outcome: Future, folder: str, query: Callable) -> None:
+    """A query of :func:`run_all` matches its plain SQL and uses no operator that fails at scale."""
+    rows, plan = outcome.result()
+    assert_same(rows, expected(folder, query.__name__))
+    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action, the one that adaptive execution arrived at."""
-    with redirect_stdout(StringIO()) as text:
+    with _CAPTURING_OUTPUT, redirect_stdout(StringIO()) as text:
         result.explain()
     return text.getvalue().split("== Initial Plan ==")[0]
 

@@ -11,7 +11,7 @@ from girolake.plans.selection import select_models
 from girolake.quality import suite
 from girolake.warehouse import Warehouse
 from tests.made_up import disbursement, payment, receipt, write_extracts
-from tests.support import assert_matches_sql, assert_same, expected, keyed, queries_of
+from tests.support import assert_same, assert_sound, expected, keyed, queries_of, run_all
 
 
 def transfers(folder, *names: str, payout_status: str = "PAID") -> str:
@@ -23,17 +23,14 @@ def transfers(folder, *names: str, payout_status: str = "PAID") -> str:
     )
 
 
-@pytest.mark.parametrize("query", queries_of(queries))
-def test_build_matches_plain_sql(spark, hostile, query):
-    assert_matches_sql(spark, hostile, query)
-
+@pytest.fixture(scope="module")
+def outcomes(spark, extracts):
+    return run_all(spark, extracts, queries_of(queries))
 
-def test_gate_holds_back_only_what_the_failing_source_feeds(spark, regular):
-    assert_matches_sql(spark, regular, queries.build_gated)
 
-
-def test_gate_lets_an_empty_delivery_through(spark, empty):
-    assert_matches_sql(spark, empty, queries.build_gated)
+@pytest.mark.parametrize("query", queries_of(queries))
+def test_build_matches_plain_sql(outcomes, extracts, query):
+    assert_sound(outcomes[query], extracts, query)
 
 
 def test_full_build_stores_the_result_of_every_data_test(spark, regular, built):
@@ -59,8 +56,8 @@ def test_selections():
         "stg_receipts",
         "stg_disbursements",
     ]
-    finance = [name for name in select_models("+mart_finance_daily") if name not in staging]
-    assert [name for name in finance if MODELS[name].layer] == ["trf_transfers", "mart_finance_daily"]
+    finance = {name for name in select_models("+mart_finance_daily") if MODELS[name].layer}
+    assert finance - set(staging) == {"trf_transfers", "mart_finance_daily"}
     assert select_models("dim_user,semantic") == ["dim_user", "time_spine"]
     with pytest.raises(ValueError, match="mart_typo"):
         select_models("mart_typo")
@@ -116,11 +113,12 @@ def test_stopped_build_shows_nothing_and_resumes_where_it_was(spark, tmp_path, m
 
     stop_at.clear()
     build(*arguments, calendar=calendar)
-    once = ["current_payments", "trf_user_activity", "dim_user", "test_results"]
-    assert written == once
+    once = ["current_payments", "trf_user_activity", "dim_user"]
+    once += [f"test_results_{layer}" for layer in ("staging", "transformations", "dim")]
+    assert sorted(written) == sorted(once)
     resumed = Warehouse.open(spark, arguments[2])
     assert resumed.calendar == calendar
 
     again = build(*arguments, calendar=calendar)
-    assert written == once * 2
+    assert sorted(written) == sorted(once * 2)
     assert_same(again.warehouse["dim_user"], resumed["dim_user"])

@@ -10,7 +10,11 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_land_build_and_ask(spark, tmp_path, capsys):
     exports, raw, warehouse, saved = (tmp_path / name for name in ("in", "raw", "built", "saved"))
-    rows = {"payments": payment("p"), "receipts": receipt("r", "p"), "disbursements": disbursement("d-r")}
+    rows = {
+        "payments": payment("p"),
+        "receipts": receipt("r", "p"),
+        "disbursements": disbursement("d-r"),
+    }
     for source_name, row in rows.items():
         write_export(exports, source_name, "export.csv", [csv_line(source_name, row)])
 
@@ -22,6 +26,10 @@ def test_land_build_and_ask(spark, tmp_path, capsys):
     assert main(["metrics", str(warehouse), *request]) == 0
     assert "|Mexico                |103.00 |" in capsys.readouterr().out
 
+    star_join = "SELECT subregion FROM fct_transfers JOIN dim_corridor USING (corridor_key)"
+    assert main(["sql", str(warehouse), star_join]) == 0
+    assert "North America" in capsys.readouterr().out
+
     assert main(["report", "kpi_top_corridors", str(warehouse), "--save", str(saved)]) == 0
     assert spark.read.parquet(str(saved)).first().corridor_name == "MX-MXN"
 

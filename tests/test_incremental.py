@@ -13,13 +13,14 @@ from girolake.incremental.transfers import TransferFact
 from girolake.sources.extracts import Extract, list_extracts
 from tests.made_up import EXTRACT_DAYS, at, disbursement, payment, receipt
 from tests.support import (
-    assert_matches_sql,
     assert_same,
+    assert_sound,
     expected,
     frame,
     keyed,
     queries_of,
     records,
+    run_all,
     stop_at_publish,
 )
 
@@ -31,9 +32,15 @@ def deliver(job, day: date | None, **rows: list[dict]) -> bool:
     return job.apply(Extract(day, tables))
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, extracts):
+    return run_all(spark, extracts, queries_of(queries))
+
+
+@pytest.mark.parametrize("extracts", ["regular", "empty"], indirect=True)
 @pytest.mark.parametrize("query", queries_of(queries))
-def test_job_without_any_rows(spark, empty, query):
-    assert_matches_sql(spark, empty, query)
+def test_job_matches_plain_sql(outcomes, extracts, query):
+    assert_sound(outcomes[query], extracts, query)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +87,12 @@ def test_merge_log_and_order_of_extracts(spark, tmp_path):
         ],
     )
     actions = {name: row["action"] for name, row in keyed(job.merge_log(), "id").items()}
-    assert actions == {"same": "IGNORED", "stale": "IGNORED", "refund": "UPDATED", "new": "INSERTED"}
+    assert actions == {
+        "same": "IGNORED",
+        "stale": "IGNORED",
+        "refund": "UPDATED",
+        "new": "INSERTED",
+    }
     with pytest.raises(ValueError, match="too late"):
         deliver(job, FIRST)
 

@@ -13,12 +13,17 @@ from girolake.session import settings
 from girolake.sources import archive, queries
 from girolake.sources.landing import RejectedLineError, land
 from tests.made_up import LINES_SCHEMA, at, csv_header, csv_line, payment, write_export
-from tests.support import assert_matches_sql, keyed, queries_of, records
+from tests.support import assert_sound, keyed, queries_of, records, run_all
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, extracts):
+    return run_all(spark, extracts, queries_of(queries))
 
 
 @pytest.mark.parametrize("query", queries_of(queries))
-def test_landing_matches_plain_sql(spark, extracts, query):
-    assert_matches_sql(spark, extracts, query)
+def test_landing_matches_plain_sql(outcomes, extracts, query):
+    assert_sound(outcomes[query], extracts, query)
 
 
 def test_values_arrive_exactly_and_rejected_lines_keep_their_file_and_reason(spark, tmp_path):

@@ -55,7 +55,8 @@ def test_dimensions_from_other_tables_keep_every_payment(warehouse, hostile):
 
 
 def test_without_group_bys_metrics_of_different_subjects_share_one_row(warehouse):
-    [row] = query_metrics(warehouse, ["returning_senders", "active_senders", "new_senders"]).collect()
+    metrics = ["returning_senders", "active_senders", "new_senders"]
+    [row] = query_metrics(warehouse, metrics).collect()
     assert row.returning_senders == row.active_senders - row.new_senders
 
 

@@ -12,7 +12,16 @@ from girolake.operators.skew import CROWDED_ROWS_SETTING
 from girolake.session import settings
 from girolake.warehouse import Warehouse
 from tests.made_up import at, disbursement, payment, receipt
-from tests.support import assert_matches_sql, frame, keyed, plan_of, queries_of, records
+from tests.support import (
+    assert_matches_sql,
+    assert_sound,
+    frame,
+    keyed,
+    plan_of,
+    queries_of,
+    records,
+    run_all,
+)
 
 
 def warehouse_of(spark, payments=(), receipts=(), disbursements=(), **options) -> Warehouse:
@@ -24,9 +33,14 @@ def warehouse_of(spark, payments=(), receipts=(), disbursements=(), **options) -
     )
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, extracts):
+    return run_all(spark, extracts, queries_of(queries))
+
+
 @pytest.mark.parametrize("query", queries_of(queries))
-def test_model_matches_plain_sql(spark, extracts, query):
-    assert_matches_sql(spark, extracts, query)
+def test_model_matches_plain_sql(outcomes, extracts, query):
+    assert_sound(outcomes[query], extracts, query)
 
 
 def test_attempts_keep_their_numbers_when_crowded_payments_are_sliced(spark, hostile):

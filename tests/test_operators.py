@@ -50,7 +50,8 @@ def assert_running_values(result: dict, group: list[dict]) -> None:
 
 
 def largest_task_share(rows) -> float:
-    tasks = Counter(rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    placed = rows.selectExpr("*", "spark_partition_id() AS task")
+    tasks = Counter(row["task"] for row in records(placed))
     return max(tasks.values()) / tasks.total()
 
 

@@ -1,4 +1,4 @@
-"""The risk models, judged on records that they have not seen."""
+"""The risk models, evaluated on records that they have not seen."""
 
 import math
 from collections import Counter
@@ -29,7 +29,8 @@ def area_under_curve(outcomes: list[bool], scores: list[float]) -> float:
 
 def split(rows: list[dict]) -> tuple[list[dict], list[dict]]:
     dated = [row for row in rows if row["date_day"]]
-    return [r for r in dated if r["date_day"] < CUTOFF], [r for r in dated if r["date_day"] >= CUTOFF]
+    past = [row for row in dated if row["date_day"] < CUTOFF]
+    return past, [row for row in dated if row["date_day"] >= CUTOFF]
 
 
 def decided_attempts(folder: str) -> tuple[list[dict], list[dict]]:

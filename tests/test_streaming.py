@@ -15,11 +15,12 @@ from girolake.streaming.landing import LandingStream
 from girolake.warehouse import Warehouse
 from tests.made_up import as_table, at, disbursement, payment, receipt
 from tests.support import (
-    assert_matches_sql,
     assert_same,
+    assert_sound,
     expected,
     keyed,
     queries_of,
+    run_all,
     stop_at_publish,
 )
 
@@ -47,10 +48,14 @@ def arrive(folder: Path, source_name: str, *rows: dict) -> Path:
     return hidden.rename(file)
 
 
-@pytest.mark.parametrize("dataset", ["regular", "empty"])
+@pytest.fixture(scope="module")
+def outcomes(spark, extracts):
+    return run_all(spark, extracts, queries_of(queries))
+
+
 @pytest.mark.parametrize("query", queries_of(queries))
-def test_stream_matches_plain_sql(spark, request, query, dataset):
-    assert_matches_sql(spark, request.getfixturevalue(dataset), query)
+def test_stream_matches_plain_sql(outcomes, extracts, query):
+    assert_sound(outcomes[query], extracts, query)
 
 
 @pytest.mark.parametrize(
