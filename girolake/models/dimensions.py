@@ -6,9 +6,9 @@ from girolake.functions import columns, one_of, or_unknown, utc_day, utc_month
 from girolake.models import attributes, codes
 
 
-def dim_corridor(stg_receipts: DataFrame) -> DataFrame:
+def dim_corridor(receipt_terms: DataFrame) -> DataFrame:
     """One row per destination country and currency, unusual pairs and nulls included."""
-    pairs = stg_receipts.select(*attributes.CORRIDOR_CODES).distinct()
+    pairs = receipt_terms.select(*attributes.CORRIDOR_CODES).distinct()
     return pairs.select(
         *columns(
             corridor_key=attributes.CORRIDOR_KEY,

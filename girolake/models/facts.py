@@ -6,9 +6,9 @@ from girolake.functions import columns, date_key, utc_day
 from girolake.models import attributes
 
 
-def fct_payments(stg_payments: DataFrame, stg_receipts: DataFrame) -> DataFrame:
+def fct_payments(stg_payments: DataFrame, receipt_terms: DataFrame) -> DataFrame:
     """One row per payment of any status, flagged if it was charged but got no payout."""
-    attempts = stg_receipts.groupBy("payment_id").agg(*columns(attempts="count(*)"))
+    attempts = receipt_terms.groupBy("payment_id").agg(*columns(attempts="count(*)"))
     return stg_payments.join(attempts, "payment_id", "left").select(
         *columns(
             "payment_id",

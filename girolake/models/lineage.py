@@ -17,7 +17,7 @@ class Model:
         define: The function that computes it.
         layer: None for a step that only serves other models.
         is_view: Whether a build leaves it unwritten.
-        covered_by: A table that has all its columns, and is read in its place once it is stored.
+        covered_by: A model that has all its columns, and is read in its place once it is stored.
         sorted_by: The date by which its files are ordered, so that scans of a period skip the rest.
     """
 
@@ -56,6 +56,7 @@ MODELS = {
         Model(staging.stg_payments, "staging", is_view=True),
         Model(staging.stg_receipts, "staging", is_view=True),
         Model(staging.stg_disbursements, "staging", is_view=True),
+        Model(staging.receipt_terms, is_view=True, covered_by="stg_receipts"),
         Model(transformations.trf_payment_receipts, "transformations"),
         Model(transformations.trf_transfers, "transformations"),
         Model(transformations.trf_user_activity, "transformations"),

@@ -26,6 +26,40 @@ PAYMENT_COLUMNS = {
     "updated_at": "updated_at",
 }
 
+RECEIPT_COLUMNS = {
+    "receipt_id": "id",
+    "user_id": "user_id",
+    "payment_id": "payment_id",
+    "disbursement_id": "disbursement_id",
+    "beneficiary_id": "beneficiary_id",
+    "destination_country_code": "upper(destination_country_code)",
+    "destination_currency": "upper(destination_currency)",
+    "amount_charged_usd": "amount_charged",
+    "fee_usd": "fee",
+    "exchange_rate": "exchange_rate",
+    "promotion_amount_usd": "promotion_amount",
+    "destination_amount_local": "destination_amount",
+    "created_at": "created_at",
+}
+RECEIPT_LINKS = ("disbursement_id", "beneficiary_id")
+
+_COUNTRY = f"upper({strip('destination_country')})"
+DISBURSEMENT_COLUMNS = {
+    "disbursement_id": "id",
+    "user_id": "user_id",
+    "disbursement_method": "upper(type)",
+    "status": "upper(status)",
+    "raw_status": "upper(raw_status)",
+    "provider_status": "provider_status",
+    "amount_local": "amount",
+    "provider": "disbursement_provider",
+    "payer_name": "payer_destination_name",
+    "destination_country_code": f"if({_COUNTRY} = 'COSTA RICA', 'CR', {_COUNTRY})",
+    "destination_currency": "upper(destination_currency)",
+    "created_at": "created_at",
+    "updated_at": "updated_at",
+}
+
 
 def current_versions(versions: DataFrame, source: Source) -> DataFrame:
     """The latest raw row of each id."""
@@ -66,39 +100,21 @@ def stg_payments(current_payments: DataFrame) -> DataFrame:
 
 def stg_receipts(current_receipts: DataFrame) -> DataFrame:
     """One row per receipt, with the unit of every amount in its name."""
-    return current_receipts.select(
-        *columns(receipt_id="id"),
-        *columns("user_id", "payment_id", "disbursement_id", "beneficiary_id"),
-        *columns(
-            destination_country_code="upper(destination_country_code)",
-            destination_currency="upper(destination_currency)",
-            amount_charged_usd="amount_charged",
-            fee_usd="fee",
-            exchange_rate="exchange_rate",
-            promotion_amount_usd="promotion_amount",
-            destination_amount_local="destination_amount",
-            created_at="created_at",
-        ),
-    )
+    return current_receipts.select(*columns(**RECEIPT_COLUMNS))
+
+
+def receipt_terms(receipts: DataFrame) -> DataFrame:
+    """The staged receipts without their links to disbursement and beneficiary.
+
+    Every column can break a tie between versions, so Spark cannot prune any. These two long ids
+    come last, though, and cannot change the choice of the other values. Leaving them unread saves
+    reports that do not need them a third of the scan and the shuffle.
+    """
+    terms = {name: sql for name, sql in RECEIPT_COLUMNS.items() if name not in RECEIPT_LINKS}
+    return current_receipts(receipts.drop(*RECEIPT_LINKS)).select(*columns(**terms))
 
 
 def stg_disbursements(current_disbursements: DataFrame) -> DataFrame:
     """One row per payout attempt, with an ISO country code and the meaning of its status."""
-    country = f"upper({strip('destination_country')})"
-    return current_disbursements.select(
-        *columns(
-            disbursement_id="id",
-            user_id="user_id",
-            disbursement_method="upper(type)",
-            status="upper(status)",
-            raw_status="upper(raw_status)",
-            provider_status="provider_status",
-            amount_local="amount",
-            provider="disbursement_provider",
-            payer_name="payer_destination_name",
-            destination_country_code=f"if({country} = 'COSTA RICA', 'CR', {country})",
-            destination_currency="upper(destination_currency)",
-            created_at="created_at",
-            updated_at="updated_at",
-        )
-    ).select(*columns("*", status_group=payout_status_group("status")))
+    cleaned = current_disbursements.select(*columns(**DISBURSEMENT_COLUMNS))
+    return cleaned.select(*columns("*", status_group=payout_status_group("status")))

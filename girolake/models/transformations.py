@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from girolake.functions import columns, minutes_between, total_where
 from girolake.operators.joins import lookup
+from girolake.operators.versions import version_of
 from girolake.operators.windows import GROUP_SIZE, ROW_NUMBER, running_by_key, time_slices
 
 ATTEMPT_ORDER = ("created_at", "receipt_id")
@@ -79,26 +80,21 @@ def payouts(trf_payment_receipts: DataFrame) -> DataFrame:
     )
 
 
-def last_attempts(stg_receipts: DataFrame) -> DataFrame:
-    """One row per payment id: its last receipt, and how many it has.
+def last_attempts(receipts: DataFrame) -> DataFrame:
+    """One row per payment id: its last staged receipt, with or without links, and their number.
 
-    This is an aggregate, not a filter on the numbered attempts, so it needs no window. Terms and
-    links are carried apart, which lets Spark drop the long ids where only money is asked for.
+    This is an aggregate, not a filter on the numbered attempts, so it needs no window.
     """
-    order = ", ".join(ATTEMPT_ORDER)
-    last = stg_receipts.groupBy("payment_id").agg(
-        *columns(
-            attempts_count="count(*)",
-            terms=f"max(struct({order}, {', '.join(RECEIPT_TERMS)}))",
-            links=f"max(struct({order}, disbursement_id, beneficiary_id))",
-        )
+    receipt = version_of(receipts.drop("user_id"), ["payment_id"], ATTEMPT_ORDER)
+    return (
+        receipts.groupBy("payment_id")
+        .agg(*columns(attempts_count="count(*)", receipt=f"max({receipt})"))
+        .selectExpr("payment_id", "attempts_count", "receipt.*")
+        .withColumnRenamed("created_at", "receipt_created_at")
     )
-    return last.selectExpr(
-        "payment_id", "attempts_count", "terms.*", "links.disbursement_id", "links.beneficiary_id"
-    ).withColumnRenamed("created_at", "receipt_created_at")
 
 
-def reconciled_payments(stg_payments: DataFrame, stg_receipts: DataFrame) -> DataFrame:
+def reconciled_payments(stg_payments: DataFrame, receipt_terms: DataFrame) -> DataFrame:
     """Each payment that has a receipt, compared with principal plus fee of its last one.
 
     These are the transfers without their payout, which is all that reports on money need.
@@ -117,7 +113,7 @@ def reconciled_payments(stg_payments: DataFrame, stg_receipts: DataFrame) -> Dat
         )
     )
     explanations = " ".join(f"WHEN {holds} THEN '{name}'" for name, holds in MISMATCH_TYPES.items())
-    return payments.join(last_attempts(stg_receipts), "payment_id").select(
+    return payments.join(last_attempts(receipt_terms), "payment_id").select(
         *columns(
             "*",
             expected_amount_usd="CAST(amount_charged_usd + fee_usd AS DECIMAL(20, 2))",

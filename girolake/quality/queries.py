@@ -57,7 +57,7 @@ def check_payment_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def check_amounts_valid(spark: SparkSession, folder: str) -> DataFrame:
     """The payments and receipts with impossible amounts or rates."""
     warehouse = Warehouse.open(spark, folder)
-    return assertions.invalid_amounts(warehouse["stg_payments"], warehouse["stg_receipts"])
+    return assertions.invalid_amounts(warehouse["stg_payments"], warehouse["receipt_terms"])
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def profile_attempts(spark: SparkSession, folder: str) -> DataFrame:
 def profile_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Payment amounts against the last receipt and against all receipts."""
     warehouse = Warehouse.open(spark, folder)
-    return profiles.amount_reconciliation(warehouse["stg_payments"], warehouse["stg_receipts"])
+    return profiles.amount_reconciliation(warehouse["stg_payments"], warehouse["receipt_terms"])
 
 
 def profile_fx_rule(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ class Warehouse:
         if name not in MODELS:
             raise KeyError(f"no table or model is called {name}")
         model = MODELS[name]
-        if model.covered_by in self._given:
+        if model.covered_by and self._is_stored(model.covered_by):
             return self[model.covered_by]
         context = {"spark": self.spark, "calendar": self.calendar}
         return model.define(*(context.get(need) or self[need] for need in model.parameters))
@@ -81,3 +81,8 @@ class Warehouse:
         words = set(re.findall(r"\w+", query.lower()))
         self.expose(words & {*MODELS, *self._given})
         return self.spark.sql(query)
+
+    def _is_stored(self, name: str) -> bool:
+        """Whether a model is given, or is a view of tables that are."""
+        model = MODELS[name]
+        return name in self._given or (model.is_view and all(map(self._is_stored, model.parents)))

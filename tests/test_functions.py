@@ -23,7 +23,7 @@ def instant(text: str) -> str:
     ("expression", "value"),
     [
         (literal("it's \\ ${spark.master} \\n 100%"), "it's \\ ${spark.master} \\n 100%"),
-        (strip(literal(" \t COSTA RICA　\n")), "COSTA RICA"),
+        (strip(literal("\u00a0\t COSTA RICA\u3000\n")), "COSTA RICA"),
         (utc_day(instant("1969-12-31 23:59:59.999999")), date(1969, 12, 31)),
         (utc_day(instant("2026-03-09 00:00:00")), date(2026, 3, 9)),
         (period_start(literal(date(2026, 1, 4)), "week"), date(2025, 12, 29)),

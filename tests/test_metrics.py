@@ -13,7 +13,7 @@ from girolake.metrics import (
 from girolake.metrics.catalog import Formula, Measure
 from girolake.metrics.subjects import PAYMENTS
 from girolake.warehouse import Warehouse
-from tests.support import assert_same, plan_of, run_sql
+from tests.support import assert_same, keyed, plan_of, run_sql
 
 
 @pytest.fixture
@@ -60,6 +60,32 @@ def test_without_group_bys_metrics_of_different_subjects_share_one_row(warehouse
     assert row.returning_senders == row.active_senders - row.new_senders
 
 
+def test_a_metric_agrees_with_the_mart_of_the_same_grain(warehouse):
+    rates = ["dispute_rate", "refund_rate"]
+    answer = query_metrics(warehouse, rates, ["metric_time__month", "payment_method__method"])
+    mart = warehouse["mart_risk"].select("payment_month", "payment_method", *rates)
+    assert_same(answer.toDF(*mart.columns), mart)
+
+
+@pytest.mark.parametrize(
+    ("metrics", "dimension"),
+    [
+        ("tpv_usd net_revenue_usd take_rate", "corridor__country_name"),
+        ("promotion_intensity net_take_rate", "corridor__subregion"),
+        ("failed_payments", "payment_status__failure_category"),
+        ("failed_amount_usd recoverable_failure_share", "payment_method__method"),
+        ("payout_attempts", "disbursement__disbursement_status_group"),
+        ("completion_rate avg_minutes_payment_to_payout", "corridor__currency_code"),
+        ("repeat_rate dispute_rate retry_rate take_rate", "user__cohort_month__quarter"),
+    ],
+)
+def test_everyday_questions_are_answered_from_the_stored_tables(spark, built, metrics, dimension):
+    answer = query_metrics(Warehouse.open(spark, built), metrics.split(), [dimension])
+    assert answer.columns == [dimension, *metrics.split()]
+    assert len(keyed(answer, dimension)) > 1
+    assert all(built in file for file in answer.inputFiles())
+
+
 def test_a_payment_metric_by_its_own_dimensions_needs_no_join(warehouse):
     group_by = ["payment_method__payment_method_category", "metric_time__quarter"]
     assert "Join" not in plan_of(query_metrics(warehouse, ["fraud_failure_rate"], group_by))

@@ -133,6 +133,7 @@ def test_finance_mart_reads_no_disbursements_and_numbers_no_attempts(spark, regu
     plan = plan_of(queries.mart_finance_daily(spark, regular))
     assert plan.count("FileScan") == 2
     assert "windowspecdefinition(payment_id" not in plan
+    assert "beneficiary_id" not in plan
 
 
 def test_models_that_use_payments_twice_deduplicate_them_once(spark, regular):
