@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from girolake.scoring.tasks import Task
 INTERCEPT = "intercept"
 
 # The most frequent category values get a weight; the others are scored like unseen ones.
-_MAX_CATEGORY_WEIGHTS = 2_000
+_MAX_CATEGORY_WEIGHTS = 1_000
 _CELLS_PER_TASK = 200_000
 
 # Keeps a probability from rounding to exactly 0 or 1.
@@ -28,13 +28,14 @@ _WEIGHTS_SCHEMA = pa.schema({"feature": "string", "value": "string", "weight": "
 
 
 def tally(task: Task, examples: DataFrame) -> DataFrame:
-    """Count the examples with equal features and label, in one pass over them.
+    """Count the ``examples`` with equal features, and the ``positives`` among them, in one pass.
 
-    All features have few values, so this table stays small as the data grows, and the many
+    All features have few values, so this table stays small as the data grows, and the
     iterations of the fit never touch the examples again. The fit itself is unchanged by it.
     """
-    cells = examples.groupBy(*task.categories, *task.numbers, task.label)
-    return cut_lineage(cells.agg(*columns(examples="count(*)")))
+    cells = examples.groupBy(*task.categories, *task.numbers)
+    counts = columns(examples="count(*)", positives=f"count_if({task.label})")
+    return cut_lineage(cells.agg(*counts))
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,11 @@ class RiskModel:
     @classmethod
     def fit(cls, task: Task, cells: DataFrame) -> "RiskModel":
         """Fit to a :func:`tally`. Assuming one example of each outcome makes any tally enough."""
-        assumed = constant_table(
-            cells.sparkSession,
-            pa.schema({task.label: "bool", "examples": "int64"}),
-            [(False, 1), (True, 1)],
-        )
+        schema = pa.schema({"examples": "int64", "positives": "int64"})
+        assumed = constant_table(cells.sparkSession, schema, [(2, 1)])
         cells = cells.unionByName(assumed, allowMissingColumns=True).fillna(0, list(task.numbers))
-        [[size, examples]] = cells.selectExpr("count(*)", "sum(examples)").collect()
+        totals = cells.selectExpr("count(*)", "sum(examples)", "sum(positives) / sum(examples)")
+        [[size, examples, rate]] = totals.collect()
         # A fixed order of summation makes the weights repeatable.
         ordered = cells.repartition(
             math.ceil(size / _CELLS_PER_TASK), *cells.columns
@@ -61,10 +60,14 @@ class RiskModel:
         values = _frequent_values(task, cells)
         slots = [*((name, None) for name in task.numbers), *values]
         spreads = [{**task.numbers, **task.categories}[feature] for feature, _ in slots]
-        # With each feature multiplied by its spread, one penalty is right for all weights.
+        # With each feature multiplied by its spread, one penalty is right for all weights. Spark
+        # takes the penalty relative to the summed variance of the examples.
         scaled = ElementwiseProduct(scalingVec=spreads, inputCol="slots", outputCol="features")
-        regression = LogisticRegression(
-            weightCol="examples", regParam=1 / examples, standardization=False, tol=1e-4
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            weightCol="examples",
+            regParam=1 / (examples * rate * (1 - rate)),
+            tol=1e-3,
         ).fit(scaled.transform(_encoded(task, ordered, values)))
 
         weights = zip(slots, (regression.coefficients.toArray() * spreads).tolist(), strict=True)
@@ -112,7 +115,7 @@ def _frequent_values(task: Task, cells: DataFrame) -> list[tuple[str, str]]:
 def _encoded(task: Task, cells: DataFrame, values: list[tuple[str, str]]) -> DataFrame:
     """Add ``label``, and the vector ``slots``: the numbers, then an indicator per value."""
     tokens = ", ".join(f"nvl(concat('{name}=', {name}), '')" for name in task.categories)
-    cells = cells.select(*columns("*", label=f"double({task.label})", tokens=f"array({tokens})"))
+    cells = cells.select(*columns("*", label="positives / examples", tokens=f"array({tokens})"))
     inputs = list(task.numbers)
     if values:
         vocabulary = [f"{feature}={value}" for feature, value in values]

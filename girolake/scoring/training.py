@@ -67,7 +67,7 @@ def stored_model(store: TableStore) -> RiskModel:
 def _log_losses(task: Task, scored: DataFrame, cells: DataFrame) -> DataFrame:
     """The mean log loss of the model, and of predicting each group's smoothed training rate."""
     label, groups = task.label, task.baseline_by
-    past = cells.select(*columns(*groups, seen="examples", seen_yes=f"if({label}, examples, 0)"))
+    past = cells.select(*columns(*groups, seen="examples", seen_yes="positives"))
     later = scored.select(
         *columns(*groups, label, loss=f"-ln(if({label}, probability, 1 - probability))")
     )

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from girolake.scoring import queries
+from girolake.scoring.model import RiskModel
 from girolake.scoring.tasks import DISPUTE, PAYOUT_FAILURE
 from girolake.scoring.training import stored_model, train
 from girolake.warehouse import Warehouse
@@ -116,6 +117,22 @@ def test_later_outcomes_have_no_influence_on_scores(spark, tmp_path):
     assert by_provider["RAIL 0"] > by_provider["RAIL 1"]
 
 
+@pytest.mark.parametrize("size", [10, 10**10])
+def test_fit_copes_with_providers_that_always_or_never_fail(spark, size):
+    cells = spark.sql(
+        f"""
+        SELECT *, 'P' AS payer, 'BANK' AS method, string(NULL) AS corridor,
+            0 AS earlier_attempts, 0D AS amount_doublings, {size}L AS examples
+        FROM VALUES ('never', 0L), ('half', {size // 2}L), ('always', {size}L)
+            AS outcomes(provider, positives)
+        """
+    )
+    scores = keyed(RiskModel.fit(PAYOUT_FAILURE, cells).score(cells), "provider")
+    never, half, always = (scores[name]["probability"] for name in ("never", "half", "always"))
+    assert 0 < never < 0.2 and 0.8 < always < 1
+    assert half == pytest.approx(0.5, abs=0.01)
+
+
 def test_without_a_past_the_chance_is_even(spark, tmp_path):
     folder = write_extracts(
         tmp_path, payments=[payment("p", created_at=at("2026-08-01"))], receipts=[receipt("r", "p")]
