@@ -9,7 +9,7 @@ from girolake.lake.keyed import VersionLog
 from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import TableStore
 from girolake.models import staging
-from girolake.operators.joins import for_semi_join
+from girolake.operators.joins import having_key
 from girolake.operators.reshape import union_all
 from girolake.session import run_together
 from girolake.sources.catalog import Source
@@ -23,7 +23,7 @@ def version_log(store: TableStore, source: Source) -> VersionLog:
 class SourceHistory:
     """Keeps every record, so that one which arrives before its partners is there when they come.
 
-    The ``stg_`` methods stage what belongs to the payments in ``scope``, or everything for None.
+    The ``stg_`` methods stage what belongs to the payments in ``scope``, or else everything.
     """
 
     def __init__(self, store: TableStore, sources: Sequence[Source]):
@@ -40,30 +40,30 @@ class SourceHistory:
 
         Earlier versions of receipts count too: one that moves also changes the payment it leaves.
         """
-        receipts = self.logs["receipts"].versions()
-        touched = [delivery["payments"].selectExpr("id AS payment_id")]
-        for name, link in (("receipts", "id"), ("disbursements", "disbursement_id")):
-            if name in self.logs:
-                delivered = for_semi_join(delivery[name].selectExpr(f"id AS {link}"))
-                touched.append(receipts.join(delivered, link, "left_semi").select("payment_id"))
-        return cut_lineage(union_all(touched).dropna().distinct())
-
-    def stg_payments(self, scope: DataFrame | None) -> DataFrame:
+        links = self.links()
+        receipts = links.join(delivery["receipts"].select("id").distinct(), "id", "left_semi")
+        touched = [delivery["payments"].selectExpr("id AS payment_id"), receipts]
+        if "disbursements" in self.logs:
+            paid_out = delivery["disbursements"].selectExpr("id AS disbursement_id")
+            touched.append(having_key(links, paid_out, row_id="id"))
+        ids = union_all(rows.select("payment_id") for rows in touched)
+        return cut_lineage(ids.dropna().distinct())
+
+    def stg_payments(self, scope: DataFrame | None = None) -> DataFrame:
         """The current payments in scope."""
         ids = None if scope is None else scope.toDF("id")
         return staging.stg_payments(self.logs["payments"].current(ids))
 
-    def stg_receipts(self, scope: DataFrame | None) -> DataFrame:
+    def stg_receipts(self, scope: DataFrame | None = None) -> DataFrame:
         """The current version of each receipt that belongs or belonged to a payment in scope."""
-        return staging.stg_receipts(self.logs["receipts"].current(self._linked(scope, "id")))
+        ids = None if scope is None else having_key(self.links(), scope, row_id="id").select("id")
+        return staging.stg_receipts(self.logs["receipts"].current(ids))
 
-    def stg_disbursements(self, scope: DataFrame | None) -> DataFrame:
-        """The current version of each disbursement that those receipts name."""
-        ids = self._linked(scope, "disbursement_id")
+    def stg_disbursements(self, scope: DataFrame | None = None) -> DataFrame:
+        """The current version of each ``disbursement_id`` of the payments in scope."""
+        ids = None if scope is None else scope.selectExpr("disbursement_id AS id").distinct()
         return staging.stg_disbursements(self.logs["disbursements"].current(ids))
 
-    def _linked(self, scope: DataFrame | None, column: str) -> DataFrame | None:
-        if scope is None:
-            return None
-        receipts = self.logs["receipts"].versions().join(scope, "payment_id", "left_semi")
-        return receipts.selectExpr(f"{column} AS id").dropna().distinct()
+    def links(self) -> DataFrame:
+        """The payment and the disbursement that each version of a receipt names."""
+        return self.logs["receipts"].versions().selectExpr("id", "payment_id", "disbursement_id")

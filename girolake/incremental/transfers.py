@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from girolake.incremental.job import IncrementalJob
 from girolake.incremental.source_history import SourceHistory
 from girolake.lake.keyed import MergedTable
+from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import Table
 from girolake.models.facts import fct_transfers
-from girolake.models.transformations import trf_transfers
+from girolake.models.transformations import reconciled_payments, trf_transfers, with_payout
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS, RECEIPTS
 from girolake.sources.extracts import Extract
 
@@ -29,21 +30,17 @@ class TransferFact(IncrementalJob):
         return self._fact.current()
 
     def _start(self, extract: Extract) -> Sequence[Table]:
-        self._history.add(extract.tables)
-        return [self._fact.merge(self._transfers(None))]
+        history = self._history
+        history.add(extract.tables)
+        staged = history.stg_payments(), history.stg_receipts(), history.stg_disbursements()
+        return [self._fact.merge(fct_transfers(trf_transfers(*staged, history.links())))]
 
     def _update(self, extract: Extract) -> Sequence[Table]:
-        self._history.add(extract.tables)
-        touched = self._history.touched_payments(extract.tables)
-        return [self._fact.merge(self._transfers(touched), replacing=touched)]
-
-    def _transfers(self, scope: DataFrame | None) -> DataFrame:
         history = self._history
-        return fct_transfers(
-            trf_transfers(
-                history.stg_payments(scope),
-                history.stg_receipts(scope),
-                history.stg_disbursements(scope),
-                rough_receipts=history.logs["receipts"].versions(),
-            )
+        history.add(extract.tables)
+        touched = history.touched_payments(extract.tables)
+        reconciled = cut_lineage(
+            reconciled_payments(history.stg_payments(touched), history.stg_receipts(touched))
         )
+        transfers = with_payout(reconciled, history.stg_disbursements(reconciled))
+        return [self._fact.merge(fct_transfers(transfers), replacing=touched)]

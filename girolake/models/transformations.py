@@ -130,11 +130,18 @@ def trf_transfers(
     stg_disbursements: DataFrame,
     rough_receipts: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per payment with a receipt: its last attempt, reconciliation and delivery time.
+    """One row per payment with a receipt: its last attempt, reconciliation and delivery time."""
+    reconciled = reconciled_payments(stg_payments, stg_receipts)
+    return with_payout(reconciled, stg_disbursements, rough_receipts)
+
+
+def with_payout(
+    reconciled: DataFrame, stg_disbursements: DataFrame, rough_receipts: DataFrame | None = None
+) -> DataFrame:
+    """Complete reconciled payments to transfers with the outcome of their last attempt.
 
     The delivery time runs from the payment, so it includes earlier attempts that failed.
     """
-    reconciled = reconciled_payments(stg_payments, stg_receipts)
     is_completed = "disbursement_status_group = 'COMPLETED'"
     return _with_disbursement(reconciled, stg_disbursements, rough_receipts).select(
         *columns(

@@ -1,11 +1,15 @@
-"""Joins between two large tables."""
+"""Many-to-one joins between two large tables.
+
+The rows of a crowded key are salted, and its one partner is repeated once per salt. Adaptive
+execution cannot be relied on for this: it does not split a join whose one side comes straight from
+an aggregate. Without a crowded key these are plain joins.
+"""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girolake.lake.scratch import cut_lineage
 from girolake.operators.skew import find_crowds
 
 # Salts are hashed to tasks at random, so it takes several per task to fill them evenly.
@@ -18,29 +22,31 @@ def lookup(
 ) -> DataFrame:
     """Left join ``rows`` to ``details``, which has at most one row per ``key``.
 
-    Rows with a null key match nothing and are spread by their ``row_id``. Those of a crowded key
-    are salted by it, and that key's details are repeated once per salt. Adaptive execution cannot
-    be relied on for this: it does not split a join whose one side comes straight from an aggregate.
-
-    Crowded keys are looked for in ``sized_by``, a cheaper table with about the same keys, or else
-    in ``rows``.
-    """
-    sizes = rows if sized_by is None else sized_by
-    crowds = find_crowds(sizes.where(f"{key} IS NOT NULL"), [key])
-    details = details.withColumnRenamed(key, "_key")
-    matches = f"coalesce({key}, {row_id}) = _key AND {key} IS NOT NULL"
-    if crowds:
-        salts = min(math.ceil(crowds.tasks * _SALTS_PER_TASK), _MAX_SALTS)
-        last_salt = f"if({crowds.include('_key')}, {salts - 1}, 0)"
-        details = details.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _salt")
-        matches += f" AND if({crowds.include(key)}, pmod(hash({row_id}), {salts}), 0) = _salt"
-    return rows.join(details, F.expr(matches), "left").drop("_key", "_salt")
-
-
-def for_semi_join(keys: DataFrame) -> DataFrame:
-    """``keys`` without crowded repeats, to select the rows of a stored table by.
-
-    If repeats have to be dropped, the result is stored. Both sides of the join are then plain
-    scans, and adaptive execution can split a key that is crowded in the table too.
+    ``row_id`` tells the rows of a key apart. It also spreads those with a null key, which match
+    nothing. Crowded keys are looked for in ``sized_by``, a cheaper table with about the same keys,
+    or else in ``rows``.
     """
-    return cut_lineage(keys.distinct()) if find_crowds(keys, keys.columns) else keys
+    partners, same_salt = _salted(details, key, row_id, rows if sized_by is None else sized_by)
+    matches = f"coalesce({key}, {row_id}) = _key AND {key} IS NOT NULL AND {same_salt}"
+    return rows.join(partners, F.expr(matches), "left").drop("_key", "_salt")
+
+
+def having_key(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
+    """The stored ``rows`` that have one of ``keys``, a table of one column; it may repeat them."""
+    [key] = keys.columns
+    partners, same_salt = _salted(
+        keys.distinct() if find_crowds(keys, [key]) else keys, key, row_id, sized_by=rows
+    )
+    return rows.join(partners, F.expr(f"{key} = _key AND {same_salt}"), "left_semi")
+
+
+def _salted(one: DataFrame, key: str, row_id: str, sized_by: DataFrame) -> tuple[DataFrame, str]:
+    """The ``one`` side with its key as ``_key``, and the condition that picks a row's copy."""
+    one = one.withColumnRenamed(key, "_key")
+    crowds = find_crowds(sized_by.where(f"{key} IS NOT NULL"), [key])
+    if not crowds:
+        return one, "true"
+    salts = min(math.ceil(crowds.tasks * _SALTS_PER_TASK), _MAX_SALTS)
+    last_salt = f"if({crowds.include('_key')}, {salts - 1}, 0)"
+    copies = one.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _salt")
+    return copies, f"if({crowds.include(key)}, pmod(hash({row_id}), {salts}), 0) = _salt"

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from girolake.operators.components import connected_components
-from girolake.operators.joins import lookup
+from girolake.operators.joins import having_key, lookup
 from girolake.operators.skew import CROWDED_ROWS_SETTING
 from girolake.operators.versions import latest
 from girolake.operators.windows import ROW_NUMBER, Frame, Running, running_by_key, running_overall
@@ -109,6 +109,15 @@ def test_lookup_spreads_null_and_hot_keys(spark, hot_key):
         assert tuple(joined.selectExpr("count(*)", "count(count)").first()) == (40_000, matched)
 
 
+def test_selecting_by_a_key_that_is_hot_on_both_sides_keeps_each_row_once(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
+    keys = spark.range(20_000).selectExpr("if(id < 10000, id, 7) AS key")
+    with settings(spark, AS_IF_LARGE | {CROWDED_ROWS_SETTING: "1000"}):
+        selected = having_key(rows, keys, row_id="id")
+        assert largest_task_share(selected) < 0.2
+        assert set(keyed(selected, "id")) == {*range(10_000), *range(10_000, 20_000, 2)}
+
+
 @pytest.mark.parametrize("finish_at", [0, 60, 10_000])
 def test_components_of_a_chain_a_star_a_ring_and_a_pair(spark, finish_at):
     names = [f"n{number}" for number in random.Random(5).sample(range(1000), 132)]
