@@ -26,6 +26,7 @@ class FinanceMart(IncrementalJob):
 
     A count of distinct senders cannot be corrected by adding and subtracting. So the job keeps a
     narrow ledger of the transfers that count, and aggregates the affected days from it anew.
+    Another ``calendar`` needs another state folder.
     """
 
     sources = (PAYMENTS, RECEIPTS)

@@ -62,16 +62,16 @@ def cumulative_volume(mart_finance_daily: DataFrame, calendar: Calendar) -> Data
     series = fill_days(daily, ["country_name"], calendar.first_day, calendar.last_day).select(
         *columns("date_day", "country_name", tpv_usd="coalesce(volume, 0)")
     )
+
+    def so_far(within: str) -> str:
+        return f"sum(tpv_usd) OVER (PARTITION BY {within} ORDER BY date_day)"
+
     return series.select(
         *columns(
             "*",
-            cumulative_tpv_usd="sum(tpv_usd) OVER (PARTITION BY country_name ORDER BY date_day)",
+            month_to_date_tpv_usd=so_far(f"country_name, {_MONTH}"),
+            cumulative_tpv_usd=so_far("country_name"),
         )
-    ).selectExpr(
-        *series.columns,
-        f"sum(tpv_usd) OVER (PARTITION BY country_name, {_MONTH} ORDER BY date_day)"
-        " AS month_to_date_tpv_usd",
-        "cumulative_tpv_usd",
     )
 
 
