@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from girolake.functions import columns, or_unknown, ratio, total_or_zero, utc_month
 from girolake.lake.scratch import cut_lineage
 from girolake.models import attributes
-from girolake.operators.windows import Running, running_by_key, time_slices
+from girolake.operators.windows import Running, running_by_key
 
 
 def disputes_per_sender(mart_user_daily: DataFrame) -> DataFrame:
@@ -60,7 +60,6 @@ def fraud_by_corridor(
         key="user_id",
         order=["created_at", within_instant],
         aggregates={"latest": Running("max", transfer)},
-        slices=[*time_slices("unix_micros(created_at)"), within_instant],
         sized_by=stg_payments if rough_payments is None else rough_payments,
     )
     is_fraud = attributes.failed_for("FRAUD_RISK")

@@ -14,7 +14,7 @@ from girolake.kpis.revenue import net_revenue
 from girolake.lake.scratch import cut_lineage
 from girolake.models import attributes
 from girolake.operators.reshape import fill_days
-from girolake.operators.windows import GROUP_SIZE, ROW_NUMBER, Frame, Running, running_overall
+from girolake.operators.windows import GROUP_SIZE, ROW_NUMBER, Frame, Running, running_in_slices
 
 _MONTH = period_start("date_day", "month")
 _OWN_DAYS = "OVER (PARTITION BY user_id ORDER BY date_day)"
@@ -135,7 +135,7 @@ def varied_senders(sender_transfers: DataFrame) -> DataFrame:
 def largest_senders(dim_user: DataFrame, share: Decimal = Decimal("0.5")) -> DataFrame:
     """The fewest senders whose lifetime volume reaches ``share`` of that of all senders."""
     senders = dim_user.where("user_id IS NOT NULL AND lifetime_tpv_usd > 0")
-    ranked = running_overall(
+    ranked = running_in_slices(
         senders.select("user_id", "lifetime_tpv_usd"),
         order=["-lifetime_tpv_usd", "user_id"],
         aggregates={

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from girolake.functions import columns
 from girolake.models.attributes import payout_status_group
 from girolake.operators.versions import latest
-from girolake.operators.windows import Frame, Running, running_by_key, time_slices
+from girolake.operators.windows import Frame, Running, running_by_key
 
 STATE_KEY = ("disbursement_id", "valid_from")
 STATE_RECENCY = ("created_at",)
@@ -46,5 +46,4 @@ def looking_ahead(
 ) -> DataFrame:
     """Add aggregates that run from each attempt's newest state back to its oldest."""
     newest_first = "-unix_micros(valid_from)"
-    slices = time_slices(newest_first)
-    return running_by_key(states, "disbursement_id", [newest_first], aggregates, slices, sized_by)
+    return running_by_key(states, "disbursement_id", [newest_first], aggregates, sized_by)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from girolake.functions import columns, minutes_between, total_where
 from girolake.operators.joins import lookup
 from girolake.operators.versions import version_of
-from girolake.operators.windows import GROUP_SIZE, ROW_NUMBER, running_by_key, time_slices
+from girolake.operators.windows import GROUP_SIZE, ROW_NUMBER, running_by_key
 
 ATTEMPT_ORDER = ("created_at", "receipt_id")
 
@@ -45,7 +45,6 @@ def trf_payment_receipts(
         key="payment_id",
         order=ATTEMPT_ORDER,
         aggregates={"attempt_number": ROW_NUMBER, "attempts_count": GROUP_SIZE},
-        slices=[*time_slices("unix_micros(created_at)"), "left(receipt_id, 3)"],
         sized_by=rough_receipts,
     )
     return _with_disbursement(attempts, stg_disbursements, rough_receipts).select(

@@ -4,71 +4,48 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 2020). In each pass every node joins whichever of itself and its neighbours has the lowest hash.
 That removes a constant share of the nodes whatever the shape of the graph, so a chain of a
 million links takes a few dozen ever cheaper passes, not a million.
-"""
 
-from collections.abc import Iterator
+No join here reads straight from an aggregate, so adaptive execution can split the edges of a hub.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from girolake.functions import columns
 from girolake.lake.scratch import cut_lineage
-from girolake.operators.joins import lookup
-
-# A remainder of this many edges takes one task about a second, less than another pass would.
-MAX_EDGES_IN_ONE_TASK = 100_000
 
 
-def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` of the edges ``a``-``b``, with one node of its ``component``.
 
-    Each pass is checkpointed. Once at most ``finish_at`` edges are left, one task joins them up.
+    The graph is contracted until no edge is left, and each pass is checkpointed.
     """
     edges = edges.where("a != b")
-    passes = []
-    while edges.count() > finish_at:
-        leaders = cut_lineage(_leaders(edges, seed=len(passes)))
-        edges = cut_lineage(_contracted(edges, leaders))
-        passes.append(leaders)
+    passes: list[DataFrame] = []
+    while not passes or not edges.isEmpty():
+        passes.append(cut_lineage(_leaders(edges, seed=len(passes))))
+        edges = cut_lineage(_contracted(edges, passes[-1]))
 
-    labels = _union_find(edges)
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "node")
-        labels = cut_lineage(labelled.select(*columns("node", component="nvl(component, leader)")))
-    return labels
+        labelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labels = labelled.select(*columns("node", component="coalesce(component, leader)"))
+    return cut_lineage(labels) if passes else labels
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The node that each node joins. As an aggregate, it is as cheap for a hub as for a leaf."""
-    a, b = (f"struct(xxhash64({end}, {seed}) AS hash, {end} AS id)" for end in "ab")
+    """The node that each node joins. As an aggregate, it is as cheap for a hub as for a leaf.
+
+    The first pass goes by id, which finishes at once all groups that hang on their lowest member.
+    """
+    ranks = {end: f"xxhash64({end}, {seed})" if seed else "0" for end in "ab"}
+    a, b = (f"struct({rank} AS rank, {end} AS id)" for end, rank in ranks.items())
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
     return offers.groupBy("node").agg(*columns(leader="min(offer).id"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders, once each."""
-    led = edges
-    for end, other in ("ab", "ba"):
-        led = lookup(led, leaders.toDF(end, f"leader_{end}"), end, row_id=other, sized_by=edges)
-    pairs = led.select(*columns(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)"))
+    for end in "ab":
+        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+    pairs = edges.select(*columns(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)"))
     return pairs.where("a != b").distinct()
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    # Defined here so that it travels with the task and executors need not have this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        if nodes := list(parent):
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return edges.repartition(1).mapInArrow(label, "node string, component string")

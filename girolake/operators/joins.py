@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girolake.operators.skew import find_crowds
+from girolake.operators.skew import Crowds, find_crowds
 
 # Salts are hashed to tasks at random, so it takes several per task to fill them evenly.
 _SALTS_PER_TASK = 16
@@ -34,19 +34,21 @@ def lookup(
 def having_key(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
     """The stored ``rows`` that have one of ``keys``, a table of one column; it may repeat them."""
     [key] = keys.columns
-    partners, same_salt = _salted(
-        keys.distinct() if find_crowds(keys, [key]) else keys, key, row_id, sized_by=rows
-    )
+    partners, same_salt = _salted(keys.distinct(), key, row_id, sized_by=rows)
     return rows.join(partners, F.expr(f"{key} = _key AND {same_salt}"), "left_semi")
 
 
 def _salted(one: DataFrame, key: str, row_id: str, sized_by: DataFrame) -> tuple[DataFrame, str]:
     """The ``one`` side with its key as ``_key``, and the condition that picks a row's copy."""
     one = one.withColumnRenamed(key, "_key")
-    crowds = find_crowds(sized_by.where(f"{key} IS NOT NULL"), [key])
+    crowds = find_crowds(sized_by, key).without_null()
     if not crowds:
         return one, "true"
-    salts = min(math.ceil(crowds.tasks * _SALTS_PER_TASK), _MAX_SALTS)
-    last_salt = f"if({crowds.include('_key')}, {salts - 1}, 0)"
-    copies = one.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _salt")
-    return copies, f"if({crowds.include(key)}, pmod(hash({row_id}), {salts}), 0) = _salt"
+    copies = one.selectExpr("*", f"explode(sequence(0, {_salts(crowds, '_key')} - 1)) AS _salt")
+    return copies, f"pmod(hash({row_id}), {_salts(crowds, key)}) = _salt"
+
+
+def _salts(crowds: Crowds, key: str) -> str:
+    """How many salts a key has. If there are too many crowded keys to list, all keys get some."""
+    listed = min(math.ceil(max(crowds.listed.values()) * _SALTS_PER_TASK), _MAX_SALTS)
+    return f"if({crowds.include(key)}, {listed}, {max(math.ceil(crowds.unlisted_tasks), 1)})"

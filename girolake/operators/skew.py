@@ -3,14 +3,13 @@
 What is found here only chooses between plans that give the same result, so estimates will do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girolake.lake.files import estimated_bytes
-
 CROWDED_ROWS_SETTING = "spark.girolake.crowdedGroupRows"
 CROWDED_ROWS_DEFAULT = 100_000
 MAX_LISTED_GROUPS = 10_000
@@ -18,41 +17,54 @@ MAX_LISTED_GROUPS = 10_000
 # Sizes are estimated from a sample in which a crowded group has this many rows or more.
 _SAMPLED_ROWS_PER_CROWD = 100
 
-# Ids are hashes and do not compress, so a file takes at least this many bytes per record.
-_MIN_BYTES_PER_ROW = 40
+# Spark's xxhash64 of null is its seed.
+_NULL_HASH = 42
 
 
 @dataclass(frozen=True)
 class Crowds:
-    """The hashes of the largest crowded groups, and how many tasks the very largest would fill."""
+    """The crowded groups of a table, measured in the number of tasks that each would fill.
+
+    Attributes:
+        listed: The largest ones, by the hash of their key.
+        unlisted_tasks: A bound on each of those for which the list had no room; 0 if it has all.
+    """
 
-    hashes: Sequence[int] = ()
-    tasks: float = 0.0
+    listed: Mapping[int, float]
+    unlisted_tasks: float = 0.0
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    @property
-    def is_complete(self) -> bool:
-        """Whether every crowded group is listed."""
-        return len(self.hashes) < MAX_LISTED_GROUPS
+        return bool(self.listed)
 
     def include(self, key: str) -> str:
         """Whether a row's ``key`` is that of a listed group."""
-        return f"xxhash64({key}) IN ({', '.join(f'{group}L' for group in self.hashes)})"
+        return f"xxhash64({key}) IN ({', '.join(f'{group}L' for group in self.listed)})"
 
+    def without_null(self) -> "Crowds":
+        """All but the group whose key is null."""
+        listed = {group: tasks for group, tasks in self.listed.items() if group != _NULL_HASH}
+        return Crowds(listed, self.unlisted_tasks)
 
-def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Crowds:
-    """Look for crowded groups now, with a scan of the key columns that shuffles only a sample.
 
-    A table that is too small to hold such a group is not scanned.
+_found: WeakKeyDictionary[DataFrame, dict[tuple[str, int], Crowds]] = WeakKeyDictionary()
+
+
+def find_crowds(rows: DataFrame, key: str) -> Crowds:
+    """Look for crowded groups now, with a scan of the key column that shuffles only a sample.
+
+    The answer is remembered for as long as ``rows`` is in use.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS_DEFAULT)))
-    if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
-        return Crowds()
+    known = _found.setdefault(rows, {})
+    if (key, limit) not in known:
+        known[key, limit] = _sample_crowds(rows, key, limit)
+    return known[key, limit]
+
 
+def _sample_crowds(rows: DataFrame, key: str, limit: int) -> Crowds:
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / limit)
-    sample = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hash").sample(fraction, seed=0)
+    sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(fraction, seed=0)
     sizes = sample.groupBy("hash").agg(F.expr(f"count(*) / {limit * fraction}D AS tasks"))
-    largest = sizes.where("tasks > 1").orderBy(F.desc("tasks")).limit(MAX_LISTED_GROUPS).collect()
-    return Crowds([group.hash for group in largest], largest[0].tasks if largest else 0.0)
+    largest = sizes.where("tasks > 1").orderBy(F.desc("tasks")).take(MAX_LISTED_GROUPS + 1)
+    unlisted_tasks = largest.pop().tasks if len(largest) > MAX_LISTED_GROUPS else 0.0
+    return Crowds(dict(largest), unlisted_tasks)

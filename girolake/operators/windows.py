@@ -59,81 +59,60 @@ ROW_NUMBER = Running("sum", "1")
 GROUP_SIZE = Running("sum", "1", Frame.ALL)
 
 
-def time_slices(microseconds: str) -> list[str]:
-    """Ever finer cuts of a time order: days, minutes, and single instants."""
-    return [f"{microseconds} DIV 86400000000", f"{microseconds} DIV 60000000", microseconds]
-
-
 def running_by_key(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
     aggregates: Mapping[str, Running],
-    slices: Sequence[str],
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``aggregates`` over each ``key``'s rows in ascending ``order``; null is a key too.
 
-    ``slices`` are ever finer cuts that agree with ``order``. Only as many are used as the largest
-    group needs, so without a crowded group this is one plain window. Crowded groups are
+    Only the rows of crowded groups are sliced; all others get the plain window. Crowded groups are
     looked for in ``sized_by``, a cheaper table with about the same groups, or else in ``rows``.
     """
-    sizes = rows if sized_by is None else sized_by
-    crowds = find_crowds(sizes, [key])
+    crowds = find_crowds(rows if sized_by is None else sized_by, key)
     if not crowds:
-        return _in_slices(rows, [key], [], order, aggregates)
-
-    is_crowded = crowds.include(key) if crowds.is_complete else "true"
-    depth = 1
-    while depth < len(slices) and find_crowds(sizes, [key, *slices[:depth]]):
-        depth += 1
-
-    cuts = {f"_slice{n}": f"if({is_crowded}, {cut}, NULL)" for n, cut in enumerate(slices[:depth])}
-    sliced = rows.select(*columns("*", **cuts))
-    return _in_slices(sliced, [key], list(cuts), order, aggregates, is_crowded).drop(*cuts)
-
-
-def running_overall(
-    rows: DataFrame, order: Sequence[str], aggregates: Mapping[str, Running]
-) -> DataFrame:
-    """Add ``aggregates`` over the whole table in ascending ``order``, which must be unique.
-
-    Spark's range partitioning provides the slices. It picks their bounds at random, so they are
-    checkpointed: a task that is run again must find the same rows in the same slice.
-    """
-    ranged = rows.repartitionByRange(*columns(*order)).withColumn("_slice", F.spark_partition_id())
-    return _in_slices(cut_lineage(ranged), [], ["_slice"], order, aggregates).drop("_slice")
+        return _windowed(rows, [key], order, aggregates)
+    is_crowded = "true" if crowds.unlisted_tasks else crowds.include(key)
+    ordinary = _windowed(rows.where(f"NOT ({is_crowded})"), [key], order, aggregates)
+    return ordinary.unionByName(running_in_slices(rows.where(is_crowded), order, aggregates, [key]))
 
 
-def _in_slices(
+def running_in_slices(
     rows: DataFrame,
-    keys: Sequence[str],
-    slices: Sequence[str],
     order: Sequence[str],
     aggregates: Mapping[str, Running],
-    is_sliced: str = "true",
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate within the finest slices, then add what the other slices of the group contribute.
+    """Add ``aggregates`` in ascending ``order``, over the whole table or within ``keys``.
 
-    That contribution is the same problem one level up, on one summary row per slice. No window
-    or join ever brings together more than the direct members of one slice.
+    Spark's range partitioning provides the slices. It picks their bounds at random, so they are
+    checkpointed: a task that is run again must find the same rows in the same slice.
     """
-    path = [*keys, *slices]
-    windows = {name: running.over(path, order) for name, running in aggregates.items()}
-    result = rows.select(*columns("*", **windows))
-    if not slices:
-        return result
+    ranged = rows.repartitionByRange(*columns(*keys, *order))
+    sliced = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
+    path = [*keys, "_slice"]
+    own = _windowed(sliced, path, order, aggregates)
 
     parts = {f"{name}_part": f"{agg.function}({agg.value})" for name, agg in aggregates.items()}
     rests = {f"{name}_rest": agg.across_slices(f"{name}_part") for name, agg in aggregates.items()}
-    summaries = rows.where(is_sliced).groupBy(*path).agg(*columns(**parts))
-    carried = _in_slices(summaries, keys, slices[:-1], slices[-1:], rests).select(
+    summaries = sliced.groupBy(*path).agg(*columns(**parts))
+    carried = _windowed(summaries, keys, ["_slice"], rests).select(
         *columns(*rests, **{f"_of_{name}": name for name in path})
     )
 
     same_slice = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in path))
     combined = {
-        name: F.expr(running.combine(name, f"{name}_rest")).cast(result.schema[name].dataType)
+        name: F.expr(running.combine(name, f"{name}_rest")).cast(own.schema[name].dataType)
         for name, running in aggregates.items()
     }
-    return result.join(carried, same_slice, "left").withColumns(combined).drop(*carried.columns)
+    joined = own.join(carried, same_slice, "left")
+    return joined.withColumns(combined).drop("_slice", *carried.columns)
+
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    windows = {name: running.over(keys, order) for name, running in aggregates.items()}
+    return rows.select(*columns("*", **windows))

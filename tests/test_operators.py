@@ -6,11 +6,12 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from girolake.operators import skew
 from girolake.operators.components import connected_components
 from girolake.operators.joins import having_key, lookup
 from girolake.operators.skew import CROWDED_ROWS_SETTING
 from girolake.operators.versions import latest
-from girolake.operators.windows import ROW_NUMBER, Frame, Running, running_by_key, running_overall
+from girolake.operators.windows import ROW_NUMBER, Frame, Running, running_by_key, running_in_slices
 from girolake.session import settings
 from tests.support import keyed, plan_of, records
 
@@ -24,6 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+MANY_TASKS = {"spark.sql.shuffle.partitions": "24"}
 
 
 def events() -> list[dict]:
@@ -55,8 +57,11 @@ def largest_task_share(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-@pytest.mark.parametrize("crowded_from", [1000, 100, 5])
-def test_running_aggregates_by_key_are_exact_at_every_depth_of_slicing(spark, crowded_from):
+@pytest.mark.parametrize(("crowded_from", "listed"), [(1000, 99), (100, 99), (5, 99), (2, 3)])
+def test_running_aggregates_by_key_are_exact_however_many_groups_are_crowded(
+    spark, monkeypatch, crowded_from, listed
+):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed)
     rows = events()
     with settings(spark, {CROWDED_ROWS_SETTING: str(crowded_from)}):
         result = running_by_key(
@@ -64,7 +69,6 @@ def test_running_aggregates_by_key_are_exact_at_every_depth_of_slicing(spark, cr
             key="key",
             order=["time", "id"],
             aggregates=AGGREGATES,
-            slices=["time DIV 50", "time", "id DIV 40"],
         )
     assert result.columns == [*rows[0], *AGGREGATES]
     assert ("Join" in plan_of(result)) == (crowded_from < len(rows))
@@ -77,16 +81,16 @@ def test_running_aggregates_over_a_whole_table(spark):
     rows = events()
     with settings(spark, AS_IF_LARGE):
         table = spark.createDataFrame(pa.Table.from_pylist(rows))
-        result = running_overall(table, ["time", "id"], AGGREGATES)
+        result = running_in_slices(table, ["time", "id"], AGGREGATES)
         assert_running_values(keyed(result, "id"), rows)
 
 
 def test_a_key_with_half_the_rows_at_one_instant_is_spread_over_the_tasks(spark):
-    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, -1, id) AS key", "0 AS time")
-    with settings(spark, AS_IF_LARGE | {CROWDED_ROWS_SETTING: "1000"}):
-        numbered = running_by_key(
-            rows, "key", ["time", "id"], {"place": ROW_NUMBER}, ["time", "id DIV 100"]
-        )
+    rows = spark.range(20_000).selectExpr(
+        "concat('rcpt_', id) AS name", "if(id % 2 = 0, -1, id) AS key", "0 AS time"
+    )
+    with settings(spark, AS_IF_LARGE | MANY_TASKS | {CROWDED_ROWS_SETTING: "1000"}):
+        numbered = running_by_key(rows, "key", ["time", "name"], {"place": ROW_NUMBER})
         assert largest_task_share(numbered) < 0.2
 
 
@@ -109,6 +113,18 @@ def test_lookup_spreads_null_and_hot_keys(spark, hot_key):
         assert tuple(joined.selectExpr("count(*)", "count(count)").first()) == (40_000, matched)
 
 
+def test_lookup_salts_crowded_keys_for_which_the_list_has_no_room(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
+    rows = spark.range(40_000).selectExpr("id AS row_id", "id % 4 AS key")
+    details = spark.range(4).selectExpr("id AS key", "id AS detail")
+    with settings(spark, AS_IF_LARGE | {CROWDED_ROWS_SETTING: "1000"}):
+        joined = lookup(rows, details, key="key", row_id="row_id")
+        placed = records(joined.selectExpr("key", "detail", "spark_partition_id() AS task"))
+    assert len(placed) == 40_000
+    assert all(row["detail"] == row["key"] for row in placed)
+    assert max(Counter((row["key"], row["task"]) for row in placed).values()) < 5000
+
+
 def test_selecting_by_a_key_that_is_hot_on_both_sides_keeps_each_row_once(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
     keys = spark.range(20_000).selectExpr("if(id < 10000, id, 7) AS key")
@@ -118,8 +134,7 @@ def test_selecting_by_a_key_that_is_hot_on_both_sides_keeps_each_row_once(spark)
         assert set(keyed(selected, "id")) == {*range(10_000), *range(10_000, 20_000, 2)}
 
 
-@pytest.mark.parametrize("finish_at", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_a_ring_and_a_pair(spark, finish_at):
+def test_components_of_a_chain_a_star_a_ring_and_a_pair(spark):
     names = [f"n{number}" for number in random.Random(5).sample(range(1000), 132)]
     chain, star, ring, pair = names[:40], names[40:120], names[120:130], names[130:]
     edges = [
@@ -132,7 +147,7 @@ def test_components_of_a_chain_a_star_a_ring_and_a_pair(spark, finish_at):
     table = spark.createDataFrame(pa.Table.from_pylist([{"a": a, "b": b} for a, b in edges]))
 
     found: dict[str, list[str]] = {}
-    for row in records(connected_components(table, finish_at)):
+    for row in records(connected_components(table)):
         found.setdefault(row["component"], []).append(row["node"])
 
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, ring, pair]))
