@@ -13,7 +13,7 @@ from girolake.functions.dates import (
     utc_day,
     utc_month,
 )
-from girolake.functions.expressions import classify, columns, literal, one_of, translate
+from girolake.functions.expressions import classify, columns, let, literal, one_of, translate
 from girolake.functions.money import ratio, total, total_or_zero, total_where
 from girolake.functions.text import natural_key, or_unknown, strip, surrogate_key
 
@@ -21,6 +21,7 @@ __all__ = [
     "classify",
     "columns",
     "date_key",
+    "let",
     "literal",
     "minutes_between",
     "month_before",

@@ -17,6 +17,13 @@ def columns(*kept: str, **derived: str) -> list[Column]:
     return [F.expr(expression) for expression in (*kept, *named)]
 
 
+def let(body: str, /, **values: str) -> str:
+    """``body`` with names for values, each computed once; a value may use the names before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def literal(value: str | date | None) -> str:
     """A text or date constant, safely quoted."""
     if value is None:

@@ -9,11 +9,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from girolake.lake.files import Location
-from girolake.session import is_local
+from girolake.session import is_local, settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_own_copies: ContextVar[list[Location]] = ContextVar("own_copies")
+# For each open block of temporary copies, the innermost last, the folders to remove at its end.
+_own_copies: ContextVar[tuple[list[Location], ...]] = ContextVar("own_copies", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,16 +37,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/girolake-{purpose}-{uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
+def cut_lineage(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once, now, and continue from a Parquet copy in the shared folder.
 
     Later steps read only the columns they need, and Spark knows the copy's size when it decides
-    whether a join may broadcast it.
+    whether a join may broadcast it. A ``lasting`` copy is the result of the innermost block of
+    :func:`temporary_copies` and outlives it.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.mode("errorifexists").parquet(folder)
-    _own_copies.get([]).append(Location(spark, folder))
+    if blocks := _own_copies.get()[: -1 if lasting else None]:
+        blocks[-1].append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -55,10 +59,20 @@ def temporary_copies() -> Iterator[None]:
     For work that writes its results elsewhere, so that a long-running job does not pile them up.
     """
     created: list[Location] = []
-    token = _own_copies.set(created)
+    token = _own_copies.set((*_own_copies.get(), created))
     try:
         yield
     finally:
         _own_copies.reset(token)
         for copy in created:
             copy.remove()
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """:func:`temporary_copies` for a chain of heavy steps, each of which frees its shuffle files.
+
+    The executors' disks then hold the largest step rather than the sum of all.
+    """
+    with temporary_copies(), settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        yield
