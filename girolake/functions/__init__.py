@@ -13,7 +13,15 @@ from girolake.functions.dates import (
     utc_day,
     utc_month,
 )
-from girolake.functions.expressions import classify, columns, let, literal, one_of, translate
+from girolake.functions.expressions import (
+    classify,
+    columns,
+    let,
+    literal,
+    one_of,
+    row_hash,
+    translate,
+)
 from girolake.functions.money import ratio, total, total_or_zero, total_where
 from girolake.functions.text import natural_key, or_unknown, strip, surrogate_key
 
@@ -30,6 +38,7 @@ __all__ = [
     "or_unknown",
     "period_start",
     "ratio",
+    "row_hash",
     "start_of",
     "strip",
     "surrogate_key",

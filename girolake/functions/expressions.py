@@ -24,6 +24,11 @@ def let(body: str, /, **values: str) -> str:
     return body
 
 
+def row_hash(names: Iterable[str]) -> str:
+    """A 64-bit hash of these columns. Spark's own skips nulls, so their places are hashed too."""
+    return f"xxhash64({', '.join(f'isnull({name}), {name}' for name in names)})"
+
+
 def literal(value: str | date | None) -> str:
     """A text or date constant, safely quoted."""
     if value is None:

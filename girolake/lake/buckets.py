@@ -32,12 +32,16 @@ def bucket_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class BucketedFolder:
-    """Rows of one ``schema`` at ``path``. Each file holds one bucket and is sorted by ``key``."""
+    """Rows of one ``schema`` at ``path``. Each file holds one bucket of ``key``.
+
+    Within a file, rows are sorted by ``order`` or else by the key.
+    """
 
     path: str
     schema: StructType
     key: Sequence[str]
     buckets: int
+    order: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the folder holds now."""
@@ -58,7 +62,8 @@ class BucketedFolder:
         table, key = f"{namespace}.folder_{uuid4().hex}", ", ".join(self.key)
         spark.sql(
             f"CREATE TABLE {table} ({self.schema.toNullable().toDDL()}) USING parquet"
-            f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
+            f" CLUSTERED BY ({key}) SORTED BY ({', '.join(self.order) or key})"
+            f" INTO {self.buckets} BUCKETS"
             f" LOCATION {literal(Location(spark, self.path).absolute)}"
         )
         try:

@@ -3,10 +3,13 @@
 PySpark has no API for them, so this module, and only this one, calls into the JVM.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from girolake.operators.reshape import union_all
+
 
 class Location:
     """A path on a local disk, HDFS or an object store, with the session's credentials."""
@@ -26,12 +29,21 @@ class Location:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def require(self) -> None:
+        """Raise unless a file or folder is there, so that a mistyped path is not read as empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self._text} does not exist")
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def create_folder(self) -> None:
+        """Make sure that this folder exists."""
+        self._system.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -58,9 +70,11 @@ class Location:
         self._system.delete(self._path, True)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size, without running a job: for a scan, that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def file_fingerprint(scans: Sequence[DataFrame]) -> str:
+    """A digest of the path, length and modification time of the files that hold the scans' rows."""
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    files = union_all(scan.selectExpr(f"{file} AS file") for scan in scans)
+    return files.selectExpr("concat_ws(':', count(*), sum(CAST(file AS DECIMAL(20))))").first()[0]
 
 
 def file_count(rows: DataFrame) -> int:

@@ -21,8 +21,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from girolake.functions import columns, utc_month
 from girolake.lake.files import Location
 
+# The partition column of tables that are stored by month.
+MONTH = "stored_month"
+
+# So many folders of equal rank at the end of a table that grows by appending are merged into one.
+FOLDERS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,9 +42,12 @@ class Table:
 
 
 class TableStore:
-    """The published tables under ``root``, and the notes that were published with them."""
+    """The published tables under ``root``, and the notes that were published with them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    They are those of the newest ``release``, unless an earlier one is asked for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, release: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables: dict[str, Table] = {}
@@ -47,29 +57,43 @@ class TableStore:
 
         names = Location(spark, f"{self.root}/_releases").children()
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._number = max(numbers, default=0)
+        self._number = release or max(numbers, default=0)
         if numbers:
-            release = json.loads(self._release_file(self._number).read_text())
-            self.tables = {table["name"]: Table(**table) for table in release["tables"]}
-            self.drafts = {table["name"]: Table(**table) for table in release["drafts"]}
-            self.notes = release["notes"]
+            content = json.loads(self._release_file(self._number).read_text())
+            self.tables = {table["name"]: Table(**table) for table in content["tables"]}
+            self.drafts = {table["name"]: Table(**table) for table in content["drafts"]}
+            self.notes = content["notes"]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, table: str | Table) -> DataFrame:
-        """A published table by name, or one that is written but not yet published."""
+    def read(self, table: str | Table, with_month: bool = False) -> DataFrame:
+        """A published table by name, or one that is written but not yet published.
+
+        A table that is stored by month shows its ``MONTH`` column only ``with_month``.
+        """
         if isinstance(table, str):
             if table not in self:
                 raise KeyError(f"{self.root} has no table {table}")
             table = self.tables[table]
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in table.folders))
+        schema = StructType.fromJson(table.schema)
+        paths = [f"{self.root}/{folder}" for folder in table.folders]
+        if not table.properties.get("month_of"):
+            return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema.add(MONTH, "date")).parquet(*paths)
+        return rows if with_month else rows.drop(MONTH)
 
     def write(self, name: str, rows: DataFrame, **properties: Any) -> Table:
-        """Write rows that will replace the table ``name`` once they are published."""
+        """Write rows that will replace the table ``name`` once they are published.
+
+        The property ``month_of`` names a timestamp by whose UTC month the files are partitioned.
+        """
         folder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        writer = rows.write
+        if instant := properties.get("month_of"):
+            dated = rows.select(*columns("*", **{MONTH: utc_month(instant)}))
+            writer = dated.sortWithinPartitions(MONTH, instant).write.partitionBy(MONTH)
+        writer.parquet(f"{self.root}/{folder}")
         return Table(name, [folder], rows.schema.jsonValue(), properties)
 
     def write_routed(
@@ -90,8 +114,26 @@ class TableStore:
 
     def appended(self, table: Table) -> Table:
         """Turn newly written rows into an addition to the published ones."""
-        earlier = self.tables[table.name].folders if table.name in self else []
-        return replace(table, folders=[*earlier, *table.folders])
+        earlier = self.tables.get(table.name, replace(table, folders=[]))
+        ranks = earlier.properties.get("ranks", [0] * len(earlier.folders))
+        properties = {"ranks": ranks + [0] * len(table.folders)}
+        return replace(table, folders=[*earlier.folders, *table.folders], properties=properties)
+
+    def compact(self) -> None:
+        """Merge the small folders of the tables that grow by appending.
+
+        A merged folder has the next higher rank, so both the number of folders and how often a row
+        is rewritten grow only with the logarithm of the number of additions.
+        """
+        for name, table in self.tables.items():
+            ranks = table.properties.get("ranks", [])
+            while ranks and (merging := ranks.count(ranks[-1])) >= FOLDERS_PER_MERGE:
+                newest = self.read(replace(table, folders=table.folders[-merging:]))
+                merged = self.write(name, newest.hint("rebalance"))
+                ranks = [*ranks[:-merging], ranks[-1] + 1]
+                folders = [*table.folders[:-merging], *merged.folders]
+                table = replace(table, folders=folders, properties={"ranks": ranks})
+                self.publish(table)
 
     def keep_draft(self, table: Table) -> None:
         """Remember a written table for a job that may have to resume, without showing it yet."""
@@ -105,11 +147,26 @@ class TableStore:
             drafts = {name: draft for name, draft in self.drafts.items() if name not in new}
             self._release(self.tables | new, drafts, self.notes | notes)
 
+    def pin(self, purpose: str) -> dict:
+        """Notes that, once published, keep the tables as they are now within reach."""
+        return {"pins": self.notes.get("pins", {}) | {purpose: self._number}}
+
+    def unpin(self, purpose: str) -> dict:
+        """Notes that, once published, undo :meth:`pin`."""
+        pins = self.notes.get("pins", {})
+        return {"pins": {other: pins[other] for other in pins if other != purpose}}
+
+    def pinned(self, purpose: str) -> "TableStore | None":
+        """The store as it was when it was pinned, if it is."""
+        release = self.notes.get("pins", {}).get(purpose)
+        return TableStore(self.spark, self.root, release) if release else None
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned output, for a retention job to remove while no job writes."""
         used = {
             "/".join(folder.split("/")[:2])
-            for table in (*self.tables.values(), *self.drafts.values())
+            for store in (self, *map(self.pinned, self.notes.get("pins", {})))
+            for table in (*store.tables.values(), *store.drafts.values())
             for folder in table.folders
         }
         return [

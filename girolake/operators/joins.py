@@ -31,13 +31,6 @@ def lookup(
     return rows.join(partners, F.expr(matches), "left").drop("_key", "_salt")
 
 
-def having_key(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
-    """The stored ``rows`` that have one of ``keys``, a table of one column; it may repeat them."""
-    [key] = keys.columns
-    partners, same_salt = _salted(keys.distinct(), key, row_id, sized_by=rows)
-    return rows.join(partners, F.expr(f"{key} = _key AND {same_salt}"), "left_semi")
-
-
 def _salted(one: DataFrame, key: str, row_id: str, sized_by: DataFrame) -> tuple[DataFrame, str]:
     """The ``one`` side with its key as ``_key``, and the condition that picks a row's copy."""
     one = one.withColumnRenamed(key, "_key")

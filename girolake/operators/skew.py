@@ -3,7 +3,9 @@
 What is found here only chooses between plans that give the same result, so estimates will do.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -47,6 +49,7 @@ class Crowds:
 
 
 _found: WeakKeyDictionary[DataFrame, dict[tuple[str, int], Crowds]] = WeakKeyDictionary()
+_is_searching = ContextVar("is_searching", default=True)
 
 
 def find_crowds(rows: DataFrame, key: str) -> Crowds:
@@ -54,6 +57,8 @@ def find_crowds(rows: DataFrame, key: str) -> Crowds:
 
     The answer is remembered for as long as ``rows`` is in use.
     """
+    if not _is_searching.get():
+        return Crowds({})
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS_DEFAULT)))
     known = _found.setdefault(rows, {})
     if (key, limit) not in known:
@@ -61,6 +66,16 @@ def find_crowds(rows: DataFrame, key: str) -> Crowds:
     return known[key, limit]
 
 
+@contextmanager
+def assuming_no_crowds() -> Iterator[None]:
+    """Start no search within the block, for plans that are only checked and never run."""
+    token = _is_searching.set(False)
+    try:
+        yield
+    finally:
+        _is_searching.reset(token)
+
+
 def _sample_crowds(rows: DataFrame, key: str, limit: int) -> Crowds:
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / limit)
     sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(fraction, seed=0)

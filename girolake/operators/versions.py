@@ -8,6 +8,7 @@ any other.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType, StringType, TimestampType
 
 from girolake.functions import columns
 
@@ -27,6 +28,23 @@ def version_of(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> s
     return f"struct({', '.join(version_order(rows, key, recency))})"
 
 
+def version_text(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> str:
+    """A version as printable ASCII that sorts as :func:`version_of` does, for use outside Spark."""
+    parts = []
+    for column in version_order(rows, key, recency):
+        match rows.schema[column.strip("`")].dataType:
+            case StringType():
+                digits = f"hex({column})"
+            case TimestampType():
+                digits = _ordered_digits(f"unix_micros({column})")
+            case DecimalType(scale=scale):
+                digits = _ordered_digits(f"{column} * {10**scale}")
+            case _:
+                digits = _ordered_digits(column)
+        parts.append(f"coalesce('+' || {digits}, '')")
+    return f"concat_ws(' ', {', '.join(parts)})"
+
+
 def latest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """One row per ``key``: its most recent version, whole."""
     return greatest(rows, key, version_order(rows, key, recency))
@@ -42,12 +60,12 @@ def greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataF
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def revisions(
+def signed_revisions(
     stored: DataFrame, arriving: DataFrame, key: Sequence[str], recency: Sequence[str]
 ) -> DataFrame:
-    """The keys that ``arriving`` rows change, with their versions ``before`` and ``after``.
+    """The versions that ``arriving`` rows supersede, ``sign`` -1, and make current, ``sign`` 1.
 
-    ``before`` is null for a new key. Stale and repeated rows yield nothing.
+    Stale and repeated rows yield nothing.
     """
     version = version_of(arriving, key, recency)
     known = stored.select(*columns(*key, version=version, is_stored="true"))
@@ -57,4 +75,12 @@ def revisions(
         .groupBy(*key)
         .agg(*columns(before="max(if(is_stored, version, NULL))", after="max(version)"))
         .where("NOT before <=> after")
+        .selectExpr(*key, "stack(2, -1, before, 1, after) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .selectExpr(*key, "version.*", "sign")
     )
+
+
+def _ordered_digits(number: str) -> str:
+    """Sixteen hexadecimal digits; turning the sign bit over puts negative numbers first."""
+    return f"lpad(hex(bigint({number}) ^ shiftleft(1L, 63)), 16, '0')"

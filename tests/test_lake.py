@@ -1,12 +1,15 @@
 """Publishing tables, changing keyed ones, and the shared folder."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from girolake.lake import store as table_store
+from girolake.lake.buckets import BUCKETS_SETTING, NAMESPACE_DEFAULT
 from girolake.lake.files import Location
-from girolake.lake.keyed import MergedTable, VersionLog
+from girolake.lake.keyed import LinkTable, MergedTable, TallyTable, VersionLog
 from girolake.lake.scratch import cut_lineage, shared_folder, temporary_copies
 from girolake.lake.store import TableStore
 from girolake.session import settings
@@ -82,13 +85,61 @@ def test_looking_up_keys_shuffles_only_the_keys(spark, tmp_path):
         assert plan_of(found).count("Exchange") == 1
 
 
+def test_the_links_of_a_hot_key_are_spread_over_buckets_and_found_once_each(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    links = LinkTable(store, "links", ["key", "id"])
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
+    with settings(spark, {BUCKETS_SETTING: "16"}):
+        for _ in range(2):
+            store.publish(links.add(rows))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = links.current(spark.range(10_000).toDF("key"))
+        assert plan_of(found).count("Exchange") == 1
+        tasks = content(found.selectExpr("id", "spark_partition_id()"))
+    assert set(tasks) == {*range(10_000), *range(10_000, 20_000, 2)}
+    assert max(Counter(tasks.values()).values()) < 0.3 * len(tasks)
+    for namespace in ("default", NAMESPACE_DEFAULT):
+        assert all(table.isTemporary for table in spark.catalog.listTables(namespace))
+
+
+def test_tallies_add_up_and_vanish_at_zero(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    table = TallyTable(store, "numbers", ["key"])
+    for differences in (pairs(spark, a=2, b=1), pairs(spark, a=1, b=-1, c=4)):
+        store.publish(table.add(differences.toDF("key", "tally")))
+    assert content(table.current()) == {"a": 3, "c": 4}
+
+
+def test_appended_folders_are_merged_rank_by_rank(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "FOLDERS_PER_MERGE", 2)
+    store, folders = TableStore(spark, str(tmp_path)), []
+    for number, key in enumerate("abcde"):
+        store.publish(store.appended(store.write("numbers", pairs(spark, **{key: number}))))
+        store.compact()
+        folders.append(len(store.tables["numbers"].folders))
+    assert folders == [1, 1, 2, 1, 2]
+    assert content(store.read("numbers")) == {"a": 0, "b": 1, "c": 2, "d": 3, "e": 4}
+
+
+def test_pinned_tables_stay_readable_and_in_use(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.publish(store.write("numbers", pairs(spark, a=1)))
+    store.publish(store.write("numbers", pairs(spark, b=2)), **store.pin("audit"))
+    assert content(store.pinned("audit").read("numbers")) == {"a": 1}
+    assert not store.unused_folders()
+    store.publish(**store.unpin("audit"))
+    assert len(store.unused_folders()) == 1
+
+
 def test_only_the_copies_made_within_a_block_are_removed_after_it(spark):
     kept = cut_lineage(pairs(spark, a=1))
     with temporary_copies():
         [file, *_] = cut_lineage(kept).inputFiles()
         assert Location(spark, file).exists()
+        result = cut_lineage(kept, lasting=True)
     assert not Location(spark, file).exists()
-    assert content(kept) == {"a": 1}
+    assert content(kept) == content(result) == {"a": 1}
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -8,11 +8,13 @@ import pytest
 
 from girolake.operators import skew
 from girolake.operators.components import connected_components
-from girolake.operators.joins import having_key, lookup
+from girolake.operators.joins import lookup
 from girolake.operators.skew import CROWDED_ROWS_SETTING
-from girolake.operators.versions import latest
+from girolake.operators.versions import latest, version_of, version_text
 from girolake.operators.windows import ROW_NUMBER, Frame, Running, running_by_key, running_in_slices
 from girolake.session import settings
+from girolake.sources.catalog import SOURCES
+from girolake.sources.extracts import read_full
 from tests.support import keyed, plan_of, records
 
 FUNCTIONS = {"sum": sum, "min": min, "max": max}
@@ -125,13 +127,15 @@ def test_lookup_salts_crowded_keys_for_which_the_list_has_no_room(spark, monkeyp
     assert max(Counter((row["key"], row["task"]) for row in placed).values()) < 5000
 
 
-def test_selecting_by_a_key_that_is_hot_on_both_sides_keeps_each_row_once(spark):
-    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
-    keys = spark.range(20_000).selectExpr("if(id < 10000, id, 7) AS key")
-    with settings(spark, AS_IF_LARGE | {CROWDED_ROWS_SETTING: "1000"}):
-        selected = having_key(rows, keys, row_id="id")
-        assert largest_task_share(selected) < 0.2
-        assert set(keyed(selected, "id")) == {*range(10_000), *range(10_000, 20_000, 2)}
+@pytest.mark.parametrize("source", SOURCES.values(), ids=SOURCES)
+def test_versions_as_text_sort_like_the_versions_in_every_column(spark, hostile, source):
+    rows = read_full(spark, hostile, source)
+    agreements = [
+        f"rank() OVER (ORDER BY {version_of(rows, ['id'], [leading])})"
+        f" = rank() OVER (ORDER BY {version_text(rows, ['id'], [leading])})"
+        for leading in {field.dataType: field.name for field in source.schema}.values()
+    ]
+    assert all(all(row) for row in rows.selectExpr(*agreements).collect())
 
 
 def test_components_of_a_chain_a_star_a_ring_and_a_pair(spark):
