@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from girolake.functions import columns, one_of
+from girolake.lake.files import Location
 from girolake.lake.scratch import new_folder
 from girolake.sources.catalog import SOURCES, TEXT, schema_of
 
@@ -43,20 +44,27 @@ def restore(
             source=f"if({one_of('source_table', SOURCES)}, source_table, 'unknown')",
             export=_EXPORT_FOLDER,
             part=f"ceil(line_no / {lines_per_part:d})",
-            # A line feed would split the line, and landing drops one final carriage return.
-            text=r"replace(coalesce(line_text, ''), '\n', ' ')",
-            line=r"if(endswith(line_text, '\r'), concat(text, '\r'), text)",
+            # Landing drops one final carriage return.
+            text=r"if(endswith(line_text, '\r'), line_text || '\r', coalesce(line_text, ''))",
         )
     )
-    folders = ("source", "export", "part", "header")
-    has_header = "string(min(line_no) OVER (PARTITION BY source, export, part) = 1)"
+    folders = ("source", "export", "part", "header", "escaped")
+    in_part = "OVER (PARTITION BY source, export, part)"
+    escaped = r"replace(replace(text, '%', '%25'), '\n', '%0A')"
     (
-        parts.select(*columns("*", header=has_header))
+        parts.selectExpr(
+            "*",
+            f"string(min(line_no) {in_part} = 1) AS header",
+            rf"string(bool_or(contains(text, '\n')) {in_part}) AS escaped",
+        )
+        .select(*columns("*", line=f"if(escaped = 'true', {escaped}, text)"))
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line")
         .write.partitionBy(*folders)
         .text(landing_folder)
     )
+    for source in SOURCES.values():
+        Location(archive.sparkSession, f"{landing_folder}/{source.folder}").create_folder()
     return landing_folder
 
 

@@ -1,6 +1,6 @@
 """Reading a folder of Parquet extracts, where each table is a file or folder ``<name>.parquet``."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -8,17 +8,85 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from girolake.functions import literal
+from girolake.functions import columns, literal, row_hash
+from girolake.lake.files import Location, file_fingerprint
+from girolake.lake.store import TableStore
 from girolake.operators.reshape import union_all
 from girolake.sources.catalog import SOURCES, Source
 
 
+@dataclass(frozen=True)
+class RawInput:
+    """Where the raw tables are.
+
+    Attributes:
+        folders: Folders of extracts or of landed tables, whose rows are taken together.
+        through: If given, the first folder's later extracts up to this day count as well.
+    """
+
+    folders: Sequence[str]
+    through: date | None = None
+
+    @classmethod
+    def from_note(cls, note: Mapping) -> "RawInput":
+        """The input that :meth:`as_note` describes."""
+        return cls(note["folders"], note["through"] and date.fromisoformat(note["through"]))
+
+    def as_note(self, spark: SparkSession) -> dict:
+        """A description that can be stored as JSON and holds in any working directory."""
+        folders = [Location(spark, folder).absolute for folder in self.folders]
+        return {"folders": folders, "through": self.through and self.through.isoformat()}
+
+    def readers(self, spark: SparkSession) -> dict[str, Callable[[], DataFrame]]:
+        """For each raw table, a function that opens it."""
+
+        def read(source: Source) -> DataFrame:
+            return union_all(scan.drop("extract_date") for scan in self._scans(spark, source))
+
+        readers = {}
+        for source in SOURCES.values():
+            readers[source.name] = partial(read, source)
+            readers[source.changes] = partial(read_changes, spark, self.folders[0], source)
+        return readers
+
+    def fingerprint(self, spark: SparkSession, sources: Iterable[Source]) -> str:
+        """A text that changes whenever a file of these sources is added, removed or rewritten."""
+        return file_fingerprint([scan for source in sources for scan in self._scans(spark, source)])
+
+    def _scans(self, spark: SparkSession, source: Source) -> list[DataFrame]:
+        stores = (TableStore(spark, folder) for folder in self.folders)
+        scans = [
+            each.read(source.name) if source.name in each else read_full(spark, each.root, source)
+            for each in stores
+        ]
+        if self.through:
+            later = read_changes(spark, self.folders[0], source)
+            scans.append(later.where(f"extract_date <= {literal(self.through)}"))
+        return scans
+
+
 @dataclass(frozen=True)
 class Extract:
-    """The rows that the sources delivered on one day; ``day`` is None for the full extract."""
+    """The rows that the sources delivered on one day.
+
+    Attributes:
+        day: None for the full extract.
+        tables: The rows of each source.
+        folder: The folder of extracts that it belongs to, if any.
+        known_digest: The result of :meth:`digest`, where that has been computed before.
+    """
 
     day: date | None
     tables: Mapping[str, DataFrame]
+    folder: str | None = None
+    known_digest: str | None = None
+
+    def digest(self) -> str:
+        """A text that changes with the rows, but not with their order or their files."""
+        if self.known_digest is not None:
+            return self.known_digest
+        undated = (rows.selectExpr("*", "date(NULL) extract_date") for rows in self.tables.values())
+        return _digests(undated).get(None, "")
 
 
 def read_full(spark: SparkSession, folder: str, source: Source) -> DataFrame:
@@ -32,24 +100,24 @@ def read_changes(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{source.changes}.parquet")
 
 
-def extract_readers(spark: SparkSession, folder: str) -> dict[str, Callable[[], DataFrame]]:
-    """For each table of the folder, a function that opens it."""
-    readers = {}
-    for source in SOURCES.values():
-        readers[source.name] = partial(read_full, spark, folder, source)
-        readers[source.changes] = partial(read_changes, spark, folder, source)
-    return readers
-
-
-def list_extracts(spark: SparkSession, folder: str, sources: Sequence[Source]) -> list[Extract]:
-    """The full extract, then each later one by date. Only the dates are fetched, no rows."""
-    full = Extract(None, {source.name: read_full(spark, folder, source) for source in sources})
+def list_extracts(
+    spark: SparkSession, folder: str, sources: Sequence[Source], full_digest: str | None = None
+) -> list[Extract]:
+    """The full extract, then each later one by date. Only dates and digests are fetched."""
+    full = {source.name: read_full(spark, folder, source) for source in sources}
     changes = {source.name: read_changes(spark, folder, source) for source in sources}
-    dates = union_all(rows.select("extract_date") for rows in changes.values()).distinct()
+    digests = _digests(changes.values())
 
     def delivered_on(day: date) -> Extract:
         on_day = f"extract_date = {literal(day)}"
         tables = {name: rows.where(on_day).drop("extract_date") for name, rows in changes.items()}
-        return Extract(day, tables)
+        return Extract(day, tables, folder, digests[day])
+
+    return [Extract(None, full, folder, full_digest), *map(delivered_on, sorted(digests))]
+
 
-    return [full, *map(delivered_on, sorted(row.extract_date for row in dates.collect()))]
+def _digests(tables: Iterable[DataFrame]) -> dict[date | None, str]:
+    """The number of rows and the sum of their hashes per ``extract_date``, the last column."""
+    hashed = (t.select(*columns("extract_date", hash=row_hash(t.columns[:-1]))) for t in tables)
+    digest = "concat(count(*), ':', sum(CAST(hash AS DECIMAL(20, 0))))"
+    return dict(union_all(hashed).groupBy("extract_date").agg(*columns(digest)).collect())

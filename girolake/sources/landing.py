@@ -1,16 +1,21 @@
 """Landing: from a folder of CSV exports to typed raw tables, with every line accounted for.
 
-Exports lie anywhere below ``<landing>/source=<name>/``. Each starts with the header lines of its
-source, except below a folder called ``header=false``, which is for the later parts of an export
-that was split. A record never spans lines, so Spark can read one large file with many tasks.
+Each source has a path of its own, a file or a folder. Or all share a landing folder, in which a
+source's exports lie anywhere below ``source=<name>/`` or are called ``<name>.csv``.
+
+Each export starts with the header lines of its source, except below a folder called
+``header=false``, which is for the later parts of an export that was split. A record never spans
+lines, so Spark can read one large file with many tasks. Below a folder called ``escaped=true``,
+``%0A`` stands for a line feed within a record and ``%25`` for a percent sign.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from girolake.functions import columns, literal
+from girolake.lake.files import Location
 from girolake.lake.store import Table, TableStore
 from girolake.operators.reshape import union_all
 from girolake.sources.catalog import SOURCES, TEXT, Source, schema_of
@@ -27,16 +32,17 @@ class RejectedLineError(ValueError):
 
 
 def land(
-    spark: SparkSession, landing_folder: str, output_folder: str, strict: bool = False
+    spark: SparkSession, exports: str | Mapping[str, str], output_folder: str, strict: bool = False
 ) -> TableStore:
-    """Replace the raw tables with the content of the landing folder.
+    """Replace the raw tables with the ``exports``: a landing folder, or a path for each source.
 
     Rejected lines go to the table ``quarantine``, and ``line_counts`` says what became of the
     lines of each file. All tables change in one step, so running again, after a stop or not,
-    loads no line twice. With ``strict``, a rejected line raises and changes nothing.
+    loads no line twice. A missing path raises and changes nothing; with ``strict``, so does a
+    rejected line.
     """
     store = TableStore(spark, output_folder)
-    written = write_lines(store, numbered(export_lines(spark.read, landing_folder)))
+    written = write_lines(store, numbered(_all_lines(spark, exports)))
     if strict and (rejected := store.read(written[QUARANTINE]).first()):
         raise RejectedLineError(f"{rejected.file}: {rejected.reject_reason}")
     counts = store.write(LINE_COUNTS, _line_counts(store, written))
@@ -44,19 +50,24 @@ def land(
     return store
 
 
-def export_lines(reader: DataFrameReader | DataStreamReader, landing_folder: str) -> DataFrame:
-    """All lines below the landing folder, as a batch or as a stream, with where they came from."""
-    text = reader.text(landing_folder, lineSep="\n", recursiveFileLookup=True)
-    in_folder = " ".join(
-        f"WHEN contains(_metadata.file_path, {literal(f'/{source.folder}/')}) THEN '{source.name}'"
-        for source in SOURCES.values()
-    )
-    return text.select(
+def export_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, source: str | None = None
+) -> DataFrame:
+    """All lines at or below a path, as a batch or as a stream, with where they came from.
+
+    Unless the ``source`` is given, each file's folder or name tells it.
+    """
+    signs = {f"contains(file, '/{each.folder}/')": name for name, each in SOURCES.items()}
+    signs |= {f"endswith(file, '/{name}.csv')": name for name in SOURCES}
+    by_place = " ".join(f"WHEN {sign} THEN '{name}'" for sign, name in signs.items())
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    unescaped = rf"replace(replace({line}, '%0A', '\n'), '%25', '%')"
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         *columns(
             file="_metadata.file_path",
             block_start="_metadata.file_block_start",
-            source=f"CASE {in_folder} END",
-            line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
+            source=literal(source) if source else f"CASE {by_place} END",
+            line=f"if(contains(file, '/escaped=true/'), {unescaped}, {line})",
         )
     )
 
@@ -64,13 +75,14 @@ def export_lines(reader: DataFrameReader | DataStreamReader, landing_folder: str
 def numbered(lines: DataFrame) -> DataFrame:
     """Add ``line_no`` in the first block of each file, which is the only place for a header.
 
-    Lines are numbered block by block, so no task gets more of a file than one reads.
+    Only these blocks are shuffled, so no task gets more of a file than one reads.
     """
-    position = "row_number() OVER (PARTITION BY file, block_start ORDER BY read_order)"
     may_have_header = "block_start = 0 AND NOT contains(file, '/header=false/')"
-    return lines.select(*columns("*", read_order="monotonically_increasing_id()")).select(
-        *columns("file", "source", "line", line_no=f"if({may_have_header}, {position}, NULL)")
-    )
+    ordered = lines.where(may_have_header).selectExpr("*", "monotonically_increasing_id() AS nth")
+    position = "row_number() OVER (PARTITION BY source, file ORDER BY nth)"
+    first_blocks = ordered.select(*columns("file", "source", "line", line_no=position))
+    others = lines.where(f"NOT ({may_have_header})").select("file", "source", "line")
+    return first_blocks.unionByName(others, allowMissingColumns=True)
 
 
 def write_lines(
@@ -82,6 +94,15 @@ def write_lines(
     return store.write_routed("landed", classify_lines(lines, sources), schemas)
 
 
+def _all_lines(spark: SparkSession, exports: str | Mapping[str, str]) -> DataFrame:
+    paths = {None: exports} if isinstance(exports, str) else exports
+    if not isinstance(exports, str) and set(paths) != set(SOURCES):
+        raise ValueError(f"give one path for each of {', '.join(SOURCES)}")
+    for path in paths.values():
+        Location(spark, path).require()
+    return union_all(export_lines(spark.read, path, source) for source, path in paths.items())
+
+
 def _line_counts(store: TableStore, written: dict[str, Table]) -> DataFrame:
     """Count from what was written, where every row still has the file it came from."""
     origins = union_all(

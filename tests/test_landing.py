@@ -113,3 +113,18 @@ def test_a_restored_export_has_its_lines_in_order_across_its_parts(spark, tmp_pa
     store = land(spark, folder, str(tmp_path / "out"))
     [counts] = records(archive.counts_by_export(exports, store.read("line_counts")))
     assert (counts["file_name"], counts["skipped_lines"], counts["loaded_rows"]) == ("a.csv", 1, 24)
+
+
+def test_a_line_feed_within_an_archived_line_survives_landing(spark, tmp_path):
+    text = "two\nlines, 100%0A"
+    line = {"line_no": 2, "line_text": csv_line("payments", payment("p", reason=text))}
+    rows = [{"file_name": "a.csv", "source_table": "payments", **line}]
+    folder = archive.restore(spark.createDataFrame(pa.Table.from_pylist(rows, LINES_SCHEMA)))
+    assert land(spark, folder, str(tmp_path)).read("payments").first().reason == text
+
+
+def test_a_flat_export_is_known_by_its_name(spark, tmp_path):
+    lines = [csv_header("payments"), csv_line("payments", payment("p"))]
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data" / "payments.csv").write_text("\n".join(lines))
+    assert land(spark, str(tmp_path / "data"), str(tmp_path / "out")).read("payments").count() == 1
