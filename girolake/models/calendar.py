@@ -1,43 +1,56 @@
 """The reporting calendar."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from girolake.functions import columns, date_key, literal, period_start, start_of, utc_day
 from girolake.operators.reshape import union_all
 
+OBSERVED = "observed"
+
 
 @dataclass(frozen=True)
 class Calendar:
-    """The UTC days that the calendar dimension and the daily marts cover, both ends included."""
+    """The UTC days that the calendar dimension and the daily marts cover, both ends included.
+
+    Both ends are None for a calendar without days.
+    """
 
-    first_day: date = date(2026, 1, 1)
-    last_day: date = date(2026, 12, 31)
+    first_day: date | None = date(2026, 1, 1)
+    last_day: date | None = date(2026, 12, 31)
 
     def __post_init__(self) -> None:
-        if self.last_day < self.first_day:
+        if self.first_day and self.last_day < self.first_day:
             raise ValueError(f"the calendar ends on {self.last_day}, before {self.first_day}")
 
     @classmethod
     def parse(cls, text: str) -> "Calendar":
         """The calendar that is written as ``2026-01-01/2026-12-31``."""
-        first_day, last_day = map(date.fromisoformat, text.split("/"))
+        first_day, last_day = map(date.fromisoformat, text.split("/")) if text else (None, None)
         return cls(first_day, last_day)
 
+    @classmethod
+    def spanning(cls, *tables: DataFrame) -> "Calendar":
+        """The whole years from the first to the last ``created_at``."""
+        return cls(*_years_of(tables).first())
+
     def __str__(self) -> str:
-        return f"{self.first_day}/{self.last_day}"
+        return f"{self.first_day}/{self.last_day}" if self.first_day else ""
 
     def covers(self, instant: str) -> str:
         """Whether a timestamp falls on one of the days."""
-        start, end = start_of(self.first_day), start_of(self.last_day + timedelta(days=1))
-        return f"({instant} >= {start} AND {instant} < {end})"
+        if not self.first_day:
+            return "false"
+        end = f"{start_of(self.last_day)} + INTERVAL 86399.999999 SECONDS"
+        return f"({instant} >= {start_of(self.first_day)} AND {instant} <= {end})"
 
     @property
     def days(self) -> str:
         """All the days, as an array expression."""
-        return f"sequence({literal(self.first_day)}, {literal(self.last_day)})"
+        return f"sequence(date({literal(self.first_day)}), date({literal(self.last_day)}))"
 
 
 DEFAULT_CALENDAR = Calendar()
@@ -50,9 +63,7 @@ def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
 
 def observed_years(*tables: DataFrame) -> DataFrame:
     """Like :func:`dim_date`, for the whole years from the first to the last ``created_at``."""
-    days = union_all(table.select(*columns(day=utc_day("created_at"))) for table in tables)
-    span = days.agg(*columns(first_day="trunc(min(day), 'year')", last_year="year(max(day))"))
-    return _described(span, "sequence(first_day, make_date(last_year, 12, 31))")
+    return _described(_years_of(tables), "sequence(first_day, last_day)")
 
 
 def time_spine(dim_date: DataFrame) -> DataFrame:
@@ -60,6 +71,13 @@ def time_spine(dim_date: DataFrame) -> DataFrame:
     return dim_date.select(*columns(date_day="timestamp_seconds(unix_date(date_day) * 86400L)"))
 
 
+def _years_of(tables: Iterable[DataFrame]) -> DataFrame:
+    days = union_all(table.select(*columns(day=utc_day("created_at"))) for table in tables)
+    return days.agg(
+        *columns(first_day="trunc(min(day), 'year')", last_day="make_date(year(max(day)), 12, 31)")
+    )
+
+
 def _described(span: DataFrame, days: str) -> DataFrame:
     return span.selectExpr(f"explode({days}) AS day").select(
         *columns(

@@ -1,6 +1,6 @@
 """Which models there are, in which layer, and what each one reads."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from inspect import signature
 
@@ -16,16 +16,20 @@ class Model:
     Attributes:
         define: The function that computes it.
         layer: None for a step that only serves other models.
+        key: The columns that identify a row of a table.
         is_view: Whether a build leaves it unwritten.
         covered_by: A model that has all its columns, and is read in its place once it is stored.
         sorted_by: The date by which its files are ordered, so that scans of a period skip the rest.
+        month_of: The timestamp by whose month it is partitioned, for the metrics that read it.
     """
 
     define: Callable[..., DataFrame]
     layer: str | None = None
+    key: Sequence[str] = ()
     is_view: bool = False
     covered_by: str | None = None
     sorted_by: str | None = None
+    month_of: str | None = None
 
     @property
     def name(self) -> str:
@@ -45,10 +49,12 @@ class Model:
         return tuple(name for name in self.parameters if name in MODELS)
 
 
+_CORRIDOR = ("country_code", "currency_code")
+
 MODELS = {
     model.name: model
     for model in (
-        Model(staging.current_payments),
+        Model(staging.current_payments, month_of="created_at"),
         Model(staging.current_receipts),
         Model(staging.current_disbursements),
         Model(staging.rough_payments, is_view=True, covered_by="current_payments"),
@@ -57,35 +63,57 @@ MODELS = {
         Model(staging.stg_receipts, "staging", is_view=True),
         Model(staging.stg_disbursements, "staging", is_view=True),
         Model(staging.receipt_terms, is_view=True, covered_by="stg_receipts"),
-        Model(transformations.trf_payment_receipts, "transformations"),
-        Model(transformations.trf_transfers, "transformations"),
-        Model(transformations.trf_user_activity, "transformations"),
+        Model(
+            transformations.trf_payment_receipts,
+            "transformations",
+            ["receipt_id"],
+            month_of="disbursement_created_at",
+        ),
+        Model(
+            transformations.trf_transfers,
+            "transformations",
+            ["payment_id"],
+            month_of="payment_created_at",
+        ),
+        Model(transformations.trf_user_activity, "transformations", ["user_id"]),
         Model(transformations.reconciled_payments, is_view=True, covered_by="trf_transfers"),
+        Model(transformations.attempt_outcomes, is_view=True, covered_by="trf_payment_receipts"),
         Model(transformations.payouts, is_view=True),
-        Model(calendar.dim_date, "dim"),
-        Model(dimensions.dim_corridor, "dim"),
-        Model(dimensions.dim_payment_method, "dim"),
-        Model(dimensions.dim_payment_status, "dim"),
-        Model(dimensions.dim_disbursement_status, "dim"),
-        Model(dimensions.dim_payout_provider, "dim"),
-        Model(dimensions.dim_user, "dim"),
-        Model(facts.fct_payments, "fact", sorted_by="payment_created_date_key"),
-        Model(facts.fct_disbursements, "fact", sorted_by="disbursement_created_date_key"),
-        Model(facts.fct_transfers, "fact", sorted_by="payment_created_date_key"),
+        Model(transformations.payout_times, is_view=True, covered_by="payouts"),
+        Model(calendar.dim_date, "dim", ["date_key"]),
+        Model(dimensions.dim_corridor, "dim", _CORRIDOR),
+        Model(dimensions.dim_payment_method, "dim", ["payment_method"]),
+        Model(dimensions.dim_payment_status, "dim", ["payment_status", "payment_status_detail"]),
+        Model(dimensions.dim_disbursement_status, "dim", ["disbursement_status"]),
+        Model(
+            dimensions.dim_payout_provider, "dim", ["provider", "payer_name", "disbursement_method"]
+        ),
+        Model(dimensions.dim_user, "dim", ["user_id"]),
+        Model(facts.fct_payments, "fact", ["payment_id"], sorted_by="payment_created_date_key"),
+        Model(
+            facts.fct_disbursements,
+            "fact",
+            ["receipt_id"],
+            sorted_by="disbursement_created_date_key",
+        ),
+        Model(facts.fct_transfers, "fact", ["payment_id"], sorted_by="payment_created_date_key"),
         Model(marts.sender_transfers, is_view=True),
-        Model(marts.mart_finance_daily, "mart"),
-        Model(marts.mart_payment_conversion, "mart"),
-        Model(marts.mart_payout_performance, "mart"),
-        Model(marts.mart_user_cohorts, "mart"),
-        Model(marts.mart_user_daily, "mart", sorted_by="date_day"),
-        Model(marts.mart_risk, "mart"),
-        Model(marts.mart_data_quality, "mart"),
+        Model(marts.mart_finance_daily, "mart", ["date_day", *_CORRIDOR, "payment_method"]),
+        Model(marts.mart_payment_conversion, "mart", ["date_day", "payment_method"]),
+        Model(marts.mart_payout_performance, "mart", ["date_day", "provider", *_CORRIDOR]),
+        Model(marts.mart_user_cohorts, "mart", ["cohort_month", "activity_month"]),
+        Model(marts.mart_user_daily, "mart", ["user_id", "date_day"], sorted_by="date_day"),
+        Model(marts.mart_risk, "mart", ["payment_month", "payment_method"]),
+        Model(marts.mart_data_quality, "mart", ["month", "check_name", "issue_type"]),
         Model(calendar.time_spine, "semantic"),
     )
 }
 
 LAYERS = tuple(dict.fromkeys(model.layer for model in MODELS.values() if model.layer))
 
+# The models that users query as tables.
+TABLES = tuple(name for name, model in MODELS.items() if model.key)
+
 
 def in_layers(*layers: str) -> list[str]:
     """The names of the models in these layers."""
@@ -98,6 +126,12 @@ def ancestors(names: Iterable[str]) -> set[str]:
     return parents | ancestors(parents) if parents else parents
 
 
+def follows_calendar(name: str) -> bool:
+    """Whether a table is a model whose rows depend on the calendar."""
+    lineage = {name} | ancestors([name]) if name in MODELS else ()
+    return any("calendar" in MODELS[model].parameters for model in lineage)
+
+
 def in_waves(names: Iterable[str]) -> list[list[str]]:
     """The named models in groups, each of which reads only from the groups before it."""
     waiting, waves = set(names), []

@@ -249,45 +249,44 @@ class _Defect(NamedTuple):
     absolute_amount: str = "NULL"
 
 
-def mart_data_quality(
-    fct_transfers: DataFrame, fct_payments: DataFrame, fct_disbursements: DataFrame
-) -> DataFrame:
-    """Source defects per month, with the share of records and the money that they affect."""
-    transfers = _findings(
-        fct_transfers,
-        population="TRANSFERS",
-        created_at="payment_created_at",
-        AMOUNT_MISMATCH=_Defect(
+_PAYMENT_AT_STAKE = ("payment_amount_usd", "payment_amount_usd")
+
+# The checks of each population, by name.
+DEFECTS = {
+    "TRANSFERS": {
+        "AMOUNT_MISMATCH": _Defect(
             "if(has_amount_mismatch, amount_mismatch_type, NULL)",
             "amount_diff_usd",
             "abs(amount_diff_usd)",
         ),
-        RECEIPT_WITHOUT_DISBURSEMENT=_Defect(
-            "if(has_disbursement, NULL, 'MISSING_FK')", "payment_amount_usd", "payment_amount_usd"
+        "RECEIPT_WITHOUT_DISBURSEMENT": _Defect(
+            "if(has_disbursement, NULL, 'MISSING_FK')", *_PAYMENT_AT_STAKE
         ),
-        FAILED_PAYMENT_WITH_RECEIPT=_Defect(
-            "if(payment_status = 'FAILED', 'STATUS_CONFLICT', NULL)",
-            "payment_amount_usd",
-            "payment_amount_usd",
+        "FAILED_PAYMENT_WITH_RECEIPT": _Defect(
+            "if(payment_status = 'FAILED', 'STATUS_CONFLICT', NULL)", *_PAYMENT_AT_STAKE
         ),
-    )
-    payments = _findings(
-        fct_payments.where("is_successful"),
-        population="SUCCESSFUL_PAYMENTS",
-        created_at="created_at",
-        SUCCESSFUL_PAYMENT_WITHOUT_RECEIPT=_Defect(
+    },
+    "SUCCESSFUL_PAYMENTS": {
+        "SUCCESSFUL_PAYMENT_WITHOUT_RECEIPT": _Defect(
             "if(has_receipt, NULL, 'PAYOUT_NOT_CREATED')", "amount_usd", "amount_usd"
         ),
-    )
-    disbursements = _findings(
-        fct_disbursements,
-        population="DISBURSEMENTS",
-        created_at="created_at",
-        DISBURSEMENT_TIMESTAMPS=_Defect(
+    },
+    "DISBURSEMENTS": {
+        "DISBURSEMENT_TIMESTAMPS": _Defect(
             "CASE WHEN updated_at IS NULL THEN 'UPDATED_AT_NULL'"
             " WHEN updated_at < created_at THEN 'UPDATED_BEFORE_CREATED' END"
         ),
-    )
+    },
+}
+
+
+def mart_data_quality(
+    fct_transfers: DataFrame, fct_payments: DataFrame, fct_disbursements: DataFrame
+) -> DataFrame:
+    """Source defects per month, with the share of records and the money that they affect."""
+    transfers = _findings(fct_transfers, "TRANSFERS", "payment_created_at")
+    payments = _findings(fct_payments.where("is_successful"), "SUCCESSFUL_PAYMENTS", "created_at")
+    disbursements = _findings(fct_disbursements, "DISBURSEMENTS", "created_at")
     counted = (
         union_all([transfers, payments, disbursements])
         .groupBy("month", "check_name", "issue_type", "population")
@@ -309,11 +308,12 @@ def mart_data_quality(
     ).where("check_name IS NOT NULL")
 
 
-def _findings(records: DataFrame, population: str, created_at: str, **checks: _Defect) -> DataFrame:
+def _findings(records: DataFrame, population: str, created_at: str) -> DataFrame:
     """One row per defect of a record, and one without a check name that counts the record itself.
 
     That way a single pass yields both the defects and the size of the population.
     """
+    checks = DEFECTS[population]
     found = ", ".join(
         f"'{name}', {check.issue_type}, CAST({check.net_amount} AS DECIMAL(20, 2)),"
         f" CAST({check.absolute_amount} AS DECIMAL(20, 2))"

@@ -7,6 +7,7 @@ A build stores the ``current_`` tables and exposes the ``stg_`` models as views
 from pyspark.sql import DataFrame
 
 from girolake.functions import columns, strip
+from girolake.lake.store import MONTH
 from girolake.models.attributes import payout_status_group
 from girolake.operators.versions import latest
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS, RECEIPTS, Source
@@ -95,7 +96,8 @@ def rough_receipts(receipts: DataFrame) -> DataFrame:
 
 def stg_payments(current_payments: DataFrame) -> DataFrame:
     """One row per charge. Codes are not trimmed, so that the data tests report padded ones."""
-    return current_payments.select(*columns(**PAYMENT_COLUMNS))
+    partition = [name for name in current_payments.columns if name == MONTH]
+    return current_payments.select(*columns(**PAYMENT_COLUMNS), *partition)
 
 
 def stg_receipts(current_receipts: DataFrame) -> DataFrame:

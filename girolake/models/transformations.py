@@ -66,6 +66,19 @@ def trf_payment_receipts(
     )
 
 
+def attempt_outcomes(
+    stg_receipts: DataFrame, stg_disbursements: DataFrame, rough_receipts: DataFrame | None = None
+) -> DataFrame:
+    """Each receipt with its disbursement, for reports that need not pay for numbering attempts."""
+    receipts = stg_receipts.withColumnRenamed("created_at", "receipt_created_at")
+    return _with_disbursement(receipts, stg_disbursements, rough_receipts)
+
+
+def payout_times(attempt_outcomes: DataFrame) -> DataFrame:
+    """The :func:`payouts` without their attempt numbers."""
+    return payouts(attempt_outcomes)
+
+
 def payouts(trf_payment_receipts: DataFrame) -> DataFrame:
     """The attempts that reached a provider, timed unless their timestamps are reversed."""
     created, updated = "disbursement_created_at", "disbursement_updated_at"

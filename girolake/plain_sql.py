@@ -4,7 +4,8 @@ Each package keeps one statement per result in its ``sql`` folder. They favour t
 over the scalable one, read the raw tables and one another by name, and assume a UTC session.
 
 A prefix runs a statement on other input: ``scan_fct_transfers`` is ``fct_transfers`` over the
-lines of the CSV exports, and ``delivered_fct_transfers`` over the full and the later extracts.
+lines of the CSV exports, ``delivered_fct_transfers`` over the full and the later extracts, and
+``combined_fct_transfers`` over the full extract and the CSV exports.
 """
 
 import re
@@ -14,7 +15,7 @@ from pathlib import Path
 from girolake.sources.catalog import SOURCES
 
 _TABLE_READ = re.compile(r"\b(FROM|JOIN)\s+(\w+)")
-_OTHER_INPUTS = ("scan", "delivered")
+_OTHER_INPUTS = ("scan", "delivered", "combined")
 
 
 def has_statement(name: str) -> bool:

@@ -1,12 +1,27 @@
 """The builds as queries. Each writes a new warehouse in the shared folder and reports on it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from girolake.functions import columns
+from girolake.functions import columns, literal, period_start, total
 from girolake.lake.scratch import new_folder
-from girolake.plans.build import build
-from girolake.quality.suite import STAGING_CHECKS, checks_on
+from girolake.models.calendar import OBSERVED
+from girolake.operators.reshape import union_all
+from girolake.plans.build import build, volume_of
+from girolake.plans.dictionary import publish_dictionary
 from girolake.sources import archive, landing
+from girolake.sources.catalog import SOURCES
+from girolake.sources.extracts import RawInput
+from girolake.warehouse import Warehouse
+
+# The marts that cover the calendar, each with the column that counts its records.
+_DAILY_MARTS = {
+    "mart_finance_daily": "transfers_count",
+    "mart_user_daily": "transfers_count",
+    "mart_payment_conversion": "payments_count",
+    "mart_payout_performance": "attempts_count",
+}
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,15 +39,13 @@ def build_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
 def build_finance_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived CSV exports and build just what the daily finance mart needs."""
     mart = "mart_finance_daily"
-    output = new_folder(spark, "warehouse")
-    result = build(spark, _landed(spark, folder), output, f"+{mart}", checks=checks_on([mart]))
+    result = build(spark, _landed(spark, folder), new_folder(spark, "warehouse"), f"+{mart}")
     return result.warehouse[mart]
 
 
 def build_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived CSV exports and build what the staging tests allow; one row per model."""
-    output = new_folder(spark, "warehouse")
-    result = build(spark, _landed(spark, folder), output, checks=STAGING_CHECKS, gated=True)
+    result = build(spark, _landed(spark, folder), new_folder(spark, "warehouse"), gated=True)
     return result.summary().select(
         *columns("model", "status", "blocked_by"),
         *columns(error_tests="if(layer = 'staging', error_tests, NULL)"),
@@ -40,6 +53,53 @@ def build_gated(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def build_partial(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild a warehouse's facts from all extracts, under its old dimensions; one row per test."""
+    output = new_folder(spark, "warehouse")
+    build(spark, folder, output)
+    result = build(spark, RawInput([folder], date.max), output, "staging,transformations,fact")
+    facts = result.summary().where("layer = 'fact'").select("model", "row_count")
+    return result.tests.join(facts, "model").select(
+        *columns(test_name="replace(test_name, '_reconciles')"),
+        *columns("model", "column_name", "row_count", "failures", "status"),
+    )
+
+
+def build_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all years from extracts and CSV exports together; one row per daily mart and month."""
+    exports = archive.restore(archive.read_archive(spark, folder))
+    paths = {name: f"{exports}/{source.folder}" for name, source in SOURCES.items()}
+    raw = RawInput([folder, landing.land(spark, paths, new_folder(spark, "raw")).root])
+    return _coverage(build(spark, raw, new_folder(spark, "warehouse"), calendar=OBSERVED).warehouse)
+
+
+def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse and publish its data dictionary; one row per table and column."""
+    output = new_folder(spark, "warehouse")
+    build(spark, folder, output)
+    return publish_dictionary(spark, output).drop("table_description")
+
+
 def _landed(spark: SparkSession, folder: str) -> str:
     landing_folder = archive.restore(archive.read_archive(spark, folder))
     return landing.land(spark, landing_folder, new_folder(spark, "raw")).root
+
+
+def _coverage(warehouse: Warehouse) -> DataFrame:
+    """The rows, records and volume of each daily mart in each month of the calendar."""
+    each_mart = f"explode(array({', '.join(map(literal, _DAILY_MARTS))})) AS model"
+    parts = [warehouse["dim_date"].selectExpr(each_mart, "date_day")]
+    for name, records in _DAILY_MARTS.items():
+        figures = columns(model=literal(name), records=records, volume=volume_of(warehouse[name]))
+        parts.append(warehouse[name].select("date_day", *figures))
+    return (
+        union_all(parts, fill_missing=True)
+        .groupBy(*columns("model", month=period_start("date_day", "month")))
+        .agg(
+            *columns(
+                row_count="count(records)",
+                records_count="coalesce(sum(records), 0)",
+                tpv_usd=total("volume"),
+            )
+        )
+    )

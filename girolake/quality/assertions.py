@@ -1,6 +1,6 @@
 """Business rules about amounts, grains, rates and totals, each with a report of its own."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,9 +59,6 @@ RECONCILED_TOTALS = {
         ("mart_user_cohorts", "if(months_since_cohort = 0, cohort_users, 0)"),
     ),
 }
-RECONCILED_MODELS = tuple(
-    dict.fromkeys(model for sides in RECONCILED_TOTALS.values() for model, _ in sides)
-)
 
 _STATUS = "if(failures = 0, 'PASS', 'ERROR')"
 
@@ -131,20 +128,25 @@ def rate_report(marts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(map(examined, MART_RATES)).select(*columns("*", status=_STATUS))
 
 
-def reconciled_totals(*tables: DataFrame) -> DataFrame:
-    """Each pair of totals side by side; ``tables`` are the ``RECONCILED_MODELS``, in order."""
+def reconciled_models(totals: Iterable[str] = RECONCILED_TOTALS) -> tuple[str, ...]:
+    """The tables that some of the ``RECONCILED_TOTALS`` come from."""
+    return tuple(dict.fromkeys(model for name in totals for model, _ in RECONCILED_TOTALS[name]))
+
+
+def reconciled_totals(*tables: DataFrame, totals: Collection[str] = RECONCILED_TOTALS) -> DataFrame:
+    """Each pair of ``totals`` side by side; ``tables`` are their :func:`reconciled_models`."""
     sides = []
-    for name, table in zip(RECONCILED_MODELS, tables, strict=True):
+    for name, table in zip(reconciled_models(totals), tables, strict=True):
         entries = [
             f"{literal(check)}, {side == 0}, CAST({value} AS {TOTAL_TYPE})"
-            for check, pair in RECONCILED_TOTALS.items()
-            for side, (model, value) in enumerate(pair)
+            for check in totals
+            for side, (model, value) in enumerate(RECONCILED_TOTALS[check])
             if model == name
         ]
         stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (check_name, is_actual, value)"
         sides.append(table.selectExpr(stacked))
 
-    names = [(check,) for check in RECONCILED_TOTALS]
+    names = [(check,) for check in totals]
     listed = constant_table(tables[0].sparkSession, pa.schema({"check_name": "string"}), names)
     return (
         union_all(sides)

@@ -33,7 +33,8 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 def check_totals_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The totals of facts and marts side by side, to expose doubled money and dropped records."""
     warehouse = Warehouse.open(spark, folder)
-    return assertions.reconciled_totals(*(warehouse[name] for name in assertions.RECONCILED_MODELS))
+    tables = (warehouse[name] for name in assertions.reconciled_models())
+    return assertions.reconciled_totals(*tables)
 
 
 def check_mart_grains(spark: SparkSession, folder: str) -> DataFrame:

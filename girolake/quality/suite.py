@@ -5,6 +5,7 @@ already file under a catch-all. Everything else is an error.
 """
 
 from collections.abc import Iterable
+from functools import partial
 from itertools import chain
 
 from girolake.models import codes
@@ -198,9 +199,12 @@ TOTALS = [
     no_row_where(
         f"{name}_reconciles",
         model,
-        f"check_name = '{name}' AND NOT passed",
+        "NOT passed",
         severity="error" if name in ("transfers_tpv", "risk_payments") else "warn",
-        comparison=Comparison(assertions.reconciled_totals, assertions.RECONCILED_MODELS),
+        comparison=Comparison(
+            partial(assertions.reconciled_totals, totals=[name]),
+            assertions.reconciled_models([name]),
+        ),
     )
     for name, ((model, _), _) in assertions.RECONCILED_TOTALS.items()
 ]

@@ -6,11 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from girolake.lake.files import Location
-from girolake.lake.store import Table, TableStore
+from girolake.lake.store import MONTH, Table, TableStore
 from girolake.models.calendar import DEFAULT_CALENDAR, Calendar
 from girolake.models.lineage import MODELS
-from girolake.sources.extracts import extract_readers
+from girolake.sources.extracts import RawInput
+
+# The pin on the last warehouse that passed the staging gate, while a newer one has failed it.
+APPROVED = "approved"
+
+
+class BlockedError(ValueError):
+    """What is asked for could only come from data that the staging gate has rejected."""
 
 
 class Warehouse:
@@ -25,23 +31,35 @@ class Warehouse:
         spark: SparkSession,
         given: Mapping[str, Callable[[], DataFrame]],
         calendar: Calendar = DEFAULT_CALENDAR,
+        skipped: Iterable[str] = (),
+        shows_months: bool = False,
     ):
         self.spark = spark
         self.calendar = calendar
         self._given = dict(given)
+        self._skipped = set(skipped)
+        self._shows_months = shows_months
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        """Open a folder of Parquet extracts, of landed raw tables, or a built warehouse."""
+    def open(cls, spark: SparkSession, folder: str, latest: bool = False) -> "Warehouse":
+        """Open a folder of Parquet extracts, of landed raw tables, or a built warehouse.
+
+        After a build that failed the staging gate, this is still the last warehouse that passed.
+        The ``latest`` one has the rejected staging and what could be built without it.
+        """
         store = TableStore(spark, folder)
-        build = store.notes.get("build")
-        if build and build["input"] != Location(spark, folder).absolute:
-            raw = cls.open(spark, build["input"])
-        else:
-            raw = cls(spark, extract_readers(spark, folder))
-        calendar = Calendar.parse(build["calendar"]) if build else DEFAULT_CALENDAR
-        return raw.with_tables(store, store.tables.values(), calendar)
+        if "build" not in store.notes:
+            raw = cls(spark, RawInput([folder]).readers(spark))
+            return raw.with_tables(store, store.tables.values(), DEFAULT_CALENDAR)
+        if (rejected := store.notes["build"]["rejected"]) and not latest:
+            store = store.pinned(APPROVED)
+            if store is None:
+                raise BlockedError(f"no build has passed the tests of {', '.join(rejected)}")
+        build = store.notes["build"]
+        readers = RawInput.from_note(build["input"]).readers(spark)
+        raw = cls(spark, readers, skipped=build["skipped"])
+        return raw.with_tables(store, store.tables.values(), Calendar.parse(build["calendar"]))
 
     @classmethod
     def of(cls, calendar: Calendar = DEFAULT_CALENDAR, **tables: DataFrame) -> "Warehouse":
@@ -53,12 +71,19 @@ class Warehouse:
         self, store: TableStore, tables: Iterable[Table], calendar: Calendar
     ) -> "Warehouse":
         """A warehouse like this one, to which some tables of ``store`` are given as well."""
-        stored = {table.name: partial(store.read, table) for table in tables}
-        return Warehouse(self.spark, self._given | stored, calendar)
+        stored = {table.name: partial(store.read, table, with_month=True) for table in tables}
+        return Warehouse(self.spark, self._given | stored, calendar, self._skipped)
+
+    def by_month(self) -> "Warehouse":
+        """The same tables, but those stored by month show their partition column, ``MONTH``."""
+        return Warehouse(self.spark, self._given, self.calendar, self._skipped, shows_months=True)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._given[name]() if name in self._given else self.define(name)
+            if name in self._skipped and not self._is_stored(name):
+                raise BlockedError(f"{name} was skipped at the gate and has no earlier table")
+            rows = self._given[name]() if name in self._given else self.define(name)
+            self._opened[name] = rows if self._shows_months else rows.drop(MONTH)
         return self._opened[name]
 
     def define(self, name: str) -> DataFrame:

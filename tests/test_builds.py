@@ -1,17 +1,33 @@
 """Building the warehouse: selections, the gate, and stopping halfway."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
+from girolake.kpis.queries import kpi_pareto_50
 from girolake.lake.store import TableStore
+from girolake.metrics import query_metrics
 from girolake.models.calendar import Calendar
-from girolake.models.lineage import MODELS, ancestors, in_waves
+from girolake.models.lineage import MODELS, TABLES, ancestors, in_waves
 from girolake.plans import queries
 from girolake.plans.build import build
+from girolake.plans.dictionary import publish_dictionary
 from girolake.plans.selection import select_models
 from girolake.quality import suite
-from girolake.warehouse import Warehouse
+from girolake.warehouse import BlockedError, Warehouse
 from tests.made_up import disbursement, payment, receipt, write_extracts
-from tests.support import assert_same, assert_sound, expected, keyed, queries_of, run_all
+from tests.support import (
+    assert_same,
+    assert_sound,
+    expected,
+    keyed,
+    queries_of,
+    run_all,
+    stop_at_publish,
+)
+
+BUILDS = queries_of(queries, without=["warehouse_catalog"])
 
 
 def transfers(folder, *names: str, payout_status: str = "PAID") -> str:
@@ -25,10 +41,10 @@ def transfers(folder, *names: str, payout_status: str = "PAID") -> str:
 
 @pytest.fixture(scope="module")
 def outcomes(spark, extracts):
-    return run_all(spark, extracts, queries_of(queries))
+    return run_all(spark, extracts, BUILDS)
 
 
-@pytest.mark.parametrize("query", queries_of(queries))
+@pytest.mark.parametrize("query", BUILDS)
 def test_build_matches_plain_sql(outcomes, extracts, query):
     assert_sound(outcomes[query], extracts, query)
 
@@ -81,11 +97,83 @@ def test_gate_keeps_the_earlier_tables_of_blocked_models(spark, tmp_path):
 
     assert not result.succeeded
     assert result.blocked_by["mart_risk"] == ["stg_disbursements"]
-    stored = Warehouse.open(spark, output)
+    stored = Warehouse.open(spark, output, latest=True)
     assert stored["mart_risk"].first().payments_count == 1
     assert stored["dim_user"].first().payments_count == 2
     assert spark.sql("SELECT * FROM stg_disbursements").count() == 2
 
+    def seen_by_readers() -> tuple:
+        counted = query_metrics(Warehouse.open(spark, output), ["payments_count"])
+        return counted.first().payments_count, kpi_pareto_50(spark, output).first().lifetime_tpv_usd
+
+    assert seen_by_readers() == (1, 103)
+    build(spark, damaged, output, "dim_payment_method")
+    assert seen_by_readers() == (1, 103)
+    build(spark, transfers(tmp_path / "3", "a", "b"), output, selection, gated=True)
+    assert seen_by_readers() == (2, 206)
+
+
+def test_what_never_passed_the_gate_is_refused(spark, tmp_path):
+    damaged = transfers(tmp_path / "in", "a", payout_status="MYSTERY")
+    output = str(tmp_path / "out")
+    result = build(spark, damaged, output, "+mart_risk,dim_payment_method", gated=True)
+
+    assert result.tests.where("model = 'dim_payment_method'").count() == 4
+    with pytest.raises(BlockedError, match="mart_risk"):
+        result.warehouse["mart_risk"]
+    with pytest.raises(BlockedError, match="stg_disbursements"):
+        Warehouse.open(spark, output)
+
+
+def test_a_partial_build_keeps_the_other_results_and_the_calendar(spark, tmp_path):
+    folder = write_extracts(tmp_path / "in", payments=[payment("p", user_id=None)])
+    output, calendar = str(tmp_path / "out"), Calendar(date(2025, 1, 1))
+    first = build(spark, folder, output, "+mart_payment_conversion", calendar=calendar)
+    assert first.outcome == "ERROR"
+
+    second = build(spark, folder, output, "dim_payment_method")
+
+    assert second.tests.where("status = 'PASS'").count() == second.tests.count() == 4
+    assert (second.outcome, second.warehouse.calendar) == ("ERROR", calendar)
+    assert_same(second.warehouse["test_results"], first.tests.union(second.tests))
+    with pytest.raises(ValueError, match="rebuild mart_payment_conversion"):
+        build(spark, folder, output, "dim_date", calendar=Calendar())
+
+
+def test_input_corrected_at_the_same_size_is_rebuilt_after_a_stop(spark, tmp_path):
+    def deliver(amount: int) -> int:
+        write_extracts(tmp_path / "in", payments=[payment("p", amount=Decimal(amount))])
+        return (tmp_path / "in" / "payments.parquet").stat().st_size
+
+    arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"), "trf_user_activity")
+    size = deliver(103)
+    with stop_at_publish(lambda notes: "build" in notes):
+        build(*arguments)
+    assert deliver(104) == size
+    assert build(*arguments).warehouse["trf_user_activity"].first().lifetime_tpv_usd == 104
+
+
+def test_the_dictionary_describes_every_stored_column(spark, regular, built):
+    entries = keyed(publish_dictionary(spark, built), "model", "column_name")
+    assert len({model for model, _ in entries}) == 20
+
+    for model in (name for name in TABLES if name != "dim_date"):
+        wanted = expected(regular, model)
+        own = {column: entry for (name, column), entry in entries.items() if name == model}
+        counts = {c: (entry["row_count"], entry["null_count"]) for c, entry in own.items()}
+        assert counts == {c: (len(wanted), wanted[c].null_count) for c in wanted.column_names}
+        keyed(wanted, *(column for column, entry in own.items() if entry["is_key"]))
+    for (_, column), entry in entries.items():
+        assert entry["table_description"].startswith("One row per")
+        assert "USD" in entry["description"] or not column.endswith("_usd")
+        assert "minutes" in entry["description"] or "minutes" not in column
+
+    entry = entries["fct_transfers", "corridor_key"]
+    assert (entry["data_type"], entry["parent_model"]) == ("string", "dim_corridor")
+    [folder] = TableStore(spark, built).tables["fct_transfers"].folders
+    in_files = spark.read.parquet(f"{built}/{folder}").schema["corridor_key"]
+    assert in_files.metadata["comment"] == entry["description"]
+
 
 def test_warnings_neither_fail_a_build_nor_close_the_gate(spark, tmp_path):
     folder = write_extracts(tmp_path / "in", disbursements=[disbursement("d", amount=None)])
