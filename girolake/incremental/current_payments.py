@@ -33,7 +33,10 @@ class CurrentPayments(IncrementalJob):
         return self._payments.current()
 
     def merge_log(self) -> DataFrame:
-        """For each later extract and id in it, whether it was INSERTED, UPDATED or IGNORED."""
+        """For each later extract and id in it, whether it was INSERTED, UPDATED or IGNORED.
+
+        An extract that got late rows is merged again, and its ids are then listed once more.
+        """
         return self.store.read(MERGE_LOG)
 
     def _start(self, extract: Extract) -> Sequence[Table]:
@@ -48,7 +51,8 @@ class CurrentPayments(IncrementalJob):
             *columns(action="if(bool_and(is_new), 'INSERTED', 'UPDATED')")
         )
         log = ids.join(actions, "id", "left").select(
-            *columns("id", extract_date=literal(extract.day), action="coalesce(action, 'IGNORED')")
+            *columns("id", extract_date=f"date({literal(extract.day)})"),
+            *columns(action="coalesce(action, 'IGNORED')"),
         )
         return [merged, self.store.appended(self.store.write(MERGE_LOG, log))]
 

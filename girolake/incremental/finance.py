@@ -26,6 +26,7 @@ class FinanceMart(IncrementalJob):
 
     A count of distinct senders cannot be corrected by adding and subtracting. So the job keeps a
     narrow ledger of the transfers that count, and aggregates the affected days from it anew.
+    The ledger's files are in the order of days, so the scan skips the others.
     Another ``calendar`` needs another state folder.
     """
 
@@ -37,9 +38,9 @@ class FinanceMart(IncrementalJob):
         super().__init__(spark, state_folder)
         self._calendar = calendar
         self._history = SourceHistory(self.store, self.sources)
-        self._ledger = MergedTable(self.store, "ledger", ["payment_id"])
+        self._ledger = MergedTable(self.store, "ledger", ["payment_id"], sorted_by="date_day")
         self._mart = MergedTable(self.store, "finance_daily", _GRAIN)
-        self.keyed_tables = [self._ledger, self._mart, *self._history.logs.values()]
+        self.keyed_tables = [self._ledger, self._mart, *self._history.tables]
 
     def result(self) -> DataFrame:
         return self._mart.current()
@@ -61,14 +62,15 @@ class FinanceMart(IncrementalJob):
 
         changed_days = (
             self._ledger.changes(ledger)
-            .groupBy(*columns(extract_date=literal(extract.day)), "date_day")
+            .groupBy(*columns(extract_date=f"date({literal(extract.day)})"), "date_day")
             .agg(*columns(withdrawn="count_if(NOT is_new)", entered="count_if(is_new)"))
         )
         restatement = self.store.write(RESTATEMENTS, changed_days)
-        days = self.store.read(restatement).select("date_day")
-        entries = self._ledger.current(state=ledger).join(days, "date_day", "left_semi")
+        days = [row.date_day for row in self.store.read(restatement).collect()]
+        is_restated = f"date_day IN ({', '.join(map(literal, days or [None]))})"
         mart = self._mart.merge(
-            mart_finance_daily(entries, self._calendar), replacing=self._mart.current(among=days)
+            mart_finance_daily(self._ledger.current_where(is_restated, ledger), self._calendar),
+            replacing=self._mart.current_where(is_restated),
         )
         return [ledger, mart, self.store.appended(restatement)]
 

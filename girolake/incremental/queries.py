@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from girolake.incremental.current_payments import CurrentPayments
+from girolake.incremental.defects import DefectMonitor
 from girolake.incremental.finance import FinanceMart
+from girolake.incremental.refresh import WarehouseRefresh
 from girolake.incremental.snapshots import PayoutStatusHistory, SenderSegmentHistory
 from girolake.incremental.transfers import TransferFact
 from girolake.lake.scratch import new_folder
@@ -32,3 +34,13 @@ def snapshot_disbursement_status(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The history of every sender's activity segment."""
     return SenderSegmentHistory(spark, new_folder(spark, "segments")).catch_up(folder)
+
+
+def monitor_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """For each extract and check, how many defective records came, went and remain."""
+    return DefectMonitor(spark, new_folder(spark, "defects")).catch_up(folder)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """For each extract and model of the warehouse, its size and how many of its rows changed."""
+    return WarehouseRefresh(spark, new_folder(spark, "warehouse")).catch_up(folder)

@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from girolake.functions import columns, literal, utc_day
 from girolake.incremental.job import IncrementalJob
 from girolake.incremental.source_history import version_log
-from girolake.lake.keyed import MergedTable
+from girolake.lake.keyed import MergedTable, TallyTable
 from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import Table
 from girolake.models import status_history
-from girolake.models.staging import stg_payments
+from girolake.models.staging import PAYMENT_COLUMNS
 from girolake.models.status_history import STATE_KEY, STATE_RECENCY
-from girolake.models.transformations import trf_user_activity
-from girolake.operators.versions import latest
+from girolake.operators.versions import latest, signed_revisions
+from girolake.session import run_together
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS
 from girolake.sources.extracts import Extract
 
@@ -34,7 +35,9 @@ class PayoutStatusHistory(IncrementalJob):
 
     def __init__(self, spark: SparkSession, state_folder: str):
         super().__init__(spark, state_folder)
-        self._periods = MergedTable(self.store, "payout_status_history", STATE_KEY)
+        self._periods = MergedTable(
+            self.store, "payout_status_history", STATE_KEY, ["disbursement_id"], salted=True
+        )
         self.keyed_tables = [self._periods]
 
     def result(self) -> DataFrame:
@@ -49,7 +52,7 @@ class PayoutStatusHistory(IncrementalJob):
 
     def _update(self, extract: Extract) -> Sequence[Table]:
         arriving = status_history.dated_versions(extract.tables["disbursements"])
-        stored = cut_lineage(self._periods.current(among=arriving.select("disbursement_id")))
+        stored = cut_lineage(self._periods.current(arriving.select("disbursement_id").distinct()))
         versions = arriving.unionByName(stored.drop("valid_to"))
         return [self._periods.merge(_periods(versions), replacing=stored)]
 
@@ -64,29 +67,39 @@ class SenderSegmentHistory(IncrementalJob):
 
     It records what was known at each extract, so the past is never restated. Time alone can move
     a sender to another segment, so every run looks at all senders but writes only those who moved.
+    It reads them from a tally of their payments per day of success, which each extract corrects.
+    Tally and history are both bucketed by sender, so neither is shuffled.
     """
 
     sources = (PAYMENTS,)
+    takes_late_rows = False
 
     def __init__(self, spark: SparkSession, state_folder: str):
         super().__init__(spark, state_folder)
-        self._payments = version_log(self.store, PAYMENTS)
-        self._periods = MergedTable(self.store, "sender_segment_history", ["user_id", "valid_from"])
-        self.keyed_tables = [self._payments, self._periods]
+        store, sender = self.store, ["user_id"]
+        self._payments = version_log(store, PAYMENTS)
+        self._days = TallyTable(store, "sender_days", [*sender, "success_day"], sender)
+        self._periods = MergedTable(store, "sender_segments", [*sender, "valid_from"], sender)
+        self.keyed_tables = [self._payments, self._days, self._periods]
 
     def result(self) -> DataFrame:
         return self._stored().select(*columns("*", is_current="valid_to IS NULL"))
 
     def _start(self, extract: Extract) -> Sequence[Table]:
-        return [self._payments.add(extract.tables["payments"])]
+        payments = self._payments.add(extract.tables["payments"])
+        current = self._payments.current(state=payments).selectExpr("*", "1 AS sign")
+        return [payments, self._days.add(_sender_days(current))]
 
     def _update(self, extract: Extract) -> Sequence[Table]:
-        payments = self._payments.add(extract.tables["payments"])
-        activity = trf_user_activity(stg_payments(self._payments.current(state=payments)))
+        arriving = extract.tables["payments"]
+        known = self._payments.current(arriving.select("id").distinct())
+        corrections = _sender_days(signed_revisions(known, arriving, ["id"], PAYMENTS.recency))
+        writes = [partial(self._payments.add, arriving), partial(self._days.add, corrections)]
+        payments, days = run_together(self.spark, writes)
         moved = (
             self._stored()
             .where("valid_to IS NULL")
-            .join(segments_on(activity, extract.day), "user_id", "full")
+            .join(segments_on(self._days.current(state=days), extract.day), "user_id", "full")
             .where("NOT segment <=> segment_now")
         )
         today = literal(extract.day)
@@ -95,7 +108,7 @@ class SenderSegmentHistory(IncrementalJob):
             f"stack(2, valid_from, {today}, segment, {today}, NULL, segment_now)"
             " AS (valid_from, valid_to, segment)",
         )
-        return [payments, self._periods.merge(closed_and_opened.where("segment IS NOT NULL"))]
+        return [payments, days, self._periods.merge(closed_and_opened.where("segment IS NOT NULL"))]
 
     def _stored(self) -> DataFrame:
         if self._periods.exists:
@@ -105,16 +118,18 @@ class SenderSegmentHistory(IncrementalJob):
         return no_rows.select(*columns(user_id=text, valid_from=day, valid_to=day, segment=text))
 
 
-def segments_on(trf_user_activity: DataFrame, day: date) -> DataFrame:
-    """Each known sender's ``segment_now`` on ``day``."""
-
-    def within(days: int, instant: str) -> str:
-        return f"{utc_day(instant)} >= {literal(day - timedelta(days))}"
-
+def segments_on(sender_days: DataFrame, day: date) -> DataFrame:
+    """Each sender's ``segment_now`` on ``day``, going by the days of their successful payments."""
     segment = (
-        f"CASE WHEN {within(NEW_FOR_DAYS, 'first_successful_payment_at')} THEN 'NEW'"
-        f" WHEN {within(ACTIVE_FOR_DAYS, 'last_successful_payment_at')} THEN 'ACTIVE'"
+        f"CASE WHEN min(success_day) >= {literal(day - timedelta(NEW_FOR_DAYS))} THEN 'NEW'"
+        f" WHEN max(success_day) >= {literal(day - timedelta(ACTIVE_FOR_DAYS))} THEN 'ACTIVE'"
         " ELSE 'INACTIVE' END"
     )
-    known = trf_user_activity.where("user_id IS NOT NULL")
-    return known.select(*columns("user_id", segment_now=segment))
+    return sender_days.groupBy("user_id").agg(*columns(segment_now=segment))
+
+
+def _sender_days(signed_payments: DataFrame) -> DataFrame:
+    """What raw payments with a ``sign`` add to the tally; the day is null unless they succeeded."""
+    success_day = f"if({PAYMENT_COLUMNS['status']} = 'SUCCESSFUL', {utc_day('created_at')}, NULL)"
+    known = signed_payments.where("user_id IS NOT NULL")
+    return known.select(*columns("user_id", success_day=success_day, tally="sign"))

@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from girolake.lake.keyed import VersionLog
+from girolake.lake.keyed import KeyedTable, LinkTable, VersionLog
 from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import TableStore
 from girolake.models import staging
-from girolake.operators.joins import having_key
+from girolake.models.transformations import reconciled_payments, trf_transfers, with_payout
 from girolake.operators.reshape import union_all
 from girolake.session import run_together
 from girolake.sources.catalog import Source
@@ -23,47 +23,69 @@ def version_log(store: TableStore, source: Source) -> VersionLog:
 class SourceHistory:
     """Keeps every record, so that one which arrives before its partners is there when they come.
 
-    The ``stg_`` methods stage what belongs to the payments in ``scope``, or else everything.
+    Narrow link tables lead from payments and disbursements to their receipts, so every lookup goes
+    by the key that its table is bucketed by. Methods that take a ``scope`` return what belongs to
+    its rows, or everything if there is none.
     """
 
     def __init__(self, store: TableStore, sources: Sequence[Source]):
         self._store = store
         self.logs = {source.name: version_log(store, source) for source in sources}
+        self._links = {"payments": LinkTable(store, "receipts_by_payment", ["payment_id", "id"])}
+        if "disbursements" in self.logs:
+            ids = ["disbursement_id", "id", "payment_id"]
+            self._links["disbursements"] = LinkTable(store, "receipts_by_disbursement", ids)
+
+    @property
+    def tables(self) -> list[KeyedTable]:
+        """All tables that it keeps."""
+        return [*self.logs.values(), *self._links.values()]
 
     def add(self, delivery: Mapping[str, DataFrame]) -> None:
         """Store delivered rows. Doing so twice is harmless, so this need not wait for a result."""
         writes = [partial(log.add, delivery[name]) for name, log in self.logs.items()]
+        writes += [partial(links.add, delivery["receipts"]) for links in self._links.values()]
         self._store.publish(*run_together(self._store.spark, writes))
 
-    def touched_payments(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
-        """The ``payment_id`` of each payment whose transfer an added delivery may have changed.
+    def touched_receipts(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
+        """``id`` and ``payment_id`` of the receipts that were, or whose payouts were, delivered.
 
-        Earlier versions of receipts count too: one that moves also changes the payment it leaves.
+        Earlier versions count too: a receipt that moves also changes the payment it leaves.
         """
-        links = self.links()
-        receipts = links.join(delivery["receipts"].select("id").distinct(), "id", "left_semi")
-        touched = [delivery["payments"].selectExpr("id AS payment_id"), receipts]
-        if "disbursements" in self.logs:
-            paid_out = delivery["disbursements"].selectExpr("id AS disbursement_id")
-            touched.append(having_key(links, paid_out, row_id="id"))
-        ids = union_all(rows.select("payment_id") for rows in touched)
-        return cut_lineage(ids.dropna().distinct())
+        found = [self.logs["receipts"].versions(_ids(delivery["receipts"], "id"))]
+        if links := self._links.get("disbursements"):
+            found.append(links.current(_ids(delivery["disbursements"], "id AS disbursement_id")))
+        return union_all(rows.select("id", "payment_id") for rows in found)
+
+    def touched_payments(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
+        """The ``payment_id`` of each payment whose transfer an added delivery may have changed."""
+        linked = self.touched_receipts(delivery).select("payment_id")
+        return cut_lineage(_ids(linked.union(delivery["payments"].select("id")), "payment_id"))
 
     def stg_payments(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current payments in scope."""
+        """The current version of each ``payment_id``."""
         ids = None if scope is None else scope.toDF("id")
         return staging.stg_payments(self.logs["payments"].current(ids))
 
     def stg_receipts(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current version of each receipt that belongs or belonged to a payment in scope."""
-        ids = None if scope is None else having_key(self.links(), scope, row_id="id").select("id")
+        """The current version of each receipt that belongs or belonged to a ``payment_id``."""
+        ids = None if scope is None else self._links["payments"].current(scope).select("id")
         return staging.stg_receipts(self.logs["receipts"].current(ids))
 
     def stg_disbursements(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current version of each ``disbursement_id`` of the payments in scope."""
-        ids = None if scope is None else scope.selectExpr("disbursement_id AS id").distinct()
+        """The current version of each ``disbursement_id``."""
+        ids = None if scope is None else _ids(scope, "disbursement_id AS id")
         return staging.stg_disbursements(self.logs["disbursements"].current(ids))
 
-    def links(self) -> DataFrame:
-        """The payment and the disbursement that each version of a receipt names."""
-        return self.logs["receipts"].versions().selectExpr("id", "payment_id", "disbursement_id")
+    def trf_transfers(self, scope: DataFrame | None = None) -> DataFrame:
+        """The transfer of each ``payment_id`` that has one."""
+        payments, receipts = self.stg_payments(scope), self.stg_receipts(scope)
+        if scope is None:
+            rough_receipts = self.logs["receipts"].versions()
+            return trf_transfers(payments, receipts, self.stg_disbursements(), rough_receipts)
+        reconciled = cut_lineage(reconciled_payments(payments, receipts))
+        return with_payout(reconciled, self.stg_disbursements(reconciled))
+
+
+def _ids(rows: DataFrame, column: str) -> DataFrame:
+    return rows.selectExpr(column).dropna().distinct()

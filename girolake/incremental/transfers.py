@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from girolake.incremental.job import IncrementalJob
 from girolake.incremental.source_history import SourceHistory
 from girolake.lake.keyed import MergedTable
-from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import Table
 from girolake.models.facts import fct_transfers
-from girolake.models.transformations import reconciled_payments, trf_transfers, with_payout
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS, RECEIPTS
 from girolake.sources.extracts import Extract
 
@@ -24,23 +22,17 @@ class TransferFact(IncrementalJob):
         super().__init__(spark, state_folder)
         self._history = SourceHistory(self.store, self.sources)
         self._fact = MergedTable(self.store, "transfers", ["payment_id"])
-        self.keyed_tables = [self._fact, *self._history.logs.values()]
+        self.keyed_tables = [self._fact, *self._history.tables]
 
     def result(self) -> DataFrame:
         return self._fact.current()
 
     def _start(self, extract: Extract) -> Sequence[Table]:
-        history = self._history
-        history.add(extract.tables)
-        staged = history.stg_payments(), history.stg_receipts(), history.stg_disbursements()
-        return [self._fact.merge(fct_transfers(trf_transfers(*staged, history.links())))]
+        self._history.add(extract.tables)
+        return [self._fact.merge(fct_transfers(self._history.trf_transfers()))]
 
     def _update(self, extract: Extract) -> Sequence[Table]:
-        history = self._history
-        history.add(extract.tables)
-        touched = history.touched_payments(extract.tables)
-        reconciled = cut_lineage(
-            reconciled_payments(history.stg_payments(touched), history.stg_receipts(touched))
-        )
-        transfers = with_payout(reconciled, history.stg_disbursements(reconciled))
-        return [self._fact.merge(fct_transfers(transfers), replacing=touched)]
+        self._history.add(extract.tables)
+        touched = self._history.touched_payments(extract.tables)
+        transfers = fct_transfers(self._history.trf_transfers(touched))
+        return [self._fact.merge(transfers, replacing=touched)]

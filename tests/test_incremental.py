@@ -1,23 +1,36 @@
 """The incremental jobs: equal to a rebuild, and safe to stop and to repeat."""
 
+import re
 from collections import Counter
 from datetime import date
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from girolake.incremental import queries
 from girolake.incremental.current_payments import CurrentPayments
+from girolake.incremental.defects import DefectMonitor
 from girolake.incremental.finance import FinanceMart
+from girolake.incremental.job import LateRowsError
+from girolake.incremental.refresh import WarehouseRefresh
 from girolake.incremental.snapshots import PayoutStatusHistory, SenderSegmentHistory
 from girolake.incremental.transfers import TransferFact
+from girolake.models.lineage import MODELS, TABLES
+from girolake.quality.suite import ALL_CHECKS
+from girolake.session import settings
 from girolake.sources.extracts import Extract, list_extracts
-from tests.made_up import EXTRACT_DAYS, at, disbursement, payment, receipt
+from girolake.warehouse import Warehouse
+from tests.made_up import EXTRACT_DAYS, at, disbursement, payment, receipt, write_extracts
 from tests.support import (
     assert_same,
     assert_sound,
     expected,
     frame,
     keyed,
+    plan_of,
     queries_of,
     records,
     run_all,
@@ -25,6 +38,7 @@ from tests.support import (
 )
 
 FIRST, SECOND, _ = EXTRACT_DAYS
+JOBS = queries_of(queries, without=["monitor_defects", "refresh_warehouse"])
 
 
 def deliver(job, day: date | None, **rows: list[dict]) -> bool:
@@ -32,13 +46,34 @@ def deliver(job, day: date | None, **rows: list[dict]) -> bool:
     return job.apply(Extract(day, tables))
 
 
+def as_of(folder: str, day: date, parent: Path) -> str:
+    """A copy of the extracts with only those that had arrived by ``day``."""
+    (parent / str(day)).mkdir()
+    for file in Path(folder).glob("*.parquet"):
+        arrived = pc.field("extract_date") <= day if file.stem.endswith("changes") else None
+        pq.write_table(pq.read_table(file, filters=arrived), parent / str(day) / file.name)
+    return str(parent / str(day))
+
+
+def shuffled_whole(plan: str) -> list[str]:
+    """The scans of stored state that reach an exchange before any join has narrowed them."""
+    found, path = [], {}
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = {level: step for level, step in path.items() if level < depth} | {depth: line}
+        if "FileScan" in line and "_write#" in line:
+            steps = re.findall("Exchange|Join", "\n".join(path.values()))
+            found += [line] if steps[-1:] == ["Exchange"] else []
+    return found
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, extracts):
-    return run_all(spark, extracts, queries_of(queries))
+    return run_all(spark, extracts, JOBS)
 
 
 @pytest.mark.parametrize("extracts", ["regular", "empty"], indirect=True)
-@pytest.mark.parametrize("query", queries_of(queries))
+@pytest.mark.parametrize("query", JOBS)
 def test_job_matches_plain_sql(outcomes, extracts, query):
     assert_sound(outcomes[query], extracts, query)
 
@@ -135,3 +170,108 @@ def test_finance_restates_the_days_that_change_and_no_others(spark, tmp_path):
     )
     assert sorted(day.day for day in keyed(job.result(), "date_day")) == [1, 4]
     assert sorted(day.day for day in keyed(job.restatements(), "date_day")) == [2, 3, 4]
+
+
+@pytest.mark.parametrize(
+    "job_class", [TransferFact, FinanceMart, PayoutStatusHistory, SenderSegmentHistory]
+)
+def test_an_extract_shuffles_no_stored_history(spark, tmp_path, monkeypatch, job_class):
+    def rows(name: str) -> dict[str, list[dict]]:
+        paid_out = {"receipts": [receipt(name, name)], "disbursements": [disbursement(f"d-{name}")]}
+        return {"payments": [payment(name)], **paid_out}
+
+    job, plans, frame_class = job_class(spark, str(tmp_path)), [], type(spark.range(0))
+    deliver(job, None, **rows("old"))
+    writer_of = frame_class.write.fget
+
+    def noting_the_plan(written):
+        plans.append(plan_of(written))
+        return writer_of(written)
+
+    monkeypatch.setattr(frame_class, "write", property(noting_the_plan))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "11",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
+    with settings(spark, as_if_large):
+        deliver(job, FIRST, **rows("new"))
+
+    assert any("Bucketed: true" in plan for plan in plans)
+    for scan in (scan for plan in plans for scan in shuffled_whole(plan)):
+        assert re.search(r"PushedFilters: .*date_day,\[?2026-03-02|EqualTo\(_write", scan)
+
+
+def test_late_rows_of_an_applied_extract_are_merged_or_refused(spark, tmp_path):
+    def catch_up(job_class, full: str, later: str):
+        changes = [payment(name, extract_date=FIRST) for name in later]
+        folder = write_extracts(
+            tmp_path / "in", payments=[*map(payment, full)], payment_changes=changes
+        )
+        return job_class(spark, str(tmp_path / job_class.__name__)).catch_up(folder)
+
+    for job_class in (CurrentPayments, SenderSegmentHistory):
+        catch_up(job_class, "a", "b")
+    assert set(keyed(catch_up(CurrentPayments, "az", "bc"), "id")) == set("abcz")
+
+    assert catch_up(SenderSegmentHistory, "a", "b").count() == 1
+    with pytest.raises(LateRowsError, match=str(FIRST)):
+        catch_up(SenderSegmentHistory, "a", "bc")
+
+
+def test_defects_are_opened_and_resolved_as_full_loads_would_show(spark, hostile, tmp_path):
+    state = str(tmp_path / "state")
+    with stop_at_publish(lambda notes: SECOND.isoformat() in notes.get("extracts", [])):
+        DefectMonitor(spark, state).catch_up(hostile)
+    job = DefectMonitor(spark, state)
+    counts = keyed(job.catch_up(hostile), "extract_date", "check_name")
+
+    def defective(day: date) -> set[tuple[str, str]]:
+        rows = expected(as_of(hostile, day, tmp_path), "defective_records")
+        return set(keyed(rows, "name", "id"))
+
+    loads = {day: defective(day) for day in (date.min, *EXTRACT_DAYS)}
+    earlier = {day: before for before, day in pairwise(loads)}
+    assert len(counts) == 5 * len(EXTRACT_DAYS)
+    for (day, check), row in counts.items():
+        was, now = ({id for name, id in loads[d] if name == check} for d in (earlier[day], day))
+        wanted = [*map(len, (now, was, now - was, was - now)), len(now) > len(was)]
+        assert list(row.values())[2:] == wanted
+
+    listed = records(job.defects())
+    for day, wanted in loads.items():
+        opened = (row for row in listed if (row["opened_on"] or day) <= day)
+        lasting = (row for row in opened if day < (row["resolved_on"] or date.max))
+        assert {(row["check_name"], row["record_id"]) for row in lasting} == wanted
+
+
+def test_a_refresh_logs_what_each_extract_changes_in_each_model(spark, hostile, tmp_path):
+    loads = {day: as_of(hostile, day, tmp_path) for day in (date.min, FIRST, SECOND)}
+    state = str(tmp_path / "state")
+    with stop_at_publish(lambda notes: FIRST.isoformat() in notes.get("extracts", [])):
+        WarehouseRefresh(spark, state).catch_up(loads[SECOND])
+    job = WarehouseRefresh(spark, state)
+    log = keyed(job.catch_up(loads[SECOND]), "extract_date", "model")
+
+    def exact_rows(day: date, model: str) -> dict:
+        table = expected(loads[day], f"delivered_{model}")
+        exact = [f.name for f in table.schema if f.type != "double" and "median" not in f.name]
+        return keyed(table.select(exact), *MODELS[model].key)
+
+    assert {model for _, model in log} == set(TABLES) - {"dim_date"}
+    assert len(log) == 2 * 19
+    earlier = {day: before for before, day in pairwise(loads)}
+    for (day, model), row in log.items():
+        was, now = exact_rows(earlier[day], model), exact_rows(day, model)
+        volumes = [v for r in now.values() for c, v in r.items() if c.endswith("tpv_usd") and v]
+        assert (row["row_count"], row["tpv_usd"] or 0) == (len(now), sum(volumes))
+        assert row["inserted_rows"] == len(now.keys() - was.keys())
+        assert row["deleted_rows"] == len(was.keys() - now.keys())
+        assert row["updated_rows"] == sum(was[key] != now[key] for key in was.keys() & now.keys())
+
+    warehouse = Warehouse.open(spark, state)
+    assert_same(warehouse["mart_risk"], expected(loads[SECOND], "delivered_mart_risk"))
+    assert warehouse["test_results"].count() == len(ALL_CHECKS)
+    releases = sorted(Path(state, "_releases").iterdir())
+    job.catch_up(loads[SECOND])
+    assert sorted(Path(state, "_releases").iterdir()) == releases
