@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from girolake.functions import columns, minutes_between, one_of
 from girolake.incremental.source_history import SourceHistory
-from girolake.lake.keyed import KeyedTable
+from girolake.lake.keyed import KeyedTable, MergedTable
 from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import Table
 from girolake.models.codes import OPEN_PAYOUT_GROUPS
@@ -34,33 +34,17 @@ class _Watch(StreamJob):
         self._limit = limit // timedelta(microseconds=1)
         self._now: int | None = self.store.notes.get("stream_time")
 
-    def result(self) -> DataFrame:
-        return self.store.read(ALERTS)
-
     def _progress(self) -> dict:
         return {"stream_time": self._now}
 
-    def _advance(self, rows: DataFrame, instant: str) -> str:
-        """Move the stream's time up to the latest ``instant`` and return it as an expression."""
+    def _advance(self, rows: DataFrame, instant: str) -> None:
+        """Move the stream's time up to the latest ``instant``."""
         [[latest]] = rows.selectExpr(f"unix_micros(max({instant}))").collect()
         self._now = max((time for time in (self._now, latest) if time is not None), default=None)
-        return f"timestamp_micros({'NULL' if self._now is None else self._now})"
 
     def _exceeds_limit(self, start: str, end: str) -> str:
         return f"(unix_micros({end}) - unix_micros({start}) > {self._limit})"
 
-    def _with_earlier(self, cases: DataFrame, reviewed: DataFrame | None) -> DataFrame:
-        """Add the stored cases whose keys are not among those just ``reviewed``."""
-        if ALERTS not in self.store:
-            return cases
-        stored = self.store.read(ALERTS).union(self.store.read(WATCHED)).select(*cases.columns)
-        return cases.unionByName(stored.join(reviewed, reviewed.columns, "left_anti"))
-
-    def _write(self, cases: DataFrame, is_overdue: str) -> Sequence[Table]:
-        routed = cases.select(*columns("*", table=f"if({is_overdue}, '{ALERTS}', '{WATCHED}')"))
-        schemas = dict.fromkeys([ALERTS, WATCHED], cases.schema)
-        return list(self.store.write_routed("cases", routed, schemas).values())
-
 
 class StuckPayouts(_Watch):
     """Payout attempts that have been in progress or on hold for longer than ``limit``.
@@ -80,6 +64,9 @@ class StuckPayouts(_Watch):
     ):
         super().__init__(spark, state_folder, files_per_batch, limit)
 
+    def result(self) -> DataFrame:
+        return self.store.read(ALERTS)
+
     def _read(self, folder: str) -> DataFrame:
         versions = self._versions(folder, DISBURSEMENTS, DISBURSEMENTS.name, DISBURSEMENTS.changes)
         current = versions.groupBy("id").agg(
@@ -92,22 +79,31 @@ class StuckPayouts(_Watch):
 
     def _apply(self, batch: DataFrame) -> Sequence[Table]:
         current = cut_lineage(batch)
-        now = self._advance(current, "latest_time")
+        self._advance(current, "latest_time")
         attempts = stg_disbursements(current).select(
             *columns("disbursement_id", "user_id", "provider", "status", "status_group"),
             *columns(last_change_at="coalesce(updated_at, created_at)"),
         )
         is_open = f"{one_of('status_group', OPEN_PAYOUT_GROUPS)} AND last_change_at IS NOT NULL"
-        cases = self._with_earlier(attempts.where(is_open), attempts.select("disbursement_id"))
+        cases = attempts.where(is_open)
+        if ALERTS in self.store:
+            stored = self.store.read(ALERTS).union(self.store.read(WATCHED)).select(cases.columns)
+            cases = cases.unionByName(stored.join(attempts, "disbursement_id", "left_anti"))
+
+        now = _instant(self._now)
         timed = cases.select(*columns("*", stuck_minutes=minutes_between("last_change_at", now)))
-        return self._write(timed, self._exceeds_limit("last_change_at", now))
+        table = f"if({self._exceeds_limit('last_change_at', now)}, '{ALERTS}', '{WATCHED}')"
+        schemas = dict.fromkeys([ALERTS, WATCHED], timed.schema)
+        routed = timed.select(*columns("*", table=table))
+        return list(self.store.write_routed("cases", routed, schemas).values())
 
 
 class MissingPayouts(_Watch):
     """Successful charges whose first receipt is MISSING, or came LATE, after ``limit``.
 
     A stream-stream join could not withdraw an alert, nor follow a receipt that is corrected to
-    another payment. Instead each batch reviews the payments it touches against all that is known.
+    another payment. Instead each batch reviews the payments it touches against all that is known,
+    and writes only the cases that change. Whether a case is overdue is decided when it is read.
     """
 
     def __init__(
@@ -119,9 +115,14 @@ class MissingPayouts(_Watch):
     ):
         super().__init__(spark, state_folder, files_per_batch, limit)
         self._history = SourceHistory(self.store, [PAYMENTS, RECEIPTS])
+        self._cases = MergedTable(self.store, "cases", ["payment_id"])
+
+    def result(self) -> DataFrame:
+        now = _instant(self.store.notes["stream_time"])
+        return self._cases.current().where(self._exceeds_limit("created_at", now))
 
     def _keyed_tables(self) -> Sequence[KeyedTable]:
-        return list(self._history.logs.values())
+        return [self._cases, *self._history.tables]
 
     def _read(self, folder: str) -> DataFrame:
         payments, receipts = (
@@ -131,12 +132,12 @@ class MissingPayouts(_Watch):
         return payments.unionByName(receipts, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame) -> Sequence[Table]:
-        now = self._advance(batch, "coalesce(payments.created_at, receipts.created_at)")
+        self._advance(batch, "coalesce(payments.created_at, receipts.created_at)")
         delivery = {
             name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in batch.columns
         }
         self._history.add(delivery)
-        touched = self._history.touched_payments(delivery) if ALERTS in self.store else None
+        touched = self._history.touched_payments(delivery) if self._cases.exists else None
 
         first_receipts = (
             self._history.stg_receipts(touched)
@@ -153,5 +154,8 @@ class MissingPayouts(_Watch):
                 *columns(alert_type="if(first_receipt_at IS NULL, 'MISSING', 'LATE')"),
             )
         )
-        is_overdue = self._exceeds_limit("created_at", now)
-        return self._write(self._with_earlier(cases, touched), is_overdue)
+        return [self._cases.merge(cases, None if touched is None else self._cases.current(touched))]
+
+
+def _instant(microseconds: int | None) -> str:
+    return f"timestamp_micros({'NULL' if microseconds is None else microseconds})"

@@ -1,58 +1,58 @@
 """Daily conversion figures from a stream of payment versions."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from girolake.functions import columns, ratio, total_or_zero, utc_day
-from girolake.incremental.source_history import version_log
-from girolake.lake.keyed import KeyedTable, VersionLog
+from girolake.functions import columns, or_unknown, ratio, total_or_zero, utc_day
 from girolake.lake.store import Table
-from girolake.models.attributes import PAYMENT_METHOD
 from girolake.models.staging import PAYMENT_COLUMNS
-from girolake.operators.versions import revisions
-from girolake.session import run_together
 from girolake.sources.catalog import PAYMENTS
 from girolake.streaming.job import StreamJob
+from girolake.streaming.revisions import revision_stream
 
 DAILY_CONVERSION = "daily_conversion"
 
 # What one payment adds to the counts of its day and method.
 _COUNTED = {
     "payments_count": "true",
-    "successful_count": "status = 'SUCCESSFUL'",
-    "failed_count": "status = 'FAILED'",
-    "refunded_count": "status = 'REFUNDED'",
+    "successful_count": "outcome = 'SUCCESSFUL'",
+    "failed_count": "outcome = 'FAILED'",
+    "refunded_count": "outcome = 'REFUNDED'",
 }
 
 
 class ConversionStream(StreamJob):
     """Counts each payment once, by its current version.
 
-    A streaming aggregate can add but not take back. So each batch looks up the versions that it
-    supersedes, subtracts what they had added, and adds the new ones.
+    A streaming aggregate can add but not take back. So the state store remembers what each payment
+    has added, and a newer version subtracts that before it adds its own.
     """
 
     def result(self) -> DataFrame:
         return self.store.read(DAILY_CONVERSION)
 
-    @cached_property
-    def _log(self) -> VersionLog:
-        return version_log(self.store, PAYMENTS)
-
-    def _keyed_tables(self) -> Sequence[KeyedTable]:
-        return [self._log]
-
     def _read(self, folder: str) -> DataFrame:
-        return self._versions(folder, PAYMENTS, PAYMENTS.name, PAYMENTS.changes)
+        return revision_stream(
+            self._versions(folder, PAYMENTS, PAYMENTS.name, PAYMENTS.changes),
+            PAYMENTS,
+            date_day=utc_day("created_at"),
+            payment_method=or_unknown(PAYMENT_COLUMNS["payment_method"]),
+            outcome=PAYMENT_COLUMNS["status"],
+            amount_usd=PAYMENT_COLUMNS["amount_usd"],
+        )
 
     def _apply(self, batch: DataFrame) -> Sequence[Table]:
-        if self._log.exists:
-            known = self._log.current(among=batch.select("id").distinct())
-            figures = _corrections(known, batch).unionByName(self.result().drop("success_rate"))
-        else:
-            figures = _corrections(batch.limit(0), batch)
+        figures = batch.where("date_day IS NOT NULL").select(
+            *columns(
+                "date_day",
+                "payment_method",
+                **{name: f"if({counts}, sign, 0)" for name, counts in _COUNTED.items()},
+                successful_amount_usd="if(outcome = 'SUCCESSFUL', sign * amount_usd, 0)",
+            )
+        )
+        if DAILY_CONVERSION in self.store:
+            figures = figures.unionByName(self.result().drop("success_rate"))
         totals = (
             figures.groupBy("date_day", "payment_method")
             .agg(
@@ -64,24 +64,4 @@ class ConversionStream(StreamJob):
             .where("payments_count > 0")
             .select(*columns("*", success_rate=ratio("successful_count", "payments_count")))
         )
-        writes = (lambda: self._log.add(batch), lambda: self.store.write(DAILY_CONVERSION, totals))
-        return run_together(self.spark, writes)
-
-
-def _corrections(known: DataFrame, arriving: DataFrame) -> DataFrame:
-    """A negative row for each superseded version and a positive one for each new current one."""
-    return (
-        revisions(known, arriving, ["id"], PAYMENTS.recency)
-        .selectExpr("id", "stack(2, -1, before, 1, after) AS (sign, version)")
-        .where("version.created_at IS NOT NULL")
-        .selectExpr("id", "sign", "version.*")
-        .select(*columns("sign", **PAYMENT_COLUMNS))
-        .select(
-            *columns(
-                date_day=utc_day("created_at"),
-                payment_method=PAYMENT_METHOD,
-                **{name: f"if({counts}, sign, 0)" for name, counts in _COUNTED.items()},
-                successful_amount_usd="if(status = 'SUCCESSFUL', sign * amount_usd, 0)",
-            )
-        )
-    )
+        return [self.store.write(DAILY_CONVERSION, totals)]

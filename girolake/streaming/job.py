@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from girolake.lake.keyed import KeyedTable, bucket_count
+from girolake.lake.buckets import bucket_count
+from girolake.lake.files import Location
+from girolake.lake.keyed import KeyedTable
 from girolake.lake.scratch import temporary_copies
 from girolake.lake.store import Table, TableStore
 from girolake.session import settings
@@ -44,6 +46,7 @@ class StreamJob(ABC):
 
     def start(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Follow ``folder`` at an interval such as ``"1 minute"``, or else until caught up."""
+        Location(self.spark, folder).require()
         writer = (
             self._read(folder)
             .writeStream.outputMode(self.output_mode)
@@ -107,3 +110,4 @@ class StreamJob(ABC):
         log.info("applied batch %d to %s", number, self.store.root)
         for table in self._keyed_tables():
             table.compact()
+        self.store.compact()

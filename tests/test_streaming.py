@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from girolake.lake import store
 from girolake.sources import archive
 from girolake.streaming import queries
 from girolake.streaming.alerts import MissingPayouts, StuckPayouts
@@ -78,7 +79,8 @@ def test_stops_just_before_and_after_a_batch_takes_effect(
     assert_same(run(), expected(hostile, result))
 
 
-def test_landing_stream_fills_the_raw_tables_exactly_once(spark, hostile, tmp_path):
+def test_landing_stream_fills_the_raw_tables_exactly_once(spark, hostile, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     landing_folder = archive.restore(archive.read_archive(spark, hostile))
 
     def run():
@@ -109,6 +111,20 @@ def test_alert_appears_after_the_deadline_and_a_late_file_withdraws_it(spark, tm
     assert job.catch_up(str(folder)).isEmpty()
 
 
+def test_a_batch_leaves_the_alerts_of_other_payments_unwritten(spark, tmp_path):
+    job = MissingPayouts(spark, str(tmp_path / "state"))
+    for name in ("first", "second"):
+        arrive(tmp_path / "in", "payments", payment(name))
+        arrive(tmp_path / "in", "receipts", receipt(name, name, created_at=at("2026-03-03")))
+        alerts = job.catch_up(str(tmp_path / "in"))
+    assert alerts.where("alert_type = 'LATE'").count() == job.store.read("cases").count() == 2
+
+
+def test_a_missing_input_folder_is_not_taken_for_a_quiet_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        StuckPayouts(spark, str(tmp_path / "state")).catch_up(str(tmp_path / "mistyped"))
+
+
 def test_running_stream_clears_a_finished_payout_for_good(spark, tmp_path):
     folder = tmp_path / "in"
     held = disbursement("d", status="ON_HOLD", updated_at=at("2026-03-02 12:00"))
