@@ -8,11 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girolake.functions import columns
-from girolake.metrics.catalog import METRICS, Formula, Measure
+from girolake.functions import columns, literal, period_start
+from girolake.lake.store import MONTH
+from girolake.metrics.catalog import APPROXIMATE_METRICS, METRICS, Formula, Measure
 from girolake.metrics.subjects import SUBJECTS, Subject
+from girolake.models.calendar import Calendar
 from girolake.operators.joins import lookup
 from girolake.operators.reshape import fan_out, union_all
+from girolake.operators.skew import assuming_no_crowds
 from girolake.warehouse import Warehouse
 
 # Finds the dimension names in a filter while stepping over its quoted text.
@@ -31,6 +34,7 @@ def query_metrics(
     where: str | None = None,
     order_by: Sequence[str] = (),
     limit: int | None = None,
+    period: Calendar | None = None,
 ) -> DataFrame:
     """The ``metrics`` for each combination of the ``group_by`` dimensions that occurs.
 
@@ -38,6 +42,9 @@ def query_metrics(
     ``order_by`` names result columns, with a leading ``-`` for descending; nulls come last.
     Metrics of different subjects meet on the group-bys, and one is null where its subject has no
     row in the group.
+
+    On a built warehouse only the files of the months in question are read, if a ``period`` of days
+    is given or ``where`` restricts the month, quarter or year of ``metric_time``.
     """
     filtered_on = [name for name in _DIMENSION_IN_FILTER.findall(where or "") if name]
     shown = [*group_by, *metrics]
@@ -46,10 +53,15 @@ def query_metrics(
     if unknown := [name for name in order_by if name.removeprefix("-") not in shown]:
         raise MetricRequestError(f"cannot order by {', '.join(unknown)}: not in the result")
 
-    def select_rows(rows: DataFrame) -> DataFrame:
-        return rows.where(where) if where else rows
+    def aggregate(subject: Subject, measures: Mapping[str, str]) -> DataFrame:
+        rows = _rows(warehouse, subject, measures, [*group_by, *filtered_on], period)
+        if where:
+            _refuse_unresolved(where, rows.select(*set(filtered_on)))
+            rows = rows.where(where)
+        return rows.groupBy(*group_by).agg(*columns(**measures))
 
-    result = _evaluate(warehouse, metrics, [*group_by, *filtered_on], select_rows, group_by)
+    warehouse = warehouse.by_month()
+    result = _evaluate(metrics, [*group_by, *filtered_on], aggregate, group_by)
     if order_by:
         result = result.orderBy(
             *(F.desc(name[1:]) if name[0] == "-" else F.asc_nulls_last(name) for name in order_by)
@@ -63,12 +75,23 @@ def query_metrics_by_level(
     """The ``metrics`` by each of several dimensions of one type, in a single pass.
 
     Column ``label`` has the key of ``levels``, and column ``member`` the value of its dimension.
+    Rows are first reduced to the finest level, and only those sums are repeated for each level.
+    Estimates cannot be added up, so a request with one repeats the rows themselves.
     """
+    warehouse, dimensions = warehouse.by_month(), list(levels.values())
 
-    def once_per_level(rows: DataFrame) -> DataFrame:
-        return fan_out(rows, label, member, levels)
+    def aggregate(subject: Subject, measures: Mapping[str, str]) -> DataFrame:
+        rows = _rows(warehouse, subject, measures, dimensions)
+        if measures.keys().isdisjoint(APPROXIMATE_METRICS):
+            counted = {n: value for n in measures if (value := METRICS[n].distinct_value)}
+            sums = {name: sql for name, sql in measures.items() if name not in counted}
+            finest = rows.groupBy(*columns(*dimensions, **counted))
+            rows = finest.agg(*columns("count(*)", **sums))
+            measures = {name: f"sum({name})" for name in sums}
+            measures |= {name: f"count(DISTINCT {name})" for name in counted}
+        return fan_out(rows, label, member, levels).groupBy(label, member).agg(*columns(**measures))
 
-    return _evaluate(warehouse, metrics, list(levels.values()), once_per_level, [label, member])
+    return _evaluate(metrics, dimensions, aggregate, [label, member])
 
 
 def allowed_group_bys(metrics: Sequence[str]) -> list[str]:
@@ -78,21 +101,21 @@ def allowed_group_bys(metrics: Sequence[str]) -> list[str]:
 
 
 def validate_metrics(warehouse: Warehouse) -> None:
-    """Raise unless every metric and dimension resolves to existing measures and columns."""
-    measures = _measures_by_subject(_with_inputs(METRICS))
-    for subject in SUBJECTS:
-        try:
-            rows = _rows(warehouse, subject, measures[subject], subject.dimensions)
-            rows.agg(*columns(**measures[subject]))
-        except AnalysisException as error:
-            raise MetricRequestError(f"the metrics of {subject.name} do not resolve") from error
+    """Raise unless every metric and dimension resolves to existing columns. No data is read."""
+    measures, own = _measures_by_subject(_with_inputs(METRICS)), warehouse.by_month()
+    with assuming_no_crowds():
+        for subject in SUBJECTS:
+            try:
+                rows = _rows(own, subject, measures[subject], subject.dimensions)
+                rows.agg(*columns(**measures[subject]))
+            except AnalysisException as error:
+                raise MetricRequestError(f"the metrics of {subject.name} do not resolve") from error
 
 
 def _evaluate(
-    warehouse: Warehouse,
     metrics: Sequence[str],
     dimensions: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame],
+    aggregate: Callable[[Subject, Mapping[str, str]], DataFrame],
     keys: Sequence[str],
 ) -> DataFrame:
     needed = _with_inputs(metrics)
@@ -100,12 +123,7 @@ def _evaluate(
     for subject, measures in by_subject.items():
         _refuse_unreachable(subject, measures, dimensions)
 
-    result, *others = (
-        prepare(_rows(warehouse, subject, measures, dimensions))
-        .groupBy(*keys)
-        .agg(*columns(**measures))
-        for subject, measures in by_subject.items()
-    )
+    result, *others = (aggregate(subject, measures) for subject, measures in by_subject.items())
     if others:
         # Stacking and regrouping is a full outer join in which null keys match each other.
         result = union_all([result, *others], fill_missing=True)
@@ -149,16 +167,33 @@ def _refuse_unreachable(subject: Subject, measures: Iterable[str], wanted: Itera
             )
 
 
+def _refuse_unresolved(condition: str, dimensions: DataFrame) -> None:
+    """Try a filter on a table that has the dimensions and nothing else."""
+    blank = dimensions.sparkSession.createDataFrame([], dimensions.schema)
+    try:
+        blank.where(condition)
+    except AnalysisException as error:
+        raise MetricRequestError(f"not a condition on dimensions: {condition}") from error
+
+
 def _rows(
-    warehouse: Warehouse, subject: Subject, measures: Iterable[str], dimensions: Iterable[str]
+    warehouse: Warehouse,
+    subject: Subject,
+    measures: Iterable[str],
+    dimensions: Iterable[str],
+    period: Calendar | None = None,
 ) -> DataFrame:
     """The subject's rows with a column per dimension; other tables are joined only if needed."""
+    table = next(filter(None, (METRICS[name].wider_table for name in measures)), subject.table)
+    rows = _within(warehouse[table], subject, period) if period else warehouse[table]
+
     by_route: dict[tuple[str, str] | None, dict[str, str]] = defaultdict(dict)
     for name in dimensions:
-        by_route[subject.dimensions[name].via][name] = subject.dimensions[name].expression
+        dimension = subject.dimensions[name]
+        by_partition = dimension.by_month if MONTH in rows.columns else None
+        by_route[dimension.via][name] = by_partition or dimension.expression
 
-    table = next(filter(None, (METRICS[name].wider_table for name in measures)), subject.table)
-    rows = warehouse[table].select(*columns("*", **by_route.pop(None, {})))
+    rows = rows.select(*columns("*", **by_route.pop(None, {})))
     for (other, key), expressions in by_route.items():
         details = warehouse[other].select(*columns(key, **expressions))
         if key == subject.row_id:
@@ -166,3 +201,12 @@ def _rows(
         else:
             rows = lookup(rows, details, key, subject.row_id, warehouse[subject.sized_by])
     return rows
+
+
+def _within(rows: DataFrame, subject: Subject, period: Calendar) -> DataFrame:
+    first, last = literal(period.first_day), literal(period.last_day)
+    if MONTH in rows.columns:
+        rows = rows.where(f"{MONTH} BETWEEN {period_start(first, 'month')} AND {last}")
+    if subject.instant:
+        return rows.where(period.covers(subject.instant))
+    return rows.where(f"{subject.dimensions['metric_time'].expression} BETWEEN {first} AND {last}")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from girolake.functions import period_start, utc_day
 from girolake.functions.dates import GRAINS
+from girolake.lake.store import MONTH
 from girolake.models import attributes
 
 
@@ -15,21 +16,28 @@ from girolake.models import attributes
 class Dimension:
     """An expression on the subject's row, or on the row of another table that ``via`` leads to.
 
-    ``via`` names that table and the key that the two share.
+    ``via`` names that table and the key that the two share. ``by_month`` gives the same value from
+    the partition column of a stored table, so that a filter on it skips the other months' files.
     """
 
     expression: str
     via: tuple[str, str] | None = None
+    by_month: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class Subject:
-    """A table whose rows metrics aggregate. ``sized_by`` is a cheaper one with the same senders."""
+    """A table whose rows metrics aggregate.
+
+    ``instant`` is the timestamp that dates a row, if there is one, and ``sized_by`` is a cheaper
+    table with the same senders.
+    """
 
     name: str
     table: str
     row_id: str
     dimensions: Mapping[str, Dimension]
+    instant: str | None = None
     sized_by: str = "rough_payments"
 
 
@@ -44,6 +52,17 @@ def _periods(name: str, day: str, finest: str = "day") -> dict[str, Dimension]:
     return {name: Dimension(day), **by_grain}
 
 
+def _own_periods(instant: str, *names: str) -> dict[str, Dimension]:
+    """The time that dates the subject's rows, under each of its names and at each grain."""
+    dimensions = {}
+    for name in names:
+        dimensions |= _periods(name, utc_day(instant))
+        for grain in GRAINS[GRAINS.index("month") :]:
+            plain = dimensions[f"{name}__{grain}"]
+            dimensions[f"{name}__{grain}"] = replace(plain, by_month=period_start(MONTH, grain))
+    return dimensions
+
+
 _CORRIDOR = _attributes(
     "corridor",
     corridor_name=attributes.CORRIDOR_NAME,
@@ -70,9 +89,9 @@ TRANSFERS = Subject(
     name="transfers",
     table="reconciled_payments",
     row_id="payment_id",
+    instant="payment_created_at",
     dimensions={
-        **_periods("metric_time", utc_day("payment_created_at")),
-        **_periods("transfer__payment_created_at", utc_day("payment_created_at")),
+        **_own_periods("payment_created_at", "metric_time", "transfer__payment_created_at"),
         **_attributes(
             "transfer",
             is_successful_payment="payment_status = 'SUCCESSFUL'",
@@ -90,9 +109,9 @@ PAYMENTS = Subject(
     name="payments",
     table="stg_payments",
     row_id="payment_id",
+    instant="created_at",
     dimensions={
-        **_periods("metric_time", utc_day("created_at")),
-        **_periods("payment__created_at", utc_day("created_at")),
+        **_own_periods("created_at", "metric_time", "payment__created_at"),
         "payment__is_payout_not_created": Dimension(
             "is_payout_not_created", via=("fct_payments", "payment_id")
         ),
@@ -112,9 +131,9 @@ PAYOUTS = Subject(
     table="payouts",
     row_id="receipt_id",
     sized_by="rough_receipts",
+    instant="disbursement_created_at",
     dimensions={
-        **_periods("metric_time", utc_day("disbursement_created_at")),
-        **_periods("disbursement__created_at", utc_day("disbursement_created_at")),
+        **_own_periods("disbursement_created_at", "metric_time", "disbursement__created_at"),
         **_attributes("disbursement", disbursement_status_group="disbursement_status_group"),
         **_attributes(
             "payout_provider",

@@ -1,5 +1,7 @@
 """Requests to the metric layer."""
 
+import re
+
 import pytest
 
 from girolake import plain_sql
@@ -12,6 +14,8 @@ from girolake.metrics import (
 )
 from girolake.metrics.catalog import Formula, Measure
 from girolake.metrics.subjects import PAYMENTS
+from girolake.models.calendar import Calendar
+from girolake.session import settings
 from girolake.warehouse import Warehouse
 from tests.support import assert_same, keyed, plan_of, run_sql
 
@@ -86,6 +90,30 @@ def test_everyday_questions_are_answered_from_the_stored_tables(spark, built, me
     assert all(built in file for file in answer.inputFiles())
 
 
+@pytest.mark.parametrize(
+    "march",
+    [
+        {"where": "metric_time__month = DATE '2026-03-01' AND user__is_repeat_user"},
+        {"where": "user__is_repeat_user", "period": Calendar.parse("2026-03-01/2026-03-31")},
+    ],
+)
+def test_a_request_for_one_month_reads_only_its_files(spark, regular, built, march):
+    metrics = ["payments_count", "tpv_usd", "payout_attempts", "new_senders"]
+    answer = query_metrics(Warehouse.open(spark, built), metrics, **march)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        assert len(re.findall(r"PartitionFilters: \[[^\]]*2026-03-01", plan_of(answer))) == 3
+
+    by_day = "metric_time BETWEEN '2026-03-01' AND '2026-03-31' AND user__is_repeat_user"
+    assert_same(answer, query_metrics(Warehouse.open(spark, regular), metrics, where=by_day))
+
+
+def test_validation_starts_no_job(spark, warehouse):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    validate_metrics(warehouse)
+    assert set(jobs()) <= before
+
+
 def test_a_payment_metric_by_its_own_dimensions_needs_no_join(warehouse):
     group_by = ["payment_method__payment_method_category", "metric_time__quarter"]
     assert "Join" not in plan_of(query_metrics(warehouse, ["fraud_failure_rate"], group_by))
@@ -102,6 +130,10 @@ def test_a_payment_metric_by_its_own_dimensions_needs_no_join(warehouse):
         ({"metrics": ["tpv_usd"], "order_by": ["-take_rate"]}, "cannot order"),
         ({"metrics": ["success_rate"], "group_by": ["corridor__subregion"]}, "payments have no"),
         ({"metrics": ["success_rate"], "where": "corridor__subregion = ''"}, "payments have no"),
+        ({"metrics": ["success_rate"], "where": "amount_usd > 100"}, "not a condition"),
+        ({"metrics": ["tpv_usd"], "where": "user_id IS NOT NULL"}, "not a condition"),
+        ({"metrics": ["tpv_usd"], "where": "country = 'MX'"}, "not a condition"),
+        ({"metrics": ["tpv_usd"], "where": "corridor__country_code ="}, "not a condition"),
         ({"metrics": ["retry_rate"], "group_by": ["payment_method__method"]}, "attempts have no"),
     ],
 )
