@@ -1,37 +1,35 @@
-"""A logistic regression, fitted to counts of examples and kept as a table of weights."""
+"""A logistic model, fitted to counts of examples and kept as a table of weights."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girolake.functions import columns, literal
 from girolake.lake.scratch import cut_lineage
-from girolake.operators.reshape import constant_table, fan_out
+from girolake.operators.reshape import constant_table, union_all
 from girolake.scoring.tasks import Task
 
 INTERCEPT = "intercept"
 
-# The most frequent category values get a weight; the others are scored like unseen ones.
-_MAX_CATEGORY_WEIGHTS = 1_000
-_CELLS_PER_TASK = 200_000
-
 # Keeps a probability from rounding to exactly 0 or 1.
 _MAX_LOG_ODDS = 20
 
+# Weights are rounded, so that the order in which tasks add up their sums does not show in them.
+_DECIMALS = 9
+
 _WEIGHTS_SCHEMA = pa.schema({"feature": "string", "value": "string", "weight": "double"})
 
 
 def tally(task: Task, examples: DataFrame) -> DataFrame:
     """Count the ``examples`` with equal features, and the ``positives`` among them, in one pass.
 
-    All features have few values, so this table stays small as the data grows, and the
-    iterations of the fit never touch the examples again. The fit itself is unchanged by it.
+    The fit then works on these cells and never touches the examples again.
     """
     cells = examples.groupBy(*task.categories, *task.numbers)
     counts = columns(examples="count(*)", positives=f"count_if({task.label})")
@@ -40,85 +38,110 @@ def tally(task: Task, examples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Weights in log-odds, by feature and category value; that is None for numeric features."""
+    """Weights in log-odds.
+
+    Attributes:
+        numbers: The intercept and the weight of each numeric feature.
+        categories: The names of the text features.
+        effects: A ``weight`` per text ``feature`` and ``value``, however many there are.
+    """
 
-    weights: Mapping[tuple[str, str | None], float]
+    numbers: Mapping[str, float]
+    categories: Sequence[str]
+    effects: DataFrame
 
     @classmethod
     def fit(cls, task: Task, cells: DataFrame) -> "RiskModel":
-        """Fit to a :func:`tally`. Assuming one example of each outcome makes any tally enough."""
+        """Fit to a :func:`tally`. Assuming one example of each outcome makes any tally enough.
+
+        One text feature after the other explains what those before it have left. A regression on
+        the numeric features then takes their summed effects as given.
+        """
         schema = pa.schema({"examples": "int64", "positives": "int64"})
         assumed = constant_table(cells.sparkSession, schema, [(2, 1)])
         cells = cells.unionByName(assumed, allowMissingColumns=True).fillna(0, list(task.numbers))
-        totals = cells.selectExpr("count(*)", "sum(examples)", "sum(positives) / sum(examples)")
-        [[size, examples, rate]] = totals.collect()
-        # A fixed order of summation makes the weights repeatable.
-        ordered = cells.repartition(
-            math.ceil(size / _CELLS_PER_TASK), *cells.columns
-        ).sortWithinPartitions(*cells.columns)
-
-        values = _frequent_values(task, cells)
-        slots = [*((name, None) for name in task.numbers), *values]
-        spreads = [{**task.numbers, **task.categories}[feature] for feature, _ in slots]
+        examples, positives = cells.selectExpr("sum(examples)", "sum(positives)").first()
+        overall = math.log(positives / (examples - positives))
+
+        cells, effects = cells.withColumn("log_odds", F.lit(overall)), []
+        for feature, spread in task.categories.items():
+            effects.append(cut_lineage(_smoothed_effects(cells, feature, spread)))
+            cells = _add_effect(cells, feature, effects[-1])
+
         # With each feature multiplied by its spread, one penalty is right for all weights. Spark
         # takes the penalty relative to the summed variance of the examples.
-        scaled = ElementwiseProduct(scalingVec=spreads, inputCol="slots", outputCol="features")
+        scaled = ", ".join(f"{name} * {spread}D" for name, spread in task.numbers.items())
+        features = array_to_vector(F.expr(f"array({scaled})"))
+        rated = cut_lineage(cells.select(*columns("*", label="positives / examples")))
         regression = GeneralizedLinearRegression(
             family="binomial",
             weightCol="examples",
-            regParam=1 / (examples * rate * (1 - rate)),
+            offsetCol="log_odds",
+            regParam=examples / positives / (examples - positives),
             tol=1e-3,
-        ).fit(scaled.transform(_encoded(task, ordered, values)))
+        ).fit(rated.withColumn("features", features))
 
-        weights = zip(slots, (regression.coefficients.toArray() * spreads).tolist(), strict=True)
-        return cls({(INTERCEPT, None): regression.intercept, **dict(weights)})
+        weights = regression.coefficients.toArray() * list(task.numbers.values())
+        numbers = dict(zip(task.numbers, weights.tolist(), strict=True))
+        numbers[INTERCEPT] = overall + regression.intercept
+        rounded = {name: round(weight, _DECIMALS) for name, weight in numbers.items()}
+        return cls(rounded, list(task.categories), union_all(effects))
 
     @classmethod
     def from_table(cls, weights: DataFrame) -> "RiskModel":
         """The model that :meth:`to_table` describes."""
-        return cls({(row.feature, row.value): row.weight for row in weights.collect()})
+        effects = weights.where("value IS NOT NULL")
+        numbers = weights.where("value IS NULL").select("feature", "weight").collect()
+        categories = [row.feature for row in effects.select("feature").distinct().collect()]
+        return cls(dict(numbers), categories, effects)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per ``feature`` and ``value``, with its ``weight``."""
-        rows = ((*slot, weight) for slot, weight in self.weights.items())
-        return constant_table(spark, _WEIGHTS_SCHEMA, rows)
+    def to_table(self) -> DataFrame:
+        """One row per ``feature`` and ``value``, null for numeric features, with its ``weight``."""
+        rows = ((name, None, weight) for name, weight in self.numbers.items())
+        return self.effects.union(constant_table(self.effects.sparkSession, _WEIGHTS_SCHEMA, rows))
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``log_odds``, and a ``probability`` that lies strictly between 0 and 1."""
-        terms, entries = [], {}
-        for (feature, value), weight in self.weights.items():
-            if value is None:
-                terms.append(f"{weight}D * {1 if feature == INTERCEPT else feature}")
-            else:
-                entries.setdefault(feature, []).append(f"{literal(value)}, {weight}D")
-        terms += [f"nvl(map({', '.join(pairs)})[{name}], 0)" for name, pairs in entries.items()]
-        bounded = f"least(greatest(log_odds, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})"
-        log_odds, probability = " + ".join(sorted(terms)), f"1 / (1 + exp(-{bounded}))"
-        return records.select(*columns("*", log_odds=log_odds, probability=probability))
+        terms = (
+            f"{weight}D * {1 if name == INTERCEPT else name}"
+            for name, weight in sorted(self.numbers.items())
+        )
+        scored = records.select(*columns("*", log_odds=" + ".join(terms)))
+        for feature in sorted(self.categories):
+            scored = _add_effect(scored, feature, self.effects)
+        return scored.select(*columns("*", probability=_chance("log_odds")))
 
     def odds_ratio(self, number: str) -> float:
         """By which factor one unit more of a numeric feature changes the odds."""
-        return math.exp(self.weights[number, None])
+        return math.exp(self.numbers[number])
 
 
-def _frequent_values(task: Task, cells: DataFrame) -> list[tuple[str, str]]:
-    counted = (
-        fan_out(cells, "feature", "value", {name: name for name in task.categories})
-        .where("value IS NOT NULL")
-        .groupBy("feature", "value")
-        .agg(*columns(examples="sum(examples)"))
+def _smoothed_effects(cells: DataFrame, feature: str, spread: float) -> DataFrame:
+    """How far each value's observed odds lie from those that ``log_odds`` gives it so far.
+
+    Imagined examples at the expected rate hold back values that have few real ones. Their number
+    is what a prior with this ``spread`` is worth.
+    """
+    values = cells.groupBy(*columns(value=feature)).agg(
+        *columns(
+            yes="sum(positives)",
+            no="sum(examples - positives)",
+            odds=f"sum(examples * {_chance('log_odds')}) / sum(examples * {_chance('-log_odds')})",
+        )
     )
-    frequent = counted.orderBy(F.desc("examples"), "feature", "value").limit(_MAX_CATEGORY_WEIGHTS)
-    return [(row.feature, row.value) for row in frequent.collect()]
-
-
-def _encoded(task: Task, cells: DataFrame, values: list[tuple[str, str]]) -> DataFrame:
-    """Add ``label``, and the vector ``slots``: the numbers, then an indicator per value."""
-    tokens = ", ".join(f"nvl(concat('{name}=', {name}), '')" for name in task.categories)
-    cells = cells.select(*columns("*", label="positives / examples", tokens=f"array({tokens})"))
-    inputs = list(task.numbers)
-    if values:
-        vocabulary = [f"{feature}={value}" for feature, value in values]
-        cells = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "marks").transform(cells)
-        inputs.append("marks")
-    return VectorAssembler(inputCols=inputs, outputCol="slots").transform(cells)
+    smoothed = f"(yes + (1 + odds) / {spread**2}D) / (no + (1 + 1 / odds) / {spread**2}D)"
+    return values.where("value IS NOT NULL").select(
+        *columns(feature=literal(feature)),
+        *columns("value", weight=f"round(ln({smoothed} / odds), {_DECIMALS})"),
+    )
+
+
+def _add_effect(rows: DataFrame, feature: str, effects: DataFrame) -> DataFrame:
+    """Raise ``log_odds`` by the weight of each row's value; null and unseen values have none."""
+    own = effects.where(f"feature = {literal(feature)}").selectExpr(f"value AS {feature}", "weight")
+    weighted = rows.join(own, feature, "left")
+    return weighted.withColumn("log_odds", F.expr("log_odds + nvl(weight, 0)")).drop("weight")
+
+
+def _chance(log_odds: str) -> str:
+    return f"(1 / (1 + exp(-least(greatest({log_odds}, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS}))))"

@@ -22,9 +22,10 @@ class Task:
         examples: The records, each with ``created_at``, ``amount_usd``, label and features.
         identity: The columns that say which record a score belongs to.
         label: The boolean column with the answer; null while there is none.
-        categories: The text features, each with its spread. Every value gets a weight.
+        categories: The text features with their spreads, the most telling first.
         numbers: The numeric features, each with its spread. They are never null.
         baseline_by: The simple rule to beat is the training rate within these columns.
+        baseline_smoothing: How many examples of each outcome that rule adds before it divides.
     """
 
     examples: Callable[[Warehouse], DataFrame]
@@ -33,6 +34,7 @@ class Task:
     categories: Mapping[str, float]
     numbers: Mapping[str, float]
     baseline_by: tuple[str, ...] = ()
+    baseline_smoothing: int = 0
 
 
 def _doublings(amount: str) -> str:
@@ -84,6 +86,7 @@ PAYOUT_FAILURE = Task(
     categories={"provider": 1.5, "payer": 0.2, "method": 0.2, "corridor": 0.2},
     numbers={"earlier_attempts": 0.5, "amount_doublings": 0.2},
     baseline_by=("provider",),
+    baseline_smoothing=1,
 )
 
 DISPUTE = Task(

@@ -53,7 +53,7 @@ def train(
 
     store = TableStore(spark, output_folder)
     scores = scored.select(*task.identity, task.label, "probability")
-    outputs = {WEIGHTS: model.to_table(spark), SCORES: scores, REPORT: report}
+    outputs = {WEIGHTS: model.to_table(), SCORES: scores, REPORT: report}
     written = run_together(spark, [partial(store.write, *output) for output in outputs.items()])
     store.publish(*written, cutoff=cutoff.isoformat())
     return store
@@ -65,8 +65,8 @@ def stored_model(store: TableStore) -> RiskModel:
 
 
 def _log_losses(task: Task, scored: DataFrame, cells: DataFrame) -> DataFrame:
-    """The mean log loss of the model, and of predicting each group's smoothed training rate."""
-    label, groups = task.label, task.baseline_by
+    """The mean log loss of the model, and of predicting each group's training rate."""
+    label, groups, added = task.label, task.baseline_by, task.baseline_smoothing
     past = cells.select(*columns(*groups, seen="examples", seen_yes="positives"))
     later = scored.select(
         *columns(*groups, label, loss=f"-ln(if({label}, probability, 1 - probability))")
@@ -76,7 +76,7 @@ def _log_losses(task: Task, scored: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy(*groups)
         .agg(
             *columns(
-                rate="(nvl(sum(seen_yes), 0) + 1) / (nvl(sum(seen), 0) + 2)",
+                rate=ratio(f"nvl(sum(seen_yes), 0) + {added}", f"nvl(sum(seen), 0) + {2 * added}"),
                 yes=f"count_if({label})",
                 no=f"count_if(NOT {label})",
                 loss="sum(loss)",

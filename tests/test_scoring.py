@@ -75,6 +75,8 @@ def test_dispute_model_beats_simple_rules_and_can_be_used_again(spark, large, tm
 
     report = dict(store.read("report").collect())
     assert report["auc"] == pytest.approx(area_under_curve(outcomes, probabilities), abs=1e-3)
+    constant_loss = log_loss(outcomes, [past_rate] * len(later))
+    assert report["baseline_log_loss"] == pytest.approx(constant_loss, rel=1e-9)
     assert report["auc_by_amount"] == pytest.approx(by_amount)
     assert report["odds_ratio_has_promotion"] > 1.5
     assert report["odds_ratio_is_first_payment_day"] > 1.5
@@ -133,6 +135,22 @@ def test_fit_copes_with_providers_that_always_or_never_fail(spark, size):
     assert half == pytest.approx(0.5, abs=0.01)
 
 
+def test_small_providers_keep_their_own_scores_among_thousands_of_payers(spark):
+    cells = spark.sql(
+        """
+        SELECT *, 'BANK' AS method, 'MX-MXN' AS corridor, 0 earlier_attempts, 0D amount_doublings
+        FROM (
+            SELECT 'large' provider, 'P' || id payer, 500L examples, 50L positives FROM range(5000)
+            UNION ALL VALUES ('bad', 'P0', 100L, 90L), ('good', 'P0', 100L, 1L)
+        )
+        """
+    )
+    small = cells.where("provider != 'large'")
+    scores = keyed(RiskModel.fit(PAYOUT_FAILURE, cells).score(small), "provider")
+    assert scores["bad"]["probability"] == pytest.approx(0.9, abs=0.1)
+    assert scores["good"]["probability"] == pytest.approx(0.01, abs=0.01)
+
+
 def test_without_a_past_the_chance_is_even(spark, tmp_path):
     folder = write_extracts(
         tmp_path, payments=[payment("p", created_at=at("2026-08-01"))], receipts=[receipt("r", "p")]
