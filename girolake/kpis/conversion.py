@@ -1,9 +1,13 @@
 """Conversion: why payments fail, how far they get, and when success rates drop."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
-from girolake.functions import columns, one_of, or_unknown, ratio, strip, total_or_zero, utc_month
+from girolake.functions import classify, columns, one_of, ratio, strip, total_or_zero, utc_month
+from girolake.functions.text import UNKNOWN
 from girolake.models import attributes, codes
+from girolake.operators.windows import Running, running_by_key
 
 
 def failure_mix(stg_payments: DataFrame) -> DataFrame:
@@ -28,6 +32,48 @@ def failure_mix(stg_payments: DataFrame) -> DataFrame:
     )
 
 
+def failure_recovery(
+    stg_payments: DataFrame,
+    rough_payments: DataFrame | None = None,
+    limit: timedelta = timedelta(hours=24),
+) -> DataFrame:
+    """By cause and method, how many failures the sender made good by paying within ``limit``.
+
+    A failure's remedy is its sender's earliest success at a strictly later time. It is found with a
+    running minimum from the newest payment back, which forms no pairs.
+    """
+    succeeded = "status = 'SUCCESSFUL'"
+    can_recover = f"{succeeded} AND user_id IS NOT NULL AND created_at IS NOT NULL"
+    payments = stg_payments.where(f"status = 'FAILED' OR {can_recover}").select(
+        *columns("payment_id", "user_id", "status", "amount_usd", at="unix_micros(created_at)"),
+        *columns(
+            payment_method=attributes.PAYMENT_METHOD,
+            failure_category=attributes.failure_category("status", "status_detail"),
+        ),
+    )
+    success = f"if({succeeded}, struct(at, payment_id, payment_method), NULL)"
+    # Within one instant failures come first, so that they do not see its successes.
+    newest_first = ["-at", succeeded, "payment_id"]
+    followed = running_by_key(
+        payments, "user_id", newest_first, {"next": Running("min", success)}, rough_payments
+    )
+    recovered = f"next.at - at <= {limit // timedelta(microseconds=1)}"
+    switched = f"{recovered} AND next.payment_method != payment_method"
+    return (
+        followed.where("status = 'FAILED'")
+        .groupBy("failure_category", "payment_method")
+        .agg(
+            *columns(
+                failed_count="count(*)",
+                recovered_count=f"count_if({recovered})",
+                other_method_count=f"count_if({switched})",
+                recovery_rate=ratio("recovered_count", "failed_count"),
+                unrecovered_amount_usd=total_or_zero(f"if({recovered}, NULL, amount_usd)"),
+            )
+        )
+    )
+
+
 def funnel(stg_payments: DataFrame, trf_transfers: DataFrame) -> DataFrame:
     """How many payments of a month and method were charged, got a receipt and were paid out.
 
@@ -54,11 +100,17 @@ def funnel(stg_payments: DataFrame, trf_transfers: DataFrame) -> DataFrame:
 
 
 def success_by_state(stg_payments: DataFrame) -> DataFrame:
-    """Success and fraud by the sender's US state, for the payment methods that report one."""
-    state = or_unknown(f"nullif({strip('request_state_code')}, '')")
+    """Success and fraud by the sender's US state, for the payment methods that report one.
+
+    Names and forms such as US-TX count under the postal code. Any other place is NOT_A_STATE, and
+    UNKNOWN means that none was given.
+    """
+    spellings = {code: (code, f"US-{code}", name.upper()) for code, name in codes.US_STATES.items()}
+    given = f"coalesce({strip('request_state_code')}, '')"
+    state = classify("place", {UNKNOWN: ("",), **spellings}, "NOT_A_STATE")
     return (
         stg_payments.where(one_of("payment_method", codes.METHODS_WITH_REQUEST_STATE))
-        .select(*columns("*", request_state=state))
+        .select(*columns("*", place=given, request_state=state))
         .groupBy("request_state", "payment_method")
         .agg(
             *columns(

@@ -2,11 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from girolake.functions import columns, minutes_between, one_of, ratio, utc_month
+from girolake.functions import columns, literal, minutes_between, one_of, ratio, utc_month
 from girolake.models import attributes, codes
 from girolake.models.status_history import looking_ahead
 from girolake.operators.windows import Running
 
+# What is wrong with a payment's payouts; the first condition that holds decides, and None is sound.
+_FINDINGS = {
+    "completed_payouts > 1": "PAID_TWICE",
+    "completed_payouts = int(payment_status <=> 'SUCCESSFUL')": None,
+    "completed_payouts = 1": "PAID_WITHOUT_CHARGE",
+    "attempts_count = 0": "NO_PAYOUT",
+    one_of("payout_status_group", codes.OPEN_PAYOUT_GROUPS): "IN_FLIGHT",
+    "payout_status_group IN ('FAILED', 'CANCELLED')": "UNDELIVERED",
+    "true": "UNKNOWN",
+}
+
 
 def provider_ranking(mart_payout_performance: DataFrame) -> DataFrame:
     """Providers ranked by failed attempts, overall (scope ALL) and within each corridor."""
@@ -101,13 +112,14 @@ def provider_refunds_and_disputes(trf_transfers: DataFrame) -> DataFrame:
     )
 
 
-def retry_outcomes(payouts: DataFrame) -> DataFrame:
+def retry_outcomes(attempts: DataFrame) -> DataFrame:
     """What becomes of the next attempt after a provider fails, if it stays there or moves on.
 
     Each failure is joined to its successor by payment and attempt number. That pair is unique on
-    both sides, however many attempts a payment has.
+    both sides, however many attempts a payment has. For a retry whose disbursement is missing,
+    ``is_rerouted`` is null.
     """
-    failures = payouts.where("disbursement_status_group = 'FAILED'").select(
+    failures = attempts.where("disbursement_status_group = 'FAILED'").select(
         *columns(
             "payment_id",
             attempt_number="attempt_number + 1",
@@ -115,15 +127,14 @@ def retry_outcomes(payouts: DataFrame) -> DataFrame:
             failed_attempt_at="receipt_created_at",
         )
     )
+    is_rerouted = f"if(has_disbursement, {attributes.PROVIDER} != failed_provider, NULL)"
     return (
-        failures.join(payouts.where("attempt_number > 1"), ["payment_id", "attempt_number"])
-        .groupBy(
-            *columns("failed_provider", is_rerouted=f"{attributes.PROVIDER} != failed_provider")
-        )
+        failures.join(attempts.where("attempt_number > 1"), ["payment_id", "attempt_number"])
+        .groupBy(*columns("failed_provider", is_rerouted=is_rerouted))
         .agg(
             *columns(
                 retries_count="count(*)",
-                completed_count="count_if(is_completed)",
+                completed_count="count_if(disbursement_status_group = 'COMPLETED')",
                 completion_rate=ratio("completed_count", "retries_count"),
                 avg_minutes_to_retry=(
                     f"avg({minutes_between('failed_attempt_at', 'receipt_created_at')})"
@@ -133,6 +144,34 @@ def retry_outcomes(payouts: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_payments(stg_payments: DataFrame, attempt_outcomes: DataFrame) -> DataFrame:
+    """The payments whose payouts do not add up to exactly one per standing charge, with a finding.
+
+    Attempts are reduced to one row per payment before the join.
+    """
+    completed = "if(disbursement_status_group = 'COMPLETED', disbursement_id, NULL)"
+    attempt = "struct(receipt_created_at, receipt_id, disbursement_status_group, provider)"
+    attempted = attempt_outcomes.groupBy("payment_id").agg(
+        *columns(attempts="count(*)", paid=f"count(DISTINCT {completed})", last=f"max({attempt})")
+    )
+    finding = " ".join(f"WHEN {holds} THEN {literal(name)}" for holds, name in _FINDINGS.items())
+    return (
+        stg_payments.join(attempted, "payment_id", "left")
+        .select(
+            *columns("payment_id", "user_id", payment_status="status"),
+            *columns(
+                "amount_usd",
+                attempts_count="coalesce(attempts, 0)",
+                completed_payouts="coalesce(paid, 0)",
+                payout_status_group="last.disbursement_status_group",
+                provider="last.provider",
+                finding=f"CASE {finding} END",
+            ),
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
 def time_in_status(states: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """How long attempts stay in progress or on hold, by the provider at the start of the spell.
 

@@ -47,6 +47,17 @@ def kpi_segment_profitability(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.segment_profitability(warehouse["reconciled_payments"], warehouse["dim_user"])
 
 
+def kpi_corridor_fx(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corridor's daily exchange rate, its movement, and the local currency sent."""
+    return revenue.exchange_rates(Warehouse.open(spark, folder)["reconciled_payments"])
+
+
+def kpi_failure_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Which payment failures senders recover from within a day, and how much money stays lost."""
+    warehouse = Warehouse.open(spark, folder)
+    return conversion.failure_recovery(warehouse["stg_payments"], warehouse["rough_payments"])
+
+
 def kpi_failure_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Why payments fail, month by month."""
     return conversion.failure_mix(Warehouse.open(spark, folder)["stg_payments"])
@@ -78,12 +89,12 @@ def kpi_provider_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_delivery_tails(spark: SparkSession, folder: str) -> DataFrame:
     """The median and the slow tail of delivery times by provider and corridor."""
-    return payouts.delivery_tails(Warehouse.open(spark, folder)["payouts"])
+    return payouts.delivery_tails(Warehouse.open(spark, folder)["payout_times"])
 
 
 def kpi_sla(spark: SparkSession, folder: str) -> DataFrame:
     """The share of completed payouts that took under 30 minutes."""
-    return payouts.service_level(Warehouse.open(spark, folder)["payouts"])
+    return payouts.service_level(Warehouse.open(spark, folder)["payout_times"])
 
 
 def kpi_provider_refunds_disputes(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +104,13 @@ def kpi_provider_refunds_disputes(spark: SparkSession, folder: str) -> DataFrame
 
 def kpi_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a retry does better with another provider than with the one that failed."""
-    return payouts.retry_outcomes(Warehouse.open(spark, folder)["payouts"])
+    return payouts.retry_outcomes(Warehouse.open(spark, folder)["trf_payment_receipts"])
+
+
+def reconcile_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Money that is in flight, was never delivered, was paid twice or was paid without a charge."""
+    warehouse = Warehouse.open(spark, folder)
+    return payouts.unsettled_payments(warehouse["stg_payments"], warehouse["attempt_outcomes"])
 
 
 def kpi_time_in_status(spark: SparkSession, folder: str) -> DataFrame:

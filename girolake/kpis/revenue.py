@@ -7,6 +7,7 @@ from girolake.functions import (
     month_before,
     period_start,
     ratio,
+    total,
     total_or_zero,
     utc_day,
 )
@@ -193,3 +194,39 @@ def segment_profitability(transfers: DataFrame, dim_user: DataFrame) -> DataFram
     )
     rank = "bigint(rank() OVER (ORDER BY net_revenue_usd DESC))"
     return segments.select(*columns("*", revenue_rank=rank))
+
+
+def exchange_rates(transfers: DataFrame) -> DataFrame:
+    """Each corridor's rate per day of the last receipt, weighted by the dollars converted.
+
+    Those are principal and promotion. Transfers without a positive amount and rate are counted but
+    not rated. The previous rate is that of the corridor's latest earlier day that has one.
+    """
+    dollars = "amount_charged_usd + promotion_amount_usd"
+    is_rated = f"{dollars} > 0 AND exchange_rate > 0"
+    weight, rate = (f"if({is_rated}, {value}, NULL)" for value in (dollars, "exchange_rate"))
+    daily = (
+        transfers.where("payment_status = 'SUCCESSFUL' AND receipt_created_at IS NOT NULL")
+        .groupBy(
+            *columns(
+                date_day=utc_day("receipt_created_at"),
+                country_code="destination_country_code",
+                currency_code="destination_currency",
+            )
+        )
+        .agg(
+            *columns(
+                transfers_count="count(*)",
+                destination_amount_local=total("destination_amount_local"),
+                rated_count=f"count({rate})",
+                converted_usd=total_or_zero(weight),
+                avg_rate=ratio(f"sum({weight} * {rate})", "converted_usd"),
+                min_rate=f"min({rate})",
+                max_rate=f"max({rate})",
+            )
+        )
+    )
+    in_corridor = "OVER (PARTITION BY country_code, currency_code ORDER BY date_day)"
+    previous = f"lag(avg_rate) IGNORE NULLS {in_corridor}"
+    compared = daily.select(*columns("*", previous_rate=previous))
+    return compared.select(*columns("*", rate_ratio=ratio("avg_rate", "previous_rate")))

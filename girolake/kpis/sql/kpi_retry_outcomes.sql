@@ -1,4 +1,5 @@
-SELECT before.provider AS failed_provider, provider != before.provider AS is_rerouted,
+SELECT before.provider AS failed_provider,
+    if(has_disbursement, provider != before.provider, NULL) AS is_rerouted,
     count(*) AS retries_count, count(*) FILTER (outcome = 'COMPLETED') AS completed_count,
     avg((outcome = 'COMPLETED')::INT) AS completion_rate,
     avg(date_sub('minute', before.issued, receipt_created_at)) AS avg_minutes_to_retry
@@ -8,5 +9,5 @@ FROM (
             OVER (PARTITION BY payment_id ORDER BY attempt_number) AS before
     FROM described_attempts
 )
-WHERE payment_id IS NOT NULL AND has_disbursement AND before.outcome = 'FAILED'
+WHERE payment_id IS NOT NULL AND before.outcome = 'FAILED'
 GROUP BY ALL
