@@ -11,15 +11,18 @@ from inspect import getdoc, getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 
 from girolake.incremental.current_payments import CurrentPayments
+from girolake.incremental.defects import DefectMonitor
 from girolake.incremental.finance import FinanceMart
+from girolake.incremental.refresh import WarehouseRefresh
 from girolake.incremental.snapshots import PayoutStatusHistory, SenderSegmentHistory
 from girolake.incremental.transfers import TransferFact
 from girolake.kpis.queries import kpi_freshness
 from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import TableStore
 from girolake.metrics import METRICS, allowed_group_bys, query_metrics, validate_metrics
-from girolake.models.calendar import DEFAULT_CALENDAR, Calendar
-from girolake.plans.build import build
+from girolake.models.calendar import OBSERVED, Calendar
+from girolake.plans.build import TEST_RESULTS, CalendarChoice, build
+from girolake.plans.dictionary import publish_dictionary
 from girolake.plans.selection import EVERYTHING, select_models
 from girolake.quality.checks import overall_outcome, run_checks
 from girolake.quality.suite import ALL_CHECKS, checks_on
@@ -27,12 +30,16 @@ from girolake.scoring import training
 from girolake.scoring.tasks import DISPUTE, PAYOUT_FAILURE
 from girolake.session import create_session
 from girolake.sources import landing
+from girolake.sources.catalog import SOURCES
+from girolake.sources.extracts import RawInput
 from girolake.streaming.alerts import MissingPayouts, StuckPayouts
 from girolake.streaming.conversion import ConversionStream
 from girolake.streaming.landing import LandingStream
 from girolake.warehouse import Warehouse
 
 INCREMENTAL_JOBS = {
+    "warehouse": WarehouseRefresh,
+    "defects": DefectMonitor,
     "payments": CurrentPayments,
     "transfers": TransferFact,
     "finance": FinanceMart,
@@ -56,14 +63,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("girolake").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         print(f"girolake: {refusal}", file=sys.stderr)
         return 2
 
 
 def _land(options: Namespace) -> None:
-    """Load a folder of CSV exports into raw tables."""
-    store = landing.land(_spark(), options.input, options.output, options.strict)
+    """Load CSV exports into raw tables."""
+    exports = options.input[0]
+    if options.input[1:]:
+        exports = dict(zip(SOURCES, options.input, strict=True))
+    store = landing.land(_spark(), exports, options.output, options.strict)
     _deliver(store.read(landing.LINE_COUNTS), options)
 
 
@@ -71,7 +81,7 @@ def _build(options: Namespace) -> int:
     """Build and test the warehouse."""
     result = build(
         _spark(),
-        options.input,
+        RawInput(options.input, options.through),
         options.output,
         options.select,
         calendar=options.calendar,
@@ -79,14 +89,19 @@ def _build(options: Namespace) -> int:
         resume=not options.restart,
     )
     _deliver(result.summary().orderBy("layer", "model"), options)
-    return _verdict(result.tests)
+    return _verdict(result.warehouse[TEST_RESULTS])
+
+
+def _dictionary(options: Namespace) -> None:
+    """Publish the data dictionary of a built warehouse."""
+    _deliver(publish_dictionary(_spark(), options.input), options)
 
 
 def _test(options: Namespace) -> int:
     """Run data tests without building anything."""
     everything = options.select == EVERYTHING
     checks = ALL_CHECKS if everything else checks_on(select_models(options.select))
-    results = cut_lineage(run_checks(Warehouse.open(_spark(), options.input), checks))
+    results = cut_lineage(run_checks(Warehouse.open(_spark(), options.input, latest=True), checks))
     if options.save:
         results.write.parquet(options.save)
     return _verdict(results)
@@ -96,7 +111,7 @@ def _metrics(options: Namespace) -> None:
     """Compute metrics by dimensions."""
     warehouse = Warehouse.open(_spark(), options.input)
     request = (options.metrics, options.group_by, options.where, options.order, options.limit)
-    _deliver(query_metrics(warehouse, *request), options)
+    _deliver(query_metrics(warehouse, *request, options.period), options)
 
 
 def _validate_metrics(options: Namespace) -> None:
@@ -193,14 +208,22 @@ def _parser() -> ArgumentParser:
     def names(text: str) -> list[str]:
         return text.split(",")
 
+    def calendar(text: str) -> CalendarChoice:
+        return text if text == OBSERVED else Calendar.parse(text)
+
     selection = {"default": EVERYTHING, "help": "all, a layer, a model, or +model with ancestors"}
 
-    command = add(_land, "input", "output")
+    command = add(_land)
+    command.add_argument("input", nargs="+", help=f"a landing folder, or {' '.join(SOURCES)}")
+    command.add_argument("output")
     command.add_argument("--strict", action="store_true", help="fail on any rejected line")
 
-    command = add(_build, "input", "output")
+    command = add(_build)
+    command.add_argument("input", nargs="+", help="folders of extracts or landed tables")
+    command.add_argument("output")
+    command.add_argument("--through", type=date.fromisoformat, help="add extracts up to this day")
     command.add_argument("--select", **selection)
-    command.add_argument("--calendar", type=Calendar.parse, default=DEFAULT_CALENDAR)
+    command.add_argument("--calendar", type=calendar, help=f"FIRST/LAST day, or {OBSERVED}")
     command.add_argument("--gated", action="store_true", help="let staging errors stop models")
     command.add_argument("--restart", action="store_true", help="ignore an unfinished build")
 
@@ -212,12 +235,14 @@ def _parser() -> ArgumentParser:
     command.add_argument("--where", help="a SQL condition on dimensions")
     command.add_argument("--order", type=names, default=[], help="descending: --order=-tpv_usd")
     command.add_argument("--limit", type=int)
+    command.add_argument("--period", type=Calendar.parse, help="FIRST/LAST day")
 
     add(_validate_metrics, "input", rows=False)
     add(_list_metrics, rows=False)
     add(_list_dimensions, rows=False).add_argument("metrics", type=names)
     add(_report, "name", "input")
     add(_sql, "input", "query")
+    add(_dictionary, "input")
     add(_list_reports, rows=False)
     add(_freshness, "input").add_argument("as_of", type=date.fromisoformat)
     add(_refresh, "input", "state", job=INCREMENTAL_JOBS)

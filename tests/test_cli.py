@@ -3,7 +3,7 @@
 import pytest
 
 from girolake.cli import main
-from tests.made_up import csv_line, disbursement, payment, receipt, write_export
+from tests.made_up import at, csv_header, csv_line, disbursement, payment, receipt, write_export
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -34,6 +34,29 @@ def test_land_build_and_ask(spark, tmp_path, capsys):
     assert spark.read.parquet(str(saved)).first().corridor_name == "MX-MXN"
 
 
+def test_flat_files_of_another_year_reach_the_daily_marts(tmp_path, capsys):
+    later = {"created_at": at("2027-12-31 23:59:59.999999")}
+    rows = {
+        "payments": payment("p", **later),
+        "receipts": receipt("r", "p", **later),
+        "disbursements": disbursement("d-r", **later),
+    }
+    files = [tmp_path / f"export-{number}.csv" for number in range(3)]
+    raw, warehouse = str(tmp_path / "raw"), str(tmp_path / "built")
+    assert main(["land", *map(str, files), raw]) == 2
+    assert "export-0.csv does not exist" in capsys.readouterr().err
+
+    for file, (source_name, row) in zip(files, rows.items(), strict=True):
+        file.write_text(f"{csv_header(source_name)}\n{csv_line(source_name, row)}\n")
+    assert main(["land", *map(str, files), raw, "--strict"]) == 0
+    marts = "mart_finance_daily,mart_payout_performance"
+    assert main(["build", raw, warehouse, "--select", marts, "--calendar", "observed"]) == 0
+
+    days = "SELECT date_day FROM mart_finance_daily JOIN mart_payout_performance USING (date_day)"
+    assert main(["sql", warehouse, days]) == 0
+    assert "2027-12-31" in capsys.readouterr().out
+
+
 def test_failed_data_tests_set_the_exit_status(hostile, capsys):
     assert main(["test", hostile, "--select", "stg_disbursements"]) == 1
     assert "data tests: ERROR" in capsys.readouterr().out
