@@ -3,8 +3,9 @@ WITH document_words AS (
     FROM folded_documents
 ), item_words AS (
     SELECT item_id::VARCHAR AS item,
-           regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                              '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
+           regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
            least(len(words), 10) AS width
     FROM benchmark
 ), item_windows AS (

@@ -14,6 +14,7 @@ WITH split_texts AS (
 SELECT doc_id,
        count(*) AS n_lines,
        count(*) FILTER (goes) AS n_dropped,
-       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '')) AS kept_sha256
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), ''))
+           AS kept_sha256
 FROM judged_lines
 GROUP BY doc_id

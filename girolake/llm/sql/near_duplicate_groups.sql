@@ -12,7 +12,8 @@ WITH RECURSIVE worded AS (
     GROUP BY doc_id
 ), shared_counts AS (
     SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS shared
-    FROM shingled one JOIN shingled other ON one.shingle = other.shingle AND one.doc_id != other.doc_id
+    FROM shingled one
+    JOIN shingled other ON one.shingle = other.shingle AND one.doc_id != other.doc_id
     GROUP BY ALL
 ), similar_pairs AS MATERIALIZED (
     SELECT a, b
@@ -25,6 +26,6 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id,
        size AS n_shingles,
-       (SELECT min(reached) FROM reachable WHERE reachable.doc_id = set_sizes.doc_id) AS component_id,
+       (SELECT min(reached) FROM reachable WHERE doc_id = set_sizes.doc_id) AS component_id,
        (SELECT count(*) FROM similar_pairs WHERE a = doc_id) AS n_links
 FROM set_sizes

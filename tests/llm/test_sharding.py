@@ -10,7 +10,7 @@ from girolake.llm.feistel import Feistel
 from girolake.llm.sharding import assign_shards, row_number_at, write_shards
 from girolake.session import settings
 from tests.llm.corpus import assert_clashing_columns_intact, documents, with_clashing_columns
-from tests.support import keyed, plan_of, records
+from tests.support import keyed, plan_of
 
 ROWS = [
     *((n, f"text {n % 7}") for n in range(700)),
