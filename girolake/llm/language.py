@@ -37,6 +37,7 @@ _BITS_PER_LOG_ODDS = 8
 # Text of an unknown language is taken to need a phrase for every so many bytes.
 _UNKNOWN_PHRASE_BYTES = 1.5
 
+_LOT = "xxhash64(doc_id, text)"
 _HAS_LETTER = f"text RLIKE {literal(r'\p{L}')}"
 
 
@@ -59,7 +60,8 @@ def learn_languages(
     references together would exceed ``MAX_TOTAL_REFERENCE_BYTES``.
     """
     labelled = docs.select("doc_id", "text", "lang").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
-    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    counts = columns(rows="count(*)", documents=f"approx_count_distinct({_LOT})")
+    by_size = labelled.groupBy("lang").agg(*counts).orderBy(F.desc("rows"), "lang").drop("rows")
     sizes = dict(by_size.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -68,8 +70,7 @@ def learn_languages(
     budget = min(reference_bytes, MAX_TOTAL_REFERENCE_BYTES // len(sizes))
 
     def build(passages: pa.Table) -> pa.Table:
-        in_order = passages.sort_by([("lot", "ascending"), ("passage", "ascending")])
-        words = " ".join(in_order["passage"].to_pylist()).split()
+        words = " ".join(passages.sort_by("place")["passage"].to_pylist()).split()
         reference = f" {' '.join(words)} ".encode()[:budget]
         automaton = build_automaton([reference])
         arrays = {name: [values] for name, values in vars(automaton).items()}
@@ -77,7 +78,7 @@ def learn_languages(
 
     parts = list(SuffixAutomaton.__annotations__)
     schema = ", ".join(["lang string", "bytes long", *(f"{part} array<int>" for part in parts)])
-    passages = _sampled_passages(labelled, sizes, sample_documents)
+    passages = _sampled_passages(labelled, sizes, sample_documents).where(f"place <= {budget}")
     built = passages.groupBy("lang").applyInArrow(build, schema).toArrow()
 
     def language(name: str) -> Language:
@@ -92,8 +93,8 @@ def identify_language(docs: DataFrame, languages: Sequence[Language]) -> DataFra
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judging each row by its whole text alone.
 
     The score weighs the winner against the other languages and against an unknown one, so it is
-    low for ambiguous text and for unknown scripts. A tie goes to the earlier language. If
-    a text is null or has no letter, or there are no languages, the result is ``und`` with score 0.
+    low for ambiguous text and for unknown scripts. A tie goes to the earlier language. If a text is
+    null or has no letter, or there are no languages, the result is ``und`` with score 0.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -177,13 +178,14 @@ def _verdicts(texts: list[bytes], languages: Sequence[Language]) -> pa.StructArr
 
 def _sampled_passages(labelled: DataFrame, sizes: dict[str, int], documents: int) -> DataFrame:
     size = f"map({', '.join(f'{literal(name)}, {rows}L' for name, rows in sizes.items())})[lang]"
-    sample = labelled.where(f"pmod(xxhash64(doc_id, text), {size}) < {documents}")
+    sample = labelled.where(f"pmod({_LOT}, {size}) < {documents}")
     pieces = f"regexp_extract_all(text, {literal(r'.{1,200}\S{0,50}')}, 0)"
+    place = "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(passage), passage)"
     return (
         sample.selectExpr("lang", f"explode({pieces}) AS piece")
         .select(*columns("lang", passage=_letters("piece")))
         .distinct()
-        .withColumn("lot", F.xxhash64("passage"))
+        .selectExpr("*", f"{place} AS place")
     )
 
 

@@ -43,19 +43,20 @@ class SeenLines:
     def deduplicate(self, docs: DataFrame, batch: int, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
         """Take in one batch and return it as :func:`deduplicate_lines` does.
 
-        Batch numbers must rise. Repeating a batch under its number gives the same result again.
+        Each batch needs a number of its own. Repeating it under that number gives the same result.
         """
         lines = cut_lineage(_hashed_lines(docs, min_chars))
         return _without_foreign_lines(docs, lines, self.claim(lines, batch))
 
     def claim(self, lines: DataFrame, batch: int) -> DataFrame:
         """Record each ``line_hash`` that no earlier batch has, with its first ``doc``."""
-        if batch <= self._store.notes.get("last_batch", -1):
+        taken = self._store.notes.get("batches", [])
+        if batch in taken:
             return union_all(self.runs()).where(f"batch = {batch}")
         self._compact()
         run = self._write_run(self.unseen(lines).withColumn("batch", F.lit(batch).cast("long")))
         level = self._level(0, [*self._folders(0), run])
-        self._store.publish(level, last_batch=batch, buckets=self._buckets)
+        self._store.publish(level, batches=[*taken, batch], buckets=self._buckets)
         return self._read_run(run)
 
     def unseen(self, lines: DataFrame) -> DataFrame:
