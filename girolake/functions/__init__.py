@@ -16,6 +16,7 @@ from girolake.functions.dates import (
 from girolake.functions.expressions import (
     classify,
     columns,
+    digest_of,
     let,
     literal,
     one_of,
@@ -29,6 +30,7 @@ __all__ = [
     "classify",
     "columns",
     "date_key",
+    "digest_of",
     "let",
     "literal",
     "minutes_between",

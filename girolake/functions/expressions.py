@@ -29,6 +29,11 @@ def row_hash(names: Iterable[str]) -> str:
     return f"xxhash64({', '.join(f'isnull({name}), {name}' for name in names)})"
 
 
+def digest_of(hashes: str) -> str:
+    """An aggregate that sums up a column of hashes as a text, whatever their order."""
+    return f"concat_ws(':', count(*), sum(CAST({hashes} AS DECIMAL(20, 0))))"
+
+
 def literal(value: str | date | None) -> str:
     """A text or date constant, safely quoted."""
     if value is None:

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from girolake.operators.reshape import union_all
+from girolake.functions import digest_of
 
 
 class Location:
@@ -70,11 +70,10 @@ class Location:
         self._system.delete(self._path, True)
 
 
-def file_fingerprint(scans: Sequence[DataFrame]) -> str:
-    """A digest of the path, length and modification time of the files that hold the scans' rows."""
-    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-    files = union_all(scan.selectExpr(f"{file} AS file") for scan in scans)
-    return files.selectExpr("concat_ws(':', count(*), sum(CAST(file AS DECIMAL(20))))").first()[0]
+def file_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the path, length and modification time of all files at or below ``paths``."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(digest_of("xxhash64(path, length, modificationTime)")).first()[0]
 
 
 def file_count(rows: DataFrame) -> int:

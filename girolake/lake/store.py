@@ -76,13 +76,16 @@ class TableStore:
             if table not in self:
                 raise KeyError(f"{self.root} has no table {table}")
             table = self.tables[table]
-        schema = StructType.fromJson(table.schema)
-        paths = [f"{self.root}/{folder}" for folder in table.folders]
+        schema, paths = StructType.fromJson(table.schema), self.paths(table)
         if not table.properties.get("month_of"):
             return self.spark.read.schema(schema).parquet(*paths)
         rows = self.spark.read.schema(schema.add(MONTH, "date")).parquet(*paths)
         return rows if with_month else rows.drop(MONTH)
 
+    def paths(self, table: Table) -> list[str]:
+        """The full paths of a table's folders."""
+        return [f"{self.root}/{folder}" for folder in table.folders]
+
     def write(self, name: str, rows: DataFrame, **properties: Any) -> Table:
         """Write rows that will replace the table ``name`` once they are published.
 

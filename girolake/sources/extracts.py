@@ -1,14 +1,15 @@
 """Reading a folder of Parquet extracts, where each table is a file or folder ``<name>.parquet``."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from girolake.functions import columns, literal, row_hash
+from girolake.functions import columns, digest_of, literal, row_hash
 from girolake.lake.files import Location, file_fingerprint
 from girolake.lake.store import TableStore
 from girolake.operators.reshape import union_all
@@ -39,30 +40,33 @@ class RawInput:
 
     def readers(self, spark: SparkSession) -> dict[str, Callable[[], DataFrame]]:
         """For each raw table, a function that opens it."""
-
-        def read(source: Source) -> DataFrame:
-            return union_all(scan.drop("extract_date") for scan in self._scans(spark, source))
-
         readers = {}
         for source in SOURCES.values():
-            readers[source.name] = partial(read, source)
+            readers[source.name] = partial(self._read, spark, source)
             readers[source.changes] = partial(read_changes, spark, self.folders[0], source)
         return readers
 
-    def fingerprint(self, spark: SparkSession, sources: Iterable[Source]) -> str:
-        """A text that changes whenever a file of these sources is added, removed or rewritten."""
-        return file_fingerprint([scan for source in sources for scan in self._scans(spark, source)])
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A text that changes whenever a file of the input is added, removed or rewritten."""
+        later = SOURCES.values() if self.through else ()
+        paths = [_path(self.folders[0], source.changes) for source in later]
+        for store, name in product(self._stores(spark), SOURCES):
+            paths += store.paths(store.tables[name]) if name in store else [_path(store.root, name)]
+        return file_fingerprint(spark, paths)
 
-    def _scans(self, spark: SparkSession, source: Source) -> list[DataFrame]:
-        stores = (TableStore(spark, folder) for folder in self.folders)
-        scans = [
+    def _read(self, spark: SparkSession, source: Source) -> DataFrame:
+        parts = [
             each.read(source.name) if source.name in each else read_full(spark, each.root, source)
-            for each in stores
+            for each in self._stores(spark)
         ]
         if self.through:
             later = read_changes(spark, self.folders[0], source)
-            scans.append(later.where(f"extract_date <= {literal(self.through)}"))
-        return scans
+            in_time = later.where(f"extract_date <= {literal(self.through)}")
+            parts.append(in_time.drop("extract_date"))
+        return union_all(parts)
+
+    def _stores(self, spark: SparkSession) -> list[TableStore]:
+        return [TableStore(spark, folder) for folder in self.folders]
 
 
 @dataclass(frozen=True)
@@ -73,51 +77,49 @@ class Extract:
         day: None for the full extract.
         tables: The rows of each source.
         folder: The folder of extracts that it belongs to, if any.
-        known_digest: The result of :meth:`digest`, where that has been computed before.
+        files: A fingerprint of the files that hold its rows, if it lies in files.
     """
 
     day: date | None
     tables: Mapping[str, DataFrame]
     folder: str | None = None
-    known_digest: str | None = None
+    files: str | None = None
 
     def digest(self) -> str:
         """A text that changes with the rows, but not with their order or their files."""
-        if self.known_digest is not None:
-            return self.known_digest
-        undated = (rows.selectExpr("*", "date(NULL) extract_date") for rows in self.tables.values())
-        return _digests(undated).get(None, "")
+        tables = self.tables.values()
+        hashes = union_all(rows.select(*columns(hash=row_hash(rows.columns))) for rows in tables)
+        return hashes.selectExpr(digest_of("hash")).first()[0]
 
 
 def read_full(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """The full extract of a source."""
-    return spark.read.schema(source.schema).parquet(f"{folder}/{source.name}.parquet")
+    return spark.read.schema(source.schema).parquet(_path(folder, source.name))
 
 
 def read_changes(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """All later extracts of a source, each row with its ``extract_date``."""
     schema = StructType([*source.schema, StructField("extract_date", DateType())])
-    return spark.read.schema(schema).parquet(f"{folder}/{source.changes}.parquet")
+    return spark.read.schema(schema).parquet(_path(folder, source.changes))
 
 
-def list_extracts(
-    spark: SparkSession, folder: str, sources: Sequence[Source], full_digest: str | None = None
-) -> list[Extract]:
-    """The full extract, then each later one by date. Only dates and digests are fetched."""
+def list_extracts(spark: SparkSession, folder: str, sources: Sequence[Source]) -> list[Extract]:
+    """The full extract, then each later one by date. No column is read but that of the dates."""
     full = {source.name: read_full(spark, folder, source) for source in sources}
+    full_files = file_fingerprint(spark, [_path(folder, name) for name in full])
+
     changes = {source.name: read_changes(spark, folder, source) for source in sources}
-    digests = _digests(changes.values())
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    dated = union_all(rows.select(*columns("extract_date", file=file)) for rows in changes.values())
+    files = dated.distinct().groupBy("extract_date").agg(*columns(digest_of("file"))).collect()
 
-    def delivered_on(day: date) -> Extract:
+    def delivered(day: date, its_files: str) -> Extract:
         on_day = f"extract_date = {literal(day)}"
         tables = {name: rows.where(on_day).drop("extract_date") for name, rows in changes.items()}
-        return Extract(day, tables, folder, digests[day])
+        return Extract(day, tables, folder, its_files)
 
-    return [Extract(None, full, folder, full_digest), *map(delivered_on, sorted(digests))]
+    return [Extract(None, full, folder, full_files), *starmap(delivered, sorted(files))]
 
 
-def _digests(tables: Iterable[DataFrame]) -> dict[date | None, str]:
-    """The number of rows and the sum of their hashes per ``extract_date``, the last column."""
-    hashed = (t.select(*columns("extract_date", hash=row_hash(t.columns[:-1]))) for t in tables)
-    digest = "concat(count(*), ':', sum(CAST(hash AS DECIMAL(20, 0))))"
-    return dict(union_all(hashed).groupBy("extract_date").agg(*columns(digest)).collect())
+def _path(folder: str, table: str) -> str:
+    return f"{folder}/{table}.parquet"
