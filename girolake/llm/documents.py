@@ -19,6 +19,9 @@ TEXT_HASH = "xxhash64(text)"
 
 WHITESPACE = " \t\n\v\f\r"
 
+# The bitmap of `split_by_mention` has at most this many words of 64 bits, whatever the corpus.
+_BITMAP_WORDS = 1 << 21
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, ``text`` and the ``KEY`` of each row."""
@@ -46,6 +49,28 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return _unpack(joined, found, [name for name in findings.columns if name not in KEY])
 
 
+def split_by_mention(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``KEY`` may be in ``findings``, and those whose key certainly is not.
+
+    A broadcast bitmap of bounded size tells them apart, so the second kind needs no shuffle. With
+    hundreds of millions of findings it fills up, and ever more rows are of the first kind.
+    """
+
+    def place(key: str) -> tuple[str, str]:
+        word = f"pmod(xxhash64({key}) >> 6, {_BITMAP_WORDS})"
+        return word, f"shiftleft(1L, int(xxhash64({key}) & 63))"
+
+    marks = unused_name(docs)
+    word, bit = place(", ".join(KEY))
+    bitmap = findings.groupBy(*columns(word=word)).agg(*columns(bits=f"bit_or({bit})"))
+    packed = F.broadcast(bitmap.select(F.struct("*").alias(marks)))
+
+    word, bit = place(f"{DOC}, {TEXT_HASH}")
+    marked = docs.join(packed, F.expr(f"{word} = {marks}.word"), "left")
+    is_marked = f"(({marks}.bits & {bit}) != 0)"
+    return tuple(marked.where(f"{is_marked} IS {how}").drop(marks) for how in ("TRUE", "NOT TRUE"))
+
+
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a costly struct as columns.
 

@@ -31,6 +31,7 @@ from girolake.llm.documents import (
     KEY,
     attach,
     keyed_texts,
+    split_by_mention,
     unused_name,
     with_fields,
     without_repeats,
@@ -176,7 +177,8 @@ def _placed(memberships: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Add a text of each row. It is smaller than the set, so tasks are sent texts."""
-    return texts.join(members, KEY).dropDuplicates(["node"]).drop(*KEY, "doc_id")
+    candidates, _ = split_by_mention(texts, members)
+    return candidates.join(members, KEY).dropDuplicates(["node"]).drop(*KEY, "doc_id")
 
 
 def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
