@@ -12,11 +12,11 @@ formed only within blocks of rows that could reach it:
    spanning forest of the links and their number per row, never the pairs themselves.
 
 Equal sets are one row, so a billion copies cost no comparison. Shingles and sets are identified
-by 64-bit hashes; apart from that nothing is estimated.
+by 64-bit hashes; apart from that nothing is estimated. Aggregates are stored before they are
+joined, because only then can adaptive execution split a crowded column, block or group.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -39,7 +39,6 @@ from girolake.llm.documents import (
 from girolake.llm.incidence import lowest_reachable, overlap_counts
 from girolake.llm.shingles import count_shingles, rarest, set_hash, shingle_sets
 from girolake.operators.components import connected_components
-from girolake.operators.joins import lookup
 
 _ROW = pa.struct({"node": pa.int64(), "size": pa.int64(), "prefix": pa.list_(pa.int64())})
 
@@ -101,7 +100,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARI
         placed = _placed(_memberships(rows, similarity), similarity).join(sets, "node")
         members = placed.selectExpr("node", "blocks", "copies", "first.doc", "first.text_hash")
         links = cut_lineage(_links(_with_text(cut_lineage(members), texts), similarity))
-        return cut_lineage(_grouped(documents, sets, links, sized_by=rows), lasting=True)
+        return cut_lineage(_grouped(documents, sets, links), lasting=True)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
@@ -145,7 +144,6 @@ def _memberships(rows: DataFrame, similarity: Similarity) -> DataFrame:
     counted = entries.groupBy("shingle").agg(
         *columns(lowest="min(node)", highest="max(node)", holders="count(*)")
     )
-    # Joined as a stored table, so that adaptive execution can split a crowded column.
     shared = cut_lineage(counted.where("lowest < highest").drop("highest"))
 
     place = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)"
@@ -165,11 +163,10 @@ def _placed(memberships: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row that is not alone in them, its ``blocks`` with their numbers of panels."""
     load = f"greatest(count(*) / {similarity.panel_rows}, sum(size) / {similarity.panel_entries})"
     blocks = memberships.groupBy("block").agg(
-        *columns(panels=f"if(count(*) > 1, least(ceil({load}), count(*)), 0)")
+        *columns(members="count(*)", panels=f"least(ceil({load}), count(*))")
     )
     return (
-        lookup(memberships, blocks, key="block", row_id="node")
-        .where("panels > 0")
+        memberships.join(cut_lineage(blocks.where("members > 1")), "block")
         .groupBy("node")
         .agg(*columns(blocks="collect_list(struct(block, panels))"))
     )
@@ -216,19 +213,17 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _grouped(
-    documents: DataFrame, sets: DataFrame, links: DataFrame, sized_by: DataFrame
-) -> DataFrame:
+def _grouped(documents: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """Join up the forests, and hand each set's group and links to the documents that have it."""
     components = connected_components(links.select(*columns(a="node", b="root")))
     partners = links.groupBy("node").agg(*columns(partners="sum(links)"))
-    labelled = cut_lineage(sets.join(components.join(partners, "node"), "node", "left"))
-    linked = labelled.where("component IS NOT NULL")
-    heads = linked.groupBy("component").agg(*columns(head="min(first)"))
-    outcomes = lookup(labelled, heads, key="component", row_id="node").select(
+    linked = sets.select("node", "first").join(components, "node")
+    heads = cut_lineage(linked.groupBy("component").agg(*columns(head="min(first)")))
+    found = components.join(heads, "component").join(partners, "node")
+    outcomes = sets.join(found, "node", "left").select(
         *columns("node", head="coalesce(head, first)", links="copies - 1 + coalesce(partners, 0)")
     )
-    return lookup(documents, outcomes, "node", "xxhash64(doc, text_hash)", sized_by).select(
+    return documents.join(cut_lineage(outcomes), "node", "left").select(
         *columns(
             *KEY,
             "doc_id",
