@@ -10,6 +10,8 @@ formed only within blocks of rows that could reach it:
    copies mostly name the same one, so a row is in few blocks, and most rows are in none.
 3. A block is cut into panels of bounded size, and one task multiplies two panels. It reports a
    spanning forest of the links and their number per row, never the pairs themselves.
+4. Each panel first meets only itself and its block's first one, which joins up a large group of
+   near copies in linear time. Only the rows that stay apart from that group meet all the others.
 
 Equal sets are one row, so a billion copies cost no comparison. Shingles and sets are identified
 by 64-bit hashes; apart from that nothing is estimated. Aggregates are stored before they are
@@ -41,6 +43,7 @@ from girolake.llm.shingles import count_shingles, rarest, set_hash, shingle_sets
 from girolake.operators.components import connected_components
 
 _ROW = pa.struct({"node": pa.int64(), "size": pa.int64(), "prefix": pa.list_(pa.int64())})
+_ALL_PANELS = "sequence(0, panels - 1)"
 
 
 @dataclass(frozen=True)
@@ -78,11 +81,15 @@ class Similarity:
 DEFAULT_SIMILARITY = Similarity()
 
 
-def similarity_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, count_links: bool = False
+) -> DataFrame:
     """One row per document with the group of all that it reaches through links.
 
     Returns ``doc_id``, the size of its set as ``n_shingles``, the lowest id of its group as
-    ``component_id``, ``n_links`` to other documents, and whether it ``is_first`` in its group.
+    ``component_id``, and whether it ``is_first`` in its group. ``count_links`` adds ``n_links``,
+    the number of documents that it links with. That takes the whole product of every block, which
+    grows with the square of the number of different sets in a group.
 
     Words are separated by ASCII white space, and A-Z count as a-z. A null text, like any without
     words, links with nothing. Repeated rows count once. Documents without an id link like the
@@ -99,8 +106,16 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARI
         )
         placed = _placed(_memberships(rows, similarity), similarity).join(sets, "node")
         members = placed.selectExpr("node", "blocks", "copies", "first.doc", "first.text_hash")
-        links = cut_lineage(_links(_with_text(cut_lineage(members), texts), similarity))
-        return cut_lineage(_grouped(documents, sets, links), lasting=True)
+        seated = _seated(cut_lineage(_with_text(cut_lineage(members), texts)))
+
+        opposite = _ALL_PANELS if count_links else f"if(panel = 0, {_ALL_PANELS}, array(0, panel))"
+        links = _links(seated.withColumn("opposite", F.expr(opposite)), similarity)
+        components = connected_components(links.select(*columns(a="node", b="root")))
+        if not count_links:
+            components = _completed(components, seated, similarity)
+
+        groups = _grouped(documents, sets, links, components)
+        return cut_lineage(groups if count_links else groups.drop("n_links"), lasting=True)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
@@ -178,8 +193,16 @@ def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
     return candidates.join(members, KEY).dropDuplicates(["node"]).drop(*KEY, "doc_id")
 
 
-def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Multiply every two panels of a block; a pair of rows counts in its lowest common block.
+def _seated(members: DataFrame) -> DataFrame:
+    """Each row once per ``block``, with its ``panel`` there and its ``lower_blocks``."""
+    return members.selectExpr("*", "inline(blocks)").select(
+        *columns("node", "copies", "text", "block", "panels", panel="pmod(node, panels)"),
+        *columns(lower_blocks="filter(blocks.block, other -> other < block)"),
+    )
+
+
+def _links(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Multiply each panel with its ``opposite`` ones; two rows link in their lowest common block.
 
     For each row with links in a product: the ``root`` of its part of the forest, and how many
     documents it links with there.
@@ -200,26 +223,55 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
         found = {"node": nodes, "root": nodes[lowest_reachable(linked)], "links": linked @ copies}
         return pa.table(found).filter(linked.any(axis=1))
 
-    return (
-        members.selectExpr("*", "inline(blocks)")
-        .select(
-            *columns("node", "copies", "text", "block", "panels", panel="pmod(node, panels)"),
-            *columns(lower_blocks="filter(blocks.block, b -> b < block)"),
-        )
-        .selectExpr("*", "explode(sequence(0, panels - 1)) AS other")
+    return cut_lineage(
+        seated.selectExpr("* EXCEPT (opposite)", "explode(opposite) AS other")
         .select(*columns("*", left="least(panel, other)", right="greatest(panel, other)"))
         .groupBy("block", "left", "right")
         .applyInArrow(multiply, "node long, root long, links long")
     )
 
 
-def _grouped(documents: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Join up the forests, and hand each set's group and links to the documents that have it."""
-    components = connected_components(links.select(*columns(a="node", b="root")))
+def _completed(components: DataFrame, seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the components that are linked only between panels which have not met yet.
+
+    Two rows of a block's largest component need not be compared. The other rows get the first
+    panels of a new layout, and only those are multiplied with all.
+    """
+    large = seated.where("panels > 2").join(components, "node", "left")
+    large = large.withColumn("component", F.coalesce("component", "node"))
+    layouts = (
+        large.groupBy("block", "panels", "component")
+        .agg(*columns(members="count(*)"))
+        .groupBy("block")
+        .agg(
+            *columns(
+                main="max(struct(members, component)).component",
+                within="ceil(max(panels) * max(members) / sum(members))",
+                apart="ceil(max(panels) * (sum(members) - max(members)) / sum(members))",
+            )
+        )
+    )
+    unfinished = cut_lineage(layouts.where("apart > 0"))
+    if unfinished.isEmpty():
+        return components
+
+    panel = "if(component = main, apart + pmod(node, within), pmod(node, apart))"
+    opposite = "sequence(0, if(component = main, apart, apart + within) - 1)"
+    reseated = large.join(unfinished, "block").select(
+        *columns("node", "copies", "text", "block", "lower_blocks", panel=panel, opposite=opposite)
+    )
+    further = _links(reseated, similarity).select("node", "root")
+    return connected_components(components.union(further).toDF("a", "b"))
+
+
+def _grouped(
+    documents: DataFrame, sets: DataFrame, links: DataFrame, components: DataFrame
+) -> DataFrame:
+    """Hand each set's group and links to the documents that have it."""
     partners = links.groupBy("node").agg(*columns(partners="sum(links)"))
     linked = sets.select("node", "first").join(components, "node")
     heads = cut_lineage(linked.groupBy("component").agg(*columns(head="min(first)")))
-    found = components.join(heads, "component").join(partners, "node")
+    found = components.join(heads, "component").join(partners, "node", "left")
     outcomes = sets.join(found, "node", "left").select(
         *columns("node", head="coalesce(head, first)", links="copies - 1 + coalesce(partners, 0)")
     )

@@ -91,7 +91,7 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group, where links need a similarity of 0.85 on shingles of four words."""
     groups = similarity_groups(read_table(spark, folder), Similarity(4, 0.85))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

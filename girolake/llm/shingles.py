@@ -13,8 +13,8 @@ from girolake.llm.words import folding, hash_windows, split_words, text_blocks
 
 _FOLDING = folding(WHITESPACE, ignore_case=True)
 
-# The counters of all tasks are added up in this many separate strips.
-_STRIPS = 64
+# The counters of all tasks are added up in strips of at least 2 to this power.
+_MIN_STRIP_BITS = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -44,18 +44,20 @@ def count_shingles(texts: DataFrame, width: int, bits: int) -> np.ndarray:
 
     The size of the table is fixed whatever the corpus, so it may be sent to every executor.
     """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strip_size = 1 << max(bits - tasks.bit_length(), _MIN_STRIP_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for shingles in shingle_sets(batch["text"], width):
                 counters[_counter(shingles, counters)] += 1
-        for strip, counts in enumerate(counters.reshape(_STRIPS, -1)):
+        for strip, counts in enumerate(counters.reshape(-1, strip_size)):
             if counts.any():
                 yield _strip(strip, counts)
 
     def add_up(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << bits) // _STRIPS, np.int64)
+        total = np.zeros(strip_size, np.int64)
         for batch in parts:
             for counts in batch["counts"]:
                 total += np.frombuffer(counts.as_buffer(), np.int32)
@@ -63,7 +65,7 @@ def count_shingles(texts: DataFrame, width: int, bits: int) -> np.ndarray:
 
     schema = "strip long, counts binary"
     strips = texts.select("text").mapInArrow(count, schema)
-    sketch = np.zeros((_STRIPS, (1 << bits) // _STRIPS), np.int32)
+    sketch = np.zeros(1 << bits, np.int32).reshape(-1, strip_size)
     for strip, counts in strips.groupBy("strip").applyInArrow(add_up, schema).collect():
         sketch[strip] = np.frombuffer(counts, np.int32)
     return sketch.ravel()

@@ -26,6 +26,5 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id,
        size AS n_shingles,
-       (SELECT min(reached) FROM reachable WHERE doc_id = set_sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM similar_pairs WHERE a = doc_id) AS n_links
+       (SELECT min(reached) FROM reachable WHERE doc_id = set_sizes.doc_id) AS component_id
 FROM set_sizes

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from girolake.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
 from girolake.llm.queries import near_duplicate_groups
 from tests.llm.corpus import (
@@ -37,17 +39,20 @@ def hard_texts() -> list[str | None]:
     return [*map(" ".join, made), None, "", " \n", "a b", "A\tB", "a b c", "É", "é", "x " * 99]
 
 
-def test_links_and_groups_are_exact_with_many_small_panels(spark):
+@pytest.mark.parametrize(("count_links", "panel_rows"), [(True, 40), (False, 6)])
+def test_links_and_groups_are_exact_with_many_small_panels(spark, count_links, panel_rows):
     sets = {doc_id: shingles(text, 4) for doc_id, text in enumerate(hard_texts())}
     links = {
         a: {b for b, two in sets.items() if 100 * len(one & two) >= 85 * len(one | two) > 0} - {a}
         for a, one in sets.items()
     }
-    similarity = Similarity(4, 0.85, slack=0.1, sketch_bits=10, panel_rows=40, panel_entries=4000)
-    rows = keyed(similarity_groups(documents(spark, enumerate(hard_texts())), similarity), "doc_id")
+    similarity = Similarity(4, 0.85, 0.1, sketch_bits=10, panel_rows=panel_rows, panel_entries=4000)
+    docs = documents(spark, enumerate(hard_texts()))
+    rows = keyed(similarity_groups(docs, similarity, count_links), "doc_id")
 
-    assert {n: (r["n_shingles"], r["n_links"], r["component_id"]) for n, r in rows.items()} == {
-        n: (len(sets[n]), len(links[n]), lowest) for n, lowest in lowest_linked(links).items()
+    assert {n: (r["n_shingles"], r.get("n_links"), r["component_id"]) for n, r in rows.items()} == {
+        n: (len(sets[n]), len(links[n]) if count_links else None, lowest)
+        for n, lowest in lowest_linked(links).items()
     }
 
 
