@@ -28,6 +28,7 @@ from girolake.llm.documents import (
     attach,
     gaps,
     keyed_texts,
+    split_by_mention,
     unused_name,
     with_fields,
     without_spans,
@@ -111,9 +112,12 @@ def decontaminate(
     """
     found = unused_name(docs)
     verdict = f"struct(spans, n_hit > {max_hit_share}D * n_words AS is_spoilt) AS {found}"
-    hits = find_contamination(docs, items, limits).where("n_hit > 0").selectExpr(*KEY, verdict)
-    kept = attach(docs, cut_lineage(hits)).where(f"{found}.is_spoilt IS NOT TRUE")
-    return kept.withColumn("text", F.expr(without_spans("text", f"{found}.spans"))).drop(found)
+    findings = find_contamination(docs, items, limits)
+    hits = cut_lineage(findings.where("n_hit > 0").selectExpr(*KEY, verdict))
+    suspects, clean = split_by_mention(docs, hits)
+    kept = attach(suspects, hits).where(f"{found}.is_spoilt IS NOT TRUE")
+    shortened = kept.withColumn("text", F.expr(without_spans("text", f"{found}.spans")))
+    return clean.union(shortened.drop(found))
 
 
 @dataclass(frozen=True)
