@@ -11,7 +11,7 @@ Operators shuffle narrow rows under ``KEY`` and meet the texts again only once,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from girolake.functions import columns, let
+from girolake.functions import columns, let, row_hash
 
 KEY = ["doc", "text_hash"]
 DOC = f"coalesce(doc_id, {2**63 - 1}L)"
@@ -28,16 +28,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*columns("doc_id", "text", doc=DOC, text_hash=TEXT_HASH))
 
 
-def row_hash(docs: DataFrame) -> str:
+def whole_row_hash(docs: DataFrame) -> str:
     """A hash of all columns, to put rows in an order that does not depend on their storage."""
     names = (f"`{name.replace('`', '``')}`" for name in docs.columns)
-    return f"xxhash64({', '.join(f'isnull({name}), string({name})' for name in names)})"
+    return row_hash(f"string({name})" for name in names)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """One row per document: the one with the highest :func:`row_hash`."""
+    """One row per document: the one with the highest :func:`whole_row_hash`."""
     place = unused_name(docs)
-    number = f"row_number() OVER (PARTITION BY {DOC}, {TEXT_HASH} ORDER BY {row_hash(docs)} DESC)"
+    order = f"{whole_row_hash(docs)} DESC"
+    number = f"row_number() OVER (PARTITION BY {DOC}, {TEXT_HASH} ORDER BY {order})"
     return docs.withColumn(place, F.expr(number)).where(f"{place} = 1").drop(place)
 
 

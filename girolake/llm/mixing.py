@@ -21,8 +21,8 @@ from girolake.llm.documents import (
     TEXT_HASH,
     WHITESPACE,
     attach,
-    row_hash,
     unused_name,
+    whole_row_hash,
     without_repeats,
 )
 from girolake.operators.versions import greatest
@@ -93,7 +93,7 @@ def _drawn(docs: DataFrame, quality: str, seed: int) -> DataFrame:
         words=f"array_remove(split(coalesce(text, ''), {literal(f'[{WHITESPACE}]+')}), '')",
     )
     measured = docs.select(
-        *columns("doc_id", "source", doc=DOC, text_hash=TEXT_HASH, row_hash=row_hash(docs)),
+        *columns("doc_id", "source", doc=DOC, text_hash=TEXT_HASH, row_hash=whole_row_hash(docs)),
         F.expr(f"inline(array({measures}))"),
     )
     uniform = f"(shiftrightunsigned(xxhash64({seed}L, doc, text_hash), 11) + 1) / {2**53}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from girolake.functions import columns, let
 from girolake.lake.scratch import cut_lineage
-from girolake.llm.documents import DOC, row_hash, unused_name, with_fields
+from girolake.llm.documents import DOC, unused_name, whole_row_hash, with_fields
 from girolake.llm.feistel import Feistel
 
 # Spark's monotonically increasing id is the task's number times this, plus the row's in the task.
@@ -62,7 +62,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     a huge group of them over many ranges.
     """
     local = unused_name(docs)
-    order = columns(DOC, row_hash(docs), local)
+    order = columns(DOC, whole_row_hash(docs), local)
     ranged = docs.withColumn(local, F.spark_partition_id()).repartitionByRange(*order)
     stored = cut_lineage(
         ranged.sortWithinPartitions(*order).withColumn(local, F.monotonically_increasing_id())
