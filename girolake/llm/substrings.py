@@ -120,7 +120,7 @@ def _repeats(chunks: DataFrame) -> DataFrame:
     counted = chunks.groupBy("digest").agg(*columns(owner="min(doc)", copies="count(*)"))
     shared = cut_lineage(counted.where("copies > 1").drop("copies"))
     place = "row_number() OVER (PARTITION BY doc, text_hash, digest ORDER BY end_word)"
-    candidates = chunks.join(shared, "digest").distinct().repartition(*KEY)
+    candidates = chunks.join(shared, "digest").repartition(*KEY).distinct()
     return candidates.selectExpr("*", f"{place} AS place").where("doc > owner OR place > 1")
 
 
