@@ -8,6 +8,8 @@
 Operators shuffle narrow rows under ``KEY`` and meet the texts again only once, at the end.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +36,21 @@ def whole_row_hash(docs: DataFrame) -> str:
     return row_hash(f"string({name})" for name in names)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """One row per document: the one with the highest :func:`whole_row_hash`."""
-    place = unused_name(docs)
-    order = f"{whole_row_hash(docs)} DESC"
-    number = f"row_number() OVER (PARTITION BY {DOC}, {TEXT_HASH} ORDER BY {order})"
-    return docs.withColumn(place, F.expr(number)).where(f"{place} = 1").drop(place)
-
+def attach(docs: DataFrame, findings: DataFrame, drop_repeats: bool = False) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one row per ``KEY``; null where none.
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``KEY``; null where none."""
+    With ``drop_repeats``, each document keeps only its row with the highest :func:`whole_row_hash`.
+    That choice and the join share one shuffle.
+    """
     found = unused_name(docs, findings)
-    same = F.expr(f"{DOC} = {found}.doc AND {TEXT_HASH} = {found}.text_hash")
-    joined = docs.join(findings.select(F.struct("*").alias(found)), same, "left")
+    key = {f"{found}_doc": F.expr(DOC), f"{found}_text_hash": F.expr(TEXT_HASH)}
+    rows = docs.withColumns(key)
+    if drop_repeats:
+        order = f"{whole_row_hash(docs)} DESC"
+        place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})")
+        rows = rows.withColumn(found, place).where(f"{found} = 1").drop(found)
+    packed = findings.select(*KEY, F.struct("*")).toDF(*key, found)
+    joined = rows.join(packed, list(key), "left").drop(*key)
     return _unpack(joined, found, [name for name in findings.columns if name not in KEY])
 
 
@@ -102,9 +106,9 @@ def gaps(starts: str, ends: str, length: str) -> str:
 
 
 def unused_name(*tables: DataFrame) -> str:
-    """A name for a working column that none of the tables has."""
-    taken = {name.lower() for table in tables for name in table.columns}
-    return next(name for n in range(len(taken) + 1) if (name := f"_work{n}") not in taken)
+    """A name for working columns with which no column of the tables begins."""
+    taken = " ".join(name.lower() for table in tables for name in table.columns)
+    return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
 def _unpack(rows: DataFrame, packed: str, fields: list[str]) -> DataFrame:

@@ -36,7 +36,6 @@ from girolake.llm.documents import (
     split_by_mention,
     unused_name,
     with_fields,
-    without_repeats,
 )
 from girolake.llm.incidence import lowest_reachable, overlap_counts
 from girolake.llm.shingles import count_shingles, rarest, set_hash, shingle_sets
@@ -122,7 +121,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """One unchanged row for each of the :func:`similarity_groups`: that with the lowest id."""
     stays = unused_name(docs)
     verdicts = similarity_groups(docs, similarity).selectExpr(*KEY, f"is_first AS {stays}")
-    return attach(without_repeats(docs), verdicts).where(stays).drop(stays)
+    return attach(docs, verdicts, drop_repeats=True).where(stays).drop(stays)
 
 
 def _rows(texts: DataFrame, similarity: Similarity) -> DataFrame:

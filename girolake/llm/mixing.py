@@ -23,7 +23,6 @@ from girolake.llm.documents import (
     attach,
     unused_name,
     whole_row_hash,
-    without_repeats,
 )
 from girolake.operators.versions import greatest
 from girolake.operators.windows import ROW_NUMBER, Frame, Running, running_in_slices
@@ -75,7 +74,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document's row, unchanged, as many times as ``plan`` takes it."""
     copy = unused_name(docs)
     taken = plan.where("copies > 0").selectExpr(*KEY, f"sequence(1, copies) AS {copy}")
-    return attach(without_repeats(docs), taken).withColumn(copy, F.explode(copy)).drop(copy)
+    return attach(docs, taken, drop_repeats=True).withColumn(copy, F.explode(copy)).drop(copy)
 
 
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

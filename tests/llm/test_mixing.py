@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from girolake.lake.scratch import cut_lineage
 from girolake.llm.mixing import apply_mix, plan_mix, weights_in_turn
 from girolake.session import settings
 from tests.llm.corpus import assert_clashing_columns_intact, documents, with_clashing_columns
-from tests.support import keyed, records
+from tests.support import keyed, plan_of, records
 
 
 def reshared(sizes: dict, weights: dict) -> dict:
@@ -49,7 +50,10 @@ def test_sources_come_near_their_capped_targets_epoch_by_epoch(spark):
         copies = [row["copies"] for row in own]
         assert max(copies) <= min(3, min(copies) + 1)
 
-    mixed = records(apply_mix(docs, plan))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        applied = apply_mix(docs, cut_lineage(plan))
+        assert plan_of(applied).count("Exchange") == 2
+    mixed = records(applied)
     assert_clashing_columns_intact(mixed)
     taken = Counter(row["doc_id"] for row in mixed)
     assert all(taken[doc_id] == row["copies"] for doc_id, row in planned.items())
