@@ -92,14 +92,15 @@ def likeness(one: str, other: str, at_least: float = 0.0) -> str:
 
 
 def group_by_likeness(
-    docs: DataFrame, threshold: float = 0.8, spots: Spots = DEFAULT_SPOTS
+    docs: DataFrame, threshold: float = 0.8, spots: Spots = DEFAULT_SPOTS, panel_entries: int = 512
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``group_id``: the lowest id that chains of likeness lead to.
 
     Equal fingerprints are compared as one. The others meet in lists, one per rare signature and
     partition of set lengths. Each is first compared with the head of its lists, which settles a
-    group of near copies in linear time. Only those that then stand apart from a head are compared
-    with the rest of its list, so no link is lost.
+    group of near copies in linear time. Only those that then stand apart from the largest group of
+    a list are compared with the rest of it, so no link is lost. For that a list is cut into panels
+    of about ``panel_entries``, which changes no result.
 
     Texts without words are each a group of their own, and repeated rows get the same group. A
     group whose rows all lack an id has a null ``group_id``.
@@ -114,7 +115,7 @@ def group_by_likeness(
         entries = cut_lineage(_listed(sets, threshold))
 
         near_heads = _confirmed(entries.select(*columns(a="head", b="node")), sets, threshold)
-        further = _unsettled(entries, connected_components(near_heads), threshold)
+        further = _unsettled(entries, connected_components(near_heads), threshold, panel_entries)
         links = near_heads.union(_confirmed(further, sets, threshold))
 
         grouped = cut_lineage(_with_group(rows.drop("signatures"), connected_components(links)))
@@ -145,14 +146,38 @@ def _listed(sets: DataFrame, threshold: float) -> DataFrame:
     return lookup(entries, heads, key="list", row_id="node")
 
 
-def _unsettled(entries: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from one list that are in different groups so far and could still be alike."""
-    placed = cut_lineage(_with_group(_with_group(entries, components), components, "head"))
-    apart = placed.where("node_group != head_group")
+def _unsettled(
+    entries: DataFrame, components: DataFrame, threshold: float, panel_entries: int
+) -> DataFrame:
+    """Pairs from one list that are in different groups so far and could still be alike.
+
+    Heads have met all of their list already. The join key names a panel of each side, so a long
+    list is spread over many tasks.
+    """
+    placed = cut_lineage(_with_group(entries.where("node != head"), components))
+    layouts = (
+        placed.groupBy("list", "node_group")
+        .agg(*columns(members="count(*)"))
+        .groupBy("list")
+        .agg(
+            *columns(
+                main="max(struct(members, node_group)).node_group",
+                height=f"ceil((sum(members) - max(members)) / {panel_entries})",
+                width=f"ceil(sum(members) / {panel_entries})",
+            )
+        )
+    )
+    mixed = cut_lineage(placed.join(cut_lineage(layouts.where("height > 0")), "list"))
+    apart = mixed.where("node_group != main").selectExpr(
+        "*", "pmod(node, height) AS down", "explode(sequence(0, width - 1)) AS across"
+    )
+    everyone = mixed.selectExpr(
+        "*", "explode(sequence(0, height - 1)) AS down", "pmod(node, width) AS across"
+    )
     most = "least(one.remaining, other.remaining)"
     return (
         apart.alias("one")
-        .join(placed.where("node != head").alias("other"), "list")
+        .join(everyone.alias("other"), ["list", "down", "across"])
         .where("one.node_group != other.node_group")
         .where(f"{most} / (one.size + other.size - {most}) >= {threshold}D")
         .select(*columns(a="least(one.node, other.node)", b="greatest(one.node, other.node)"))
@@ -167,6 +192,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return cut_lineage(alike.select("a", "b"))
 
 
-def _with_group(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
-    labelled = rows.join(components.toDF(node, "component"), node, "left")
-    return labelled.withColumn(f"{node}_group", F.coalesce("component", node)).drop("component")
+def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = rows.join(components, "node", "left")
+    return labelled.withColumn("node_group", F.coalesce("component", "node")).drop("component")

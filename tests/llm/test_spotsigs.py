@@ -76,14 +76,16 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert one == same != other
 
 
-def test_groups_agree_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("panel_entries", [512, 2])
+def test_groups_agree_with_comparing_all_pairs(spark, panel_entries):
     sets = dict(enumerate(map(spot_signatures, texts())))
     links = {
         a: {b for b, other in sets.items() if one and 5 * len(one & other) >= 4 * len(one | other)}
         for a, one in sets.items()
     }
     rows = [*enumerate(texts()), (0, texts()[0]), (None, texts()[0])]
-    groups = group_by_likeness(with_clashing_columns(documents(spark, rows)))
+    docs = with_clashing_columns(documents(spark, rows))
+    groups = group_by_likeness(docs, panel_entries=panel_entries)
 
     assert groups.count() == len(rows)
     found = {doc_id: row["group_id"] for doc_id, row in keyed(groups.distinct(), "doc_id").items()}
