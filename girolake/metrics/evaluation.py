@@ -3,9 +3,11 @@
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girolake.functions import columns, literal, period_start
@@ -22,6 +24,8 @@ from girolake.warehouse import Warehouse
 _QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _DIMENSION_IN_FILTER = re.compile(rf"{_QUOTED_TEXT}|(\w+__\w+|metric_time)")
 
+_LONGEST_MONTH = 31
+
 
 class MetricRequestError(ValueError):
     """A request names something that does not exist, or combines things that do not go together."""
@@ -44,7 +48,7 @@ def query_metrics(
     row in the group.
 
     On a built warehouse only the files of the months in question are read, if a ``period`` of days
-    is given or ``where`` restricts the month, quarter or year of ``metric_time``.
+    is given or ``where`` restricts ``metric_time`` at any grain.
     """
     filtered_on = [name for name in _DIMENSION_IN_FILTER.findall(where or "") if name]
     shown = [*group_by, *metrics]
@@ -57,7 +61,7 @@ def query_metrics(
         rows = _rows(warehouse, subject, measures, [*group_by, *filtered_on], period)
         if where:
             _refuse_unresolved(where, rows.select(*set(filtered_on)))
-            rows = rows.where(where)
+            rows = _in_possible_months(rows.where(where), subject, where, filtered_on)
         return rows.groupBy(*group_by).agg(*columns(**measures))
 
     warehouse = warehouse.by_month()
@@ -176,6 +180,33 @@ def _refuse_unresolved(condition: str, dimensions: DataFrame) -> None:
         raise MetricRequestError(f"not a condition on dimensions: {condition}") from error
 
 
+def _in_possible_months(
+    rows: DataFrame, subject: Subject, condition: str, filtered_on: Iterable[str]
+) -> DataFrame:
+    """Leave out the months in which no day meets a condition on days or weeks.
+
+    That takes no row away which meets it, but Spark can decide it from the partition column.
+    """
+    grains = {name: grain for name in filtered_on if (grain := subject.dimensions[name].grain)}
+    if not grains or MONTH not in rows.columns:
+        return rows
+
+    def on_day(number: int) -> Column:
+        def renamed(match: re.Match) -> str:
+            return f"{match[0]}_on_{number}" if match[1] in grains else match[0]
+
+        return F.expr(_DIMENSION_IN_FILTER.sub(renamed, condition))
+
+    days = {n: f"least(date_add({MONTH}, {n}), last_day({MONTH}))" for n in range(_LONGEST_MONTH)}
+    supposed = {
+        f"{name}_on_{number}": period_start(day, grain)
+        for name, grain in grains.items()
+        for number, day in days.items()
+    }
+    on_any_day = reduce(or_, map(on_day, days))
+    return rows.select(*columns("*", **supposed)).where(on_any_day).drop(*supposed)
+
+
 def _rows(
     warehouse: Warehouse,
     subject: Subject,
@@ -198,6 +229,10 @@ def _rows(
         details = warehouse[other].select(*columns(key, **expressions))
         if key == subject.row_id:
             rows = rows.join(details, key, "left")
+        elif MONTH in rows.columns and warehouse.is_stored(other):
+            # Looking for crowded keys would read every month, and Spark splits a join of two scans.
+            with assuming_no_crowds():
+                rows = lookup(rows, details, key, subject.row_id)
         else:
             rows = lookup(rows, details, key, subject.row_id, warehouse[subject.sized_by])
     return rows

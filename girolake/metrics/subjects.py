@@ -18,11 +18,13 @@ class Dimension:
 
     ``via`` names that table and the key that the two share. ``by_month`` gives the same value from
     the partition column of a stored table, so that a filter on it skips the other months' files.
+    Where the month only narrows the value down, ``grain`` is the period that it starts.
     """
 
     expression: str
     via: tuple[str, str] | None = None
     by_month: str | None = None
+    grain: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,13 +56,15 @@ def _periods(name: str, day: str, finest: str = "day") -> dict[str, Dimension]:
 
 def _own_periods(instant: str, *names: str) -> dict[str, Dimension]:
     """The time that dates the subject's rows, under each of its names and at each grain."""
-    dimensions = {}
-    for name in names:
-        dimensions |= _periods(name, utc_day(instant))
-        for grain in GRAINS[GRAINS.index("month") :]:
-            plain = dimensions[f"{name}__{grain}"]
-            dimensions[f"{name}__{grain}"] = replace(plain, by_month=period_start(MONTH, grain))
-    return dimensions
+
+    def at(grain: str) -> Dimension:
+        start = period_start(utc_day(instant), grain)
+        if GRAINS.index(grain) < GRAINS.index("month"):
+            return Dimension(start, grain=grain)
+        return Dimension(start, by_month=period_start(MONTH, grain))
+
+    endings = {"": at("day")} | {f"__{grain}": at(grain) for grain in GRAINS}
+    return {name + ending: own for name in names for ending, own in endings.items()}
 
 
 _CORRIDOR = _attributes(

@@ -68,7 +68,7 @@ def find_crowds(rows: DataFrame, key: str) -> Crowds:
 
 @contextmanager
 def assuming_no_crowds() -> Iterator[None]:
-    """Start no search within the block, for plans that are only checked and never run."""
+    """Start no search within the block, for plans that never run or that Spark splits itself."""
     token = _is_searching.set(False)
     try:
         yield

@@ -80,7 +80,7 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if name in self._skipped and not self._is_stored(name):
+            if name in self._skipped and not self.is_stored(name):
                 raise BlockedError(f"{name} was skipped at the gate and has no earlier table")
             rows = self._given[name]() if name in self._given else self.define(name)
             self._opened[name] = rows if self._shows_months else rows.drop(MONTH)
@@ -91,7 +91,7 @@ class Warehouse:
         if name not in MODELS:
             raise KeyError(f"no table or model is called {name}")
         model = MODELS[name]
-        if model.covered_by and self._is_stored(model.covered_by):
+        if model.covered_by and self.is_stored(model.covered_by):
             return self[model.covered_by]
         context = {"spark": self.spark, "calendar": self.calendar}
         return model.define(*(context.get(need) or self[need] for need in model.parameters))
@@ -107,7 +107,7 @@ class Warehouse:
         self.expose(words & {*MODELS, *self._given})
         return self.spark.sql(query)
 
-    def _is_stored(self, name: str) -> bool:
+    def is_stored(self, name: str) -> bool:
         """Whether a model is given, or is a view of tables that are."""
         model = MODELS[name]
-        return name in self._given or (model.is_view and all(map(self._is_stored, model.parents)))
+        return name in self._given or (model.is_view and all(map(self.is_stored, model.parents)))

@@ -1,10 +1,12 @@
 """Requests to the metric layer."""
 
 import re
+import shutil
 
 import pytest
 
 from girolake import plain_sql
+from girolake.lake.store import MONTH
 from girolake.metrics import (
     METRICS,
     MetricRequestError,
@@ -107,6 +109,56 @@ def test_a_request_for_one_month_reads_only_its_files(spark, regular, built, mar
     assert_same(answer, query_metrics(Warehouse.open(spark, regular), metrics, where=by_day))
 
 
+@pytest.mark.parametrize(
+    "where",
+    [
+        "metric_time BETWEEN '2026-03-01' AND '2026-04-02' AND user__is_repeat_user",
+        "metric_time__week = DATE '2026-03-30'",
+        "`metric_time__day` IN (DATE '2026-03-31', DATE '2026-04-30') -- month ends",
+    ],
+)
+def test_a_filter_on_days_or_weeks_opens_only_their_months(spark, regular, built, tmp_path, where):
+    copy = shutil.copytree(built, tmp_path / "warehouse")
+    months = set(copy.glob(f"**/{MONTH}=*/*.parquet"))
+    others = months - set(copy.glob(f"**/{MONTH}=2026-0[34]-01/*.parquet"))
+    assert others
+    for file in others:
+        file.write_text("corrupted for the test, so that reading it fails")
+
+    metrics = ["payments_count", "tpv_usd", "payout_attempts"]
+    stored, raw = (
+        query_metrics(Warehouse.open(spark, folder), metrics, ["metric_time__month"], where)
+        for folder in (str(copy), regular)
+    )
+    answer = stored.toArrow()
+    assert answer.num_rows == 2
+    assert_same(answer, raw)
+
+
+def test_a_day_that_is_only_one_alternative_skips_no_month(spark, regular, built):
+    where = "metric_time = DATE '2026-03-05' OR payment_method__method = 'CARD'"
+    stored, raw = (
+        query_metrics(Warehouse.open(spark, folder), ["payments_count"], ["metric_time"], where)
+        for folder in (built, regular)
+    )
+    assert_same(stored, raw)
+
+
+def test_spark_splits_crowded_senders_of_stored_tables(spark, built):
+    splitting_all = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with settings(spark, splitting_all):
+        stored = Warehouse.open(spark, built)
+        answer = query_metrics(stored, ["active_senders"], ["user__cohort_month"])
+        answer.collect()
+        assert "skew=true" in plan_of(answer)
+
+
 def test_validation_starts_no_job(spark, warehouse):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = set(jobs())
