@@ -150,8 +150,9 @@ def _tree_paths(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
 
 
 def _with_features(examples: DataFrame, features: list[str]) -> DataFrame:
+    """Stored, so that a fit does not send all these expressions along with every iteration."""
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    return examples.select("label", vector.alias("features"))
+    return cut_lineage(examples.select("label", vector.alias("features")))
 
 
 def _holds(rule: Rule) -> str:
