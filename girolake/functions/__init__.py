@@ -21,6 +21,7 @@ from girolake.functions.expressions import (
     literal,
     one_of,
     row_hash,
+    short_key,
     translate,
 )
 from girolake.functions.money import ratio, total, total_or_zero, total_where
@@ -41,6 +42,7 @@ __all__ = [
     "period_start",
     "ratio",
     "row_hash",
+    "short_key",
     "start_of",
     "strip",
     "surrogate_key",
