@@ -126,9 +126,10 @@ class DefectMonitor(IncrementalJob):
         """One row per check that one of these payments or receipts fails now."""
         history = self._history
         transfers = history.trf_transfers(payment_ids)
-        payments = fct_payments(history.stg_payments(payment_ids), transfers)
+        # Both sides of these joins grow with the extract, so neither may be broadcast.
+        payments = fct_payments(history.stg_payments(payment_ids), transfers.hint("merge"))
         links = receipts.select("receipt_id", "disbursement_id")
-        payouts = lookup(links, disbursements, "disbursement_id", "receipt_id")
+        payouts = lookup(links, disbursements.hint("merge"), "disbursement_id", "receipt_id")
         populations = {
             "TRANSFERS": ("payment", transfers),
             "SUCCESSFUL_PAYMENTS": ("payment", payments.where("is_successful")),

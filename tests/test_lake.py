@@ -147,3 +147,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_looked_up_keys_go_to_their_buckets_and_are_not_broadcast(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    log = VersionLog(store, "numbers", ["key"], ["value"])
+    store.publish(log.add(pairs(spark, a=5, b=1)))
+
+    found = log.versions(among=cut_lineage(pairs(spark, a=0, c=0).select("key")))
+    assert content(found) == {"a": 5}
+    assert not any(step in plan_of(found) for step in ("Broadcast", "Sort"))
