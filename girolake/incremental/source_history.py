@@ -79,12 +79,14 @@ class SourceHistory:
 
     def trf_transfers(self, scope: DataFrame | None = None) -> DataFrame:
         """The transfer of each ``payment_id`` that has one."""
-        payments, receipts = self.stg_payments(scope), self.stg_receipts(scope)
+        # Both sides of these joins grow with the data, so neither may be broadcast.
+        payments, receipts = self.stg_payments(scope).hint("merge"), self.stg_receipts(scope)
         if scope is None:
             rough_receipts = self.logs["receipts"].versions()
-            return trf_transfers(payments, receipts, self.stg_disbursements(), rough_receipts)
+            disbursements = self.stg_disbursements().hint("merge")
+            return trf_transfers(payments, receipts, disbursements, rough_receipts)
         reconciled = cut_lineage(reconciled_payments(payments, receipts))
-        return with_payout(reconciled, self.stg_disbursements(reconciled))
+        return with_payout(reconciled, self.stg_disbursements(reconciled).hint("merge"))
 
 
 def _ids(rows: DataFrame, column: str) -> DataFrame:

@@ -275,3 +275,21 @@ def test_a_refresh_logs_what_each_extract_changes_in_each_model(spark, hostile,
     releases = sorted(Path(state, "_releases").iterdir())
     job.catch_up(loads[SECOND])
     assert sorted(Path(state, "_releases").iterdir()) == releases
+
+
+@pytest.mark.parametrize("job_class", [TransferFact, DefectMonitor])
+def test_no_delivered_or_stored_rows_are_broadcast(spark, tmp_path, monkeypatch, job_class):
+    job, plans, frame_class = job_class(spark, str(tmp_path)), [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def noting_the_plan(written):
+        plans.append(plan_of(written))
+        return writer_of(written)
+
+    monkeypatch.setattr(frame_class, "write", property(noting_the_plan))
+    for day, name in ((None, "old"), (FIRST, "new")):
+        paid_out = {"receipts": [receipt(name, name)], "disbursements": [disbursement(f"d-{name}")]}
+        deliver(job, day, payments=[payment(name)], **paid_out)
+
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
