@@ -30,6 +30,9 @@ MONTH = "stored_month"
 # So many folders of equal rank at the end of a table that grows by appending are merged into one.
 FOLDERS_PER_MERGE = 16
 
+# Spark's default, Snappy, only finds repetitions, so it leaves text such as ids at its full size.
+_COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -96,7 +99,7 @@ class TableStore:
         if instant := properties.get("month_of"):
             dated = rows.select(*columns("*", **{MONTH: utc_month(instant)}))
             writer = dated.sortWithinPartitions(MONTH, instant).write.partitionBy(MONTH)
-        writer.parquet(f"{self.root}/{folder}")
+        writer.parquet(f"{self.root}/{folder}", compression=_COMPRESSION)
         return Table(name, [folder], rows.schema.jsonValue(), properties)
 
     def write_routed(
@@ -107,7 +110,7 @@ class TableStore:
         Each table shows the columns of its schema.
         """
         folder = f"{group}/{uuid4().hex}"
-        rows.write.partitionBy("table").parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy("table").parquet(f"{self.root}/{folder}", compression=_COMPRESSION)
         written = Location(self.spark, f"{self.root}/{folder}").children()
         parts = {child.removeprefix("table="): [f"{folder}/{child}"] for child in written}
         return {
