@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
-from girolake.functions import columns, one_of
+from girolake.functions import columns, one_of, short_key
 from girolake.operators.reshape import constant_table, union_all
 from girolake.sources.catalog import TEXT, schema_of
 from girolake.warehouse import Warehouse
@@ -135,6 +135,7 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     Each table is read once and emits the values that its tests are interested in. One
     aggregation by test and value then decides them all, with no join between tables. It is
     combined before the shuffle, so a value that fills a third of a table stays a single row.
+    Values travel as their :func:`short_key`, however long they are.
     """
     if not checks:
         return warehouse.spark.createDataFrame([], RESULT_SCHEMA)
@@ -182,7 +183,7 @@ def _failures(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     tolerated = f"array({', '.join(str(check.tolerated) for check in checks)})[number]"
     return (
         union_all(values_of(table, entries) for table, entries in emitted.items())
-        .groupBy("number", "value")
+        .groupBy(*columns("number", **short_key(["value"])))
         .agg(*columns(occurrences="count(*)", has_parent="bool_or(is_parent)"))
         .where(f"NOT has_parent AND occurrences > {tolerated}")
         .groupBy("number")

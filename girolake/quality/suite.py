@@ -10,7 +10,7 @@ from itertools import chain
 
 from girolake.models import codes
 from girolake.models.lineage import in_layers
-from girolake.models.transformations import MISMATCH_TYPES, RECEIPT_TERMS, reconciled_payments
+from girolake.models.transformations import MISMATCH_TYPES, RECEIPT_TERMS
 from girolake.quality import assertions
 from girolake.quality.checks import (
     Check,
@@ -181,7 +181,7 @@ AMOUNTS = [
         "stg_payments",
         assertions.SINGLE_RECEIPT_MISMATCH,
         severity="warn",
-        comparison=Comparison(reconciled_payments, ("stg_payments", "stg_receipts")),
+        comparison=Comparison(assertions.single_receipt_amounts, ("stg_payments", "stg_receipts")),
     ),
 ]
 
