@@ -2,7 +2,8 @@
 
 They group by the short source codes and attach names and categories to the few resulting rows,
 so no mart joins a code dimension. Daily marts cover the reporting calendar; monthly marts cover
-all time and keep undated records under a null month.
+all time and keep undated records under a null month. The sender dimension grows with the data, so
+it is never broadcast, however small its compressed files look.
 """
 
 from typing import NamedTuple
@@ -156,7 +157,7 @@ def mart_user_cohorts(stg_payments: DataFrame, dim_user: DataFrame) -> DataFrame
         stg_payments.where("status = 'SUCCESSFUL'")
         .groupBy(*columns("user_id", activity_month=utc_month("created_at")))
         .agg(*columns(payments="count(*)", volume="sum(amount_usd)"))
-        .join(members, "user_id")
+        .join(members.hint("merge"), "user_id")
         .groupBy("cohort_month", "activity_month")
         .agg(*columns(active_users="count(*)", payments="sum(payments)", volume=total("volume")))
     )
@@ -192,10 +193,11 @@ def sender_transfers(reconciled_payments: DataFrame, calendar: Calendar) -> Data
 
 def mart_user_daily(sender_transfers: DataFrame, dim_user: DataFrame) -> DataFrame:
     """What each sender did on each active day, and how long they had been a customer by then."""
+    # Sets of codes are small, whereas two distinct counts would shuffle each transfer three times.
     figures = {
         "transfers_count": "count(*)",
-        "payment_methods_used": "count(DISTINCT method)",
-        "corridors_used": "count(DISTINCT corridor)",
+        "payment_methods_used": "bigint(size(collect_set(method)))",
+        "corridors_used": "bigint(size(collect_set(corridor)))",
         "tpv_usd": total("payment_amount_usd"),
         "fee_revenue_usd": total("fee_usd"),
         "promotion_cost_usd": total("promotion_amount_usd"),
@@ -206,7 +208,7 @@ def mart_user_daily(sender_transfers: DataFrame, dim_user: DataFrame) -> DataFra
     days = sender_transfers.groupBy("user_id", "date_day").agg(*columns(**figures))
     # Every sender is in the dimension. As an outer join it is skipped when a report built on
     # this mart uses none of the dimension's columns.
-    return days.join(dim_user, "user_id", "left").select(
+    return days.join(dim_user.hint("merge"), "user_id", "left").select(
         *columns(
             "user_id",
             "date_day",

@@ -140,3 +140,11 @@ def test_models_that_use_payments_twice_deduplicate_them_once(spark, regular):
     mart = queries.mart_user_daily(spark, regular)
     mart.collect()
     assert plan_of(mart).count("FileScan") == 2
+
+
+def test_sender_marts_neither_multiply_transfers_nor_broadcast_senders(spark, built):
+    warehouse = Warehouse.open(spark, built)
+    for name in ("mart_user_daily", "mart_user_cohorts"):
+        plan = plan_of(warehouse.define(name))
+        assert "Expand" not in plan
+        assert "BroadcastHashJoin [user_id" not in plan
