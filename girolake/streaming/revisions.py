@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from girolake.functions import columns, literal
 from girolake.operators.versions import version_text
@@ -15,37 +14,42 @@ def revision_stream(versions: DataFrame, source: Source, **values: str) -> DataF
     """The ``values`` of each record's current version with ``sign`` 1, and -1 once superseded.
 
     Spark's state store keeps one entry per id, and a batch reads only those of its own ids. Stale
-    and repeated versions yield nothing, nor do those that leave the values as they are.
+    and repeated versions yield nothing. The stream must be written in the output mode ``update``.
+
+    The entry is a built-in aggregate, so no Python is called per id. An aggregate does not tell its
+    earlier value, so the entry lists what each batch delivered for the id and grows with that.
     """
 
-    # These are defined here so that they travel with the task and executors need not have this
-    # package. The first keeps a record with countless versions from filling one task.
+    # This is defined here so that it travels with the task and executors need not have this
+    # package. It keeps a record with countless versions from filling one task.
     def newest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.sort_values("version").drop_duplicates("id", keep="last")
 
-    def revise(_: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        [before] = state.getOption or [""]
-        after = max(version for part in rows for version in part["version"].values)
-        if after > before:
-            state.update((after,))
-            yield pd.DataFrame({"pair": [f"{before}\n{after}"]})
-
     # A version is its place in the order of versions, a tab, and its values as JSON.
     shown = f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
     version = f"concat({version_text(versions, ['id'], source.recency)}, '\\t', to_json({shown}))"
+    # In a stream this is the time of the batch, which stays the same if it is delivered again.
+    this_batch = "current_timestamp()"
     revised = (
         versions.select(*columns("id", version=version))
         .mapInPandas(newest_per_batch, "id string, version string")
+        .select(*columns("*", batch=this_batch))
         .groupBy("id")
-        .applyInPandasWithState(
-            revise, "pair string", "version string", "append", GroupStateTimeout.NoTimeout
+        .agg(*columns(deliveries="collect_set(struct(version, batch))"))
+        .select(*columns("deliveries", this_batch=this_batch))
+        .select(
+            *columns(
+                before="array_max(filter(deliveries, each -> each.batch != this_batch).version)",
+                after="array_max(deliveries.version)",
+            )
         )
+        .where("NOT before <=> after")
     )
     schema = literal(versions.select(*columns(**values)).schema.toDDL())
     parsed = f"from_json(substring_index(version, '\\t', -1), {schema})"
     return (
-        revised.selectExpr("posexplode(split(pair, '\\n')) AS (is_new, version)")
-        .where("version != ''")
-        .selectExpr("2 * is_new - 1 AS sign", f"inline(array({parsed}))")
+        revised.selectExpr("stack(2, -1, before, 1, after) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .selectExpr("sign", f"inline(array({parsed}))")
     )

@@ -140,3 +140,26 @@ def test_running_stream_clears_a_finished_payout_for_good(spark, tmp_path):
             assert job.result().isEmpty()
     finally:
         query.stop()
+
+
+def test_conversion_withdraws_versions_without_a_python_call_per_payment(spark, tmp_path):
+    def version(minute: int, status: str) -> dict:
+        return payment("p", status=status, updated_at=at(f"2026-03-02 10:{minute}"))
+
+    job = ConversionStream(spark, str(tmp_path / "state"))
+    batches = [
+        ([version(20, "FAILED"), payment("other")], (2, 1, 1, 0)),
+        ([version(30, "SUCCESSFUL"), version(40, "REFUNDED")], (2, 1, 0, 1)),
+        ([version(40, "REFUNDED"), version(10, "FAILED")], (2, 1, 0, 1)),
+    ]
+    for rows, wanted in batches:
+        for row in rows:
+            arrive(tmp_path / "in", "payments", row)
+        stream = job.start(str(tmp_path / "in"))
+        stream.awaitTermination()
+
+        counts = (f"{name}_count" for name in ("payments", "successful", "failed", "refunded"))
+        assert job.result().select(*counts).collect() == [wanted]
+        [state] = stream.lastProgress.stateOperators
+        assert "Pandas" not in state.operatorName
+        assert state.numRowsUpdated == len({row["id"] for row in rows})
