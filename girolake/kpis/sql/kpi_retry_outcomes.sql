@@ -1,7 +1,7 @@
 SELECT before.provider AS failed_provider,
     if(has_disbursement, provider != before.provider, NULL) AS is_rerouted,
     count(*) AS retries_count, count(*) FILTER (outcome = 'COMPLETED') AS completed_count,
-    avg((outcome = 'COMPLETED')::INT) AS completion_rate,
+    completed_count / retries_count AS completion_rate,
     avg(date_sub('minute', before.issued, receipt_created_at)) AS avg_minutes_to_retry
 FROM (
     SELECT *, disbursement_status_group AS outcome,
