monitor_defects: let the five checks share their lookups

Symptom: Each extract scanned the stored history twelve times, however few records it touched.
Evidence: Every check repeated its lookups. At 10 x sf0.1, 58 scans of the history made up 13.6 of the 17.2 million rows read.
Fix: Touched receipts, payments and disbursements are looked up once for all checks, and the joins share one search for crowded keys. Whether a payment has a receipt no longer takes a second computation of the transfers.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2896 -> 2088 s, shuffle 7.58 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 29.75 -> 18.00 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 5691 -> 4515 s, shuffle 44.56 -> 35.29 GB, spill 0.00 -> 0.00 GB, read 170.83 -> 103.90 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2466 -> 2062 s, shuffle 7.53 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 28.88 -> 17.60 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -14,7 +14,8 @@ from girolake.lake.scratch import cut_lineage
 from girolake.lake.store import Table
 from girolake.models.facts import fct_payments
 from girolake.models.marts import DEFECTS
-from girolake.models.staging import stg_receipts
+from girolake.models.staging import current_receipts, stg_receipts
+from girolake.models.transformations import with_payout
 from girolake.operators.joins import lookup
 from girolake.operators.reshape import constant_table, fan_out, union_all
 from girolake.sources.catalog import DISBURSEMENTS, PAYMENTS, RECEIPTS
@@ -73,7 +74,12 @@ class DefectMonitor(IncrementalJob):
     def _start(self, extract: Extract) -> Sequence[Table]:
         history = self._history
         history.add(extract.tables)
-        found = self._found(None, history.stg_receipts(), history.stg_disbursements())
+        receipts, versions = history.stg_receipts(), history.logs["receipts"].versions()
+        found = _found(
+            history.trf_transfers(sized_by=versions),
+            _payments(history.stg_payments(), receipts),
+            _payouts(receipts, history.stg_disbursements(), sized_by=versions),
+        )
         defects = self._defects.merge(
             found.select(*columns("*", opened_on="date(NULL)", resolved_on="date(NULL)"))
         )
@@ -97,15 +103,23 @@ class DefectMonitor(IncrementalJob):
 
     def _opened_and_resolved(self, extract: Extract) -> DataFrame:
         history = self._history
-        payments = history.touched_payments(extract.tables)
-        receipt_ids = history.touched_receipts(extract.tables).select("id")
-        receipts = cut_lineage(stg_receipts(history.logs["receipts"].current(receipt_ids)))
-        examined = payments.selectExpr("'payment'", "payment_id").union(
-            receipts.selectExpr("'receipt'", "receipt_id")
+        # Each lookup scans a whole stored table, so all checks work from one copy of what it finds.
+        versions = cut_lineage(history.touched_receipts(extract.tables))
+        payment_ids = history.touched_payments(extract.tables, versions)
+        payments = cut_lineage(history.stg_payments(payment_ids))
+        reconciled = history.reconciled(payment_ids, payments)
+        payout_ids = versions.select("disbursement_id").union(reconciled.select("disbursement_id"))
+        disbursements = cut_lineage(history.stg_disbursements(payout_ids))
+        examined = payment_ids.selectExpr("'payment'", "payment_id").union(
+            versions.selectExpr("'receipt'", "id")
         )
 
         before = self._defects.current(examined.toDF(*_RECORD)).where("resolved_on IS NULL")
-        now = self._found(payments, receipts, history.stg_disbursements(receipts))
+        now = _found(
+            with_payout(reconciled, disbursements.hint("merge"), payout_ids),
+            _payments(payments, reconciled),
+            _payouts(stg_receipts(current_receipts(versions)), disbursements, payout_ids),
+        )
         today = literal(extract.day)
         return (
             before.selectExpr("*", "true AS was_open")
@@ -120,33 +134,38 @@ class DefectMonitor(IncrementalJob):
             )
         )
 
-    def _found(
-        self, payment_ids: DataFrame | None, receipts: DataFrame, disbursements: DataFrame
-    ) -> DataFrame:
-        """One row per check that one of these payments or receipts fails now."""
-        history = self._history
-        transfers = history.trf_transfers(payment_ids)
-        # Both sides of these joins grow with the extract, so neither may be broadcast.
-        payments = fct_payments(history.stg_payments(payment_ids), transfers.hint("merge"))
-        links = receipts.select("receipt_id", "disbursement_id")
-        payouts = lookup(links, disbursements.hint("merge"), "disbursement_id", "receipt_id")
-        populations = {
-            "TRANSFERS": ("payment", transfers),
-            "SUCCESSFUL_PAYMENTS": ("payment", payments.where("is_successful")),
-            "DISBURSEMENTS": ("receipt", payouts.where("status_group IS NOT NULL")),
-        }
-
-        def failures(population: str) -> DataFrame:
-            kind, records = populations[population]
-            issues = {name: check.issue_type for name, check in DEFECTS[population].items()}
-            failed = fan_out(records, "check_name", "issue", issues).where("issue IS NOT NULL")
-            record = columns(record_type=literal(kind), record_id=f"{kind}_id")
-            return failed.select(*record, "check_name")
-
-        return union_all(map(failures, DEFECTS))
-
     def _moves(self, defects: Table) -> dict[str, tuple[int, int]]:
         """For each check, how many defects a write opened and how many it resolved."""
         moves = "struct(count_if(resolved_on IS NULL), count(resolved_on))"
         counted = self._defects.changes(defects).groupBy("check_name").agg(*columns(moves))
         return dict.fromkeys(_CHECK_NAMES, (0, 0)) | dict(counted.collect())
+
+
+def _payments(payments: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The payment fact. To tell who has a receipt, one of each payment's is enough."""
+    # Both sides of this join and the next grow with the data, so neither may be broadcast.
+    return fct_payments(payments.hint("merge"), receipts)
+
+
+def _payouts(receipts: DataFrame, disbursements: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Each receipt's id with the disbursement that it names."""
+    links = receipts.select("receipt_id", "disbursement_id")
+    return lookup(links, disbursements.hint("merge"), "disbursement_id", "receipt_id", sized_by)
+
+
+def _found(transfers: DataFrame, payments: DataFrame, payouts: DataFrame) -> DataFrame:
+    """One row per check that one of these payments or receipts fails now."""
+    populations = {
+        "TRANSFERS": ("payment", transfers),
+        "SUCCESSFUL_PAYMENTS": ("payment", payments.where("is_successful")),
+        "DISBURSEMENTS": ("receipt", payouts.where("status_group IS NOT NULL")),
+    }
+
+    def failures(population: str) -> DataFrame:
+        kind, records = populations[population]
+        issues = {name: check.issue_type for name, check in DEFECTS[population].items()}
+        failed = fan_out(records, "check_name", "issue", issues).where("issue IS NOT NULL")
+        record = columns(record_type=literal(kind), record_id=f"{kind}_id")
+        return failed.select(*record, "check_name")
+
+    return union_all(map(failures, DEFECTS))

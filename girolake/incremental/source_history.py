@@ -48,18 +48,25 @@ class SourceHistory:
         self._store.publish(*run_together(self._store.spark, writes))
 
     def touched_receipts(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
-        """``id`` and ``payment_id`` of the receipts that were, or whose payouts were, delivered.
+        """The stored versions of the receipts that were, or whose payouts were, delivered.
 
         Earlier versions count too: a receipt that moves also changes the payment it leaves.
         """
-        found = [self.logs["receipts"].versions(_ids(delivery["receipts"], "id"))]
+        found = [delivery["receipts"]]
         if links := self._links.get("disbursements"):
             found.append(links.current(_ids(delivery["disbursements"], "id AS disbursement_id")))
-        return union_all(rows.select("id", "payment_id") for rows in found)
+        ids = union_all(rows.select("id") for rows in found)
+        return self.logs["receipts"].versions(_ids(ids, "id"))
 
-    def touched_payments(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
-        """The ``payment_id`` of each payment whose transfer an added delivery may have changed."""
-        linked = self.touched_receipts(delivery).select("payment_id")
+    def touched_payments(
+        self, delivery: Mapping[str, DataFrame], receipts: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``payment_id`` of each payment whose transfer an added delivery may have changed.
+
+        ``receipts`` are its :meth:`touched_receipts`, if they have been looked up already.
+        """
+        receipts = self.touched_receipts(delivery) if receipts is None else receipts
+        linked = receipts.select("payment_id")
         return cut_lineage(_ids(linked.union(delivery["payments"].select("id")), "payment_id"))
 
     def stg_payments(self, scope: DataFrame | None = None) -> DataFrame:
@@ -77,16 +84,27 @@ class SourceHistory:
         ids = None if scope is None else _ids(scope, "disbursement_id AS id")
         return staging.stg_disbursements(self.logs["disbursements"].current(ids))
 
-    def trf_transfers(self, scope: DataFrame | None = None) -> DataFrame:
-        """The transfer of each ``payment_id`` that has one."""
+    def reconciled(self, scope: DataFrame, stg_payments: DataFrame) -> DataFrame:
+        """A copy of the scope's transfers without their payouts, given its staged payments."""
+        # Both sides of the join grow with the data, so neither may be broadcast.
+        payments = stg_payments.hint("merge")
+        return cut_lineage(reconciled_payments(payments, self.stg_receipts(scope)))
+
+    def trf_transfers(
+        self, scope: DataFrame | None = None, sized_by: DataFrame | None = None
+    ) -> DataFrame:
+        """The transfer of each ``payment_id`` that has one.
+
+        Lookups that are ``sized_by`` the same receipts share one search for crowded disbursements.
+        """
         # Both sides of these joins grow with the data, so neither may be broadcast.
-        payments, receipts = self.stg_payments(scope).hint("merge"), self.stg_receipts(scope)
         if scope is None:
-            rough_receipts = self.logs["receipts"].versions()
+            rough_receipts = self.logs["receipts"].versions() if sized_by is None else sized_by
+            payments, receipts = self.stg_payments().hint("merge"), self.stg_receipts()
             disbursements = self.stg_disbursements().hint("merge")
             return trf_transfers(payments, receipts, disbursements, rough_receipts)
-        reconciled = cut_lineage(reconciled_payments(payments, receipts))
-        return with_payout(reconciled, self.stg_disbursements(reconciled).hint("merge"))
+        reconciled = self.reconciled(scope, self.stg_payments(scope))
+        return with_payout(reconciled, self.stg_disbursements(reconciled).hint("merge"), sized_by)
 
 
 def _ids(rows: DataFrame, column: str) -> DataFrame:
