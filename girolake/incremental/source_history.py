@@ -33,7 +33,7 @@ class SourceHistory:
         self.logs = {source.name: version_log(store, source) for source in sources}
         self._links = {"payments": LinkTable(store, "receipts_by_payment", ["payment_id", "id"])}
         if "disbursements" in self.logs:
-            ids = ["disbursement_id", "id", "payment_id"]
+            ids = ["disbursement_id", "id"]
             self._links["disbursements"] = LinkTable(store, "receipts_by_disbursement", ids)
 
     @property
@@ -44,8 +44,16 @@ class SourceHistory:
     def add(self, delivery: Mapping[str, DataFrame]) -> None:
         """Store delivered rows. Doing so twice is harmless, so this need not wait for a result."""
         writes = [partial(log.add, delivery[name]) for name, log in self.logs.items()]
-        writes += [partial(links.add, delivery["receipts"]) for links in self._links.values()]
-        self._store.publish(*run_together(self._store.spark, writes))
+        spark, is_first = self._store.spark, not self.logs["receipts"].exists
+        receipts, logged = delivery["receipts"], {}
+        if is_first:
+            # A new log is the delivery with each id once, so its links need no deduplication.
+            # Later deliveries are cheaper to read again than to find among all the log's files.
+            logged, writes = dict(zip(self.logs, run_together(spark, writes), strict=True)), []
+            receipts = self.logs["receipts"].current(state=logged["receipts"])
+        for links in self._links.values():
+            writes.append(partial(links.add, receipts, may_repeat=not is_first))
+        self._store.publish(*logged.values(), *run_together(spark, writes))
 
     def touched_receipts(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
         """The stored versions of the receipts that were, or whose payouts were, delivered.

@@ -11,11 +11,14 @@ from datetime import date
 import pytest
 
 from girolake.incremental.defects import DefectMonitor
+from girolake.incremental.transfers import TransferFact
+from girolake.lake.keyed import LinkTable
+from girolake.lake.store import TableStore
 from girolake.operators import skew
 from girolake.session import settings
-from girolake.sources.extracts import Extract
-from tests.made_up import EXTRACT_DAYS, at, disbursement, payment, receipt
-from tests.support import frame, plan_of
+from girolake.sources.extracts import Extract, list_extracts
+from tests.made_up import EXTRACT_DAYS, at, disbursement, payment, receipt, write_extracts
+from tests.support import assert_same, expected, frame, keyed, plan_of
 
 FIRST, SECOND, _ = EXTRACT_DAYS
 EARLIER, LATER = at("2026-01-01"), at("2026-04-01")
@@ -60,7 +63,11 @@ def test_the_defect_checks_share_their_lookups(spark, tmp_path, monkeypatch, pla
     monkeypatch.setattr(skew, "_sample_crowds", lambda *on: searches.append(on) or search(*on))
 
     job.apply(extract(spark, None, **transfer("old")))
-    assert whole_scans(plans, tmp_path).total() == 7
+    assert whole_scans([plan for plan in plans if "check_name" in plan], tmp_path) == {
+        "payments_versions": 2,
+        "receipts_versions": 3,
+        "disbursements_versions": 2,
+    }
     plans.clear()
     job.apply(extract(spark, FIRST, **transfer("new")))
 
@@ -103,3 +110,42 @@ def test_defects_follow_null_links_and_repeated_stale_and_moved_receipts(spark,
         ("stays", "DISBURSEMENT_TIMESTAMPS", None, None),
         ("unlinked", "RECEIPT_WITHOUT_DISBURSEMENT", None, None),
     ]
+
+
+def test_the_first_load_deduplicates_each_source_once(spark, tmp_path, plans):
+    folder = write_extracts(tmp_path / "in", **transfer("p"))
+    job = TransferFact(spark, str(tmp_path / "state"))
+    job.apply(*list_extracts(spark, folder, job.sources))
+
+    assert whole_scans(plans, folder) == {"payments": 1, "receipts": 1, "disbursements": 1}
+    assert sum(plan.count("Window [") for plan in plans) == 3
+    assert not any("HashAggregate" in plan for plan in plans)
+
+
+def test_transfers_follow_receipts_that_the_first_load_has_in_several_versions(spark, tmp_path):
+    stale = receipt("r", "stale", disbursement_id="d-stale", created_at=None)
+    receipts = [stale, receipt("r", "first"), receipt("r", "first"), receipt("s", "second")]
+    changes = {
+        "receipt_changes": [receipt("orphan", "", created_at=LATER), stale],
+        "disbursement_changes": [disbursement("d-stale"), disbursement("d-s")],
+    }
+    folder = write_extracts(
+        tmp_path / "in",
+        payments=[payment(name) for name in ("first", "first", "second", "stale", "")],
+        receipts=[*receipts, receipt("orphan", None, disbursement_id=None)],
+        **{name: [row | {"extract_date": FIRST} for row in rows] for name, rows in changes.items()},
+    )
+    transfers = TransferFact(spark, str(tmp_path / "state")).catch_up(folder)
+
+    assert set(keyed(transfers, "payment_id")) == {"first", "second", ""}
+    assert_same(transfers, expected(folder, "incremental_transfers"))
+
+
+def test_stored_links_with_more_ids_stay_in_use(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for name, more in (("old", ["payment_id"]), ("new", [])):
+        links = LinkTable(store, "links", ["disbursement_id", "id", *more])
+        store.publish(links.add(frame(spark, "receipts", [receipt(name, name)])))
+
+    wanted = spark.createDataFrame([("d-old",), ("d-new",)], "disbursement_id string")
+    assert set(keyed(links.current(wanted), "id")) == {"old", "new"}
