@@ -58,7 +58,7 @@ def build_partial(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "warehouse")
     build(spark, folder, output)
     result = build(spark, RawInput([folder], date.max), output, "staging,transformations,fact")
-    facts = result.summary().where("layer = 'fact'").select("model", "row_count")
+    facts = result.summary("fact").select("model", "row_count")
     return result.tests.join(facts, "model").select(
         *columns(test_name="replace(test_name, '_reconciles')"),
         *columns("model", "column_name", "row_count", "failures", "status"),

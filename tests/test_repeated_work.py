@@ -10,11 +10,16 @@ from datetime import date
 
 import pytest
 
+from girolake.functions import columns
 from girolake.incremental.defects import DefectMonitor
 from girolake.incremental.transfers import TransferFact
 from girolake.lake.keyed import LinkTable
 from girolake.lake.store import TableStore
 from girolake.operators import skew
+from girolake.plans.build import build
+from girolake.plans.queries import build_partial
+from girolake.quality.checks import run_checks
+from girolake.quality.suite import TOTALS
 from girolake.session import settings
 from girolake.sources.extracts import Extract, list_extracts
 from tests.made_up import EXTRACT_DAYS, at, disbursement, payment, receipt, write_extracts
@@ -149,3 +154,50 @@ def test_stored_links_with_more_ids_stay_in_use(spark, tmp_path):
 
     wanted = spark.createDataFrame([("d-old",), ("d-new",)], "disbursement_id string")
     assert set(keyed(links.current(wanted), "id")) == {"old", "new"}
+
+
+def test_builds_share_their_scans_and_count_only_the_reported_tables(spark, tmp_path, monkeypatch):
+    frame_class, read = type(spark.range(0)), []
+    writer_of, collect = frame_class.write.fget, frame_class.collect
+
+    def noted(rows):
+        read.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: writer_of(noted(rows))))
+    monkeypatch.setattr(frame_class, "collect", lambda rows: collect(noted(rows)))
+    monkeypatch.setattr("girolake.plans.queries.new_folder", lambda *_: str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        report = plan_of(build_partial(spark, write_extracts(tmp_path / "in", **transfer("p"))))
+
+    counted = whole_scans([report], tmp_path / "out")
+    assert all(name.startswith(("fct_", "test_results")) for name in counted)
+    assert sum("Sample" in plan for plan in read) == 2
+    # Once for the data quality mart, and in each build for its own tests and for the totals.
+    assert whole_scans(read, tmp_path / "out")["fct_payments"] == 5
+
+
+def test_shared_totals_give_the_results_of_separate_ones(spark, tmp_path):
+    undated = payment("undated", created_at=None, user_id=None)
+    folder = write_extracts(
+        tmp_path / "in",
+        payments=[payment("p"), payment("p"), payment("", amount=None, status=None), undated],
+        receipts=[receipt("r", "p"), receipt("r", "p"), receipt("u", "undated"), receipt("", None)],
+    )
+    result = build(spark, folder, str(tmp_path / "out"))
+
+    totals = result.tests.where("test_name LIKE '%reconciles'")
+    assert {row.status for row in totals.collect()} == {"PASS", "WARN"}
+    assert_same(totals, run_checks(result.warehouse, TOTALS))
+
+
+@pytest.mark.parametrize(("size", "listed"), [(2000, 10), (2000, 2), (0, 10)])
+def test_a_joint_search_finds_the_crowds_of_separate_ones(spark, monkeypatch, size, listed):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed)
+    keys = {"hot": "if(id % 5 = 0, '', string(id))", "few": "nullif(id % 3, 0)", "even": "id"}
+    together, apart = (spark.range(size).select(*columns(**keys)) for _ in range(2))
+    with settings(spark, {skew.CROWDED_ROWS_SETTING: "100"}):
+        skew.search_together(together, list(keys))
+        found = {key: skew.find_crowds(together, key) for key in keys}
+        assert found == {key: skew.find_crowds(apart, key) for key in keys}
+    assert [key for key in keys if found[key]] == (["hot", "few"] if size else [])
