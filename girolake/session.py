@@ -56,7 +56,9 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
 
     Results come in the order of ``jobs``. If one fails, the running ones finish first.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
+    # Each wrapper has one copy of the caller's properties, to which Spark adds the id of the
+    # running query. Jobs that shared a wrapper would overwrite and clear one another's ids.
+    in_callers_job_group = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(in_callers_job_group(job)) for job in jobs]
+        running = [pool.submit(job) for job in in_callers_job_group]
     return [job.result() for job in running]
